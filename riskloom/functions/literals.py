@@ -1,0 +1,17 @@
+"""Putting model-sized Python lists into a plan."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """A constant array, sent in one piece; ``lit`` would make one JVM call per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def sql_double(number: float) -> str:
+    """SQL text for exactly this double, infinities included."""
+    return f"double('{float(number)!r}')"

@@ -1,0 +1,138 @@
+"""Parquet tables that take deliveries one after another.
+
+Both kinds only ever add folders, and applying a change twice has the effect of applying it once.
+So a job that stopped anywhere can simply be run again. Each table expects one writer at a time.
+"""
+
+import re
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from riskloom.operators.cleaning import derive_features, drop_repeats, fingerprint, parse_purchases
+from riskloom.runtime import Stored, collect_bounded, store
+from riskloom.sources import files
+
+MAX_PARTITIONS = 1_000_000
+
+
+def _partition_values(rows: DataFrame, column: str) -> list:
+    return [record[column] for record in collect_bounded(rows.select(column).distinct(), MAX_PARTITIONS, "partitions")]
+
+
+def _read_or_empty(spark: SparkSession, schema: T.StructType, base: str, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+
+
+def _without_matches(rows: Stored, others: DataFrame, keys: list[str]) -> DataFrame:
+    """An anti-join against a large table, which is only scanned while ``rows`` can be broadcast."""
+    if rows.fits_broadcast:
+        others = others.join(F.broadcast(rows.frame.select(*keys)), keys, "semi")
+    return rows.frame.join(others, keys, "anti")
+
+
+class PurchaseLog:
+    """All distinct purchases delivered so far, cleaned and passed through ``finish``.
+
+    Each row keeps the fingerprint of its raw content, so a repeat is recognised however late it
+    comes. ``partition`` names a column of ``schema`` that repeats share, such as the day; a merge
+    reads only the partitions that its delivery touches. Deliveries must come in ``row_id`` order for
+    the smallest id to be the one that stays.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partition: str,
+        finish: Callable[[DataFrame], DataFrame],
+    ):
+        self._spark, self._path, self._partition, self._finish = spark, path, partition, finish
+        self._schema = T.StructType([*schema, T.StructField("fingerprint", T.BinaryType())])
+
+    def read(self) -> DataFrame:
+        return self._read().drop("fingerprint")
+
+    def merge(self, delivery: DataFrame) -> None:
+        """Add the purchases of a raw delivery that the log doesn't hold yet."""
+        self.append(self.unseen(delivery))
+
+    def unseen(self, delivery: DataFrame) -> Stored:
+        """The finished rows that ``merge`` would add."""
+        parsed = drop_repeats(parse_purchases(delivery))
+        cleaned = derive_features(parsed.withColumn("fingerprint", fingerprint(parsed.schema)))
+        arrived = store(self._finish(cleaned).select(*self._schema.names))
+        if not files.exists(self._spark, self._path):
+            return arrived
+        known = self.touched_by(self._read(), arrived.frame).select("fingerprint")
+        return store(_without_matches(arrived, known, ["fingerprint"]))
+
+    def append(self, unseen: Stored) -> None:
+        """Move the rows into new ``delivery=<id>`` folders within their partitions.
+
+        A plain append could also publish files that a killed job left in Spark's temporary folder.
+        Dynamic overwrite stages each job apart, and replaces nothing here, as the id is new.
+        """
+        if unseen.rows:
+            rows = unseen.frame.withColumn("delivery", F.lit(f"d{uuid.uuid4().hex}")).hint("rebalance", self._partition)
+            writer = rows.write.partitionBy(self._partition, "delivery").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._path, mode="overwrite")
+
+    def touched_by(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Narrow rows read from the log to the partitions in which ``rows`` fall."""
+        values = _partition_values(rows, self._partition)
+        listed = ", ".join(["NULL", *(f"'{value}'" for value in values if value is not None)])
+        kind = self._schema[self._partition].dataType.simpleString()
+        wanted = F.array_contains(F.expr(f"cast(array({listed}) AS array<{kind}>)"), F.col(self._partition))
+        return stored.where(wanted | F.isnull(self._partition) if None in values else wanted)
+
+    def _read(self) -> DataFrame:
+        paths = [self._path] if files.exists(self._spark, self._path) else []
+        return _read_or_empty(self._spark, self._schema, self._path, paths)
+
+
+class KeyedTable:
+    """A table with one row per key, kept current by upserts.
+
+    Rows are filed by ``bucket``, an integer that follows from the key. An upsert writes the buckets
+    it touches as a new ``version=<n>`` folder, and a bucket's rows are those of the newest committed
+    version that has it. Older versions stay, for the owner to expire.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], bucket: Column):
+        self._spark, self._path, self._schema, self._keys, self._bucket = spark, path, schema, list(keys), bucket
+
+    def read(self) -> DataFrame:
+        return _read_or_empty(self._spark, self._schema, self._path, list(self._current().values()))
+
+    def upsert(self, rows: DataFrame) -> None:
+        changed = store(rows.select(*self._schema.names))
+        if not changed.rows:
+            return
+        current = self._current()
+        touched = _partition_values(changed.frame.select(self._bucket.alias("bucket")), "bucket") if current else []
+        before = [current[bucket] for bucket in touched if bucket in current]
+        kept = _read_or_empty(self._spark, self._schema, self._path, before).join(changed.for_join(), self._keys, "anti")
+
+        started = files.matching(self._spark, f"{self._path}/version=*")
+        version = 1 + max((_number("version", path) for path in started), default=0)
+        merged = kept.unionByName(changed.frame).withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        merged.write.partitionBy("bucket").parquet(f"{self._path}/version={version}")
+
+    def _current(self) -> dict[int, str]:
+        """The folder that holds each bucket's current rows."""
+        markers = files.matching(self._spark, f"{self._path}/version=*/{files.COMMIT_MARKER}")
+        committed = {_number("version", marker) for marker in markers}
+        folders = files.matching(self._spark, f"{self._path}/version=*/bucket=*")
+        ordered = sorted((_number("version", folder), folder) for folder in folders)
+        return {_number("bucket", folder): folder for version, folder in ordered if version in committed}
+
+
+def _number(name: str, path: str) -> int:
+    return int(re.findall(rf"/{name}=(-?\d+)", path)[-1])
