@@ -65,12 +65,6 @@ def ip_to_key(text: Column) -> Column:
     return F.lower(F.when(text.contains(":"), ipv6).otherwise(ipv4))
 
 
-def key_magnitude(key: Column) -> Column:
-    """The double nearest to a 32-digit key. It never falls as the key rises."""
-    high, low = (F.conv(F.substring(key, start, 16), 16, 10).cast("double") for start in (1, 17))
-    return F.when(high > 0, high * float(2**64)).otherwise(low)
-
-
 def _ipv6_digits(address: Column) -> Column:
     """The 32 digits of a well-formed IPv6 address without a zone."""
     groups = F.regexp_replace(F.replace(address, F.lit("::"), F.lit("~")), rf"{_QUAD}\z", "")

@@ -8,9 +8,9 @@ lies beyond that range, and has no country if it lies below every range.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.ip import ip_to_int, ip_to_key, is_ipv4, key_magnitude
+from riskloom.functions.ip import ip_to_int, ip_to_key, is_ipv4
 from riskloom.operators.cleaning import clean_purchases
-from riskloom.operators.joins import FloorLookup
+from riskloom.operators.joins import Buckets, FloorLookup
 from riskloom.operators.ordered import OrderedGroups, last_before, max_before, position
 from riskloom.operators.profiling import with_share
 from riskloom.runtime import run_together
@@ -20,6 +20,9 @@ UNREADABLE = -1
 
 _RANGE_ORDER = ["lower_bound_ip_int", "upper_bound_ip_int", "country"]
 
+# One bucket per /16 network. Integer columns may hold any number, which goes to the nearest one.
+_NETWORKS = Buckets(lambda address: F.least(F.greatest(F.shiftright(address, 16), F.lit(0)), F.lit(65_535)), 65_535)
+
 
 def _address(rows: DataFrame, column: str, accept_numeric: bool) -> Column:
     return ip_to_int(F.col(column), rows.schema[column].dataType, accept_numeric)
@@ -27,11 +30,17 @@ def _address(rows: DataFrame, column: str, accept_numeric: bool) -> Column:
 
 def numeric_ranges(ranges: DataFrame, accept_numeric: bool = False) -> DataFrame:
     """The ranges whose two bounds are readable IPv4 addresses, with the bounds as numbers."""
-    return ranges.select(
-        _address(ranges, "lower_bound_ip_address", accept_numeric).alias("lower_bound_ip_int"),
-        _address(ranges, "upper_bound_ip_address", accept_numeric).alias("upper_bound_ip_int"),
-        "country",
-    ).dropna(subset=["lower_bound_ip_int", "upper_bound_ip_int"])
+    return _readable_ranges(
+        ranges,
+        lower_bound_ip_int=_address(ranges, "lower_bound_ip_address", accept_numeric),
+        upper_bound_ip_int=_address(ranges, "upper_bound_ip_address", accept_numeric),
+    )
+
+
+def _readable_ranges(ranges: DataFrame, **bounds: Column) -> DataFrame:
+    # Behind a generator, the filter cannot be pushed down to parse every bound a second time.
+    parsed = F.struct(*(bound.alias(name) for name, bound in bounds.items()), "country")
+    return ranges.select(F.inline_outer(F.array(parsed))).dropna(subset=list(bounds))
 
 
 class CountryLookup:
@@ -39,7 +48,7 @@ class CountryLookup:
 
     def __init__(self, ranges: DataFrame, accept_numeric: bool = False):
         self._accept_numeric = accept_numeric
-        self._ranges = FloorLookup(numeric_ranges(ranges, accept_numeric), "lower_bound_ip_int")
+        self._ranges = FloorLookup(numeric_ranges(ranges, accept_numeric), "lower_bound_ip_int", _NETWORKS)
 
     def locate(self, rows: DataFrame, address: str = "ip_address") -> DataFrame:
         """Add ``ip_int`` (-1 if unreadable), the bounds of the matched range and ``country``."""
@@ -82,12 +91,12 @@ def address_keys(rows: DataFrame, address: str = "ip_address") -> DataFrame:
 
 def locate_dual_stack(rows: DataFrame, ranges: DataFrame, address: str = "ip_address") -> DataFrame:
     """Add ``ip_key``, the matched range's keys and ``country``, for IPv4 and IPv6 alike."""
-    keyed_ranges = ranges.select(
-        ip_to_key(F.col("lower_bound_ip_address")).alias("lower_key"),
-        ip_to_key(F.col("upper_bound_ip_address")).alias("upper_key"),
-        "country",
-    ).dropna(subset=["lower_key", "upper_key"])
-    lookup = FloorLookup(keyed_ranges, "lower_key", key_magnitude)
+    keyed_ranges = _readable_ranges(
+        ranges,
+        lower_key=ip_to_key(F.col("lower_bound_ip_address")),
+        upper_key=ip_to_key(F.col("upper_bound_ip_address")),
+    )
+    lookup = FloorLookup(keyed_ranges, "lower_key")
     matched = lookup.join(rows.withColumn("ip_key", ip_to_key(F.col(address))), "ip_key")
     return matched.withColumn("country", F.expr(f"if(ip_key IS NULL OR ip_key > upper_key, '{UNKNOWN}', country)"))
 
@@ -121,7 +130,7 @@ def lookup_coverage(purchases: DataFrame, ranges: DataFrame) -> DataFrame:
                 ELSE 'uncovered' END"""
     )
     counts = (
-        FloorLookup(reaches, "lower_bound_ip_int")
+        FloorLookup(reaches, "lower_bound_ip_int", _NETWORKS)
         .join(keyed, "ip_int")
         .groupBy(outcome.alias("outcome"))
         .agg(

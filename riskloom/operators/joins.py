@@ -1,16 +1,16 @@
 """Joins that Spark lacks, and an equi-join that withstands hot keys."""
 
-import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.literals import array_literal
 from riskloom.operators.ordered import OrderedGroups, last_before
 from riskloom.runtime import SAMPLES_PER_SLICE, SEED, Stored, collect_bounded, frame_of, store
 
-ROWS_PER_BUCKET = 16
+ROWS_PER_BUCKET = 32
 MAX_BUCKETS = 8192
 
 
@@ -70,50 +70,58 @@ def asof_join(
     return matched.where(F.col("_request").isNotNull()).select("_request.*", "_match.*")
 
 
+class Buckets(NamedTuple):
+    """Numbers keys from 0 to ``last`` such that a greater key never gets a smaller number."""
+
+    of: Callable[[Column], Column]
+    last: int
+
+
 class FloorLookup:
     """A table prepared for as-of joins on ``key`` that leave the other side unshuffled.
 
-    Each row is in force from its key up to the next one. These spans are filed in buckets of a few
-    rows and broadcast, so a lookup is a binary search and a hash probe. A table too large to
-    broadcast goes through ``asof_join``, with the same result. ``magnitude`` maps keys to doubles
-    in the same order; it may merge neighbouring keys.
+    Each row is in force from its key up to the next one. These spans are filed under the buckets
+    they touch and broadcast, so a lookup is a hash probe among a few rows. Without ``buckets``, they
+    are placed at sampled keys. A table too large to broadcast goes through ``asof_join``, with the
+    same result.
     """
 
-    def __init__(self, table: DataFrame, key: str, magnitude: Callable[[Column], Column] | None = None):
-        self._key = key
-        self._columns = table.columns
-        self._magnitude = magnitude or (lambda column: column.cast("double"))
+    def __init__(self, table: DataFrame, key: str, buckets: Buckets | None = None):
+        self._key, self._columns = key, table.columns
         order = [key, *(column for column in table.columns if column != key)]
-        self._ordered = OrderedGroups(table.dropna(subset=[key]), [], order, descending=True)
+        self._ordered = OrderedGroups(table.where(F.col(key).isNotNull()), [], order, descending=True)
         self.is_broadcast = self._ordered.stored.fits_broadcast
         if self.is_broadcast:
-            self._buckets = Bucketizer(
-                splits=self._splits(), inputCol="_magnitude", outputCol="_found", handleInvalid="keep"
-            )
-            self._spans = self._file_spans()
+            self._buckets = buckets or _sampled_buckets(self._ordered.stored, key)
+            self._spans = F.broadcast(self._file_spans())
 
     def join(self, rows: DataFrame, key: str) -> DataFrame:
         """``rows`` with the columns of the table row in force at their ``key``, or nulls."""
         if not self.is_broadcast:
             return asof_join(rows, self._ordered.stored.frame.select(*self._columns), key, self._key)
         in_span = F.expr(f"_wanted = _bucket AND `{self._key}` <= `{key}` AND (`{key}` < _until OR _until IS NULL)")
-        found = self._with_bucket(rows, F.col(key), "_wanted").join(F.broadcast(self._spans), in_span, "left")
-        return found.select(*rows.columns, *self._columns)
-
-    def _splits(self) -> list[float]:
-        stored = self._ordered.stored
-        fraction = min(1 / ROWS_PER_BUCKET, MAX_BUCKETS / max(stored.rows, 1))
-        sample = stored.frame.sample(fraction=fraction, seed=SEED).select(self._magnitude(F.col(self._key)).alias("at"))
-        sampled = {record["at"] for record in collect_bounded(sample, 2 * MAX_BUCKETS, "bucket bounds")}
-        return sorted({-math.inf, 0.0, math.inf, *sampled})
+        found = rows.withColumn("_wanted", self._buckets.of(F.col(key))).join(self._spans, in_span, "left")
+        return found.drop("_wanted", "_bucket", "_until")
 
     def _file_spans(self) -> DataFrame:
-        spans = self._ordered.with_columns(_until=last_before(F.col(self._key)))
-        spans = spans.where(~F.col("_until").eqNullSafe(F.col(self._key)))
-        spans = self._with_bucket(self._with_bucket(spans, F.col(self._key), "_first"), F.col("_until"), "_last")
-        return spans.select(*self._columns, "_until", F.explode(F.sequence("_first", "_last")).alias("_bucket"))
-
-    def _with_bucket(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
-        """Add the bucket of ``key``. Null falls in the last bucket, where an open span ends."""
-        placed = rows.withColumn("_magnitude", F.coalesce(self._magnitude(key), F.lit(math.inf)))
-        return self._buckets.transform(placed).select(*rows.columns, F.col("_found").cast("bigint").alias(name))
+        start, until = F.col(self._key), F.col("_until")
+        spans = self._ordered.with_columns(_until=last_before(start)).where(~until.eqNullSafe(start))
+        last = F.when(until.isNull(), self._buckets.last).otherwise(self._buckets.of(until))
+        return spans.withColumn("_bucket", F.explode(F.sequence(self._buckets.of(start), last)))
+
+
+def _sampled_buckets(table: Stored, key: str) -> Buckets:
+    """Buckets of about equal size for integer or text keys, found by binary search of their bounds."""
+    fraction = min(1 / ROWS_PER_BUCKET, MAX_BUCKETS / max(table.rows, 1))
+    sample = table.frame.sample(fraction=fraction, seed=SEED).select(key)
+    sampled = sorted({record[key] for record in collect_bounded(sample, 2 * MAX_BUCKETS, "bucket bounds")})
+    bounds = array_literal(sampled, sample.schema[key].dataType.simpleString())
+    strides = array_literal((1 << bit for bit in reversed(range(len(sampled).bit_length()))), "int")
+
+    def bucket_of(value: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.try_element_at(bounds, passed + stride) <= value, passed + stride).otherwise(passed)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    return Buckets(bucket_of, len(sampled))

@@ -48,7 +48,11 @@ def max_before(value: Column) -> Running:
 
 def last_before(value: Column) -> Running:
     """The nearest non-null value among the earlier rows."""
-    return Running(value, -1, lambda column: F.last(column, ignorenulls=True), F.coalesce)
+    return Running(value, -1, _last_known, F.coalesce)
+
+
+def _last_known(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
 
 
 def _add(own: Column, others: Column) -> Column:
@@ -68,7 +72,7 @@ class OrderedGroups:
         self.stored = store(rows if keys else rows.withColumn(_WHOLE_TABLE, F.lit(0)))
         self._keys = list(keys) or [_WHOLE_TABLE]
         self._order = [F.col(column) if isinstance(column, str) else column for column in order]
-        self._direction = F.desc if descending else F.asc
+        self._direction, self._last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
 
     def with_columns(self, **columns: Running) -> DataFrame:
         """The rows with the given running values added."""
@@ -123,7 +127,7 @@ class OrderedGroups:
         totals = (
             sliced.where(F.col("_slice").isNotNull())
             .groupBy(F.struct(*self._keys).alias("_group"), "_slice")
-            .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
+            .agg(*(self._slice_total(running).alias(name) for name, running in columns.items()))
         )
         window = Window.partitionBy("_group").orderBy(self._direction("_slice"))
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -136,6 +140,12 @@ class OrderedGroups:
             others.append(other.alias(f"_other_{name}"))
         return totals.select("_group", "_slice", *others)
 
+    def _slice_total(self, running: Running) -> Column:
+        """The aggregate over a whole slice, whose rows reach it in no particular order."""
+        if running.aggregate is _last_known:
+            return self._last_by(running.value, F.when(running.value.isNotNull(), self._place()))
+        return running.aggregate(running.value)
+
 
 def _over(running: Running, value: Column, window: WindowSpec) -> Column:
     return running.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, running.end))
