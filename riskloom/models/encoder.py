@@ -156,7 +156,8 @@ class Encoder:
         if levels:
             prepared = OneHotEncoder(inputCols=list(levels), outputCols=blocks).fit(prepared).transform(prepared)
         assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features")
-        return assembler.transform(prepared).select(*keep, "features")
+        # Without the assembler's metadata, trees split indicators as numbers, which is a third faster.
+        return assembler.transform(prepared).select(*keep, "features").withMetadata("features", {})
 
     def rounded(self, digits: int) -> "Encoder":
         """This encoder with its statistics cut to significant digits, free of summation noise."""

@@ -1,5 +1,6 @@
 """Random forests: trained by MLlib, kept as a table of nodes, and applied batch by batch."""
 
+import math
 import threading
 from dataclasses import asdict
 from functools import cache, cached_property, lru_cache, partial
@@ -8,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,8 +38,9 @@ from riskloom.sources.tables import write_table
 MAX_DEPTH = 30
 # Candidate thresholds per numeric feature. The default of 32 is too coarse for the signup delay.
 MAX_BINS = 64
-# MLlib's memory per row grows with the trees of one fit, so a forest is grown in several fits.
-TREES_PER_FIT = 50
+# MLlib's memory grows with rows times trees, so beyond this product a forest is grown in several fits.
+ROW_TREES_PER_FIT = 600_000
+MAX_FITS = 4
 
 MAX_TREES = 100_000
 _NODE_BYTES = 40
@@ -48,14 +51,15 @@ _IS_INNER = "feature_id IS NOT NULL AND threshold IS NOT NULL AND left_id IS NOT
 # The columns of MLlib's saved trees that are read back.
 _MLLIB_NODES = """first_tree int, treeID int, nodeData struct<
     id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
 class ForestPart(NamedTuple):
-    """Some whole trees, small enough to broadcast, and the id of each of their nodes."""
+    """Some whole trees within the broadcast limit, the id of each node, and their broadcast."""
 
     trees: Trees
     node_ids: np.ndarray
+    shared: Broadcast
 
 
 class Forest:
@@ -177,10 +181,10 @@ class Forest:
             children=np.column_stack([positions("left_id", node_ids), positions("right_id", node_ids)]),
             value=table["value"].to_numpy(),
         )
-        return ForestPart(trees, node_ids)
+        return ForestPart(trees, node_ids, self.nodes.sparkSession.sparkContext.broadcast(tuple(trees)))
 
     def _leaf_sum(self, number: int) -> Column:
-        shared = self.nodes.sparkSession.sparkContext.broadcast(tuple(self.part(number).trees))
+        shared = self.part(number).shared
 
         @F.arrow_udf("double")
         def leaf_sum(inputs: pa.Array) -> pa.Array:
@@ -199,9 +203,12 @@ def fit_forest(data: TrainingData, params: ForestParams, seed: int = SEED) -> Fo
     side_by_side = 4 * spark.sparkContext.defaultParallelism // partitions_for(data.rows)
     turns = _fit_turns(min(max(side_by_side, 1), setting(spark, CONCURRENT_JOBS)))
 
+    fits = min(math.ceil(data.rows * params.n_estimators / ROW_TREES_PER_FIT), MAX_FITS)
+    trees_per_fit = math.ceil(params.n_estimators / fits)
+
     def grow(first_tree: int) -> None:
         estimator = RandomForestClassifier(
-            numTrees=min(TREES_PER_FIT, params.n_estimators - first_tree),
+            numTrees=min(trees_per_fit, params.n_estimators - first_tree),
             maxDepth=MAX_DEPTH if params.max_depth is None else params.max_depth,
             minInstancesPerNode=params.min_samples_leaf,
             featureSubsetStrategy="sqrt",
@@ -213,7 +220,7 @@ def fit_forest(data: TrainingData, params: ForestParams, seed: int = SEED) -> Fo
         with turns:
             estimator.fit(data.vectors).save(f"{folder}/first_tree={first_tree}")
 
-    first_trees = range(0, params.n_estimators, TREES_PER_FIT)
+    first_trees = range(0, params.n_estimators, trees_per_fit)
     run_together(spark, [partial(grow, first_tree) for first_tree in first_trees])
     saved = spark.read.schema(_MLLIB_NODES).option("basePath", folder)
     return Forest(data.encoder, _as_node_table(saved.parquet(f"{folder}/first_tree=*/data")), params)
@@ -226,14 +233,12 @@ def _fit_turns(count: int) -> threading.BoundedSemaphore:
 
 
 def _as_node_table(saved: DataFrame) -> DataFrame:
-    """MLlib lists the values that go left for an indicator; that becomes a threshold of one half."""
     nodes = saved.selectExpr("bigint(first_tree + treeID) AS tree_id", "nodeData.*", "nodeData.split.*")
-    flipped = "numCategories > 0 AND get(leftCategoriesOrThreshold, 0) = 1"
     splits = {
         "feature_id": "bigint(featureIndex)",
-        "threshold": "if(numCategories > 0, 0.5D, get(leftCategoriesOrThreshold, 0))",
-        "left_id": f"shiftleft(tree_id, 32) + if({flipped}, rightChild, leftChild)",
-        "right_id": f"shiftleft(tree_id, 32) + if({flipped}, leftChild, rightChild)",
+        "threshold": "get(leftCategoriesOrThreshold, 0)",
+        "left_id": "shiftleft(tree_id, 32) + leftChild",
+        "right_id": "shiftleft(tree_id, 32) + rightChild",
     }
     return nodes.selectExpr(
         "shiftleft(tree_id, 32) + id AS node_id",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.runtime import SAMPLES_PER_SLICE, Stored, store
 
+SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
 
 
@@ -76,19 +77,35 @@ class OrderedGroups:
 
     def with_columns(self, **columns: Running) -> DataFrame:
         """The rows with the given running values added."""
-        cuts = self._cuts()
-        if cuts is None:
+        sliced = self.slices()
+        if sliced is None:
             return self.stored.frame.withColumns(self._within(self._keys, columns)).drop(_WHOLE_TABLE)
 
-        sliced = self._sliced(cuts)
-        own = sliced.withColumns(self._within([*self._keys, "_slice"], columns))
+        own = sliced.withColumns(self._within([*self._keys, SLICE], columns))
         others = F.broadcast(self._other_slices(sliced, columns))
-        joined = own.withColumn("_group", F.struct(*self._keys)).join(others, ["_group", "_slice"], "left")
+        joined = own.withColumn("_group", F.struct(*self._keys)).join(others, ["_group", SLICE], "left")
         combined = [
             running.combine(F.col(name), F.col(f"_other_{name}")).alias(name) for name, running in columns.items()
         ]
         return joined.select(*self.stored.frame.columns, *combined).drop(_WHOLE_TABLE)
 
+    def slices(self) -> DataFrame | None:
+        """The rows with their ``SLICE``, which is null in uncut groups; None if no group is cut."""
+        cuts = self._cuts()
+        if cuts is None:
+            return None
+        rows = (
+            self.stored.frame.withColumns({"_group": F.struct(*self._keys), "_place": self._place()})
+            .join(F.broadcast(cuts), "_group", "left")
+            .withColumn(SLICE, F.expr("if(_cuts IS NULL, NULL, 0)"))
+        )
+        # A binary search of the cuts, unrolled so that it stays in generated code.
+        most_cuts = 2 * self.stored.rows // self.stored.slice_rows
+        for bit in reversed(range(most_cuts.bit_length())):
+            further = f"{SLICE} + {1 << bit}"
+            rows = rows.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) < _place, {further}, {SLICE})"))
+        return rows.drop("_group", "_place", "_cuts")
+
     def _within(self, keys: Sequence[str], columns: dict[str, Running]) -> dict[str, Column]:
         window = Window.partitionBy(*keys).orderBy(*map(self._direction, self._order))
         return {name: _over(running, running.value, window) for name, running in columns.items()}
@@ -109,36 +126,23 @@ class OrderedGroups:
         )
         return cuts.frame if cuts.rows else None
 
-    def _sliced(self, cuts: DataFrame) -> DataFrame:
-        """The rows with their slice number, by binary search of the cuts; null in uncut groups."""
-        rows = (
-            self.stored.frame.withColumns({"_group": F.struct(*self._keys), "_place": self._place()})
-            .join(F.broadcast(cuts), "_group", "left")
-            .withColumn("_slice", F.expr("if(_cuts IS NULL, NULL, 0)"))
-        )
-        most_cuts = 2 * self.stored.rows // self.stored.slice_rows
-        for bit in reversed(range(most_cuts.bit_length())):
-            further = f"_slice + {1 << bit}"
-            rows = rows.withColumn("_slice", F.expr(f"if(get(_cuts, {further} - 1) < _place, {further}, _slice)"))
-        return rows.drop("_group", "_place", "_cuts")
-
     def _other_slices(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """What the rest of its group adds to each slice: one row per slice of a cut group."""
         totals = (
-            sliced.where(F.col("_slice").isNotNull())
-            .groupBy(F.struct(*self._keys).alias("_group"), "_slice")
+            sliced.where(F.col(SLICE).isNotNull())
+            .groupBy(F.struct(*self._keys).alias("_group"), SLICE)
             .agg(*(self._slice_total(running).alias(name) for name, running in columns.items()))
         )
-        window = Window.partitionBy("_group").orderBy(self._direction("_slice"))
+        window = Window.partitionBy("_group").orderBy(self._direction(SLICE))
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        later = Window.partitionBy("_group").orderBy(self._direction(-F.col("_slice")))
+        later = Window.partitionBy("_group").orderBy(self._direction(-F.col(SLICE)))
         others = []
         for name, running in columns.items():
             other = running.aggregate(F.col(name)).over(earlier)
             if running.end == Window.unboundedFollowing:
                 other = running.combine(other, _over(running._replace(end=-1), F.col(name), later))
             others.append(other.alias(f"_other_{name}"))
-        return totals.select("_group", "_slice", *others)
+        return totals.select("_group", SLICE, *others)
 
     def _slice_total(self, running: Running) -> Column:
         """The aggregate over a whole slice, whose rows reach it in no particular order."""

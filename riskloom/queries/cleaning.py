@@ -21,7 +21,7 @@ def clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_row_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of repeated rows. Cleaning removes them from purchases and leaves them in cards."""
     comparable = {
-        PURCHASES.name: parse_purchases(read_table(spark, folder, "shop_purchases")),
+        PURCHASES.name: parse_purchases(inputs.purchases(spark, folder)),
         CARDS.name: blank_nan(inputs.cards(spark, folder)),
     }
     return stack({name: repeated_groups(rows) for name, rows in comparable.items()}, "dataset")
@@ -35,7 +35,7 @@ def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_quality_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every defect of every raw purchase. The flagged rows are written whole, for review."""
-    findings = quality_findings(read_table(spark, folder, "shop_purchases"))
+    findings = quality_findings(inputs.purchases(spark, folder))
     review = write_table(findings, scratch_path(spark, "quality"), "review")
     return review.select("row_id", "finding", "bad_text", "kept_row_id")
 

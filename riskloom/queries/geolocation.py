@@ -49,4 +49,4 @@ def export_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "shop_purchases").select("row_id", "ip_address")
+    return inputs.purchases(spark, folder).select("row_id", "ip_address")

@@ -13,15 +13,19 @@ from riskloom.operators.geolocation import enrich_purchases
 from riskloom.operators.metrics import usable_scores
 from riskloom.operators.stacking import stack
 from riskloom.runtime import run_together
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, spread_if_small
+
+
+def purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return spread_if_small(read_table(spark, folder, "shop_purchases"))
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_purchases(read_table(spark, folder, "shop_purchases"))
+    return clean_purchases(purchases(spark, folder))
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich_purchases(read_table(spark, folder, "shop_purchases"), read_table(spark, folder, "ip_ranges"))
+    return enrich_purchases(purchases(spark, folder), read_table(spark, folder, "ip_ranges"))
 
 
 def cards(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -95,10 +95,12 @@ def store(rows: DataFrame | Stored) -> Stored:
     if isinstance(rows, Stored):
         return rows
     width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
-    size = Observation()
-    frame = checkpoint(rows.observe(size, F.expr("count(1) AS rows"), F.expr(f"sum({width}) AS bytes")))
-    measured = size.get
-    return Stored(frame, measured["rows"], measured["bytes"] or 0)
+    observed = rows.observe("size", F.expr("count(1) AS rows"), F.expr(f"coalesce(sum({width}), 0) AS bytes"))
+    frame = checkpoint(observed)
+    # Not through an Observation: in Spark 4.1, a session that has used one can no longer apply
+    # freshly fitted MLlib classifiers.
+    size = observed._jdf.queryExecution().observedMetrics().apply("size")
+    return Stored(frame, size.getLong(0), size.getLong(1))
 
 
 def frame_of(rows: DataFrame | Stored) -> DataFrame:

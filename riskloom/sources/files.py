@@ -25,6 +25,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(resolved) or [])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    system, resolved = _resolve(spark, path)
+    return system.getFileStatus(resolved).getLen()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return exists(spark, f"{path}/{COMMIT_MARKER}")

@@ -1,6 +1,7 @@
 """Finding and reading the input tables, and writing Parquet and JSON tables."""
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,27 @@ from riskloom.sources import files
 from riskloom.sources.csv_tables import read_external_csv
 from riskloom.sources.schemas import INPUT_TABLES
 
+_WORTH_SPREADING = range(2**20, 2**28)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The input table ``<folder>/<name>.parquet``, with its declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def spread_if_small(table: DataFrame, identity: str = "row_id") -> DataFrame:
+    """Deal a table of a few modest files over all cores, ahead of costly work per row.
+
+    Parquet cannot be split within a row group, so one task would otherwise do it all. Larger tables
+    have enough splits of their own and are not shuffled.
+    """
+    spark = table.sparkSession
+    cores, paths = spark.sparkContext.defaultParallelism, table.inputFiles()
+    if len(paths) < cores and sum(files.size(spark, unquote(path)) for path in paths) in _WORTH_SPREADING:
+        return table.repartition(cores, identity)
+    return table
+
+
 def read_raw_inputs(
     spark: SparkSession, folder: str, names: Sequence[str], file_names: Mapping[str, str] | None = None
 ) -> list[DataFrame]:

@@ -19,6 +19,7 @@ from riskloom.operators.profiling import fraud_rates
 from riskloom.operators.users import VELOCITY_FEATURES, user_velocity
 from riskloom.plans.score_reports import FOLD_KEY
 from riskloom.sources.schemas import CARD_PAYMENTS, SCORE_LOG, SHOP_PURCHASES, USER_FEATURES
+from riskloom.sources.tables import write_table
 from riskloom.streaming.deliveries import EnrichedTable, UserFeatureTable
 from riskloom.streaming.stores import KeyedTable
 
@@ -117,7 +118,7 @@ class DailyCountryFraud(StreamJob):
 class CardAlerts(StreamJob):
     """Raises one alert for each arriving card payment that ``forest`` takes for fraud.
 
-    Spark's file sink logs the files of each batch, so a batch that is run again adds nothing.
+    Each batch's alerts have a folder of their own, so a batch that is run again adds nothing.
     """
 
     schema = CARD_PAYMENTS
@@ -128,12 +129,15 @@ class CardAlerts(StreamJob):
         self._forest = forest
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._ALERTS).parquet(f"{self.output}/alerts")
+        return self.spark.read.schema(self._ALERTS).parquet(f"{self.output}/alerts").drop("batch_id")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        suspects = self._forest.score(arrivals).where("prediction = 1")
+        return arrivals.writeStream.foreachBatch(self._raise_alerts)
+
+    def _raise_alerts(self, payments: DataFrame, batch_id: int) -> None:
+        suspects = self._forest.score(payments).where("prediction = 1")
         alerts = blank_nan(suspects.select("row_id", "time_seconds", "amount", "probability"))
-        return alerts.writeStream.format("parquet").option("path", f"{self.output}/alerts")
+        write_table(alerts, f"{self.output}/alerts", f"batch_id={batch_id}")
 
 
 class ModelMonitor(StreamJob):
