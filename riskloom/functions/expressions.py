@@ -1,4 +1,4 @@
-"""Putting model-sized Python lists into a plan."""
+"""Helpers that keep large or costly expressions cheap to plan."""
 
 import json
 from collections.abc import Iterable
@@ -15,3 +15,8 @@ def array_literal(values: Iterable, element_type: str) -> Column:
 def sql_double(number: float) -> str:
     """SQL text for exactly this double, infinities included."""
     return f"double('{float(number)!r}')"
+
+
+def evaluated_once(*columns: Column) -> Column:
+    """Select these columns behind a generator, so that no filter or join copies their expressions."""
+    return F.inline_outer(F.array(F.struct(*columns)))

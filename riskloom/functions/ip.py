@@ -16,7 +16,8 @@ def _ipv6_forms() -> list[str]:
     forms = [f"(?:{_GROUP}:){{6}}(?:{_GROUP}:{_GROUP}|{_QUAD})"]
     for leading in range(8):
         room = 7 - leading
-        endings = [f"(?:{_GROUP}:){{0,{room - width}}}{last}" for last, width in ((_GROUP, 1), (_QUAD, 2)) if width <= room]
+        fitting = [(last, room - width) for last, width in ((_GROUP, 1), (_QUAD, 2)) if width <= room]
+        endings = [f"(?:{_GROUP}:){{0,{spare}}}{last}" for last, spare in fitting]
         forms.append(":".join([_GROUP] * leading) + f"::(?:{'|'.join(endings)})?")
     return forms
 

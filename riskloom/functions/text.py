@@ -14,7 +14,3 @@ WHITE_SPACE = (
 def normalize_label(text: Column) -> Column:
     """Lower-case text without outer white space."""
     return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
-
-
-def empty_to_null(text: Column) -> Column:
-    return F.when(text != "", text)

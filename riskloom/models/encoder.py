@@ -6,11 +6,12 @@ from dataclasses import astuple, dataclass, fields, replace
 from functools import partial
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.literals import array_literal, sql_double
+from riskloom.functions.expressions import array_literal, sql_double
 from riskloom.operators.quantiles import OrderStatistics
 from riskloom.runtime import collect_bounded, run_together, small_table
 from riskloom.sources import files
@@ -102,6 +103,10 @@ class Encoder:
         if absent := sorted({feature.input_column for feature in self.features} - set(rows.columns)):
             raise ValueError(f"The model reads columns that the table lacks: {', '.join(absent)}")
 
+    def numbers(self) -> Column:
+        """The values of the numeric features, as an array."""
+        return F.expr(f"cast(array({', '.join(map(scaled, self.numeric))}) AS array<double>)")
+
     def slots(self, column: str) -> dict[str, int]:
         """The known levels of a categorical column, numbered from 1."""
         levels = dict.fromkeys(feature.category for feature in self.categorical[column])
@@ -129,33 +134,31 @@ class Encoder:
     def encode(self, rows: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
         """The vectors in long form: every numeric feature, and the categorical ones that are 1."""
         self.require_inputs(rows)
-        indices = [F.expr(f"array({', '.join(str(feature.feature_id) for feature in self.numeric)})")]
+        indices = [array_literal((feature.feature_id for feature in self.numeric), "int")]
         for column, features in self.categorical.items():
             indices.append(F.array(F.nullif(self._filled_slot(rows, column), F.lit(0)) + (features[0].feature_id - 1)))
-        values = [*map(scaled, self.numeric), *["1D"] * len(self.categorical)]
-        cells = F.arrays_zip(
-            F.concat(*indices).alias("feature_index"), F.expr(f"array({', '.join(values)})").alias("value")
-        )
+        values = F.concat(self.numbers(), F.array_repeat(F.lit(1.0), len(self.categorical)))
+        cells = F.arrays_zip(F.concat(*indices).alias("feature_index"), values.alias("value"))
         listed = rows.select(*keep, F.inline(cells)).where("feature_index IS NOT NULL")
-        return listed.select(*keep, "feature_index", self.feature_name(F.col("feature_index")).alias("feature"), "value")
+        name = self.feature_name(F.col("feature_index"))
+        return listed.select(*keep, "feature_index", name.alias("feature"), "value")
 
     def vectorize(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The vectors as an MLlib column ``features``, sparse where that is smaller."""
         self.require_inputs(rows)
-        numbers = {f"_number{index}": F.expr(scaled(feature)) for index, feature in enumerate(self.numeric)}
+        numbers = array_to_vector(self.numbers()).alias("_numbers", metadata=_size_hint(len(self.numeric)))
         levels = {}
         for index, (column, features) in enumerate(self.categorical.items()):
             # Unknown levels wrap around to an extra last level, which the one-hot step drops.
             count = len(features) + 1
             level = F.pmod(self._filled_slot(rows, column) - 1, count).cast("double")
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": count}}
-            levels[f"_level{index}"] = level.alias(f"_level{index}", metadata=nominal)
+            levels[f"_level{index}"] = level.alias(f"_level{index}", metadata=level_hint(count))
 
-        prepared = rows.select(*keep, *(value.alias(name) for name, value in numbers.items()), *levels.values())
+        prepared = rows.select(*keep, numbers, *levels.values())
         blocks = [f"{name}_hot" for name in levels]
         if levels:
             prepared = OneHotEncoder(inputCols=list(levels), outputCols=blocks).fit(prepared).transform(prepared)
-        assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features")
+        assembler = VectorAssembler(inputCols=["_numbers", *blocks], outputCol="features")
         # Without the assembler's metadata, trees split indicators as numbers, which is a third faster.
         return assembler.transform(prepared).select(*keep, "features").withMetadata("features", {})
 
@@ -179,6 +182,15 @@ class Encoder:
         return F.coalesce(self.slot(rows, column), F.lit(self.slots(column)[self._mode(column).category]))
 
 
+def level_hint(count: int) -> dict:
+    """Column metadata that saves MLlib a pass to count a column's levels."""
+    return {"ml_attr": {"type": "nominal", "num_vals": count}}
+
+
+def _size_hint(size: int) -> dict:
+    return {"ml_attr": {"num_attrs": size}}
+
+
 def scaled(feature: Feature) -> str:
     """SQL for the value of a numeric feature."""
     center, spread, fill = map(sql_double, (feature.center, feature.spread, feature.if_missing))
@@ -201,39 +213,36 @@ def fit_encoder(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[s
     Numbers are scaled by their population standard deviation, or by 1 if they are constant. Where
     inputs are known to be complete, ``medians=False`` saves two passes and fills with the mean.
     """
-    numbers = rows.selectExpr(*(f"{_number(column)} AS `{column}`" for column in numeric))
+    listed = ", ".join(map(_number, numeric))
+    numbers = rows.selectExpr(f"posexplode(cast(array({listed}) AS array<double>)) AS (place, value)")
     moments, middles, levels = run_together(
         rows.sparkSession,
         [
-            partial(_moments, numbers),
-            partial(_medians, numbers) if medians and numeric else dict,
+            partial(_moments, numbers, len(numeric)),
+            partial(_medians, numbers) if medians else dict,
             partial(_level_rows, rows, categorical) if categorical else dict,
         ],
     )
-    features = [_numeric_feature(column, moments[column], middles.get((column,))) for column in numeric]
+    features = [_numeric_feature(name, moments.get(place), middles.get(place)) for place, name in enumerate(numeric)]
     for column in categorical:
-        counts = dict(sorted(levels.get(column, {}).items()))
-        mode = max(counts, key=counts.get, default=None)
-        features += [
-            Feature(0, f"{CATEGORICAL}__{column}_{level}", CATEGORICAL, column, level, 0.0, 1.0, float(level == mode), None, n)
-            for level, n in counts.items()
-        ]
+        features += _level_features(column, levels.get(column, {}))
     return Encoder(replace(feature, feature_id=index) for index, feature in enumerate(features))
 
 
-def _moments(numbers: DataFrame) -> dict[str, dict]:
-    described = [
-        f"named_struct('rows', count(1), 'present', count(`{name}`), 'mean', avg(`{name}`), "
-        f"'variance', var_pop(`{name}`), 'low', min(`{name}`), 'high', max(`{name}`)) AS `{name}`"
-        for name in numbers.columns
-    ]
-    return numbers.selectExpr(*described).first().asDict(recursive=True) if described else {}
+def _moments(numbers: DataFrame, columns: int) -> dict[int, dict]:
+    moments = numbers.groupBy("place").agg(
+        F.expr("avg(int(value IS NULL)) AS gap_share"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    return {record["place"]: record for record in collect_bounded(moments, columns, "columns")}
 
 
-def _medians(numbers: DataFrame) -> dict[tuple, float]:
-    values = numbers.unpivot([], numbers.columns, "column", "value")
-    found = OrderStatistics(values, ["column"], F.col("value")).quantiles([0.5])
-    return {column: median for column, (median,) in found.items()}
+def _medians(numbers: DataFrame) -> dict[int, float]:
+    found = OrderStatistics(numbers, ["place"], F.col("value")).quantiles([0.5])
+    return {place: median for (place,), (median,) in found.items()}
 
 
 def _level_rows(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
@@ -245,14 +254,31 @@ def _level_rows(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str,
     return found
 
 
-def _numeric_feature(column: str, seen: dict, median: float | None) -> Feature:
+def _numeric_feature(column: str, seen: dict | None, median: float | None) -> Feature:
     """The scaling of a column after its gaps are filled, from the moments of the values present."""
-    if not seen["present"]:
+    if seen is None or seen["mean"] is None:
         raise ValueError(f"The training rows have no value for {column}")
+    feature = Feature(0, f"{NUMERIC}__{column}", NUMERIC, column, median=median)
     if seen["low"] == seen["high"]:
-        return Feature(0, f"{NUMERIC}__{column}", NUMERIC, column, center=seen["low"], median=median)
-    fill = seen["mean"] if median is None else median
-    gap_share = 1 - seen["present"] / seen["rows"]
-    center = seen["mean"] + gap_share * (fill - seen["mean"])
-    spread = math.sqrt((1 - gap_share) * (seen["variance"] + gap_share * (fill - seen["mean"]) ** 2)) or 1.0
-    return Feature(0, f"{NUMERIC}__{column}", NUMERIC, column, "", center, spread, (fill - center) / spread, median)
+        return replace(feature, center=seen["low"])
+    gaps, shift = seen["gap_share"], 0.0 if median is None else median - seen["mean"]
+    center = seen["mean"] + gaps * shift
+    spread = math.sqrt((1 - gaps) * (seen["variance"] + gaps * shift * shift)) or 1.0
+    return replace(feature, center=center, spread=spread, if_missing=(1 - gaps) * shift / spread)
+
+
+def _level_features(column: str, level_rows: dict[str, int]) -> list[Feature]:
+    """One feature per level in code point order. The first of the commonest levels is the mode."""
+    mode = max(sorted(level_rows), key=level_rows.get, default=None)
+    return [
+        Feature(
+            feature_id=0,
+            feature=f"{CATEGORICAL}__{column}_{level}",
+            kind=CATEGORICAL,
+            input_column=column,
+            category=level,
+            if_missing=float(level == mode),
+            level_rows=level_rows[level],
+        )
+        for level in sorted(level_rows)
+    ]

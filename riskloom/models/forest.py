@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.datasets import ForestParams
 from riskloom.functions.arrow import matrix_of
-from riskloom.models.encoder import NUMERIC, Encoder, scaled
+from riskloom.models.encoder import NUMERIC, Encoder
 from riskloom.models.training import TrainingData, partitions_for
 from riskloom.models.tree_walk import Trees, encode, leaf_sums
 from riskloom.operators.metrics import DECISION_THRESHOLD
@@ -122,9 +122,8 @@ class Forest:
     def inputs(self, rows: DataFrame) -> Column:
         """The compact form in which rows go to Python: one double per input, not one per feature."""
         self.encoder.require_inputs(rows)
-        numbers = F.expr(f"array({', '.join(map(scaled, self.encoder.numeric))})")
         slots = F.array(*(self.encoder.slot(rows, column) for column in self.encoder.categorical))
-        return F.concat(numbers.cast("array<double>"), slots.cast("array<double>"))
+        return F.concat(self.encoder.numbers(), slots.cast("array<double>"))
 
     @property
     def tree_count(self) -> int:
@@ -171,14 +170,17 @@ class Forest:
         node_ids, features = table["node_id"].to_numpy(), self.encoder.features
         input_of = {key: index for index, key in enumerate([*self.encoder.numeric, *self.encoder.categorical])}
         slots = {column: self.encoder.slots(column) for column in self.encoder.categorical}
+        tested = positions("feature_id", [feature.feature_id for feature in features])
+        children = np.column_stack([positions("left_id", node_ids), positions("right_id", node_ids)])
+        children[tested < 0] = np.flatnonzero(tested < 0)[:, None]
         trees = Trees(
             feature_input=np.array([input_of[f if f.kind == NUMERIC else f.input_column] for f in features]),
             feature_slot=np.array([0 if f.kind == NUMERIC else slots[f.input_column][f.category] for f in features]),
             feature_if_missing=np.array([feature.if_missing for feature in features]),
             roots=np.flatnonzero(table["is_root"].to_numpy()),
-            feature=positions("feature_id", [feature.feature_id for feature in features]),
+            feature=tested,
             threshold=table["threshold"].to_numpy(),
-            children=np.column_stack([positions("left_id", node_ids), positions("right_id", node_ids)]),
+            children=children,
             value=table["value"].to_numpy(),
         )
         return ForestPart(trees, node_ids, self.nodes.sparkSession.sparkContext.broadcast(tuple(trees)))
@@ -195,6 +197,18 @@ class Forest:
         return leaf_sum.asNondeterministic()("_inputs")
 
 
+class _Fitted(RandomForestClassificationModel):
+    """PySpark's model wraps each of its trees in Python as soon as it is made, which can take longer
+    than growing them. They are read from the saved model here, so this one goes without."""
+
+    trees = None
+
+
+class _Estimator(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Fitted:
+        return _Fitted(java_model)
+
+
 def fit_forest(data: TrainingData, params: ForestParams, seed: int = SEED) -> Forest:
     """Grow a forest on bootstrap samples, with Gini splits among a square root of the features."""
     spark = data.vectors.sparkSession
@@ -207,7 +221,7 @@ def fit_forest(data: TrainingData, params: ForestParams, seed: int = SEED) -> Fo
     trees_per_fit = math.ceil(params.n_estimators / fits)
 
     def grow(first_tree: int) -> None:
-        estimator = RandomForestClassifier(
+        estimator = _Estimator(
             numTrees=min(trees_per_fit, params.n_estimators - first_tree),
             maxDepth=MAX_DEPTH if params.max_depth is None else params.max_depth,
             minInstancesPerNode=params.min_samples_leaf,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.datasets import Dataset
-from riskloom.models.encoder import Encoder, fit_encoder
+from riskloom.models.encoder import Encoder, fit_encoder, level_hint
 from riskloom.operators.cleaning import drop_incomplete
 from riskloom.operators.profiling import class_sizes
 from riskloom.runtime import checkpoint, run_together
@@ -19,8 +19,6 @@ MAX_PARTITION_ROWS = 2_000_000
 # Sums differ in their last digits from run to run; a model must not.
 _ENCODER_DIGITS = 10
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 def training_set(rows: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """The labelled rows that have all the dataset's inputs. Empty text counts as missing."""
@@ -76,7 +74,7 @@ def encode_for_training(
     )
     weighted = ordered.select(
         "*",
-        F.col("class").cast("double").alias("label", metadata=_TWO_CLASSES),
+        F.col("class").cast("double").alias("label", metadata=level_hint(2)),
         (balancing_weight(class_rows) if balanced else F.lit(1.0)).alias("weight"),
     )
     return TrainingData(encoder, checkpoint(encoder.vectorize(weighted, ["label", "weight"])), class_rows)

@@ -1,6 +1,7 @@
-"""Sending a task's batches of rows down a set of decision trees, all trees a level at a time."""
+"""Sending a task's batches of rows down a set of decision trees, all rows a level at a time."""
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,13 +11,14 @@ from riskloom.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Rows times trees under way at once; more would fall out of the CPU cache.
-_WALKERS = 32_768
+_WALKS = 65_536
 
 
 class Trees(NamedTuple):
     """Trees as arrays by node, and how to get their features from a row's compact inputs.
 
-    An input is a scaled number, or a categorical column's level number with NaN for missing.
+    An input is a scaled number, or a categorical column's level number with NaN for missing. A
+    leaf has feature -1 and is both of its own children.
     """
 
     feature_input: np.ndarray
@@ -29,53 +31,50 @@ class Trees(NamedTuple):
     value: np.ndarray
 
 
-class _Level(NamedTuple):
-    """The walks that ended at this depth, and the steps that the others took."""
-
-    ended_row: np.ndarray
-    ended_leaf: np.ndarray
-    tested_cell: np.ndarray
-    parent: np.ndarray
-    child: np.ndarray
-
-
 def encode(trees: Trees, inputs: np.ndarray) -> np.ndarray:
-    """The matrix of rows by features. Numeric features have slot 0."""
-    values = inputs[:, trees.feature_input]
-    known = np.where(trees.feature_slot > 0, values == trees.feature_slot, values)
-    return np.ascontiguousarray(np.where(np.isnan(values), trees.feature_if_missing, known))
-
-
-def _descend(trees: Trees, matrix: np.ndarray) -> Iterator[_Level]:
-    rows, width = matrix.shape
+    """The matrix of features by rows. Numeric features have slot 0."""
+    columns = np.ascontiguousarray(inputs.T)
+    gaps = [np.flatnonzero(np.isnan(column)) for column in columns]
+    matrix = np.empty((len(trees.feature_input), len(inputs)))
+    for feature, (source, slot) in enumerate(zip(trees.feature_input, trees.feature_slot, strict=True)):
+        matrix[feature] = columns[source] == slot if slot else columns[source]
+        matrix[feature, gaps[source]] = trees.feature_if_missing[feature]
+    return matrix
+
+
+def _descend(trees: Trees, matrix: np.ndarray, on_step: Callable[..., None] | None = None) -> Iterator[np.ndarray]:
+    """Yield, tree by tree, the leaf of each row. ``on_step`` gets tested cells, parents and children."""
+    rows = matrix.shape[1]
     cells, children = matrix.ravel(), trees.children.ravel()
-    chunk = max(512, _WALKERS // len(trees.roots))
-    for roots in np.array_split(trees.roots, -(-len(trees.roots) * chunk // _WALKERS)):
-        for first in range(0, rows, chunk):
-            starts = np.arange(first, min(first + chunk, rows)) * width
-            start, node = np.tile(starts, len(roots)), np.repeat(roots, len(starts))
-            while len(node):
-                feature = trees.feature[node]
-                ended, going = np.flatnonzero(feature < 0), np.flatnonzero(feature >= 0)
-                ended_row, ended_leaf = start[ended] // width, node[ended]
-                start, parent = start[going], node[going]
-                tested = start + feature[going]
-                node = children[2 * parent + (cells[tested] > trees.threshold[parent])]
-                yield _Level(ended_row, ended_leaf, tested, parent, node)
+    trees_at_once = max(1, _WALKS // max(rows, 1))
+    for first in range(0, len(trees.roots), trees_at_once):
+        roots = trees.roots[first : first + trees_at_once]
+        leaves = node = np.repeat(roots, rows)
+        walk, row = np.arange(len(node)), np.tile(np.arange(rows), len(roots))
+        while len(node):
+            feature = trees.feature[node]
+            # Walks idle at their leaf until enough have ended to be worth setting aside.
+            if np.count_nonzero(feature < 0) > len(node) / 3:
+                leaves[walk] = node
+                going = np.flatnonzero(feature >= 0)
+                walk, row, node, feature = walk[going], row[going], node[going], feature[going]
+            tested = feature * rows + row
+            child = children[node + node + (cells[tested] > trees.threshold[node])]
+            if on_step:
+                on_step(tested, node, child)
+            node = child
+        yield from leaves.reshape(len(roots), rows)
 
 
 def leaf_sums(trees: Trees, matrix: np.ndarray) -> np.ndarray:
     """For each row, the sum of the values of the leaves it reaches."""
-    sums = np.zeros(len(matrix))
-    for level in _descend(trees, matrix):
-        np.add.at(sums, level.ended_row, trees.value[level.ended_leaf])
-    return sums
+    return sum(trees.value[leaves] for leaves in _descend(trees, matrix))
 
 
 def count_arrivals(trees: Trees, matrix: np.ndarray, arrivals: np.ndarray) -> None:
     """Add to ``arrivals`` how many rows end at each node."""
-    for level in _descend(trees, matrix):
-        np.add.at(arrivals, level.ended_leaf, 1)
+    for leaves in _descend(trees, matrix):
+        np.add.at(arrivals, leaves, 1)
 
 
 def path_credits(trees: Trees, matrix: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -84,13 +83,18 @@ def path_credits(trees: Trees, matrix: np.ndarray, earlier: np.ndarray) -> np.nd
     It is NaN for a feature that none of the row's paths tests. ``earlier`` holds the credits from
     other trees, if it has any columns.
     """
-    credits = earlier.ravel().copy() if earlier.size else np.full(matrix.size, np.nan)
-    tested = ~np.isnan(credits)
-    credits[~tested] = 0
-    for level in _descend(trees, matrix):
-        np.add.at(credits, level.tested_cell, trees.value[level.child] - trees.value[level.parent])
-        tested[level.tested_cell] = True
-    return np.where(tested, credits, np.nan).reshape(matrix.shape)
+    # Idle walks test feature -1, and so credit a spare last feature.
+    shape = (len(matrix) + 1, matrix.shape[1])
+    credits, tested = np.zeros(shape), np.zeros(shape, dtype=bool)
+    if earlier.size:
+        credits[:-1], tested[:-1] = np.nan_to_num(earlier.T), ~np.isnan(earlier.T)
+
+    def credit(cells: np.ndarray, parents: np.ndarray, children: np.ndarray) -> None:
+        np.add.at(credits.ravel(), cells, trees.value[children] - trees.value[parents])
+        tested.ravel()[cells] = True
+
+    deque(_descend(trees, matrix, credit), maxlen=0)
+    return np.ascontiguousarray(np.where(tested, credits, np.nan)[:-1].T)
 
 
 def subtree_sums(trees: Trees, at_leaves: np.ndarray) -> np.ndarray:

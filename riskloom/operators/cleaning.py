@@ -11,6 +11,7 @@ from riskloom.functions.text import normalize_label
 from riskloom.functions.times import hours_between, parse_utc_time, utc_day, utc_hour, weekday_name
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import store
+from riskloom.sources.schemas import without
 
 TIME_COLUMNS = ("signup_time", "purchase_time")
 LABEL_COLUMNS = ("source", "browser", "sex")
@@ -81,14 +82,16 @@ def repeated_groups(rows: DataFrame, label: str = "class") -> DataFrame:
 def fingerprint(parsed: T.StructType) -> Column:
     """A SHA-256 digest that rows of this schema share exactly if ``drop_repeats`` would merge them."""
     parts = []
-    for field in parsed:
+    for field in without(parsed, "row_id"):
+        value = f"`{field.name}`"
         if isinstance(field.dataType, T.TimestampType):
-            parts.append(f"unix_micros(`{field.name}`)")
+            value = f"unix_micros({value})"
         elif isinstance(field.dataType, T.DoubleType):
-            parts.append(f"if(`{field.name}` = 0, 0D, `{field.name}`)")
-        elif field.name != "row_id":
-            parts.append(f"`{field.name}`")
-    return F.expr(f"unhex(sha2(to_json(struct({', '.join(parts)})), 256))")
+            value = f"if({value} = 0, 0D, {value})"
+        elif isinstance(field.dataType, T.StringType):
+            value = f"concat(octet_length({value}), ':', {value})"
+        parts.append(f"coalesce(string({value}), '')")
+    return F.expr(f"unhex(sha2(concat_ws(',', {', '.join(parts)}), 256))")
 
 
 def quality_findings(raw: DataFrame) -> DataFrame:

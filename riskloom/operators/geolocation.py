@@ -8,6 +8,7 @@ lies beyond that range, and has no country if it lies below every range.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import evaluated_once
 from riskloom.functions.ip import ip_to_int, ip_to_key, is_ipv4
 from riskloom.operators.cleaning import clean_purchases
 from riskloom.operators.joins import Buckets, FloorLookup
@@ -38,9 +39,8 @@ def numeric_ranges(ranges: DataFrame, accept_numeric: bool = False) -> DataFrame
 
 
 def _readable_ranges(ranges: DataFrame, **bounds: Column) -> DataFrame:
-    # Behind a generator, the filter cannot be pushed down to parse every bound a second time.
-    parsed = F.struct(*(bound.alias(name) for name, bound in bounds.items()), "country")
-    return ranges.select(F.inline_outer(F.array(parsed))).dropna(subset=list(bounds))
+    parsed = evaluated_once(*(bound.alias(name) for name, bound in bounds.items()))
+    return ranges.select(parsed, "country").dropna(subset=list(bounds))
 
 
 class CountryLookup:
@@ -59,7 +59,10 @@ class CountryLookup:
 
 def enrich_purchases(raw: DataFrame, ranges: DataFrame, accept_numeric: bool = False) -> DataFrame:
     """Clean raw purchases and attach the country of each."""
-    return CountryLookup(ranges, accept_numeric).locate(clean_purchases(raw))
+    countries, cleaned = run_together(
+        raw.sparkSession, [lambda: CountryLookup(ranges, accept_numeric), lambda: clean_purchases(raw)]
+    )
+    return countries.locate(cleaned)
 
 
 def audit_ranges(ranges: DataFrame) -> DataFrame:

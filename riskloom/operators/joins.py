@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.literals import array_literal
+from riskloom.functions.expressions import array_literal
 from riskloom.operators.ordered import OrderedGroups, last_before
-from riskloom.runtime import SAMPLES_PER_SLICE, SEED, Stored, collect_bounded, frame_of, store
+from riskloom.runtime import SAMPLES_PER_SLICE, SEED, SLICE_ROWS, Stored, collect_bounded, frame_of, setting, store
 
 ROWS_PER_BUCKET = 32
 MAX_BUCKETS = 8192
@@ -47,6 +47,18 @@ def _hot_keys(rows: Stored, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(hot.frame) if hot.rows else None
 
 
+def split_by_group_size(rows: Stored, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task can hold in memory, and those of larger groups, if any."""
+    limit = setting(rows.frame.sparkSession, SLICE_ROWS)
+    if rows.rows > limit:
+        sample = rows.frame.sample(fraction=min(1.0, SAMPLES_PER_SLICE / limit), seed=SEED)
+        counts = sample.groupBy(*keys).count()
+        large = store(counts.where(F.col("count") > min(SAMPLES_PER_SLICE, limit)).select(*keys))
+        if large.rows:
+            return tuple(rows.frame.join(large.for_join(), list(keys), how) for how in ("anti", "semi"))
+    return rows.frame, None
+
+
 def asof_join(
     left: DataFrame, right: DataFrame, left_on: str, right_on: str, by: Sequence[str] = (), strict: bool = False
 ) -> DataFrame:

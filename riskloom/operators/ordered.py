@@ -7,11 +7,13 @@ table of slice totals. The sample only places the cuts; results are exact wherev
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import evaluated_once
 from riskloom.runtime import SAMPLES_PER_SLICE, Stored, store
 
 SLICE = "_slice"
@@ -77,26 +79,22 @@ class OrderedGroups:
 
     def with_columns(self, **columns: Running) -> DataFrame:
         """The rows with the given running values added."""
-        sliced = self.slices()
-        if sliced is None:
+        if self._cuts is None:
             return self.stored.frame.withColumns(self._within(self._keys, columns)).drop(_WHOLE_TABLE)
 
-        own = sliced.withColumns(self._within([*self._keys, SLICE], columns))
-        others = F.broadcast(self._other_slices(sliced, columns))
+        own = self.slices().withColumns(self._within([*self._keys, SLICE], columns))
+        others = F.broadcast(self._other_slices(columns))
         joined = own.withColumn("_group", F.struct(*self._keys)).join(others, ["_group", SLICE], "left")
         combined = [
             running.combine(F.col(name), F.col(f"_other_{name}")).alias(name) for name, running in columns.items()
         ]
         return joined.select(*self.stored.frame.columns, *combined).drop(_WHOLE_TABLE)
 
-    def slices(self) -> DataFrame | None:
-        """The rows with their ``SLICE``, which is null in uncut groups; None if no group is cut."""
-        cuts = self._cuts()
-        if cuts is None:
-            return None
+    def slices(self, with_uncut: bool = True) -> DataFrame:
+        """The rows of cut groups with their ``SLICE``, and by default the others with null."""
         rows = (
-            self.stored.frame.withColumns({"_group": F.struct(*self._keys), "_place": self._place()})
-            .join(F.broadcast(cuts), "_group", "left")
+            self.stored.frame.withColumns({"_digest": F.xxhash64(*self._keys), "_place": self._place()})
+            .join(F.broadcast(self._cuts), "_digest", "left" if with_uncut else "inner")
             .withColumn(SLICE, F.expr("if(_cuts IS NULL, NULL, 0)"))
         )
         # A binary search of the cuts, unrolled so that it stays in generated code.
@@ -104,7 +102,8 @@ class OrderedGroups:
         for bit in reversed(range(most_cuts.bit_length())):
             further = f"{SLICE} + {1 << bit}"
             rows = rows.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) < _place, {further}, {SLICE})"))
-        return rows.drop("_group", "_place", "_cuts")
+        # Traced back through the steps, a condition on the slice would triple in size with each.
+        return rows.select(*self.stored.frame.columns, evaluated_once(F.col(SLICE)))
 
     def _within(self, keys: Sequence[str], columns: dict[str, Running]) -> dict[str, Column]:
         window = Window.partitionBy(*keys).orderBy(*map(self._direction, self._order))
@@ -113,25 +112,30 @@ class OrderedGroups:
     def _place(self) -> Column:
         return F.struct(*(column.alias(f"_{index}") for index, column in enumerate(self._order)))
 
+    @cached_property
     def _cuts(self) -> DataFrame | None:
-        """Where to cut each oversized group: about two places per shuffle partition in all."""
+        """Where to cut each oversized group: about two places per shuffle partition in all.
+
+        Groups whose keys have the same digest share their cuts, which does no harm.
+        """
         if self.stored.rows <= self.stored.slice_rows:
             return None
-        sample = self.stored.slice_sample().select(F.struct(*self._keys).alias("_group"), self._place().alias("_cut"))
+        sample = self.stored.slice_sample().select(F.xxhash64(*self._keys).alias("_digest"), self._place().alias("_at"))
         cuts = store(
-            sample.withColumn("_number", F.row_number().over(Window.partitionBy("_group").orderBy("_cut")))
+            sample.withColumn("_number", F.row_number().over(Window.partitionBy("_digest").orderBy("_at")))
             .where(F.col("_number") % SAMPLES_PER_SLICE == 0)
-            .groupBy("_group")
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+            .groupBy("_digest")
+            .agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
         )
         return cuts.frame if cuts.rows else None
 
-    def _other_slices(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    def _other_slices(self, columns: dict[str, Running]) -> DataFrame:
         """What the rest of its group adds to each slice: one row per slice of a cut group."""
         totals = (
-            sliced.where(F.col(SLICE).isNotNull())
-            .groupBy(F.struct(*self._keys).alias("_group"), SLICE)
+            self.slices(with_uncut=False)
+            .groupBy(*self._keys, SLICE)
             .agg(*(self._slice_total(running).alias(name) for name, running in columns.items()))
+            .withColumn("_group", F.struct(*self._keys))
         )
         window = Window.partitionBy("_group").orderBy(self._direction(SLICE))
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)

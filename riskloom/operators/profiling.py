@@ -197,7 +197,7 @@ def estimate_distinct_by_country(enriched: DataFrame) -> DataFrame:
     counted = {"users": "user_id", "devices": "device_id", "addresses": "nullif(ip_int, -1)"}
     monthly = (
         enriched.dropna(subset=["country", "purchase_day"])
-        .groupBy("country", month_label(F.col("purchase_day")).alias("month"))
+        .groupBy("country", F.trunc("purchase_day", "month").alias("month"))
         .agg(
             F.count("*").alias("purchases"),
             # Sketching hashes rather than values keeps empty text, which a sketch would skip.
@@ -208,7 +208,7 @@ def estimate_distinct_by_country(enriched: DataFrame) -> DataFrame:
         )
     )
     return (
-        monthly.withColumn("period", F.explode(F.array("month", F.lit("all"))))
+        monthly.withColumn("period", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
         .groupBy("country", "period")
         .agg(
             F.sum("purchases").alias("purchases"),

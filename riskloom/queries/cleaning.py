@@ -10,7 +10,7 @@ from riskloom.plans.preparation import RAW_INPUTS
 from riskloom.queries import inputs
 from riskloom.runtime import scratch_path
 from riskloom.sources.ingest import infer_column_types
-from riskloom.sources.tables import read_table, write_table
+from riskloom.sources.tables import read_table, spread_if_unsplittable, write_table
 
 
 def clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,4 +42,4 @@ def purchase_quality_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type of each column of each raw file, which shows when an exporter changes its format."""
-    return infer_column_types(read_table(spark, folder, "purchase_csv_lines"))
+    return infer_column_types(spread_if_unsplittable(read_table(spark, folder, "purchase_csv_lines"), "line_id"))

@@ -34,7 +34,7 @@ SELECT * REPLACE (
     {no_nan("purchase_value")} AS purchase_value)
 FROM shop_purchases"""
 
-_CONTENT = "user_id, signup_time, purchase_time, purchase_value, device_id, source, browser, sex, age, ip_address, class"
+_CONTENT = ", ".join(name for name in INPUT_TABLES["shop_purchases"].names if name != "row_id")
 
 CLEAN_PURCHASES = f"""
 SELECT row_id, user_id, signup_time, purchase_time, purchase_value, lower(device_id) AS device_id,

@@ -23,7 +23,8 @@ def precision_recall_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_best_candidate(spark: SparkSession, folder: str) -> DataFrame:
     """Each parameter set's cross-validation summary, marking each model's best by average precision."""
-    return score_reports.candidate_summaries(metrics.classification_metrics(_validation_scores(spark, folder), FOLD_KEY))
+    per_fold = metrics.classification_metrics(_validation_scores(spark, folder), FOLD_KEY)
+    return score_reports.candidate_summaries(per_fold)
 
 
 def best_f1_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,13 +41,15 @@ def least_cost_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """In which countries each purchase model misses fraud or raises false alarms."""
-    found = score_reports.metrics_by_segment(_validation_scores(spark, folder), inputs.enriched(spark, folder), "country")
+    purchases = inputs.enriched(spark, folder)
+    found = score_reports.metrics_by_segment(_validation_scores(spark, folder), purchases, "country")
     return found.drop("positive_support", "negative_support")
 
 
 def pick_examples(spark: SparkSession, folder: str) -> DataFrame:
     """A caught fraud, a false alarm and a missed fraud from each model's hold-out."""
-    picks = examples.pick_examples(inputs.scores(spark, folder).where("fold = 0"), CANDIDATE_KEY, ["row_id", "score_id"])
+    held_out = inputs.scores(spark, folder).where("fold = 0")
+    picks = examples.pick_examples(held_out, CANDIDATE_KEY, ["row_id", "score_id"])
     return picks.select(*CANDIDATE_KEY, "example", "score_id", "row_id", "actual", "prediction", "score", "is_fallback")
 
 

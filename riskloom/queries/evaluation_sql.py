@@ -18,7 +18,8 @@ def _f1(flagged: str) -> str:
 def metrics_of(scores: str, by: str) -> str:
     """Average precision is the mean, over the frauds, of the precision at their score."""
     return f"""
-    SELECT {by}, count(*) FILTER (actual = 0 AND score <= 0.5) AS tn, count(*) FILTER (actual = 0 AND score > 0.5) AS fp,
+    SELECT {by},
+        count(*) FILTER (actual = 0 AND score <= 0.5) AS tn, count(*) FILTER (actual = 0 AND score > 0.5) AS fp,
         count(*) FILTER (actual = 1 AND score <= 0.5) AS fn, count(*) FILTER (actual = 1 AND score > 0.5) AS tp,
         tp + fn AS positive_support, tn + fp AS negative_support, {_f1("score > 0.5")} AS f1,
         coalesce(avg(precision_here) FILTER (actual = 1), 0) AS average_precision

@@ -13,11 +13,11 @@ from riskloom.operators.geolocation import enrich_purchases
 from riskloom.operators.metrics import usable_scores
 from riskloom.operators.stacking import stack
 from riskloom.runtime import run_together
-from riskloom.sources.tables import read_table, spread_if_small
+from riskloom.sources.tables import read_table, spread_if_unsplittable
 
 
 def purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_if_small(read_table(spark, folder, "shop_purchases"))
+    return spread_if_unsplittable(read_table(spark, folder, "shop_purchases"))
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,8 @@ def card_amount_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_class_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated per-class percentiles of the signup delay, purchase value and card amount."""
-    purchases = profiling.estimate_class_quantiles(inputs.cleaned(spark, folder), [_DELAY, "purchase_value"], PERCENTILES)
+    measures = [_DELAY, "purchase_value"]
+    purchases = profiling.estimate_class_quantiles(inputs.cleaned(spark, folder), measures, PERCENTILES)
     return purchases.union(profiling.estimate_class_quantiles(inputs.cards(spark, folder), ["amount"], PERCENTILES))
 
 

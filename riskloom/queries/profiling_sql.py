@@ -34,7 +34,8 @@ WITH delays AS MATERIALIZED (
 spans AS (
     SELECT class, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) - 3 * h AS low, max(x) + 3 * h AS high
     FROM delays GROUP BY class HAVING min(x) < max(x)),
-grid AS (SELECT class, h, point::INT AS point, low + (high - low) * point / 199 AS hours FROM spans, range(200) r(point)),
+grid AS (
+    SELECT class, h, point::INT AS point, low + (high - low) * point / 199 AS hours FROM spans, range(200) r(point)),
 curve AS (
     SELECT class, point, hours, h, avg(exp(-pow((hours - x) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS estimate
     FROM grid JOIN delays USING (class) GROUP BY class, point, hours, h)

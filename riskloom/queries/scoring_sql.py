@@ -7,9 +7,10 @@ from riskloom.queries.geolocation_sql import ENRICHED_PURCHASES
 
 
 def _inputs(table: str, dataset: Dataset) -> str:
-    cells = [f"'{name}' AS input_column, ({no_nan(name)})::DOUBLE AS x, NULL::TEXT AS level" for name in dataset.numeric]
+    cells = [f"'{name}' AS input_column, ({no_nan(name)})::DOUBLE AS x, NULL AS level" for name in dataset.numeric]
     cells += [f"'{name}', NULL, nullif({name}, '')" for name in dataset.categorical]
-    return " UNION ALL ".join(f"SELECT '{dataset.name}' AS dataset, row_id, class, {cell} FROM {table}" for cell in cells)
+    identity = f"'{dataset.name}' AS dataset, row_id, class"
+    return " UNION ALL ".join(f"SELECT {identity}, {cell} FROM {table}" for cell in cells)
 
 
 _WITH_ENCODED_ROWS = f"""
@@ -22,7 +23,8 @@ encoded AS MATERIALIZED (
         JOIN model_features USING (dataset, input_column))"""
 
 LOGISTIC_SCORES = f"""{_WITH_ENCODED_ROWS}
-SELECT dataset, row_id, class, 1 / (1 + exp(-(z + coefficient))) AS probability, (z + coefficient > 0)::INT AS prediction
+SELECT dataset, row_id, class, 1 / (1 + exp(-(z + coefficient))) AS probability,
+    (z + coefficient > 0)::INT AS prediction
 FROM (SELECT dataset, row_id, class, sum(coefficient * feature_value) AS z FROM encoded GROUP BY ALL)
     JOIN (SELECT * FROM model_features WHERE kind = 'intercept') USING (dataset)"""
 

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark removes a checkpoint once no DataFrame needs it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The stages share many plans; the default cache of 100 classes would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,10 +26,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(resolved) or [])
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file."""
-    system, resolved = _resolve(spark, path)
-    return system.getFileStatus(resolved).getLen()
+def row_group_bytes(spark: SparkSession, path: str) -> list[int]:
+    """The stored size of each row group of a Parquet file, from its footer."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(_resolve(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return [group.getCompressedSize() for group in reader.getRowGroups()]
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -50,11 +53,8 @@ def require_committed(spark: SparkSession, paths: Iterable[str]) -> None:
 def write_document(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small report as one indented JSON file, keeping its nulls."""
     system, resolved = _resolve(spark, path)
-    stream = system.create(resolved, True)
-    try:
+    with closing(system.create(resolved, True)) as stream:
         stream.write(bytearray(json.dumps(content, indent=2, ensure_ascii=False) + "\n", "utf-8"))
-    finally:
-        stream.close()
 
 
 def read_document(spark: SparkSession, path: str) -> dict | None:
@@ -62,10 +62,9 @@ def read_document(spark: SparkSession, path: str) -> dict | None:
     system, resolved = _resolve(spark, path)
     if not system.exists(resolved):
         return None
-    stream = system.open(resolved)
+    with closing(system.open(resolved)) as stream:
+        content = stream.readAllBytes()
     try:
-        return json.loads(stream.readAllBytes())
+        return json.loads(content)
     except ValueError:
         return None
-    finally:
-        stream.close()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.csv_fields import is_decimal, null_words_to_null, parse_field, split_fields
+from riskloom.functions.csv_fields import is_bigint, is_decimal, null_words_to_null, parse_field, split_fields
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import checkpoint, run_together, store
 from riskloom.sources import files
@@ -57,7 +57,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         F.count("*").alias("records"),
         F.count_if(value.isNull()).alias("missing"),
         F.every(value.isNull() | is_decimal(value)).alias("numeric"),
-        F.every(value.try_cast("bigint").isNotNull()).alias("whole"),
+        F.every(is_bigint(F.col("col"))).alias("whole"),
     )
     columns = headers.frame.select("file_name", F.posexplode("names"))
     return columns.join(seen, ["file_name", "pos"], "left").selectExpr(

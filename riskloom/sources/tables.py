@@ -12,7 +12,7 @@ from riskloom.sources import files
 from riskloom.sources.csv_tables import read_external_csv
 from riskloom.sources.schemas import INPUT_TABLES
 
-_WORTH_SPREADING = range(2**20, 2**28)
+_TINY_BYTES = 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,17 +20,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def spread_if_small(table: DataFrame, identity: str = "row_id") -> DataFrame:
-    """Deal a table of a few modest files over all cores, ahead of costly work per row.
+def spread_if_unsplittable(table: DataFrame, identity: str = "row_id") -> DataFrame:
+    """Deal a Parquet table of very few row groups over all cores, ahead of costly work per row.
 
-    Parquet cannot be split within a row group, so one task would otherwise do it all. Larger tables
-    have enough splits of their own and are not shuffled.
+    A row group is read by one task, which would otherwise do all that work alone. Tables with
+    enough row groups of their own, and tiny ones, are not shuffled.
     """
     spark = table.sparkSession
     cores, paths = spark.sparkContext.defaultParallelism, table.inputFiles()
-    if len(paths) < cores and sum(files.size(spark, unquote(path)) for path in paths) in _WORTH_SPREADING:
-        return table.repartition(cores, identity)
-    return table
+    if 2 * len(paths) >= cores:
+        return table
+    groups = [size for path in paths for size in files.row_group_bytes(spark, unquote(path))]
+    return table.repartition(cores, identity) if 2 * len(groups) < cores and sum(groups) > _TINY_BYTES else table
 
 
 def read_raw_inputs(

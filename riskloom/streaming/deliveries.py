@@ -1,6 +1,6 @@
 """Keeping the enriched table and the user features current, one raw delivery at a time."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,22 +38,15 @@ class EnrichedTable:
 
 
 class UserFeatureTable:
-    """The stored user features. After any deliveries it equals ``features`` of them all.
+    """The stored user features, or some of them. They always equal those of all deliveries so far.
 
     Medians, distinct counts and gaps cannot be updated from totals, so the cleaned purchases are
     kept beside the table, and the users in a delivery are computed anew from theirs. The number of
     ``buckets`` is fixed for the life of the table.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        features: Callable[[DataFrame], DataFrame] = user_features,
-        schema: T.StructType = USER_FEATURES,
-        buckets: int = USER_BUCKETS,
-    ):
-        self._features = features
+    def __init__(self, spark: SparkSession, path: str, features: Sequence[str] = (), buckets: int = USER_BUCKETS):
+        schema = T.StructType([USER_FEATURES[name] for name in ("user_id", *features)]) if features else USER_FEATURES
         self._bucket = F.pmod(F.xxhash64("user_id"), buckets)
         history = T.StructType([CLEAN_PURCHASES[name] for name in FEATURE_INPUTS]).add("bucket", "long")
         self._history = PurchaseLog(spark, f"{path}/history", history, "bucket", self._with_bucket)
@@ -66,7 +59,7 @@ class UserFeatureTable:
         # stored their purchases and then stopped.
         affected = store(self._with_bucket(known.select("user_id").distinct()))
         history = self._history.touched_by(self._history.read(), affected.frame)
-        self._table.upsert(self._features(history.join(affected.for_join(), "user_id", "semi")))
+        self._table.upsert(user_features(history.join(affected.for_join(), "user_id", "semi")))
 
     def read(self) -> DataFrame:
         return self._table.read()

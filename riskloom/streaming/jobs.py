@@ -16,9 +16,8 @@ from riskloom.operators.cleaning import blank_nan, derive_features, fingerprint,
 from riskloom.operators.geolocation import CountryLookup
 from riskloom.operators.metrics import confusion_counts, is_usable_score
 from riskloom.operators.profiling import fraud_rates
-from riskloom.operators.users import VELOCITY_FEATURES, user_velocity
 from riskloom.plans.score_reports import FOLD_KEY
-from riskloom.sources.schemas import CARD_PAYMENTS, SCORE_LOG, SHOP_PURCHASES, USER_FEATURES
+from riskloom.sources.schemas import CARD_PAYMENTS, SCORE_LOG, SHOP_PURCHASES
 from riskloom.sources.tables import write_table
 from riskloom.streaming.deliveries import EnrichedTable, UserFeatureTable
 from riskloom.streaming.stores import KeyedTable
@@ -75,11 +74,18 @@ class UserVelocity(StreamJob):
     """Keeps each user's activity, spend, devices and 24-hour velocity current."""
 
     schema = SHOP_PURCHASES
+    _WATCHED = (
+        "first_purchase",
+        "last_purchase",
+        "purchases",
+        "total_purchase_value",
+        "unique_devices",
+        "velocity_24h",
+    )
 
     def __init__(self, spark: SparkSession, source: str, output: str):
         super().__init__(spark, source, output)
-        schema = T.StructType([USER_FEATURES[name] for name in ("user_id", *VELOCITY_FEATURES)])
-        self._table = UserFeatureTable(spark, output, user_velocity, schema)
+        self._table = UserFeatureTable(spark, output, self._WATCHED)
 
     def read(self) -> DataFrame:
         return self._table.read()

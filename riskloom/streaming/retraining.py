@@ -21,6 +21,8 @@ from riskloom.streaming.deliveries import EnrichedTable
 from riskloom.streaming.jobs import StreamJob
 
 VALIDATION_SHARE = 0.2
+# A challenger has to rank well, which it does long before its coefficients settle.
+REFIT_TOLERANCE = 1e-3
 
 _SCORES = "row_id bigint, class int, model_version int, probability double, prediction int, batch_id bigint"
 
@@ -95,7 +97,8 @@ class RetrainAndScore(StreamJob):
             return standing
 
         challenger = standing.fits + 1
-        rivals = {challenger: fit_logistic(prepare_training(checkpoint(labelled.where("NOT validates")), PURCHASES))}
+        data = prepare_training(checkpoint(labelled.where("NOT validates")), PURCHASES)
+        rivals = {challenger: fit_logistic(data, REFIT_TOLERANCE)}
         rivals[challenger].save(self.spark, f"{self.output}/models/{challenger}")
         if standing.champion:
             rivals[standing.champion] = self.model(standing.champion)

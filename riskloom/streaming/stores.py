@@ -118,7 +118,8 @@ class KeyedTable:
         current = self._current()
         touched = _partition_values(changed.frame.select(self._bucket.alias("bucket")), "bucket") if current else []
         before = [current[bucket] for bucket in touched if bucket in current]
-        kept = _read_or_empty(self._spark, self._schema, self._path, before).join(changed.for_join(), self._keys, "anti")
+        old = _read_or_empty(self._spark, self._schema, self._path, before)
+        kept = old.join(changed.for_join(), self._keys, "anti")
 
         started = files.matching(self._spark, f"{self._path}/version=*")
         version = 1 + max((_number("version", path) for path in started), default=0)

@@ -67,7 +67,8 @@ def run_sql(sql, folder):
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Equal columns, types and rows in any order; doubles may differ by a relative tolerance."""
     actual, expected = (_comparable(table) for table in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.schema.names:
         if pa.types.is_floating(actual[name].type):

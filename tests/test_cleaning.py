@@ -54,7 +54,8 @@ def test_a_row_can_have_several_findings(spark, either_limits):
     broken = {"purchase_time": "########", "ip_address": "hidden", "user_id": None}
     early = {"purchase_time": "2023-01-01 00:00:00", "ip_address": None, "class": None}
     findings = cleaning.quality_findings(raw_purchases(spark, [broken, early] + [{}] * 100))
-    assert [tuple(row.values()) for row in records(findings.select("row_id", *findings.columns[-3:]), "row_id", "finding")] == [
+    found = records(findings.select("row_id", "finding", "bad_text", "kept_row_id"), "row_id", "finding")
+    assert [tuple(row.values()) for row in found] == [
         (1, "missing_user", None, None),
         (1, "unreadable_address", "hidden", None),
         (1, "unreadable_purchase_time", "########", None),

@@ -27,7 +27,8 @@ def test_rings_follow_devices_but_not_blank_ones(spark):
 
 def test_the_last_fraud_is_strictly_earlier_and_the_later_row_wins_a_tie(spark):
     fraud = {"class": 1, "purchase_time": "2024-01-02 10:30:00"}
-    changes = [fraud, fraud | {"user_id": 2}, {}, {"purchase_time": None}, fraud | {"device_id": None}, {"device_id": None}]
+    no_device = {"device_id": None}
+    changes = [fraud, fraud | {"user_id": 2}, {}, {"purchase_time": None}, fraud | no_device, no_device]
     matches = devices.last_fraud_on_device(clean_purchases(raw_purchases(spark, changes)))
     assert column(matches, "fraud_row_id") == [None, None, 2, None, None, None]
     assert column(matches, "hours_since_fraud")[2] == 1.5

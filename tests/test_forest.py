@@ -65,7 +65,8 @@ def test_the_same_rows_give_the_same_forest_in_any_layout(spark, forest, unseen)
 def test_a_forest_grown_in_several_fits_has_distinct_trees(data, monkeypatch):
     monkeypatch.setattr(forests, "ROW_TREES_PER_FIT", 1)
     grown = fit_forest(data, ForestParams(7, 3, 1))
-    assert grown.tree_count == grown.nodes.where("is_root").select("legit_weight", "fraud_weight").distinct().count() == 7
+    roots = grown.nodes.where("is_root").select("legit_weight", "fraud_weight")
+    assert grown.tree_count == roots.distinct().count() == 7
 
 
 def test_a_saved_forest_scores_the_same(spark, forest, unseen, tmp_path):

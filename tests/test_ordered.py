@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import ordered
 from riskloom.runtime import small_table
-from tests.support import column, records
+from tests.support import column, physical_plan, records, settings
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,13 @@ def test_a_hot_group_is_spread_over_tasks_even_if_its_times_tie(spark, tight_lim
     assert max(sizes) < 3_500
 
 
+def test_the_plan_stays_small_with_thousands_of_slices(spark, tight_limits):
+    with settings(spark, {"spark.sql.shuffle.partitions": 4_000}):
+        numbered = ordered.number_rows(spark.range(200_000), ["id"], "place")
+        assert len(physical_plan(numbered)) < 50_000
+        assert numbered.where("place != id + 1").count() == 0
+
+
 def test_rows_are_numbered_without_gaps(spark, either_limits):
     rows = spark.range(500).selectExpr("id AS row_id", "id % 7 AS score")
     expected = sorted(range(500), key=lambda row_id: (-(row_id % 7), row_id))

@@ -17,7 +17,9 @@ def sizes(frame, *names):
     return {tuple(row[:-1]): row[-1] for row in frame.groupBy(*names).count().collect()}
 
 
-@pytest.mark.parametrize(("rows", "frauds", "kept", "held_out"), [(151_112, 14_151, 5_619, 1_124), (284_807, 492, 104, 21)])
+@pytest.mark.parametrize(
+    ("rows", "frauds", "kept", "held_out"), [(151_112, 14_151, 5_619, 1_124), (284_807, 492, 104, 21)]
+)
 def test_quotas_go_to_the_largest_remainder(spark, rows, frauds, kept, held_out):
     sample = sampling.stratified_downsample(labelled(spark, rows, frauds), 60_000)
     assert sizes(sampling.stratified_split(sample), "class", "split") == {
@@ -76,7 +78,8 @@ def test_required_rows_are_always_in_the_sample(spark, either_limits):
 @pytest.mark.parametrize("query", [queries.stratified_split, queries.stratified_folds, queries.stratified_downsample])
 def test_every_training_row_of_both_datasets_is_assigned(spark, small_tables, query):
     training = {"fraud_data": PURCHASE_TRAINING_SET, "creditcard": CARD_TRAINING_SET}
-    expected = [(name, row_id) for name, sql in training.items() for row_id in run_sql(sql, small_tables)["row_id"].to_pylist()]
+    ids = {name: run_sql(sql, small_tables)["row_id"].to_pylist() for name, sql in training.items()}
+    expected = [(name, row_id) for name in ids for row_id in ids[name]]
     assert sorted((row["dataset"], row["row_id"]) for row in records(query(spark, small_tables))) == sorted(expected)
 
 

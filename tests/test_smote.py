@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -38,7 +40,7 @@ def minority_vectors(table, numbers, texts):
 def share_of_true_neighbours(found, vectors):
     """Check ranks and distances against all pairs, and give the share of pairs that are truly nearest."""
     matrix, hits = np.array(list(vectors.values())), 0
-    assert [(row["row_id"], row["rank"]) for row in found] == [(i, rank) for i in sorted(vectors) for rank in range(1, 6)]
+    assert [(row["row_id"], row["rank"]) for row in found] == list(product(sorted(vectors), range(1, 6)))
     for start in range(0, len(found), 5):
         rows, own = found[start : start + 5], found[start]["row_id"]
         assert len({own, *(row["neighbour_row_id"] for row in rows)}) == 6
