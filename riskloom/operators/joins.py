@@ -1,6 +1,7 @@
 """Joins that Spark lacks, and an equi-join that withstands hot keys."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -94,8 +95,8 @@ class FloorLookup:
 
     Each row is in force from its key up to the next one. These spans are filed under the buckets
     they touch and broadcast, so a lookup is a hash probe among a few rows. Without ``buckets``, they
-    are placed at sampled keys. A table too large to broadcast goes through ``asof_join``, with the
-    same result.
+    are placed at sampled keys. A table too large to broadcast goes through ``asof_join``, or for a
+    stream through a shuffle by bucket, with the same result.
     """
 
     def __init__(self, table: DataFrame, key: str, buckets: Buckets | None = None):
@@ -103,23 +104,23 @@ class FloorLookup:
         order = [key, *(column for column in table.columns if column != key)]
         self._ordered = OrderedGroups(table.where(F.col(key).isNotNull()), [], order, descending=True)
         self.is_broadcast = self._ordered.stored.fits_broadcast
-        if self.is_broadcast:
-            self._buckets = buckets or _sampled_buckets(self._ordered.stored, key)
-            self._spans = F.broadcast(self._file_spans())
+        self._buckets = buckets or _sampled_buckets(self._ordered.stored, key)
 
     def join(self, rows: DataFrame, key: str) -> DataFrame:
         """``rows`` with the columns of the table row in force at their ``key``, or nulls."""
-        if not self.is_broadcast:
+        if not self.is_broadcast and not rows.isStreaming:
             return asof_join(rows, self._ordered.stored.frame.select(*self._columns), key, self._key)
         in_span = F.expr(f"_wanted = _bucket AND `{self._key}` <= `{key}` AND (`{key}` < _until OR _until IS NULL)")
         found = rows.withColumn("_wanted", self._buckets.of(F.col(key))).join(self._spans, in_span, "left")
         return found.drop("_wanted", "_bucket", "_until")
 
-    def _file_spans(self) -> DataFrame:
+    @cached_property
+    def _spans(self) -> DataFrame:
         start, until = F.col(self._key), F.col("_until")
         spans = self._ordered.with_columns(_until=last_before(start)).where(~until.eqNullSafe(start))
         last = F.when(until.isNull(), self._buckets.last).otherwise(self._buckets.of(until))
-        return spans.withColumn("_bucket", F.explode(F.sequence(self._buckets.of(start), last)))
+        filed = spans.withColumn("_bucket", F.explode(F.sequence(self._buckets.of(start), last)))
+        return filed.hint("broadcast" if self.is_broadcast else "merge")
 
 
 def _sampled_buckets(table: Stored, key: str) -> Buckets:

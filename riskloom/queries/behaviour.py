@@ -16,6 +16,11 @@ def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return users.purchase_gaps(inputs.cleaned(spark, folder))
 
 
+def velocity_in_address_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's 24-hour velocity as a tool gets it that reads the address-sorted export line by line."""
+    return users.velocity_in_order(inputs.enriched(spark, folder), ["ip_int", "row_id"])
+
+
 def purchases_with_user_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase beside its buyer's overall features."""
     return users.with_user_features(inputs.cleaned(spark, folder))

@@ -24,6 +24,12 @@ SELECT user_id, min(signup_time) AS signup_time, min(purchase_time) AS first_pur
 FROM ({CLEAN_PURCHASES}) LEFT JOIN (SELECT row_id, within_24h FROM ({PURCHASE_GAPS})) USING (row_id)
 WHERE user_id IS NOT NULL GROUP BY user_id"""
 
+VELOCITY_IN_ADDRESS_ORDER = f"""
+SELECT user_id, count(*) FILTER (epoch_us(purchase_time) - epoch_us(previous) < 86400e6) / count(*) AS velocity_24h
+FROM (SELECT *, lag(purchase_time) OVER (PARTITION BY user_id ORDER BY ip_int, row_id) AS previous
+      FROM ({ENRICHED_PURCHASES}))
+WHERE user_id IS NOT NULL GROUP BY user_id"""
+
 PURCHASES_WITH_USER_FEATURES = f"""
 SELECT row_id, user_id, purchase_value, class, purchases, avg_purchase_value, median_purchase_value, unique_devices,
     transactions_per_day, velocity_24h, purchase_value / nullif(median_purchase_value, 0) AS value_to_median

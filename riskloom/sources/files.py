@@ -3,8 +3,11 @@
 import json
 from collections.abc import Iterable
 from contextlib import closing
+from itertools import islice
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
 
@@ -26,12 +29,24 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(resolved) or [])
 
 
-def row_group_bytes(spark: SparkSession, path: str) -> list[int]:
-    """The stored size of each row group of a Parquet file, from its footer."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    source = parquet.util.HadoopInputFile.fromPath(_resolve(spark, path)[1], spark._jsc.hadoopConfiguration())
-    with closing(parquet.ParquetFileReader.open(source)) as reader:
-        return [group.getCompressedSize() for group in reader.getRowGroups()]
+class ParquetFooter(NamedTuple):
+    path: str
+    columns: list[str]
+    row_groups: int
+    bytes: int
+
+
+def parquet_footers(table: DataFrame, count: int) -> list[ParquetFooter]:
+    """The footers of up to ``count`` files of a Parquet table. Reading them takes no Spark job."""
+    jvm, settings = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
+    parquet, footers = jvm.org.apache.parquet.hadoop, []
+    for path in islice(table._jdf.inputFiles(), count):
+        source = parquet.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(unquote(path)), settings)
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            fields = reader.getFileMetaData().getSchema().getFields()
+            columns = [field.getName().lower() for field in fields]
+            footers.append(ParquetFooter(path, columns, len(reader.getRowGroups()), source.getLength()))
+    return footers
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:

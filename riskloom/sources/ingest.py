@@ -78,10 +78,12 @@ def _read_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"The folder of raw CSV files does not exist: {folder}")
-    text = spark.read.text(folder)
+    text, name = spark.read.text(folder), "_metadata.file_name"
+    if "file_name" in text.columns:
+        text, name = spark.read.schema("value string, file_name string").text(folder), "file_name"
     lines = checkpoint(
         text.selectExpr(
-            f"string({'file_name' if 'file_name' in text.columns else '_metadata.file_name'}) AS file_name",
+            f"{name} AS file_name",
             "unhex(md5(_metadata.file_path)) AS file",
             "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place",
             "value AS line_text",

@@ -1,7 +1,6 @@
 """Finding and reading the input tables, and writing Parquet and JSON tables."""
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +11,13 @@ from riskloom.sources import files
 from riskloom.sources.csv_tables import read_external_csv
 from riskloom.sources.schemas import INPUT_TABLES
 
+_FEW_ROW_GROUPS = 16
 _TINY_BYTES = 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The input table ``<folder>/<name>.parquet``, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    return _read_parquet(spark, f"{folder}/{name}.parquet", INPUT_TABLES[name])
 
 
 def spread_if_unsplittable(table: DataFrame, identity: str = "row_id") -> DataFrame:
@@ -26,12 +26,12 @@ def spread_if_unsplittable(table: DataFrame, identity: str = "row_id") -> DataFr
     A row group is read by one task, which would otherwise do all that work alone. Tables with
     enough row groups of their own, and tiny ones, are not shuffled.
     """
-    spark = table.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, table.inputFiles()
-    if 2 * len(paths) >= cores:
-        return table
-    groups = [size for path in paths for size in files.row_group_bytes(spark, unquote(path))]
-    return table.repartition(cores, identity) if 2 * len(groups) < cores and sum(groups) > _TINY_BYTES else table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    enough = min(cores // 2, _FEW_ROW_GROUPS)
+    footers = files.parquet_footers(table, enough)
+    if sum(footer.row_groups for footer in footers) < enough and sum(footer.bytes for footer in footers) > _TINY_BYTES:
+        return table.repartition(cores, identity)
+    return table
 
 
 def read_raw_inputs(
@@ -53,13 +53,22 @@ def read_raw_inputs(
 def _read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read one raw input. Rows without a ``row_id`` are numbered once, in file order."""
     if path.endswith(".parquet"):
-        return spark.read.schema(schema).parquet(path)
+        return _read_parquet(spark, path, schema)
     rows = read_external_csv(spark, path, schema, optional=["row_id"])
     if "row_id" in schema.names and "row_id" not in rows.columns:
         return checkpoint(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"))
     return rows
 
 
+def _read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read with a declared schema, but refuse absent columns, which Spark would fill with nulls."""
+    table = spark.read.schema(schema).parquet(path)
+    for footer in files.parquet_footers(table, 1):
+        if missing := [name for name in schema.names if name not in footer.columns and f"/{name}=" not in footer.path]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return table
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``<folder>/<name>``, and return the written table."""
     path = f"{folder}/{name}"

@@ -1,7 +1,5 @@
 """Keeping the enriched table and the user features current, one raw delivery at a time."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,9 +8,7 @@ from riskloom.operators.geolocation import CountryLookup
 from riskloom.operators.users import FEATURE_INPUTS, user_features
 from riskloom.runtime import store
 from riskloom.sources.schemas import CLEAN_PURCHASES, ENRICHED_PURCHASES, USER_FEATURES
-from riskloom.streaming.stores import KeyedTable, PurchaseLog
-
-USER_BUCKETS = 8
+from riskloom.streaming.stores import KeyedTable, PurchaseLog, hash_bucket
 
 
 class EnrichedTable:
@@ -23,7 +19,7 @@ class EnrichedTable:
 
     def __init__(self, spark: SparkSession, path: str, ranges: DataFrame, by_month: bool = False):
         countries = CountryLookup(ranges)
-        schema = T.StructType([*ENRICHED_PURCHASES, *[T.StructField("purchase_month", T.DateType())] * by_month])
+        schema = T.StructType([*ENRICHED_PURCHASES]).add("purchase_month", "date") if by_month else ENRICHED_PURCHASES
 
         def finish(cleaned: DataFrame) -> DataFrame:
             return countries.locate(cleaned).withColumn("purchase_month", F.trunc("purchase_day", "month"))
@@ -38,19 +34,17 @@ class EnrichedTable:
 
 
 class UserFeatureTable:
-    """The stored user features, or some of them. They always equal those of all deliveries so far.
+    """The stored user features. After any deliveries it equals ``user_features`` of them all.
 
-    Medians, distinct counts and gaps cannot be updated from totals, so the cleaned purchases are
-    kept beside the table, and the users in a delivery are computed anew from theirs. The number of
-    ``buckets`` is fixed for the life of the table.
+    Exact medians and distinct counts cannot be updated from totals, so the cleaned purchases are
+    kept beside the table, and the users in a delivery are computed anew from theirs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, features: Sequence[str] = (), buckets: int = USER_BUCKETS):
-        schema = T.StructType([USER_FEATURES[name] for name in ("user_id", *features)]) if features else USER_FEATURES
-        self._bucket = F.pmod(F.xxhash64("user_id"), buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self._bucket = hash_bucket(spark, path, "user_id")
         history = T.StructType([CLEAN_PURCHASES[name] for name in FEATURE_INPUTS]).add("bucket", "long")
         self._history = PurchaseLog(spark, f"{path}/history", history, "bucket", self._with_bucket)
-        self._table = KeyedTable(spark, f"{path}/users", schema, ["user_id"], self._bucket)
+        self._table = KeyedTable(spark, f"{path}/users", USER_FEATURES, ["user_id"], self._bucket)
 
     def apply(self, delivery: DataFrame) -> None:
         known = delivery.where("user_id IS NOT NULL")
@@ -58,7 +52,7 @@ class UserFeatureTable:
         # All the delivery's users, not just those with new rows: an earlier attempt may have
         # stored their purchases and then stopped.
         affected = store(self._with_bucket(known.select("user_id").distinct()))
-        history = self._history.touched_by(self._history.read(), affected.frame)
+        history = self._history.read(touched_by=affected.frame)
         self._table.upsert(user_features(history.join(affected.for_join(), "user_id", "semi")))
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ correctly. Each keeps its output and its progress under ``output``, and resumes
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from riskloom.operators.cleaning import blank_nan, derive_features, fingerprint,
 from riskloom.operators.geolocation import CountryLookup
 from riskloom.operators.metrics import confusion_counts, is_usable_score
 from riskloom.operators.profiling import fraud_rates
+from riskloom.operators.users import FEATURE_INPUTS, activity_from_days, daily_activity
 from riskloom.plans.score_reports import FOLD_KEY
+from riskloom.runtime import checkpoint, run_together, store
 from riskloom.sources.schemas import CARD_PAYMENTS, SCORE_LOG, SHOP_PURCHASES
 from riskloom.sources.tables import write_table
-from riskloom.streaming.deliveries import EnrichedTable, UserFeatureTable
-from riskloom.streaming.stores import KeyedTable
+from riskloom.streaming.deliveries import EnrichedTable
+from riskloom.streaming.stores import KeyedTable, hash_bucket
 
 
 class StreamJob(ABC):
@@ -71,27 +74,51 @@ class EnrichPurchases(StreamJob):
 
 
 class UserVelocity(StreamJob):
-    """Keeps each user's activity, spend, devices and 24-hour velocity current."""
+    """Keeps each user's activity, spend, devices and 24-hour velocity current.
+
+    The stream's state lets each purchase, and each pair of user and device, through once. A batch
+    stores its sums per user and day, and its users are refreshed from all their stored sums. So a
+    late purchase splits the right gap, and no purchase is ever read again.
+    """
 
     schema = SHOP_PURCHASES
-    _WATCHED = (
-        "first_purchase",
-        "last_purchase",
-        "purchases",
-        "total_purchase_value",
-        "unique_devices",
-        "velocity_24h",
+    _USERS = (
+        "user_id bigint, first_purchase timestamp, last_purchase timestamp, purchases bigint, "
+        "total_purchase_value double, unique_devices bigint, velocity_24h double"
     )
 
     def __init__(self, spark: SparkSession, source: str, output: str):
         super().__init__(spark, source, output)
-        self._table = UserFeatureTable(spark, output, self._WATCHED)
+        bucket = hash_bucket(spark, output, "user_id")
+        self._table = KeyedTable(spark, f"{output}/users", T.StructType.fromDDL(self._USERS), ["user_id"], bucket)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(lambda batch, _: self._table.apply(batch))
+        parsed = parse_purchases(arrivals.where("user_id IS NOT NULL"))
+        cleaned = derive_features(parsed.withColumn("fingerprint", fingerprint(parsed.schema)))
+        two_facts = "stack(2, true, fingerprint, false, binary(device_id)) AS (is_purchase, fact)"
+        facts = cleaned.selectExpr(*FEATURE_INPUTS, two_facts)
+        news = facts.where("fact IS NOT NULL").dropDuplicates(["user_id", "is_purchase", "fact"])
+        return news.drop("fact").writeStream.foreachBatch(self._refresh_users)
+
+    def _refresh_users(self, news: DataFrame, batch_id: int) -> None:
+        news = checkpoint(news)
+        added = {
+            "days": daily_activity(news.where("is_purchase")),
+            "devices": news.groupBy("user_id").agg(F.expr("count_if(NOT is_purchase) AS devices")),
+        }
+
+        def add(name: str) -> DataFrame:
+            write_table(added[name], f"{self.output}/{name}", f"batch_id={batch_id}")
+            return self.spark.read.schema(added[name].schema).parquet(f"{self.output}/{name}")
+
+        days, devices = run_together(self.spark, [partial(add, name) for name in added])
+        affected = store(devices.where(F.col("batch_id") == batch_id).select("user_id")).for_join()
+        days, devices = (table.join(affected, "user_id", "semi") for table in (days, devices))
+        variety = devices.groupBy("user_id").agg(F.sum("devices").alias("unique_devices"))
+        self._table.upsert(activity_from_days(days).join(variety, "user_id"))
 
 
 class DailyCountryFraud(StreamJob):

@@ -1,6 +1,6 @@
 """Scoring arriving purchases with a model that is refitted as labels accumulate."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ class Standing:
 
     champion: int | None = None
     fits: int = 0
+    labelled: int = 0
     labelled_at_last_fit: int = 0
     champion_average_precision: float | None = None
     challenger_average_precision: float | None = None
@@ -78,7 +79,12 @@ class RetrainAndScore(StreamJob):
         if not files.is_committed(self.spark, f"{self.output}/scores/batch_id={batch_id}"):
             write_table(self._score(unseen.frame, standing.champion), f"{self.output}/scores", f"batch_id={batch_id}")
         self._history.log.append(unseen)
-        files.write_document(self.spark, self._standing_path(batch_id), asdict(self._challenge(standing)))
+
+        labelled = self.read().where(F.col("batch_id") == batch_id).where("class IS NOT NULL").count()
+        standing = replace(standing, labelled=standing.labelled + labelled)
+        if standing.labelled > (1 + self._growth) * standing.labelled_at_last_fit:
+            standing = self._challenge(standing)
+        files.write_document(self.spark, self._standing_path(batch_id), asdict(standing))
 
     def _score(self, purchases: DataFrame, version: int | None) -> DataFrame:
         if version is None:
@@ -90,14 +96,13 @@ class RetrainAndScore(StreamJob):
 
     def _challenge(self, standing: Standing) -> Standing:
         validates = uniform_fraction("row_id", "validation", SEED) < VALIDATION_SHARE
-        labelled = training_set(self._history.read(), PURCHASES).withColumn("validates", validates)
-        sizes = [row["count"] for row in labelled.groupBy("validates", "class").count().collect()]
-        both_classes_on_both_sides = len(sizes) == 4
-        if not both_classes_on_both_sides or sum(sizes) <= (1 + self._growth) * standing.labelled_at_last_fit:
+        labelled = checkpoint(training_set(self._history.read(), PURCHASES).withColumn("validates", validates))
+        both_classes_on_both_sides = labelled.select("validates", "class").distinct().count() == 4
+        if not both_classes_on_both_sides:
             return standing
 
         challenger = standing.fits + 1
-        data = prepare_training(checkpoint(labelled.where("NOT validates")), PURCHASES)
+        data = prepare_training(labelled.where("NOT validates"), PURCHASES)
         rivals = {challenger: fit_logistic(data, REFIT_TOLERANCE)}
         rivals[challenger].save(self.spark, f"{self.output}/models/{challenger}")
         if standing.champion:
@@ -106,10 +111,11 @@ class RetrainAndScore(StreamJob):
         scores = {version: as_scores(model.score(labelled.where("validates"))) for version, model in rivals.items()}
         results = classification_metrics(stack(scores, "version"), ["version"]).collect()
         precision = {row.version: row.average_precision for row in results}
-        return Standing(
+        return replace(
+            standing,
             champion=max(sorted(precision), key=precision.get),
             fits=challenger,
-            labelled_at_last_fit=sum(sizes),
+            labelled_at_last_fit=standing.labelled,
             champion_average_precision=max(precision.values()),
             challenger_average_precision=precision[challenger],
         )

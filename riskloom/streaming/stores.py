@@ -18,6 +18,9 @@ from riskloom.sources import files
 
 MAX_PARTITIONS = 1_000_000
 
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _partition_values(rows: DataFrame, column: str) -> list:
     return [record[column] for record in collect_bounded(rows.select(column).distinct(), MAX_PARTITIONS, "partitions")]
@@ -56,8 +59,9 @@ class PurchaseLog:
         self._spark, self._path, self._partition, self._finish = spark, path, partition, finish
         self._schema = T.StructType([*schema, T.StructField("fingerprint", T.BinaryType())])
 
-    def read(self) -> DataFrame:
-        return self._read().drop("fingerprint")
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The whole log, or only the partitions in which the given rows fall."""
+        return self._read(touched_by).drop("fingerprint")
 
     def merge(self, delivery: DataFrame) -> None:
         """Add the purchases of a raw delivery that the log doesn't hold yet."""
@@ -70,7 +74,7 @@ class PurchaseLog:
         arrived = store(self._finish(cleaned).select(*self._schema.names))
         if not files.exists(self._spark, self._path):
             return arrived
-        known = self.touched_by(self._read(), arrived.frame).select("fingerprint")
+        known = self._read(touched_by=arrived.frame).select("fingerprint")
         return store(_without_matches(arrived, known, ["fingerprint"]))
 
     def append(self, unseen: Stored) -> None:
@@ -84,17 +88,13 @@ class PurchaseLog:
             writer = rows.write.partitionBy(self._partition, "delivery").option("partitionOverwriteMode", "dynamic")
             writer.parquet(self._path, mode="overwrite")
 
-    def touched_by(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """Narrow rows read from the log to the partitions in which ``rows`` fall."""
-        values = _partition_values(rows, self._partition)
-        listed = ", ".join(["NULL", *(f"'{value}'" for value in values if value is not None)])
-        kind = self._schema[self._partition].dataType.simpleString()
-        wanted = F.array_contains(F.expr(f"cast(array({listed}) AS array<{kind}>)"), F.col(self._partition))
-        return stored.where(wanted | F.isnull(self._partition) if None in values else wanted)
-
-    def _read(self) -> DataFrame:
-        paths = [self._path] if files.exists(self._spark, self._path) else []
-        return _read_or_empty(self._spark, self._schema, self._path, paths)
+    def _read(self, touched_by: DataFrame | None) -> DataFrame:
+        folders = files.matching(self._spark, f"{self._path}/{self._partition}=*")
+        if touched_by is not None:
+            values = _partition_values(touched_by, self._partition)
+            names = {_NULL_PARTITION if value is None else str(value) for value in values}
+            folders = [folder for folder in folders if folder.rpartition("=")[2] in names]
+        return _read_or_empty(self._spark, self._schema, self._path, folders)
 
 
 class KeyedTable:
@@ -137,3 +137,12 @@ class KeyedTable:
 
 def _number(name: str, path: str) -> int:
     return int(re.findall(rf"/{name}=(-?\d+)", path)[-1])
+
+
+def hash_bucket(spark: SparkSession, path: str, key: str) -> Column:
+    """The bucket of ``key`` in the tables under ``path``: one per core when they were first written."""
+    layout = files.read_document(spark, f"{path}/layout.json")
+    if layout is None:
+        layout = {"buckets": spark.sparkContext.defaultParallelism}
+        files.write_document(spark, f"{path}/layout.json", layout)
+    return F.pmod(F.xxhash64(key), layout["buckets"])

@@ -4,6 +4,7 @@ import pytest
 
 from riskloom.runtime import BROADCAST_BYTES, SLICE_ROWS
 from riskloom.session import build_session
+from tests.hostile import write_hostile_copy
 from tests.support import settings
 
 
@@ -35,6 +36,13 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hostile_tables(small_tables, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("hostile"))
+    write_hostile_copy(small_tables, folder)
+    return folder
+
+
 @pytest.fixture
 def tight_limits(spark):
     """Make small inputs take the paths meant for huge ones: sliced groups, salted keys, no broadcasts."""

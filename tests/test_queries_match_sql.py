@@ -65,6 +65,7 @@ SIZE_DEPENDENT = {
     geolocation.export_enriched_csv: geolocation_sql.EXPORTED_PURCHASES,
     behaviour.user_features: behaviour_sql.USER_FEATURES,
     behaviour.purchase_gaps: behaviour_sql.PURCHASE_GAPS,
+    behaviour.velocity_in_address_order: behaviour_sql.VELOCITY_IN_ADDRESS_ORDER,
     behaviour.purchases_with_user_features: behaviour_sql.PURCHASES_WITH_USER_FEATURES,
     behaviour.user_history_features: behaviour_sql.USER_HISTORY_FEATURES,
     behaviour.last_fraud_on_device: behaviour_sql.LAST_FRAUD_ON_DEVICE,
@@ -98,8 +99,8 @@ def test_query_matches_its_sql(spark, small_tables, query, sql):
 
 
 @each(SIZE_DEPENDENT)
-def test_plans_for_huge_inputs_give_the_same_rows(spark, small_tables, tight_limits, query, sql):
-    assert_same_rows(query(spark, small_tables), run_sql(sql, small_tables))
+def test_plans_for_huge_inputs_match_on_hot_keys_and_odd_values(spark, hostile_tables, tight_limits, query, sql):
+    assert_same_rows(query(spark, hostile_tables), run_sql(sql, hostile_tables))
 
 
 @each(FOREST_DEPENDENT)

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom.operators import neighbours
 from riskloom.operators.smote import Smote
 from riskloom.queries import sampling as queries
 from riskloom.queries.cleaning_sql import CLEAN_PURCHASES
@@ -55,6 +56,13 @@ def test_exact_neighbours_match_a_search_of_all_pairs(spark, either_limits, crow
     assert share_of_true_neighbours(found, minority_vectors(crowd, NUMBERS, TEXTS)[0]) == 1
 
 
+def test_cells_that_outgrow_a_task_are_searched_in_parts(spark, crowd, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_TASK_ROWS", 100)
+    with settings(spark, {SLICE_ROWS: 8_000}):
+        found = records(Smote(spark.createDataFrame(crowd), NUMBERS, TEXTS).neighbours(), "row_id", "rank")
+    assert share_of_true_neighbours(found, minority_vectors(crowd, NUMBERS, TEXTS)[0]) == 1
+
+
 def test_approximate_neighbours_have_true_distances_even_with_tiny_cells(spark, tight_limits, crowd):
     found = records(Smote(spark.createDataFrame(crowd), NUMBERS, TEXTS).neighbours(exact=False), "row_id", "rank")
     assert share_of_true_neighbours(found, minority_vectors(crowd, NUMBERS, TEXTS)[0]) > 0.5

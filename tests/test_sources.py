@@ -6,7 +6,7 @@ import pytest
 from riskloom.runtime import small_table
 from riskloom.sources import csv_tables, files, ingest, tables
 from riskloom.sources.schemas import CARD_PAYMENTS
-from tests.support import assert_same_rows, column, records, settings
+from tests.support import assert_same_rows, column, physical_plan, records, settings
 
 
 def test_csv_round_trip_loses_only_empty_text(spark, tmp_path):
@@ -51,6 +51,20 @@ def test_every_missing_raw_input_is_named(spark, tmp_path):
         tables.read_raw_inputs(spark, str(tmp_path), ["shop_purchases", "ip_ranges", "card_payments"])
 
 
+def test_a_parquet_table_must_have_its_declared_columns(spark, tmp_path):
+    bounds = spark.range(1).selectExpr("'1' AS lower_bound_ip_address", "'A' AS country")
+    bounds.write.partitionBy("country").parquet(f"{tmp_path}/ip_ranges.parquet")
+    with pytest.raises(ValueError, match="lacks the columns upper_bound_ip_address$"):
+        tables.read_table(spark, str(tmp_path), "ip_ranges")
+
+
+@pytest.mark.parametrize(("rows", "parts", "spread"), [(300_000, 1, True), (300_000, 16, False), (10, 1, False)])
+def test_only_sizeable_tables_of_few_row_groups_are_spread(spark, tmp_path, rows, parts, spread):
+    spark.range(0, rows, 1, parts).selectExpr("xxhash64(id) AS row_id").write.parquet(f"{tmp_path}/a table")
+    plan = physical_plan(tables.spread_if_unsplittable(spark.read.parquet(f"{tmp_path}/a table")))
+    assert ("Exchange" in plan) == (spread and spark.sparkContext.defaultParallelism >= 4)
+
+
 def test_raw_csv_is_matched_by_header_and_gets_row_ids(spark, tmp_path):
     header = ",".join(["Class", "Time", *(f"V{number}" for number in range(1, 29)), "Amount"])
     payment = ",".join(['"1.0"', "5", *["0.5"] * 28, "NA"])
