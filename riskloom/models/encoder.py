@@ -1,76 +1,21 @@
-"""Turning table columns into model features: standardised numbers, then one-hot categories."""
+"""A model's features in memory, and the forms in which models read rows."""
 
-import math
 from collections.abc import Iterable, Sequence
-from dataclasses import astuple, dataclass, fields, replace
-from functools import partial
+from dataclasses import replace
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from riskloom.functions.expressions import array_literal, sql_double
-from riskloom.operators.quantiles import OrderStatistics
-from riskloom.runtime import collect_bounded, run_together, small_table
-from riskloom.sources import files
-from riskloom.sources.tables import write_table
+from riskloom.functions.expressions import array_literal
+from riskloom.models.features import CATEGORICAL, INTERCEPT, NUMERIC, Feature, level_in, require_inputs, scaled_array
 
-NUMERIC, CATEGORICAL, INTERCEPT = "numeric", "categorical", "intercept"
-
-# A model holds all its features in memory. Columns with more levels belong in ``dummy_encode``.
-MAX_FEATURES = 100_000
-
-FEATURE_TABLE = (
-    "feature_id bigint, feature string, kind string, input_column string, category string, "
-    "center double, spread double, if_missing double, median double, level_rows bigint, coefficient double"
-)
-
-
-@dataclass(frozen=True)
-class Feature:
-    """One feature: ``(input - center) / spread``, or whether the input equals ``category``.
-
-    ``if_missing`` is its value when the input is null, NaN or empty text. ``median`` and
-    ``level_rows`` describe the training rows, and ``coefficient`` is set in a logistic model.
-    """
-
-    feature_id: int
-    feature: str
-    kind: str
-    input_column: str = ""
-    category: str = ""
-    center: float = 0.0
-    spread: float = 1.0
-    if_missing: float = 0.0
-    median: float | None = None
-    level_rows: int | None = None
-    coefficient: float = 0.0
-
-
-def collect_features(table: DataFrame) -> list[Feature]:
-    """The rows of a feature table, in vector order."""
-    known = [field.name for field in fields(Feature) if field.name in table.columns]
-    features = [Feature(**record) for record in collect_bounded(table.select(*known), MAX_FEATURES, "model features")]
-    return sorted(features, key=lambda feature: feature.feature_id)
-
-
-def feature_table(spark: SparkSession, features: Iterable[Feature]) -> DataFrame:
-    return small_table(spark, map(astuple, features), FEATURE_TABLE)
-
-
-def save_features(spark: SparkSession, features: Iterable[Feature], path: str) -> None:
-    write_table(feature_table(spark, features).coalesce(1), path, "features")
-
-
-def load_features(spark: SparkSession, path: str) -> list[Feature]:
-    files.require_committed(spark, [f"{path}/features"])
-    return collect_features(spark.read.schema(FEATURE_TABLE).parquet(f"{path}/features"))
+_STABLE_DIGITS = 10
 
 
 class Encoder:
-    """A fitted encoding. Applying it is a projection, so it works on streams as on tables."""
+    """The features of one model, in vector order. Applying them is a mere projection."""
 
     def __init__(self, features: Iterable[Feature]):
         self.features = [feature for feature in features if feature.kind != INTERCEPT]
@@ -80,33 +25,6 @@ class Encoder:
             if feature.kind == CATEGORICAL:
                 self.categorical.setdefault(feature.input_column, []).append(feature)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Encoder":
-        return cls(load_features(spark, path))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        save_features(spark, self.features, path)
-
-    def describe(self, spark: SparkSession) -> DataFrame:
-        """What was learned about each feature, in vector order."""
-        return feature_table(spark, self.features).selectExpr(
-            "int(feature_id) AS feature_index",
-            "feature",
-            "median",
-            f"if(kind = '{NUMERIC}', center, NULL) AS center",
-            f"if(kind = '{NUMERIC}', spread, NULL) AS spread",
-            "level_rows",
-            f"if(kind = '{NUMERIC}', NULL, if_missing = 1) AS is_mode",
-        )
-
-    def require_inputs(self, rows: DataFrame) -> None:
-        if absent := sorted({feature.input_column for feature in self.features} - set(rows.columns)):
-            raise ValueError(f"The model reads columns that the table lacks: {', '.join(absent)}")
-
-    def numbers(self) -> Column:
-        """The values of the numeric features, as an array."""
-        return F.expr(f"cast(array({', '.join(map(scaled, self.numeric))}) AS array<double>)")
-
     def slots(self, column: str) -> dict[str, int]:
         """The known levels of a categorical column, numbered from 1."""
         levels = dict.fromkeys(feature.category for feature in self.categorical[column])
@@ -114,44 +32,27 @@ class Encoder:
 
     def slot(self, rows: DataFrame, column: str) -> Column:
         """The number of a row's level: 0 if it is unknown, and null if it is missing."""
-        return F.array_position(array_literal(self.slots(column), "string"), _level(rows, column)).cast("int")
+        return F.array_position(array_literal(self.slots(column), "string"), level_in(rows, column)).cast("int")
 
     def feature_name(self, position: Column) -> Column:
         return F.get(array_literal((feature.feature for feature in self.features), "string"), position)
 
-    def impute(self, rows: DataFrame) -> DataFrame:
-        """Fill missing inputs with the training medians and modes, and count them in ``filled``."""
-        self.require_inputs(rows)
-        present = {feature.input_column: F.expr(_number(feature.input_column)) for feature in self.numeric}
-        present |= {column: _level(rows, column) for column in self.categorical}
-        fills = {feature.input_column: feature.median for feature in self.numeric}
-        fills |= {column: self._mode(column).category for column in self.categorical}
-        filled = sum(value.isNull().cast("int") for value in present.values())
-        return rows.withColumns(
-            {column: F.coalesce(value, F.lit(fills[column])) for column, value in present.items()} | {"filled": filled}
-        )
-
-    def encode(self, rows: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
-        """The vectors in long form: every numeric feature, and the categorical ones that are 1."""
-        self.require_inputs(rows)
-        indices = [array_literal((feature.feature_id for feature in self.numeric), "int")]
-        for column, features in self.categorical.items():
-            indices.append(F.array(F.nullif(self._filled_slot(rows, column), F.lit(0)) + (features[0].feature_id - 1)))
-        values = F.concat(self.numbers(), F.array_repeat(F.lit(1.0), len(self.categorical)))
-        cells = F.arrays_zip(F.concat(*indices).alias("feature_index"), values.alias("value"))
-        listed = rows.select(*keep, F.inline(cells)).where("feature_index IS NOT NULL")
-        name = self.feature_name(F.col("feature_index"))
-        return listed.select(*keep, "feature_index", name.alias("feature"), "value")
+    def compact(self, rows: DataFrame) -> Column:
+        """One double per input rather than per feature: the scaled numbers, then the levels' slots."""
+        require_inputs(rows, self.features)
+        slots = F.array(*(self.slot(rows, column) for column in self.categorical))
+        return F.concat(scaled_array(self.numeric), slots.cast("array<double>"))
 
     def vectorize(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The vectors as an MLlib column ``features``, sparse where that is smaller."""
-        self.require_inputs(rows)
-        numbers = array_to_vector(self.numbers()).alias("_numbers", metadata=_size_hint(len(self.numeric)))
+        require_inputs(rows, self.features)
+        numbers = array_to_vector(scaled_array(self.numeric)).alias("_numbers", metadata=_size_hint(len(self.numeric)))
         levels = {}
         for index, (column, features) in enumerate(self.categorical.items()):
             # Unknown levels wrap around to an extra last level, which the one-hot step drops.
             count = len(features) + 1
-            level = F.pmod(self._filled_slot(rows, column) - 1, count).cast("double")
+            mode = [feature.if_missing for feature in features].index(1)
+            level = F.coalesce(F.pmod(self.slot(rows, column) - 1, count), F.lit(mode)).cast("double")
             levels[f"_level{index}"] = level.alias(f"_level{index}", metadata=level_hint(count))
 
         prepared = rows.select(*keep, numbers, *levels.values())
@@ -162,25 +63,20 @@ class Encoder:
         # Without the assembler's metadata, trees split indicators as numbers, which is a third faster.
         return assembler.transform(prepared).select(*keep, "features").withMetadata("features", {})
 
-    def rounded(self, digits: int) -> "Encoder":
-        """This encoder with its statistics cut to significant digits, free of summation noise."""
+    def rounded(self) -> "Encoder":
+        """This encoder without the last digits of its statistics, which vary with the order of summing."""
 
-        def cut(feature: Feature) -> Feature:
-            names = ("center", "spread", "if_missing")
-            return replace(feature, **{name: float(f"{getattr(feature, name):.{digits}g}") for name in names})
+        def stable(feature: Feature) -> Feature:
+            spread = float(f"{feature.spread:.{_STABLE_DIGITS}g}")
+            center = round(feature.center / spread, _STABLE_DIGITS) * spread
+            return replace(feature, center=center, spread=spread, if_missing=round(feature.if_missing, _STABLE_DIGITS))
 
-        return Encoder(map(cut, self.features))
+        return Encoder(map(stable, self.features))
 
     def unscaled(self) -> "Encoder":
         """This encoder for rows whose numbers have been standardised already."""
         return Encoder(replace(feature, center=0.0, spread=1.0) for feature in self.features)
 
-    def _mode(self, column: str) -> Feature:
-        return max(self.categorical[column], key=lambda feature: feature.if_missing)
-
-    def _filled_slot(self, rows: DataFrame, column: str) -> Column:
-        return F.coalesce(self.slot(rows, column), F.lit(self.slots(column)[self._mode(column).category]))
-
 
 def level_hint(count: int) -> dict:
     """Column metadata that saves MLlib a pass to count a column's levels."""
@@ -189,96 +85,3 @@ def level_hint(count: int) -> dict:
 
 def _size_hint(size: int) -> dict:
     return {"ml_attr": {"num_attrs": size}}
-
-
-def scaled(feature: Feature) -> str:
-    """SQL for the value of a numeric feature."""
-    center, spread, fill = map(sql_double, (feature.center, feature.spread, feature.if_missing))
-    return f"coalesce(({_number(feature.input_column)} - {center}) / {spread}, {fill})"
-
-
-def _number(column: str) -> str:
-    return f"nanvl(try_cast(`{column}` AS double), NULL)"
-
-
-def _level(rows: DataFrame, column: str) -> Column:
-    floating = isinstance(rows.schema[column].dataType, T.DoubleType)
-    return F.expr(f"nullif(string({_number(column) if floating else f'`{column}`'}), '')")
-
-
-def fit_encoder(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], medians: bool = True) -> Encoder:
-    """Learn an encoder from training rows, which are read a few times.
-
-    A missing number counts as its column's exact median and a missing level as the commonest one.
-    Numbers are scaled by their population standard deviation, or by 1 if they are constant. Where
-    inputs are known to be complete, ``medians=False`` saves two passes and fills with the mean.
-    """
-    listed = ", ".join(map(_number, numeric))
-    numbers = rows.selectExpr(f"posexplode(cast(array({listed}) AS array<double>)) AS (place, value)")
-    moments, middles, levels = run_together(
-        rows.sparkSession,
-        [
-            partial(_moments, numbers, len(numeric)),
-            partial(_medians, numbers) if medians else dict,
-            partial(_level_rows, rows, categorical) if categorical else dict,
-        ],
-    )
-    features = [_numeric_feature(name, moments.get(place), middles.get(place)) for place, name in enumerate(numeric)]
-    for column in categorical:
-        features += _level_features(column, levels.get(column, {}))
-    return Encoder(replace(feature, feature_id=index) for index, feature in enumerate(features))
-
-
-def _moments(numbers: DataFrame, columns: int) -> dict[int, dict]:
-    moments = numbers.groupBy("place").agg(
-        F.expr("avg(int(value IS NULL)) AS gap_share"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
-    return {record["place"]: record for record in collect_bounded(moments, columns, "columns")}
-
-
-def _medians(numbers: DataFrame) -> dict[int, float]:
-    found = OrderStatistics(numbers, ["place"], F.col("value")).quantiles([0.5])
-    return {place: median for (place,), (median,) in found.items()}
-
-
-def _level_rows(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
-    levels = rows.select(*(_level(rows, column).alias(column) for column in columns))
-    counts = levels.unpivot([], list(columns), "column", "level").dropna().groupBy("column", "level").count()
-    found: dict[str, dict[str, int]] = {}
-    for record in collect_bounded(counts, MAX_FEATURES, "category levels"):
-        found.setdefault(record["column"], {})[record["level"]] = record["count"]
-    return found
-
-
-def _numeric_feature(column: str, seen: dict | None, median: float | None) -> Feature:
-    """The scaling of a column after its gaps are filled, from the moments of the values present."""
-    if seen is None or seen["mean"] is None:
-        raise ValueError(f"The training rows have no value for {column}")
-    feature = Feature(0, f"{NUMERIC}__{column}", NUMERIC, column, median=median)
-    if seen["low"] == seen["high"]:
-        return replace(feature, center=seen["low"])
-    gaps, shift = seen["gap_share"], 0.0 if median is None else median - seen["mean"]
-    center = seen["mean"] + gaps * shift
-    spread = math.sqrt((1 - gaps) * (seen["variance"] + gaps * shift * shift)) or 1.0
-    return replace(feature, center=center, spread=spread, if_missing=(1 - gaps) * shift / spread)
-
-
-def _level_features(column: str, level_rows: dict[str, int]) -> list[Feature]:
-    """One feature per level in code point order. The first of the commonest levels is the mode."""
-    mode = max(sorted(level_rows), key=level_rows.get, default=None)
-    return [
-        Feature(
-            feature_id=0,
-            feature=f"{CATEGORICAL}__{column}_{level}",
-            kind=CATEGORICAL,
-            input_column=column,
-            category=level,
-            if_missing=float(level == mode),
-            level_rows=level_rows[level],
-        )
-        for level in sorted(level_rows)
-    ]

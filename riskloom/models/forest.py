@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from riskloom.datasets import ForestParams
 from riskloom.functions.arrow import matrix_of
-from riskloom.models.encoder import NUMERIC, Encoder
+from riskloom.models.encoder import Encoder
+from riskloom.models.features import NUMERIC, collect_features, feature_rows, read_features, write_features
 from riskloom.models.training import TrainingData, partitions_for
 from riskloom.models.tree_walk import Trees, encode, leaf_sums
 from riskloom.operators.metrics import DECISION_THRESHOLD
@@ -80,19 +81,20 @@ class Forest:
         files.require_committed(spark, [f"{path}/features", f"{path}/nodes"])
         params = files.read_document(spark, f"{path}/params.json")
         nodes = spark.read.schema(NODE_TABLE).parquet(f"{path}/nodes")
-        return cls(Encoder.load(spark, path), nodes, ForestParams(**params) if params else None)
+        encoder = Encoder(collect_features(read_features(spark, path)))
+        return cls(encoder, nodes, ForestParams(**params) if params else None)
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_document(spark, f"{path}/params.json", asdict(self.params) if self.params else {})
-        run_together(spark, [partial(self.encoder.save, spark, path), partial(write_table, self.nodes, path, "nodes")])
+        features = feature_rows(spark, self.encoder.features)
+        run_together(spark, [partial(write_features, features, path), partial(write_table, self.nodes, path, "nodes")])
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the mean over the trees, and ``prediction``: 1 if that is above one half.
 
-        Rows are not shuffled. A forest beyond the broadcast limit is applied one part at a time,
-        which works on tables but not on streams.
+        Rows are not shuffled. A forest beyond the broadcast limit is applied one part at a time.
         """
-        scored = rows.withColumns({"_inputs": self.inputs(rows), "_sum": F.lit(0.0)})
+        scored = rows.withColumns({"_inputs": self.encoder.compact(rows), "_sum": F.lit(0.0)})
         for number in range(self.part_count):
             scored = checkpoint(scored) if number else scored
             scored = scored.withColumn("_sum", F.col("_sum") + self._leaf_sum(number))
@@ -119,12 +121,6 @@ class Forest:
         counted_trees = max(round(sum(summed.values())), 1)
         return [summed.get(feature.feature_id, 0.0) / counted_trees for feature in self.encoder.features]
 
-    def inputs(self, rows: DataFrame) -> Column:
-        """The compact form in which rows go to Python: one double per input, not one per feature."""
-        self.encoder.require_inputs(rows)
-        slots = F.array(*(self.encoder.slot(rows, column) for column in self.encoder.categorical))
-        return F.concat(self.encoder.numbers(), slots.cast("array<double>"))
-
     @property
     def tree_count(self) -> int:
         return sum(map(len, self._trees_by_part))

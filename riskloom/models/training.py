@@ -9,16 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.datasets import Dataset
-from riskloom.models.encoder import Encoder, fit_encoder, level_hint
+from riskloom.models.encoder import Encoder, level_hint
+from riskloom.models.feature_table import learn_features
 from riskloom.operators.cleaning import drop_incomplete
 from riskloom.operators.profiling import class_sizes
 from riskloom.runtime import checkpoint, run_together
 
 MAX_PARTITION_ROWS = 2_000_000
 
-# Sums differ in their last digits from run to run; a model must not.
-_ENCODER_DIGITS = 10
-
 
 def training_set(rows: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """The labelled rows that have all the dataset's inputs. Empty text counts as missing."""
@@ -54,11 +52,11 @@ class TrainingData:
 
 def prepare_training(rows: DataFrame, dataset: Dataset, medians: bool = True) -> TrainingData:
     """Learn the encoding and class weights from checkpointed training rows, and apply them."""
-    encoder, class_rows = run_together(
+    features, class_rows = run_together(
         rows.sparkSession,
-        [partial(fit_encoder, rows, dataset.numeric, dataset.categorical, medians), partial(class_sizes, rows)],
+        [partial(learn_features, rows, dataset.numeric, dataset.categorical, medians), partial(class_sizes, rows)],
     )
-    return encode_for_training(rows, encoder.rounded(_ENCODER_DIGITS), class_rows)
+    return encode_for_training(rows, features.encoder().rounded(), class_rows)
 
 
 def encode_for_training(

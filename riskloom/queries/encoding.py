@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.datasets import CARDS, PURCHASES
-from riskloom.models.encoder import Encoder, fit_encoder
+from riskloom.models.feature_table import FeatureTable, learn_features
 from riskloom.models.training import training_set, with_balancing_weights
 from riskloom.operators import indicators
 from riskloom.operators.smote import PURCHASE_TEXTS
@@ -28,29 +28,30 @@ def dummy_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_purchase_encoder(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save the purchase encoder, and describe its features in vector order."""
-    _, encoder = _purchases_and_encoder(spark, folder)
-    encoder.save(spark, scratch_path(spark, "encoder"))
-    return encoder.describe(spark)
+    _, features = _purchases_and_features(spark, folder)
+    path = scratch_path(spark, "encoder")
+    features.save(path)
+    return FeatureTable.load(spark, path).describe()
 
 
 def impute_purchase_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase's inputs, with gaps filled by the training medians and commonest values."""
-    rows, encoder = _purchases_and_encoder(spark, folder)
-    return encoder.impute(rows).drop("class")
+    rows, features = _purchases_and_features(spark, folder)
+    return features.impute(rows).drop("class")
 
 
 def encode_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase's vector in long form: standardised numbers, then the categories it has."""
-    rows, encoder = _purchases_and_encoder(spark, folder)
-    return encoder.encode(rows)
+    rows, features = _purchases_and_features(spark, folder)
+    return features.encode(rows)
 
 
 def encode_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Every card payment's 30 inputs, imputed and standardised by the training rows."""
     rows = inputs.cards(spark, folder)
-    return fit_encoder(training_set(rows, CARDS), CARDS.numeric, CARDS.categorical).encode(rows)
+    return learn_features(training_set(rows, CARDS), CARDS.numeric, CARDS.categorical).encode(rows)
 
 
-def _purchases_and_encoder(spark: SparkSession, folder: str) -> tuple[DataFrame, Encoder]:
+def _purchases_and_features(spark: SparkSession, folder: str) -> tuple[DataFrame, FeatureTable]:
     rows = checkpoint(inputs.enriched(spark, folder).select("row_id", *PURCHASES.inputs, "class"))
-    return rows, fit_encoder(training_set(rows, PURCHASES), PURCHASES.numeric, PURCHASES.categorical)
+    return rows, learn_features(training_set(rows, PURCHASES), PURCHASES.numeric, PURCHASES.categorical)

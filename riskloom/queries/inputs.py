@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.datasets import DATASETS, PURCHASES, Dataset
-from riskloom.models.encoder import Encoder, Feature, collect_features
+from riskloom.models.encoder import Encoder
+from riskloom.models.features import Feature, collect_features
 from riskloom.models.forest import Forest
 from riskloom.operators.cleaning import clean_purchases
 from riskloom.operators.geolocation import enrich_purchases

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from riskloom.models.encoder import Encoder, fit_encoder
+from riskloom.models.feature_table import FeatureTable, learn_features
+from riskloom.models.features import MAX_FEATURES
 from riskloom.runtime import small_table
 from tests.support import column, records
 
@@ -12,12 +13,12 @@ NEW = [(5, None, 8, "b"), (6, float("nan"), None, ""), (7, 4.0, 7, "unseen")]
 
 
 @pytest.fixture(scope="module")
-def encoder(spark):
-    return fit_encoder(small_table(spark, TRAIN, SCHEMA), ["price", "constant"], ["shop"])
+def learned(spark):
+    return learn_features(small_table(spark, TRAIN, SCHEMA), ["price", "constant"], ["shop"])
 
 
-def test_statistics_are_exact_and_the_first_level_wins_a_tied_mode(spark, encoder):
-    assert [tuple(row.values()) for row in records(encoder.describe(spark), "feature_index")] == [
+def test_statistics_are_exact_and_the_first_level_wins_a_tied_mode(spark, learned):
+    assert [tuple(row.values()) for row in records(learned.describe(), "feature_index")] == [
         (0, "numeric__price", 2.5, 4.0, pytest.approx(12.5**0.5), None, None),
         (1, "numeric__constant", 7.0, 7.0, 1.0, None, None),
         (2, "categorical__shop_Z's", None, None, None, 2, True),
@@ -25,45 +26,54 @@ def test_statistics_are_exact_and_the_first_level_wins_a_tied_mode(spark, encode
     ]
 
 
-def test_gaps_are_filled_from_the_training_rows(spark, encoder):
-    assert [tuple(row.values()) for row in records(encoder.impute(small_table(spark, NEW, SCHEMA)), "row_id")] == [
+def test_gaps_are_filled_from_the_training_rows(spark, learned):
+    assert [tuple(row.values()) for row in records(learned.impute(small_table(spark, NEW, SCHEMA)), "row_id")] == [
         (5, 2.5, 8.0, "b", 1),
         (6, 2.5, 7.0, "Z's", 3),
         (7, 4.0, 7.0, "unseen", 0),
     ]
 
 
-def test_vectors_and_the_long_form_agree_and_unseen_levels_are_zeros(spark, encoder):
+def test_vectors_and_the_long_form_agree_and_unseen_levels_are_zeros(spark, learned):
     rows = small_table(spark, NEW, SCHEMA)
     filled = -1.5 / 12.5**0.5
     expected = [[filled, 1, 0, 1], [filled, 0, 1, 0], [0, 0, 0, 0]]
-    vectors = encoder.vectorize(rows, ["row_id"]).withColumn("features", vector_to_array("features"))
+    vectors = learned.encoder().vectorize(rows, ["row_id"]).withColumn("features", vector_to_array("features"))
     np.testing.assert_allclose(column(vectors, "features"), expected)
 
     rebuilt = np.zeros((3, 4))
-    for cell in records(encoder.encode(rows)):
+    for cell in records(learned.encode(rows)):
         rebuilt[cell["row_id"] - 5, cell["feature_index"]] = cell["value"]
     np.testing.assert_allclose(rebuilt, expected)
 
 
 def test_gaps_in_the_training_rows_are_filled_before_scaling(spark):
-    (price,) = fit_encoder(small_table(spark, TRAIN + NEW[:2], SCHEMA), ["price"], []).features
+    (price,) = learn_features(small_table(spark, TRAIN + NEW[:2], SCHEMA), ["price"], []).encoder().features
     filled = [1, 2, 3, 10, 2.5, 2.5]
     assert (price.center, price.spread) == pytest.approx((np.mean(filled), np.std(filled)))
 
 
 def test_either_block_may_be_empty(spark):
     rows = small_table(spark, TRAIN, SCHEMA)
-    assert column(fit_encoder(rows, [], ["shop"]).encode(rows), "feature_index") == [1, 1, 0, 0]
+    assert column(learn_features(rows, [], ["shop"]).encode(rows), "feature_index") == [1, 1, 0, 0]
 
 
-def test_a_saved_encoder_loads_unchanged(spark, encoder, tmp_path):
-    encoder.save(spark, str(tmp_path))
-    assert Encoder.load(spark, str(tmp_path)).features == encoder.features
+def test_a_saved_encoder_loads_unchanged(spark, learned, tmp_path):
+    learned.save(str(tmp_path))
+    assert FeatureTable.load(spark, str(tmp_path)).encoder().features == learned.encoder().features
 
 
-def test_absent_inputs_are_named(spark, encoder):
+def test_a_vocabulary_too_large_for_any_model_can_still_be_encoded(spark, tight_limits):
+    rows = spark.range(2 * MAX_FEATURES).selectExpr("id AS row_id", "string(if(id % 3 = 0, 0, id + 1e6)) AS shop")
+    learned = learn_features(rows, [], ["shop"])
+    right = learned.encode(rows).where("feature_index = if(row_id % 3 = 0, 0, row_id - row_id div 3)")
+    assert right.count() == 2 * MAX_FEATURES
+    with pytest.raises(ValueError, match="model features"):
+        learned.encoder()
+
+
+def test_absent_inputs_are_named(spark, learned):
     with pytest.raises(ValueError, match="constant, shop"):
-        encoder.encode(small_table(spark, NEW, SCHEMA).select("row_id", "price"))
+        learned.encode(small_table(spark, NEW, SCHEMA).select("row_id", "price"))
     with pytest.raises(ValueError, match="no value for price"):
-        fit_encoder(small_table(spark, NEW[:2], SCHEMA), ["price"], [])
+        learn_features(small_table(spark, NEW[:2], SCHEMA), ["price"], [])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from riskloom.datasets import Dataset, ForestParams
 from riskloom.models import forest as forests
 from riskloom.models.attribution import PathExplainer
-from riskloom.models.encoder import Encoder, Feature
+from riskloom.models.encoder import Encoder
+from riskloom.models.features import Feature
 from riskloom.models.forest import Forest, fit_forest
 from riskloom.models.training import prepare_training
 from riskloom.models.validation import best_candidate, cross_validate, evaluate
