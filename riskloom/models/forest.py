@@ -27,6 +27,7 @@ from riskloom.runtime import (
     SEED,
     checkpoint,
     collect_bounded,
+    map_together,
     run_together,
     scratch_path,
     setting,
@@ -231,7 +232,7 @@ def fit_forest(data: TrainingData, params: ForestParams, seed: int = SEED) -> Fo
             estimator.fit(data.vectors).save(f"{folder}/first_tree={first_tree}")
 
     first_trees = range(0, params.n_estimators, trees_per_fit)
-    run_together(spark, [partial(grow, first_tree) for first_tree in first_trees])
+    map_together(spark, grow, first_trees)
     saved = spark.read.schema(_MLLIB_NODES).option("basePath", folder)
     return Forest(data.encoder, _as_node_table(saved.parquet(f"{folder}/first_tree=*/data")), params)
 

@@ -48,7 +48,7 @@ def encode_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Every card payment's 30 inputs, imputed and standardised by the training rows."""
-    rows = inputs.cards(spark, folder)
+    rows = inputs.dataset_rows(spark, folder, CARDS)
     return learn_features(training_set(rows, CARDS), CARDS.numeric, CARDS.categorical).encode(rows)
 
 

@@ -13,7 +13,7 @@ from riskloom.operators.cleaning import clean_purchases
 from riskloom.operators.geolocation import enrich_purchases
 from riskloom.operators.metrics import usable_scores
 from riskloom.operators.stacking import stack
-from riskloom.runtime import run_together
+from riskloom.runtime import map_together
 from riskloom.sources.tables import read_table, spread_if_unsplittable
 
 
@@ -39,12 +39,12 @@ def scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_rows(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """The enriched purchases, or all card payments."""
-    return enriched(spark, folder) if dataset == PURCHASES else cards(spark, folder)
+    return enriched(spark, folder) if dataset == PURCHASES else spread_if_unsplittable(cards(spark, folder))
 
 
 def per_dataset(spark: SparkSession, analyse: Callable[[Dataset], DataFrame]) -> DataFrame:
     """Analyse both datasets side by side, and stack the results under a ``dataset`` column."""
-    results = run_together(spark, [lambda dataset=dataset: analyse(dataset) for dataset in DATASETS])
+    results = map_together(spark, analyse, DATASETS)
     return stack({dataset.name: result for dataset, result in zip(DATASETS, results, strict=True)}, "dataset")
 
 

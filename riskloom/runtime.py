@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -34,6 +35,10 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
@@ -78,8 +83,7 @@ class Stored:
     def slice_rows(self) -> int:
         """The most rows of one group that one task should get: half a shuffle partition."""
         spark = self.frame.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return max(setting(spark, SLICE_ROWS), math.ceil(self.rows / (2 * partitions)))
+        return max(setting(spark, SLICE_ROWS), math.ceil(self.rows / (2 * shuffle_partitions(spark))))
 
     def for_join(self) -> DataFrame:
         """The frame, marked for broadcast if it is small enough and for a shuffle otherwise."""
@@ -134,12 +138,12 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str |
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
-def run_together[R](spark: SparkSession, actions: Iterable[Callable[[], R]], at_once: int | None = None) -> list[R]:
+def run_together[R](spark: SparkSession, actions: Iterable[Callable[[], R]]) -> list[R]:
     """Submit independent actions side by side so that small stages share the cluster.
 
     Results keep the order of ``actions``; the first failure is raised.
     """
-    with ThreadPoolExecutor(at_once or setting(spark, CONCURRENT_JOBS)) as pool:
+    with ThreadPoolExecutor(setting(spark, CONCURRENT_JOBS)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [action.result() for action in started]
@@ -147,6 +151,11 @@ def run_together[R](spark: SparkSession, actions: Iterable[Callable[[], R]], at_
             pool.shutdown(cancel_futures=True)
 
 
+def map_together[I, R](spark: SparkSession, action: Callable[[I], R], items: Iterable[I]) -> list[R]:
+    """``run_together`` for one action on several items."""
+    return run_together(spark, [partial(action, item) for item in items])
+
+
 def ship_with_tasks(module: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

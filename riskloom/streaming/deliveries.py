@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.geolocation import CountryLookup
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.users import FEATURE_INPUTS, user_features
 from riskloom.runtime import store
 from riskloom.sources.schemas import CLEAN_PURCHASES, ENRICHED_PURCHASES, USER_FEATURES
@@ -47,13 +48,15 @@ class UserFeatureTable:
         self._table = KeyedTable(spark, f"{path}/users", USER_FEATURES, ["user_id"], self._bucket)
 
     def apply(self, delivery: DataFrame) -> None:
-        known = delivery.where("user_id IS NOT NULL")
-        self._history.merge(known)
-        # All the delivery's users, not just those with new rows: an earlier attempt may have
-        # stored their purchases and then stopped.
-        affected = store(self._with_bucket(known.select("user_id").distinct()))
-        history = self._history.read(touched_by=affected.frame)
-        self._table.upsert(user_features(history.join(affected.for_join(), "user_id", "semi")))
+        unseen = self._history.unseen(delivery.where("user_id IS NOT NULL"))
+        if not unseen.rows:
+            return
+        earlier = self._history.read(touched_by=unseen.frame)
+        affected = store(unseen.frame.select("user_id").distinct())
+        purchases = lookup_join(earlier, affected, ["user_id"], "inner").unionByName(unseen.frame.drop("fingerprint"))
+        # The history comes last: until it holds a purchase, a rerun refreshes that purchase's user.
+        self._table.upsert(user_features(purchases))
+        self._history.append(unseen)
 
     def read(self) -> DataFrame:
         return self._table.read()

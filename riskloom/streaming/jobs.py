@@ -5,7 +5,6 @@ correctly. Each keeps its output and its progress under ``output``, and resumes
 """
 
 from abc import ABC, abstractmethod
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from riskloom.operators.metrics import confusion_counts, is_usable_score
 from riskloom.operators.profiling import fraud_rates
 from riskloom.operators.users import FEATURE_INPUTS, activity_from_days, daily_activity
 from riskloom.plans.score_reports import FOLD_KEY
-from riskloom.runtime import checkpoint, run_together, store
+from riskloom.runtime import checkpoint, map_together, store
 from riskloom.sources.schemas import CARD_PAYMENTS, SCORE_LOG, SHOP_PURCHASES
 from riskloom.sources.tables import write_table
 from riskloom.streaming.deliveries import EnrichedTable
@@ -114,7 +113,7 @@ class UserVelocity(StreamJob):
             write_table(added[name], f"{self.output}/{name}", f"batch_id={batch_id}")
             return self.spark.read.schema(added[name].schema).parquet(f"{self.output}/{name}")
 
-        days, devices = run_together(self.spark, [partial(add, name) for name in added])
+        days, devices = map_together(self.spark, add, added)
         affected = store(devices.where(F.col("batch_id") == batch_id).select("user_id")).for_join()
         days, devices = (table.join(affected, "user_id", "semi") for table in (days, devices))
         variety = devices.groupBy("user_id").agg(F.sum("devices").alias("unique_devices"))

@@ -57,7 +57,7 @@ def test_exact_neighbours_match_a_search_of_all_pairs(spark, either_limits, crow
 
 
 def test_cells_that_outgrow_a_task_are_searched_in_parts(spark, crowd, monkeypatch):
-    monkeypatch.setattr(neighbours, "MAX_TASK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "MAX_PART_ROWS", 100)
     with settings(spark, {SLICE_ROWS: 8_000}):
         found = records(Smote(spark.createDataFrame(crowd), NUMBERS, TEXTS).neighbours(), "row_id", "rank")
     assert share_of_true_neighbours(found, minority_vectors(crowd, NUMBERS, TEXTS)[0]) == 1
