@@ -233,8 +233,9 @@ def fit_forest(data: TrainingData, params: ForestParams, seed: int = SEED) -> Fo
 
     first_trees = range(0, params.n_estimators, trees_per_fit)
     map_together(spark, grow, first_trees)
-    saved = spark.read.schema(_MLLIB_NODES).option("basePath", folder)
-    return Forest(data.encoder, _as_node_table(saved.parquet(f"{folder}/first_tree=*/data")), params)
+    paths = [f"{folder}/first_tree={first_tree}/data" for first_tree in first_trees]
+    saved = spark.read.schema(_MLLIB_NODES).option("basePath", folder).parquet(*paths)
+    return Forest(data.encoder, _as_node_table(saved), params)
 
 
 @cache

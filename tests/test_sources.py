@@ -81,6 +81,11 @@ def test_types_can_be_inferred(spark, tmp_path):
     assert found.dtypes == [("id", "bigint"), ("gappy", "double"), ("decimal", "double"), ("word", "string")]
 
 
+def test_exported_fields_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "any.csv").write_bytes(b'id,source\n1,"SEO\r\n"\n2,Ads\n')
+    assert column(csv_tables.read_external_csv(spark, f"{tmp_path}/any.csv"), "source", "id") == ["SEO\r\n", "Ads"]
+
+
 def test_ingest_sets_bad_lines_aside(spark, tmp_path, either_limits):
     # Deliberately corrupted records, made up for the test.
     lines = ["age,coupon,source", '29.0,x," a,""b"""', "", "NA,,null", "29.5,x,y", "age,coupon,source", "1,2", '1,2,"3']
