@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,22 +46,21 @@ class Encoder:
     def vectorize(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The vectors as an MLlib column ``features``, sparse where that is smaller."""
         require_inputs(rows, self.features)
-        numbers = array_to_vector(scaled_array(self.numeric)).alias("_numbers", metadata=_size_hint(len(self.numeric)))
-        levels = {}
-        for index, (column, features) in enumerate(self.categorical.items()):
-            # Unknown levels wrap around to an extra last level, which the one-hot step drops.
-            count = len(features) + 1
-            mode = [feature.if_missing for feature in features].index(1)
-            level = F.coalesce(F.pmod(self.slot(rows, column) - 1, count), F.lit(mode)).cast("double")
-            levels[f"_level{index}"] = level.alias(f"_level{index}", metadata=level_hint(count))
-
-        prepared = rows.select(*keep, numbers, *levels.values())
-        blocks = [f"{name}_hot" for name in levels]
-        if levels:
-            prepared = OneHotEncoder(inputCols=list(levels), outputCols=blocks).fit(prepared).transform(prepared)
-        assembler = VectorAssembler(inputCols=["_numbers", *blocks], outputCol="features")
-        # Without the assembler's metadata, trees split indicators as numbers, which is a third faster.
-        return assembler.transform(prepared).select(*keep, "features").withMetadata("features", {})
+        size_hint = {"ml_attr": {"num_attrs": len(self.numeric)}}
+        numbers = array_to_vector(scaled_array(self.numeric)).alias("_numbers", metadata=size_hint)
+        tokens, vocabulary = [], []
+        for place, (column, features) in enumerate(self.categorical.items()):
+            mode = max(features, key=lambda feature: feature.if_missing).category
+            tokens.append(F.concat(F.lit(f"{place}:"), F.coalesce(level_in(rows, column), F.lit(mode))))
+            vocabulary += [f"{place}:{feature.category}" for feature in features]
+
+        prepared, blocks = rows.select(*keep, numbers, F.array(*tokens).alias("_tokens")), ["_numbers"]
+        if vocabulary:
+            # Counting one token per column sets all indicators at once, and skips unknown levels.
+            prepared = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_levels").transform(prepared)
+            blocks.append("_levels")
+        assembler = VectorAssembler(inputCols=blocks, outputCol="features")
+        return assembler.transform(prepared).select(*keep, "features")
 
     def rounded(self) -> "Encoder":
         """This encoder without the last digits of its statistics, which vary with the order of summing."""
@@ -76,12 +75,3 @@ class Encoder:
     def unscaled(self) -> "Encoder":
         """This encoder for rows whose numbers have been standardised already."""
         return Encoder(replace(feature, center=0.0, spread=1.0) for feature in self.features)
-
-
-def level_hint(count: int) -> dict:
-    """Column metadata that saves MLlib a pass to count a column's levels."""
-    return {"ml_attr": {"type": "nominal", "num_vals": count}}
-
-
-def _size_hint(size: int) -> dict:
-    return {"ml_attr": {"num_attrs": size}}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.datasets import Dataset
-from riskloom.models.encoder import Encoder, level_hint
+from riskloom.models.encoder import Encoder
 from riskloom.models.feature_table import learn_features
 from riskloom.operators.cleaning import drop_incomplete
 from riskloom.operators.profiling import class_sizes
@@ -17,6 +17,9 @@ from riskloom.runtime import checkpoint, run_together
 
 MAX_PARTITION_ROWS = 2_000_000
 
+# Saves MLlib a pass to count the classes.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 def training_set(rows: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """The labelled rows that have all the dataset's inputs. Empty text counts as missing."""
@@ -72,7 +75,7 @@ def encode_for_training(
     )
     weighted = ordered.select(
         "*",
-        F.col("class").cast("double").alias("label", metadata=level_hint(2)),
+        F.col("class").cast("double").alias("label", metadata=_TWO_CLASSES),
         (balancing_weight(class_rows) if balanced else F.lit(1.0)).alias("weight"),
     )
     return TrainingData(encoder, checkpoint(encoder.vectorize(weighted, ["label", "weight"])), class_rows)

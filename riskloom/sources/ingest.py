@@ -1,10 +1,21 @@
 """Taking in folders of raw CSV files whose headers differ and whose records may be broken."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.csv_fields import is_bigint, is_decimal, null_words_to_null, parse_field, split_fields
+from riskloom.functions.csv_fields import (
+    is_bigint,
+    is_decimal,
+    null_words_to_null,
+    parse_field,
+    raw_fields,
+    split_fields,
+    unquote,
+)
+from riskloom.functions.expressions import evaluated_once
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import checkpoint, run_together, store
 from riskloom.sources import files
@@ -24,7 +35,7 @@ def ingest_csv_folder(
     broken quoting or a wrong field count, ``bad_number`` for a value that doesn't fit its column.
     Returns one row per record with its file and status; rejected ones are otherwise null.
     """
-    records = checkpoint(_typed(_read_records(spark, folder), schema))
+    records = checkpoint(_typed(_read_records(spark, folder, schema.names), schema))
     accepted = records.where("status = 'ok'").select("file_name", *schema.names)
     rejected = records.where("status != 'ok'").selectExpr("file_name", "line_text", "status AS reason")
     accepted, rejected = run_together(
@@ -49,9 +60,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
     later = lines.where("line_no > 1 AND line_text != ''").select("file_name", "line_text")
     records = lookup_join(later, headers, ["file_name"], "inner").where("line_text != header")
-    cells = records.withColumn("fields", split_fields(F.col("line_text"))).select(
+    cells = records.withColumn("fields", raw_fields(F.col("line_text"))).select(
         "file_name", F.posexplode(F.expr("if(array_size(fields) = array_size(names), fields, NULL)"))
     )
+    cells = cells.withColumn("col", unquote(F.col("col")))
     value = null_words_to_null(F.col("col"))
     seen = cells.groupBy("file_name", "pos").agg(
         F.count("*").alias("records"),
@@ -70,8 +82,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty lines after each file's first, with the column names from that first line.
+def _read_records(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """The non-empty lines after each file's first, with that header's width and the places of ``columns``.
 
     Large files are split between tasks. A file may also come as several headered parts in a folder
     called ``file_name=<name>``.
@@ -90,21 +102,19 @@ def _read_records(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     first = lines.where("place IS NOT NULL").groupBy("file").agg(F.min(F.struct("place", "line_text")).alias("line"))
-    headers = store(
-        first.select("file", F.col("line.place").alias("header"), split_fields(F.col("line.line_text")).alias("names"))
-    )
+    places = F.array(*(F.array_position("names", column).cast("int") - 1 for column in columns))
+    named = first.withColumn("names", split_fields(F.col("line.line_text"))).withColumn("places", places)
+    headers = store(named.selectExpr("file", "line.place AS header", "array_size(names) AS width", "places"))
     return lookup_join(lines.where("line_text != ''"), headers, ["file"], "inner").where("NOT place <=> header")
 
 
 def _typed(records: DataFrame, schema: T.StructType) -> DataFrame:
     """Each record's status and its values in the types of ``schema``."""
-    field_of = "try_element_at(fields, nullif(int(array_position(names, '{}')), 0))"
-    texts = records.withColumn("fields", split_fields(F.col("line_text"))).select(
-        "file_name",
-        "line_text",
-        F.expr("array_size(fields) = array_size(names) AS well_formed"),
-        *(null_words_to_null(F.expr(field_of.format(name))).alias(name) for name in schema.names),
-    )
+    split = records.select("file_name", "line_text", "width", "places", raw_fields(F.col("line_text")).alias("fields"))
+    fields = [unquote(F.expr(f"get(fields, places[{index}])")).alias(name) for index, name in enumerate(schema.names)]
+    texts = split.select(
+        "file_name", "line_text", F.expr("array_size(fields) = width AS well_formed"), evaluated_once(*fields)
+    ).withColumns({name: null_words_to_null(F.col(name)) for name in schema.names})
     values = {field.name: parse_field(F.col(field.name), field.dataType) for field in schema}
     unreadable = F.array(*(F.col(name).isNotNull() & value.isNull() for name, value in values.items()))
     verdict = F.when(F.array_contains(unreadable, True), "bad_number").otherwise("ok")
