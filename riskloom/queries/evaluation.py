@@ -1,4 +1,4 @@
-"""Judging models by the scores they logged."""
+"""Evaluating models by the scores they logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -23,10 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    system, resolved = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(resolved) or [])
+def partition_folders(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the ``<column>=<value>`` folders in ``path``, which need not exist."""
+    system, resolved = _resolve(spark, path)
+    names = [status.getPath().getName() for status in system.listStatus(resolved)] if system.exists(resolved) else []
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
 class ParquetFooter(NamedTuple):

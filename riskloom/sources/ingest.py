@@ -47,7 +47,7 @@ def ingest_csv_folder(
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
-    """The type that each column of each file has when judged by all the file's records.
+    """The type that each column of each file has, going by all the file's records.
 
     ``lines`` has file_name, line_no from 1 and line_text. Broken lines and repeated headers don't
     count. A column is bigint only if no value is missing or has a fraction, which shows where an

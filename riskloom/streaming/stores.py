@@ -4,9 +4,8 @@ Both kinds only ever add folders, and applying a change twice has the effect of
 So a job that stopped anywhere can simply be run again. Each table expects one writer at a time.
 """
 
-import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ MAX_PARTITIONS = 1_000_000
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_FOLDER_LIST = "_folders.json"
+
 
 def _partition_values(rows: DataFrame, column: str) -> list:
     return [record[column] for record in collect_bounded(rows.select(column).distinct(), MAX_PARTITIONS, "partitions")]
@@ -89,11 +90,11 @@ class PurchaseLog:
             writer.parquet(self._path, mode="overwrite")
 
     def _read(self, touched_by: DataFrame | None) -> DataFrame:
-        folders = files.matching(self._spark, f"{self._path}/{self._partition}=*")
-        if touched_by is not None:
+        names = set(files.partition_folders(self._spark, self._path, self._partition))
+        if names and touched_by is not None:
             values = _partition_values(touched_by, self._partition)
-            names = {_NULL_PARTITION if value is None else str(value) for value in values}
-            folders = [folder for folder in folders if folder.rpartition("=")[2] in names]
+            names &= {_NULL_PARTITION if value is None else str(value) for value in values}
+        folders = [f"{self._path}/{self._partition}={name}" for name in sorted(names)]
         return _read_or_empty(self._spark, self._schema, self._path, folders)
 
 
@@ -101,42 +102,44 @@ class KeyedTable:
     """A table with one row per key, kept current by upserts.
 
     Rows are filed by ``bucket``, an integer that follows from the key. An upsert writes the buckets
-    it touches as a new ``version=<n>`` folder, and a bucket's rows are those of the newest committed
-    version that has it. Older versions stay, for the owner to expire.
+    it touches as a new ``version=<n>`` folder, and commits by adding a list of the folders that now
+    make up the table. Folders that the newest list doesn't name are for the owner to expire.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], bucket: Column):
         self._spark, self._path, self._schema, self._keys, self._bucket = spark, path, schema, list(keys), bucket
 
     def read(self) -> DataFrame:
-        return _read_or_empty(self._spark, self._schema, self._path, list(self._current().values()))
+        return self._read(self._current().values())
 
     def upsert(self, rows: DataFrame) -> None:
         changed = store(rows.select(*self._schema.names))
         if not changed.rows:
             return
         current = self._current()
-        touched = _partition_values(changed.frame.select(self._bucket.alias("bucket")), "bucket") if current else []
-        before = [current[bucket] for bucket in touched if bucket in current]
-        old = _read_or_empty(self._spark, self._schema, self._path, before)
-        kept = old.join(changed.for_join(), self._keys, "anti")
-
-        started = files.matching(self._spark, f"{self._path}/version=*")
-        version = 1 + max((_number("version", path) for path in started), default=0)
-        merged = kept.unionByName(changed.frame).withColumn("bucket", self._bucket).hint("rebalance", "bucket")
-        merged.write.partitionBy("bucket").parquet(f"{self._path}/version={version}")
-
-    def _current(self) -> dict[int, str]:
-        """The folder that holds each bucket's current rows."""
-        markers = files.matching(self._spark, f"{self._path}/version=*/{files.COMMIT_MARKER}")
-        committed = {_number("version", marker) for marker in markers}
-        folders = files.matching(self._spark, f"{self._path}/version=*/bucket=*")
-        ordered = sorted((_number("version", folder), folder) for folder in folders)
-        return {_number("bucket", folder): folder for version, folder in ordered if version in committed}
-
-
-def _number(name: str, path: str) -> int:
-    return int(re.findall(rf"/{name}=(-?\d+)", path)[-1])
+        touched = list(map(str, _partition_values(changed.frame.select(self._bucket.alias("bucket")), "bucket")))
+        before = self._read(current[bucket] for bucket in touched if bucket in current)
+        after = before.join(changed.for_join(), self._keys, "anti").unionByName(changed.frame)
+
+        version = f"version={max(self._versions(), default=0) + 1}"
+        filed = after.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        filed.write.partitionBy("bucket").parquet(f"{self._path}/{version}")
+        current |= {bucket: f"{version}/bucket={bucket}" for bucket in touched}
+        files.write_document(self._spark, f"{self._path}/{version}/{_FOLDER_LIST}", current)
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return _read_or_empty(self._spark, self._schema, self._path, [f"{self._path}/{folder}" for folder in folders])
+
+    def _versions(self) -> list[int]:
+        """All versions that were begun, newest first."""
+        return sorted(map(int, files.partition_folders(self._spark, self._path, "version")), reverse=True)
+
+    def _current(self) -> dict[str, str]:
+        """The folder of each bucket, as of the newest committed version."""
+        for version in self._versions():
+            if folders := files.read_document(self._spark, f"{self._path}/version={version}/{_FOLDER_LIST}"):
+                return folders
+        return {}
 
 
 def hash_bucket(spark: SparkSession, path: str, key: str) -> Column:
