@@ -23,8 +23,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_LIST = "_folders.json"
 
 
-def _partition_values(rows: DataFrame, column: str) -> list:
-    return [record[column] for record in collect_bounded(rows.select(column).distinct(), MAX_PARTITIONS, "partitions")]
+def _folder_names(rows: DataFrame, partition: Column) -> list[str]:
+    """The distinct values of a date or integer column, as they appear in the names of folders."""
+    names = rows.select(F.coalesce(partition.cast("string"), F.lit(_NULL_PARTITION)).alias("name")).distinct()
+    return [record["name"] for record in collect_bounded(names, MAX_PARTITIONS, "partitions")]
 
 
 def _read_or_empty(spark: SparkSession, schema: T.StructType, base: str, paths: Sequence[str]) -> DataFrame:
@@ -92,8 +94,7 @@ class PurchaseLog:
     def _read(self, touched_by: DataFrame | None) -> DataFrame:
         names = set(files.partition_folders(self._spark, self._path, self._partition))
         if names and touched_by is not None:
-            values = _partition_values(touched_by, self._partition)
-            names &= {_NULL_PARTITION if value is None else str(value) for value in values}
+            names &= set(_folder_names(touched_by, F.col(self._partition)))
         folders = [f"{self._path}/{self._partition}={name}" for name in sorted(names)]
         return _read_or_empty(self._spark, self._schema, self._path, folders)
 
@@ -117,7 +118,7 @@ class KeyedTable:
         if not changed.rows:
             return
         current = self._current()
-        touched = list(map(str, _partition_values(changed.frame.select(self._bucket.alias("bucket")), "bucket")))
+        touched = _folder_names(changed.frame, self._bucket)
         before = self._read(current[bucket] for bucket in touched if bucket in current)
         after = before.join(changed.for_join(), self._keys, "anti").unionByName(changed.frame)
 

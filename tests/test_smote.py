@@ -63,6 +63,14 @@ def test_cells_that_outgrow_a_task_are_searched_in_parts(spark, crowd, monkeypat
     assert share_of_true_neighbours(found, minority_vectors(crowd, NUMBERS, TEXTS)[0]) == 1
 
 
+def test_neighbours_in_thirty_dimensions(spark, tight_limits):
+    names = [f"v{axis}" for axis in range(30)]
+    points = dict(zip(names, np.random.default_rng(9).normal(size=(30, 500))))
+    table = pa.table({"row_id": np.arange(500), "class": np.int32(np.arange(500) < 200), **points})
+    found = records(Smote(spark.createDataFrame(table), names).neighbours(), "row_id", "rank")
+    assert share_of_true_neighbours(found, minority_vectors(table, names, [])[0]) == 1
+
+
 def test_approximate_neighbours_have_true_distances_even_with_tiny_cells(spark, tight_limits, crowd):
     found = records(Smote(spark.createDataFrame(crowd), NUMBERS, TEXTS).neighbours(exact=False), "row_id", "rank")
     assert share_of_true_neighbours(found, minority_vectors(crowd, NUMBERS, TEXTS)[0]) > 0.5
