@@ -21,6 +21,8 @@ def _parser() -> argparse.ArgumentParser:
     for name in RAW_INPUTS:
         parser.add_argument(f"--{name.replace('_', '-')}", metavar="FILE", help=f"default: {name}.parquet or .csv")
     parser.add_argument("--accept-numeric", action="store_true", help="read plain numbers as IPv4 addresses too")
+    parser.add_argument("--multi-line", action="store_true", help="allow line breaks in CSV fields; files aren't split")
+    parser.add_argument("--address-order", action="store_true", help="store the enriched purchases sorted by address")
     parser.add_argument("--max-rows", type=int, help="train on a stratified sample of this size instead of all rows")
     parser.add_argument("--refit", action="store_true", help="for 'explain': fit new forests instead of loading them")
     return parser
@@ -35,6 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     reading = {
         "file_names": {name: vars(options)[name] for name in RAW_INPUTS if vars(options)[name]},
         "accept_numeric": options.accept_numeric,
+        "multi_line": options.multi_line,
+        "address_order": options.address_order,
     }
 
     spark = build_session()

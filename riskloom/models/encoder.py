@@ -59,8 +59,11 @@ class Encoder:
             # Counting one token per column sets all indicators at once, and skips unknown levels.
             prepared = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_levels").transform(prepared)
             blocks.append("_levels")
-        assembler = VectorAssembler(inputCols=blocks, outputCol="features")
-        return assembler.transform(prepared).select(*keep, "features")
+        # MLlib seeks the thresholds of numbers in a sample, which would miss a rare level's indicator.
+        places = [{"idx": place} for place in range(len(self.features))]
+        kinds = {"numeric": places[: len(self.numeric)], "binary": places[len(self.numeric) :]}
+        vectors = VectorAssembler(inputCols=blocks, outputCol="features").transform(prepared).select(*keep, "features")
+        return vectors.withMetadata("features", {"ml_attr": {"num_attrs": len(places), "attrs": kinds}})
 
     def rounded(self) -> "Encoder":
         """This encoder without the last digits of its statistics, which vary with the order of summing."""

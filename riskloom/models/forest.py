@@ -1,14 +1,11 @@
 """Random forests: trained by MLlib, kept as a table of nodes, and applied batch by batch."""
 
-import math
 import threading
+from collections.abc import Mapping
 from dataclasses import asdict
-from functools import cache, cached_property, lru_cache, partial
-from typing import NamedTuple
+from functools import cache, cached_property, partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,21 +14,12 @@ from pyspark.sql import functions as F
 from riskloom.datasets import ForestParams
 from riskloom.functions.arrow import matrix_of
 from riskloom.models.encoder import Encoder
-from riskloom.models.features import NUMERIC, collect_features, feature_rows, read_features, write_features
+from riskloom.models.features import collect_features, feature_rows, read_features, write_features
+from riskloom.models.forest_parts import ForestParts, add_up
 from riskloom.models.training import TrainingData, partitions_for
 from riskloom.models.tree_walk import Trees, encode, leaf_sums
 from riskloom.operators.metrics import DECISION_THRESHOLD
-from riskloom.runtime import (
-    BROADCAST_BYTES,
-    CONCURRENT_JOBS,
-    SEED,
-    checkpoint,
-    collect_bounded,
-    map_together,
-    run_together,
-    scratch_path,
-    setting,
-)
+from riskloom.runtime import CONCURRENT_JOBS, SEED, collect_bounded, map_together, run_together, scratch_path, setting
 from riskloom.sources import files
 from riskloom.sources.schemas import FOREST_NODES, without
 from riskloom.sources.tables import write_table
@@ -40,12 +28,10 @@ from riskloom.sources.tables import write_table
 MAX_DEPTH = 30
 # Candidate thresholds per numeric feature. The default of 32 is too coarse for the signup delay.
 MAX_BINS = 64
-# MLlib's memory grows with rows times trees, so beyond this product a forest is grown in several fits.
-ROW_TREES_PER_FIT = 600_000
-MAX_FITS = 4
-
-MAX_TREES = 100_000
-_NODE_BYTES = 40
+# MLlib's memory per row grows with its trees, so a forest is grown in fits of this many.
+TREES_PER_FIT = 100
+# Sums of multiples of this are exact, so their order cannot tip a close choice between splits.
+WEIGHT_STEP = 2.0**-20
 
 NODE_TABLE = without(FOREST_NODES, "dataset", "depth").add("is_root", "boolean")
 _IS_INNER = "feature_id IS NOT NULL AND threshold IS NOT NULL AND left_id IS NOT NULL AND right_id IS NOT NULL"
@@ -53,15 +39,7 @@ _IS_INNER = "feature_id IS NOT NULL AND threshold IS NOT NULL AND left_id IS NOT
 # The columns of MLlib's saved trees that are read back.
 _MLLIB_NODES = """first_tree int, treeID int, nodeData struct<
     id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
-
-
-class ForestPart(NamedTuple):
-    """Some whole trees within the broadcast limit, the id of each node, and their broadcast."""
-
-    trees: Trees
-    node_ids: np.ndarray
-    shared: Broadcast
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
 
 class Forest:
@@ -75,33 +53,46 @@ class Forest:
         if "is_root" not in nodes.columns:
             nodes = nodes.withColumn("is_root", F.col("depth") == 0)
         self.encoder, self.nodes, self.params = encoder, nodes.select(*NODE_TABLE.names), params
-        self.part = lru_cache(maxsize=1)(self._load_part)
+        self.origin: Mapping = {}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         files.require_committed(spark, [f"{path}/features", f"{path}/nodes"])
+        manifest = files.read_document(spark, f"{path}/manifest.json")
+        if not manifest:
+            raise FileNotFoundError(f"Cannot read the forest {path} (half-saved)")
         params = files.read_document(spark, f"{path}/params.json")
         nodes = spark.read.schema(NODE_TABLE).parquet(f"{path}/nodes")
         encoder = Encoder(collect_features(read_features(spark, path)))
-        return cls(encoder, nodes, ForestParams(**params) if params else None)
+        forest = cls(encoder, nodes, ForestParams(**params) if params else None)
+        forest.origin = manifest["origin"]
+        return forest
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, origin: Mapping | None = None) -> None:
+        """Store the forest, and in ``origin`` what it was trained on. It cannot be loaded until all is written."""
+        files.write_document(spark, f"{path}/manifest.json", {})
         files.write_document(spark, f"{path}/params.json", asdict(self.params) if self.params else {})
         features = feature_rows(spark, self.encoder.features)
         run_together(spark, [partial(write_features, features, path), partial(write_table, self.nodes, path, "nodes")])
+        files.write_document(spark, f"{path}/manifest.json", {"origin": dict(origin or self.origin)})
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the mean over the trees, and ``prediction``: 1 if that is above one half.
 
-        Rows are not shuffled. A forest beyond the broadcast limit is applied one part at a time.
+        Rows are not shuffled unless the forest is beyond the broadcast limit.
         """
-        scored = rows.withColumns({"_inputs": self.encoder.compact(rows), "_sum": F.lit(0.0)})
-        for number in range(self.part_count):
-            scored = checkpoint(scored) if number else scored
-            scored = scored.withColumn("_sum", F.col("_sum") + self._leaf_sum(number))
-        scored = scored.select(*rows.columns, (F.col("_sum") / self.tree_count).alias("probability"))
+        shares = [_leaf_sum(self.parts.shared(number)) for number in range(len(self.parts))]
+        scored = add_up(rows.withColumn("_inputs", self.encoder.compact(rows)), shares, lambda a, b: a + b, "_sum")
+        scored = scored.withColumn("probability", F.col("_sum") / self.tree_count).drop("_inputs", "_sum")
         return scored.withColumn("prediction", F.expr(f"int(round(probability, 9) > {DECISION_THRESHOLD}D)"))
 
+    def tested_features(self) -> list[int]:
+        """The places in the vector of the features that any node tests."""
+        features = self.encoder.features
+        found = collect_bounded(self.nodes.where(_IS_INNER).select("feature_id").distinct(), len(features), "features")
+        tested = {record["feature_id"] for record in found}
+        return [place for place, feature in enumerate(features) if feature.feature_id in tested]
+
     def gini_importance(self) -> list[float]:
         """Each feature's mean share of a tree's decrease in impurity, in vector order."""
         impurity = "2 * legit_weight * fraud_weight / (legit_weight + fraud_weight)"
@@ -124,74 +115,27 @@ class Forest:
 
     @property
     def tree_count(self) -> int:
-        return sum(map(len, self._trees_by_part))
-
-    @property
-    def part_count(self) -> int:
-        return len(self._trees_by_part)
+        return self.parts.tree_count
 
     @cached_property
-    def _trees_by_part(self) -> list[list[int]]:
-        """Runs of tree ids whose nodes together stay within the broadcast limit."""
-        limit = setting(self.nodes.sparkSession, BROADCAST_BYTES) // _NODE_BYTES
-        sizes = collect_bounded(self.nodes.groupBy("tree_id").count(), MAX_TREES, "trees")
-        if not sizes:
-            raise ValueError("The forest has no trees")
-        parts, room = [], 0
-        for tree in sorted(sizes, key=lambda record: record["tree_id"]):
-            if tree["count"] > limit:
-                raise ValueError(f"Tree {tree['tree_id']} alone has {tree['count']:,} nodes; raise {BROADCAST_BYTES}")
-            if tree["count"] > room:
-                parts.append([])
-                room = limit
-            parts[-1].append(tree["tree_id"])
-            room -= tree["count"]
-        return parts
-
-    def _load_part(self, number: int) -> ForestPart:
-        tree_ids = self._trees_by_part[number]
-        nodes = self.nodes.where(F.col("tree_id").between(tree_ids[0], tree_ids[-1])).selectExpr(
-            "node_id",
-            "is_root",
-            f"if({_IS_INNER}, feature_id, NULL) AS feature_id",
-            "threshold",
-            "left_id",
-            "right_id",
-            "coalesce(try_divide(fraud_weight, legit_weight + fraud_weight), 0) AS value",
-        )
-        table = nodes.toArrow().sort_by("node_id")
-
-        def positions(column: str, among) -> np.ndarray:
-            return pc.index_in(table[column], pa.array(among, pa.int64())).fill_null(-1).to_numpy().astype(np.int64)
-
-        node_ids, features = table["node_id"].to_numpy(), self.encoder.features
-        input_of = {key: index for index, key in enumerate([*self.encoder.numeric, *self.encoder.categorical])}
-        slots = {column: self.encoder.slots(column) for column in self.encoder.categorical}
-        tested = positions("feature_id", [feature.feature_id for feature in features])
-        children = np.column_stack([positions("left_id", node_ids), positions("right_id", node_ids)])
-        children[tested < 0] = np.flatnonzero(tested < 0)[:, None]
-        trees = Trees(
-            feature_input=np.array([input_of[f if f.kind == NUMERIC else f.input_column] for f in features]),
-            feature_slot=np.array([0 if f.kind == NUMERIC else slots[f.input_column][f.category] for f in features]),
-            feature_if_missing=np.array([feature.if_missing for feature in features]),
-            roots=np.flatnonzero(table["is_root"].to_numpy()),
-            feature=tested,
-            threshold=table["threshold"].to_numpy(),
-            children=children,
-            value=table["value"].to_numpy(),
+    def parts(self) -> ForestParts:
+        valued = self.nodes.withColumns(
+            {
+                "feature_id": F.expr(f"if({_IS_INNER}, feature_id, NULL)"),
+                "value": F.expr("coalesce(try_divide(fraud_weight, legit_weight + fraud_weight), 0)"),
+            }
         )
-        return ForestPart(trees, node_ids, self.nodes.sparkSession.sparkContext.broadcast(tuple(trees)))
+        return ForestParts(self.encoder, valued.drop("legit_weight", "fraud_weight"))
 
-    def _leaf_sum(self, number: int) -> Column:
-        shared = self.part(number).shared
 
-        @F.arrow_udf("double")
-        def leaf_sum(inputs: pa.Array) -> pa.Array:
-            trees = Trees(*shared.value)
-            return pa.array(leaf_sums(trees, encode(trees, matrix_of(inputs))))
+def _leaf_sum(shared: Broadcast) -> Column:
+    @F.arrow_udf("double")
+    def leaf_sum(inputs: pa.Array) -> pa.Array:
+        trees = Trees(*shared.value)
+        return pa.array(leaf_sums(trees, encode(trees, matrix_of(inputs))))
 
-        # Otherwise a filter on the score would copy the call and walk the trees twice.
-        return leaf_sum.asNondeterministic()("_inputs")
+    # Otherwise a filter on the score would copy the call and walk the trees twice.
+    return leaf_sum.asNondeterministic()("_inputs")
 
 
 class _Fitted(RandomForestClassificationModel):
@@ -214,12 +158,11 @@ def fit_forest(data: TrainingData, params: ForestParams, seed: int = SEED) -> Fo
     side_by_side = 4 * spark.sparkContext.defaultParallelism // partitions_for(data.rows)
     turns = _fit_turns(min(max(side_by_side, 1), setting(spark, CONCURRENT_JOBS)))
 
-    fits = min(math.ceil(data.rows * params.n_estimators / ROW_TREES_PER_FIT), MAX_FITS)
-    trees_per_fit = math.ceil(params.n_estimators / fits)
+    vectors = data.vectors.withColumn("weight", F.rint(F.col("weight") / WEIGHT_STEP) * WEIGHT_STEP)
 
     def grow(first_tree: int) -> None:
         estimator = _Estimator(
-            numTrees=min(trees_per_fit, params.n_estimators - first_tree),
+            numTrees=min(TREES_PER_FIT, params.n_estimators - first_tree),
             maxDepth=MAX_DEPTH if params.max_depth is None else params.max_depth,
             minInstancesPerNode=params.min_samples_leaf,
             featureSubsetStrategy="sqrt",
@@ -229,9 +172,9 @@ def fit_forest(data: TrainingData, params: ForestParams, seed: int = SEED) -> Fo
             seed=seed + 1_000_003 * first_tree,
         )
         with turns:
-            estimator.fit(data.vectors).save(f"{folder}/first_tree={first_tree}")
+            estimator.fit(vectors).save(f"{folder}/first_tree={first_tree}")
 
-    first_trees = range(0, params.n_estimators, trees_per_fit)
+    first_trees = range(0, params.n_estimators, TREES_PER_FIT)
     map_together(spark, grow, first_trees)
     paths = [f"{folder}/first_tree={first_tree}/data" for first_tree in first_trees]
     saved = spark.read.schema(_MLLIB_NODES).option("basePath", folder).parquet(*paths)
@@ -245,12 +188,14 @@ def _fit_turns(count: int) -> threading.BoundedSemaphore:
 
 
 def _as_node_table(saved: DataFrame) -> DataFrame:
+    """A split on an indicator lists the values that go left; here it becomes a threshold of one half."""
     nodes = saved.selectExpr("bigint(first_tree + treeID) AS tree_id", "nodeData.*", "nodeData.split.*")
+    swapped = "numCategories > 0 AND array_contains(leftCategoriesOrThreshold, 1)"
     splits = {
         "feature_id": "bigint(featureIndex)",
-        "threshold": "get(leftCategoriesOrThreshold, 0)",
-        "left_id": "shiftleft(tree_id, 32) + leftChild",
-        "right_id": "shiftleft(tree_id, 32) + rightChild",
+        "threshold": "if(numCategories > 0, 0.5D, get(leftCategoriesOrThreshold, 0))",
+        "left_id": f"shiftleft(tree_id, 32) + if({swapped}, rightChild, leftChild)",
+        "right_id": f"shiftleft(tree_id, 32) + if({swapped}, leftChild, rightChild)",
     }
     return nodes.selectExpr(
         "shiftleft(tree_id, 32) + id AS node_id",

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,25 @@ def training_set(rows: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) ->
     return drop_incomplete(rows, needed).select("row_id", *needed, *keep)
 
 
+def with_all_columns(dataset: Dataset, rows: DataFrame, label: str = "class") -> tuple[Dataset, DataFrame]:
+    """The dataset with every column but ``row_id`` and the label as a numeric input, and the rows as numbers.
+
+    Fails naming the column: at once if the label is absent, and on reading if a value is no number.
+    """
+    if label not in rows.columns:
+        raise ValueError(f"The table lacks the label column {label}")
+
+    def number(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        complaint = F.raise_error(F.concat(F.lit(f"The column {name} is not numeric: "), value.cast("string")))
+        return F.coalesce(value.try_cast("double"), F.when(value.isNotNull(), complaint))
+
+    inputs = tuple(name for name in rows.columns if name not in ("row_id", label))
+    numbers = [number(name).alias(name) for name in inputs]
+    typed = rows.select("row_id", *numbers, number(label).cast("int").alias("class"))
+    return replace(dataset, numeric=inputs, categorical=()), typed
+
+
 def balancing_weight(class_rows: Mapping[int, int]) -> Column:
     """Row weights that give every class the same total and add up to the number of rows."""
     weight = F.when(F.lit(False), 0.0)

@@ -18,7 +18,8 @@ class Trees(NamedTuple):
     """Trees as arrays by node, and how to get their features from a row's compact inputs.
 
     An input is a scaled number, or a categorical column's level number with NaN for missing. A
-    leaf has feature -1 and is both of its own children.
+    leaf has feature -1 and is both of its own children. Where a tree is cut into pieces, only the one
+    that has ``owned`` a node credits the step to it.
     """
 
     feature_input: np.ndarray
@@ -29,6 +30,7 @@ class Trees(NamedTuple):
     threshold: np.ndarray
     children: np.ndarray
     value: np.ndarray
+    owned: np.ndarray
 
 
 def encode(trees: Trees, inputs: np.ndarray) -> np.ndarray:
@@ -90,7 +92,7 @@ def path_credits(trees: Trees, matrix: np.ndarray, earlier: np.ndarray) -> np.nd
         credits[:-1], tested[:-1] = np.nan_to_num(earlier.T), ~np.isnan(earlier.T)
 
     def credit(cells: np.ndarray, parents: np.ndarray, children: np.ndarray) -> None:
-        np.add.at(credits.ravel(), cells, trees.value[children] - trees.value[parents])
+        np.add.at(credits.ravel(), cells, (trees.value[children] - trees.value[parents]) * trees.owned[children])
         tested.ravel()[cells] = True
 
     deque(_descend(trees, matrix, credit), maxlen=0)

@@ -60,8 +60,8 @@ def _without_nan(rows: DataFrame) -> dict[str, Column]:
 
 def drop_repeats(rows: DataFrame, identity: str = "row_id") -> DataFrame:
     """Collapse rows that differ only in ``identity`` to the one where it is smallest."""
-    content = [name for name in rows.columns if name != identity]
-    return rows.groupBy(*content).agg(F.min(identity).alias(identity)).select(*rows.columns)
+    content = [f"`{name}`" for name in rows.columns if name != identity]
+    return rows.groupBy(*content).agg(F.min(identity).alias(identity)).select(*(f"`{name}`" for name in rows.columns))
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -51,7 +51,8 @@ class CountryLookup:
         self._ranges = FloorLookup(numeric_ranges(ranges, accept_numeric), "lower_bound_ip_int", _NETWORKS)
 
     def locate(self, rows: DataFrame, address: str = "ip_address") -> DataFrame:
-        """Add ``ip_int`` (-1 if unreadable), the bounds of the matched range and ``country``."""
+        """Add or replace ``ip_int`` (-1 if unreadable), the bounds of the matched range and ``country``."""
+        rows = rows.drop("lower_bound_ip_int", "upper_bound_ip_int", "country")
         keyed = rows.withColumn("ip_int", F.coalesce(_address(rows, address, self._accept_numeric), F.lit(UNREADABLE)))
         country = F.expr(f"if(ip_int < 0 OR ip_int > upper_bound_ip_int, '{UNKNOWN}', country)")
         return self._ranges.join(keyed, "ip_int").withColumn("country", country)

@@ -8,7 +8,7 @@ from riskloom.operators.profiling import missing_values
 from riskloom.operators.stacking import stack
 from riskloom.plans.preparation import RAW_INPUTS
 from riskloom.queries import inputs
-from riskloom.runtime import scratch_path
+from riskloom.runtime import output_path
 from riskloom.sources.ingest import infer_column_types
 from riskloom.sources.tables import read_table, spread_if_unsplittable, write_table
 
@@ -36,7 +36,7 @@ def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_quality_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every defect of every raw purchase. The flagged rows are written whole, for review."""
     findings = quality_findings(inputs.purchases(spark, folder))
-    review = write_table(findings, scratch_path(spark, "quality"), "review")
+    review = write_table(findings, output_path(spark, "purchase_quality_findings"), "review")
     return review.select("row_id", "finding", "bad_text", "kept_row_id")
 
 

@@ -8,7 +8,7 @@ from riskloom.models.training import training_set, with_balancing_weights
 from riskloom.operators import indicators
 from riskloom.operators.smote import PURCHASE_TEXTS
 from riskloom.queries import inputs
-from riskloom.runtime import checkpoint, scratch_path
+from riskloom.runtime import checkpoint, output_path
 
 
 def purchase_training_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def dummy_encode(spark: SparkSession, folder: str) -> DataFrame:
 def fit_purchase_encoder(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save the purchase encoder, and describe its features in vector order."""
     _, features = _purchases_and_features(spark, folder)
-    path = scratch_path(spark, "encoder")
+    path = output_path(spark, "fit_purchase_encoder")
     features.save(path)
     return FeatureTable.load(spark, path).describe()
 

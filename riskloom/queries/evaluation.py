@@ -7,7 +7,7 @@ from riskloom.operators import examples, metrics, thresholds
 from riskloom.plans import score_reports
 from riskloom.plans.score_reports import CANDIDATE_KEY, FOLD_KEY
 from riskloom.queries import inputs
-from riskloom.runtime import scratch_path
+from riskloom.runtime import output_path
 from riskloom.sources.tables import read_table, write_json_table
 
 
@@ -61,7 +61,8 @@ def approx_average_precision(spark: SparkSession, folder: str) -> DataFrame:
 def export_metrics_json(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the nested model comparison as JSON, and return it as read back and flattened."""
     report = score_reports.nested_report(inputs.scores(spark, folder))
-    return score_reports.flatten_report(write_json_table(report, scratch_path(spark, "report"), "model_metrics"))
+    written = write_json_table(report, output_path(spark, "export_metrics_json"), "model_metrics")
+    return score_reports.flatten_report(written)
 
 
 def _validation_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import geolocation
 from riskloom.queries import inputs
-from riskloom.runtime import checkpoint, scratch_path
+from riskloom.runtime import checkpoint, output_path
 from riskloom.sources.csv_tables import read_csv, with_file_position, write_csv
 from riskloom.sources.schemas import ENRICHED_PURCHASES
 from riskloom.sources.tables import read_table
@@ -44,7 +44,7 @@ def geolocation_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def export_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the enriched purchases as CSV in address order, and return them as read back."""
     rows = checkpoint(inputs.enriched(spark, folder))
-    path = write_csv(rows, scratch_path(spark, "export"), "enriched_purchases", order=["ip_int", "row_id"])
+    path = write_csv(rows, output_path(spark, "export_enriched_csv"), "enriched_purchases", order=["ip_int", "row_id"])
     return with_file_position(read_csv(spark, path, ENRICHED_PURCHASES), "sort_position")
 
 

@@ -6,7 +6,7 @@ from riskloom.datasets import CARDS, PURCHASES
 from riskloom.operators import profiling
 from riskloom.operators.stacking import stack
 from riskloom.queries import inputs
-from riskloom.runtime import scratch_path
+from riskloom.runtime import output_path
 from riskloom.sources.tables import write_table
 
 SEGMENT_DIMENSIONS = ("country", "source", "browser", "sex", "day_of_week", "hour_of_day", "purchase_day")
@@ -44,7 +44,7 @@ def signup_delay_density(spark: SparkSession, folder: str) -> DataFrame:
 def card_amount_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each class's box plot of card payment amounts. The outlying payments are written too."""
     boxes, outliers = profiling.box_plot(inputs.cards(spark, folder), "amount")
-    write_table(outliers, scratch_path(spark, "box-plot"), "outliers")
+    write_table(outliers, output_path(spark, "card_amount_box_stats"), "outliers")
     return boxes
 
 

@@ -10,7 +10,7 @@ from riskloom.operators.profiling import class_balance
 from riskloom.operators.smote import Smote
 from riskloom.plans.score_reports import CANDIDATE_KEY
 from riskloom.queries import inputs
-from riskloom.runtime import checkpoint, scratch_path
+from riskloom.runtime import checkpoint, output_path
 from riskloom.sources.tables import write_table
 
 CHART_SAMPLE_ROWS = 50_000
@@ -61,7 +61,7 @@ def approx_smote_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
     """The synthetic purchases that balance the classes. The balanced table and its shares are written."""
-    output = scratch_path(spark, "smote")
+    output = output_path(spark, "smote_oversample")
     balanced = write_table(Smote.for_purchases(inputs.cleaned(spark, folder)).balanced_rows(), output, "balanced")
     write_table(class_balance(balanced), output, "class_shares")
     return balanced.where("synthetic_no IS NOT NULL").drop("row_id")

@@ -114,3 +114,29 @@ _LABELLED_SCORES = "SELECT *, class AS actual, round(probability, 9) AS score FR
 EXPLAINED_EXAMPLES = f"""{_WITH_PATHS}
 SELECT dataset, example, rank, row_id, actual, prediction, probability, is_fallback, feature, feature_value, attribution
 FROM ({examples_of(_LABELLED_SCORES, "dataset", "row_id")}) JOIN explained USING (dataset, row_id) WHERE rank <= 5"""
+
+MONTHLY_DRIFT = f"""{_WITH_PATHS},
+cells AS MATERIALIZED (
+    SELECT strftime(purchase_day, '%Y-%m') AS month, month = min(month) OVER () AS in_baseline,
+        input_column AS variable, x, level
+    FROM ({_inputs("enriched", PURCHASES)} UNION ALL
+        SELECT dataset, row_id, class, 'probability', round(probability, 9), NULL FROM scores)
+        JOIN enriched USING (row_id)
+    WHERE dataset = 'fraud_data' AND purchase_day IS NOT NULL),
+baseline AS (SELECT variable, list(x ORDER BY x) AS xs FROM cells WHERE in_baseline AND x IS NOT NULL GROUP BY ALL),
+cuts AS (SELECT variable, [xs[(k * len(xs) + 9) // 10] FOR k IN range(1, 10)] AS cuts FROM baseline),
+shares AS (
+    SELECT *, sum(n) OVER (PARTITION BY month, variable) AS total, n / total AS share FROM (
+        SELECT month, in_baseline, variable, count(*) AS n,
+            CASE WHEN x IS NULL THEN coalesce(level, '')
+                ELSE coalesce(len([cut FOR cut IN cuts IF cut < x]), 0)::TEXT END AS bin
+        FROM cells LEFT JOIN cuts USING (variable) GROUP BY ALL)),
+pairs AS (
+    SELECT month, variable, bin, total, coalesce(share, 0) AS own, usual,
+        greatest(own, 1e-4) AS p, greatest(coalesce(usual, 0), 1e-4) AS q
+    FROM (SELECT DISTINCT month, variable FROM shares WHERE NOT in_baseline)
+        JOIN (SELECT variable, bin, max(share) FILTER (in_baseline) AS usual FROM shares GROUP BY ALL) USING (variable)
+        LEFT JOIN shares USING (month, variable, bin))
+SELECT month, variable, max(total)::BIGINT AS purchases, sum(own * (bin = '')::INT) AS missing_share,
+    sum(own * (usual IS NULL)::INT) AS unseen_share, sum((p - q) * ln(p / q)) AS psi
+FROM pairs GROUP BY month, variable"""

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ SLICE_ROWS = "spark.riskloom.sliceRows"
 BROADCAST_BYTES = "spark.riskloom.broadcastBytes"
 # Independent Spark jobs, such as the fits of a cross-validation, that may run side by side.
 CONCURRENT_JOBS = "spark.riskloom.concurrentJobs"
+# Where the ready-made analyses write their tables and models, each in a folder of its name.
+OUTPUT_ROOT = "spark.riskloom.outputRoot"
 
 _DEFAULTS = {SLICE_ROWS: 128 * 1024, BROADCAST_BYTES: 64 * 1024 * 1024, CONCURRENT_JOBS: 8}
 
@@ -61,6 +64,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, analysis: str) -> str:
+    """An analysis's folder under the output root, or a scratch path if the session names none."""
+    root = spark.conf.get(OUTPUT_ROOT, None)
+    return f"{root.rstrip('/')}/{analysis}" if root else scratch_path(spark, analysis)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -99,11 +108,15 @@ def store(rows: DataFrame | Stored) -> Stored:
     if isinstance(rows, Stored):
         return rows
     width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
-    observed = rows.observe("size", F.expr("count(1) AS rows"), F.expr(f"coalesce(sum({width}), 0) AS bytes"))
+    measures = F.expr("count(1) AS rows"), F.expr(f"coalesce(sum({width}), 0) AS bytes")
+    observed = rows.observe("size", *measures)
     frame = checkpoint(observed)
     # Not through an Observation: in Spark 4.1, a session that has used one can no longer apply
-    # freshly fitted MLlib classifiers.
-    size = observed._jdf.queryExecution().observedMetrics().apply("size")
+    # freshly fitted MLlib classifiers. Should this private way go, a second pass does the same.
+    try:
+        size = observed._jdf.queryExecution().observedMetrics().apply("size")
+    except (AttributeError, Py4JError):
+        return Stored(frame, *frame.agg(*measures).first())
     return Stored(frame, size.getLong(0), size.getLong(1))
 
 

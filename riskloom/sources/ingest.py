@@ -1,8 +1,9 @@
 """Taking in folders of raw CSV files whose headers differ and whose records may be broken."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,12 +18,16 @@ from riskloom.functions.csv_fields import (
 )
 from riskloom.functions.expressions import evaluated_once
 from riskloom.operators.joins import lookup_join
-from riskloom.runtime import checkpoint, run_together, store
+from riskloom.runtime import Stored, checkpoint, collect_bounded, run_together, store
 from riskloom.sources import files
+from riskloom.sources.csv_tables import number_by_split
 from riskloom.sources.schemas import SHOP_PURCHASES, without
 from riskloom.sources.tables import write_table
 
 PURCHASE_RECORD = without(SHOP_PURCHASES, "row_id")
+MAX_COLUMNS = 10_000
+# The key, in an extra column's metadata, of its name in the files.
+HEADER = "header"
 
 
 def ingest_csv_folder(
@@ -35,9 +40,9 @@ def ingest_csv_folder(
     broken quoting or a wrong field count, ``bad_number`` for a value that doesn't fit its column.
     Returns one row per record with its file and status; rejected ones are otherwise null.
     """
-    records = checkpoint(_typed(_read_records(spark, folder, schema.names), schema))
+    records = checkpoint(_typed(_records(*_read_lines(spark, folder), schema.names), schema))
     accepted = records.where("status = 'ok'").select("file_name", *schema.names)
-    rejected = records.where("status != 'ok'").selectExpr("file_name", "line_text", "status AS reason")
+    rejected = _rejected(records)
     accepted, rejected = run_together(
         spark, [lambda: write_table(accepted, output, "accepted"), lambda: write_table(rejected, output, "quarantine")]
     )
@@ -46,6 +51,24 @@ def ingest_csv_folder(
     )
 
 
+def numbered_records(
+    spark: SparkSession, folder: str, schema: T.StructType = PURCHASE_RECORD, reserved: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The records that ``ingest_csv_folder`` accepts, with a ``row_id`` and their extra columns; and the rejected.
+
+    Ids run from 1 by file name and place in the file, however the files are listed or split. A column
+    is extra unless it is in ``schema`` or ``reserved``; it stays text, and is null where a file lacks it.
+    """
+    lines, headers = _read_lines(spark, folder)
+    extras = _extra_columns(headers, ["row_id", *schema.names, *reserved])
+    widened = T.StructType([*schema, *(T.StructField(f"_{at}", T.StringType()) for at in range(len(extras)))])
+    records = checkpoint(_typed(_records(lines, headers, [*schema.names, *extras]), widened, ["_split", "place"]))
+    place = F.row_number().over(Window.partitionBy("_split").orderBy("place")).alias("_place")
+    accepted = checkpoint(records.where("status = 'ok'").select("_split", place, *widened.names))
+    named = [F.col(f"_{at}").alias(name, metadata={HEADER: header}) for at, (header, name) in enumerate(extras.items())]
+    return number_by_split(accepted, "row_id").select("row_id", *schema.names, *named), _rejected(records)
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The type that each column of each file has, going by all the file's records.
 
@@ -82,39 +105,58 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _read_records(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """The non-empty lines after each file's first, with that header's width and the places of ``columns``.
+def _read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, Stored]:
+    """All lines, and each file's first line with its column ``names``.
 
-    Large files are split between tasks. A file may also come as several headered parts in a folder
-    called ``file_name=<name>``.
+    Large files are split between tasks. A file may also come as several headered parts in folders
+    called ``file_name=<name>/part=<number>``.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"The folder of raw CSV files does not exist: {folder}")
     text, name = spark.read.text(folder), "_metadata.file_name"
     if "file_name" in text.columns:
         text, name = spark.read.schema("value string, file_name string").text(folder), "file_name"
+    part = "part" if "part" in text.columns else "0 AS part"
+    split = f"{name}, {part}, unhex(md5(_metadata.file_path)) AS file, _metadata.file_block_start AS start"
     lines = checkpoint(
-        text.selectExpr(
-            f"{name} AS file_name",
-            "unhex(md5(_metadata.file_path)) AS file",
-            "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place",
-            "value AS line_text",
-        )
-    )
-    first = lines.where("place IS NOT NULL").groupBy("file").agg(F.min(F.struct("place", "line_text")).alias("line"))
+        text.selectExpr(f"struct({split}) AS _split", "monotonically_increasing_id() AS place", "value AS line_text")
+    ).select("*", "_split.file_name", "_split.file")
+    first = lines.where("_split.start = 0").groupBy("file").agg(F.min(F.struct("place", "line_text")).alias("line"))
+    names = split_fields(F.col("line.line_text")).alias("names")
+    return lines, store(first.select("file", F.col("line.place").alias("header"), names))
+
+
+def _records(lines: DataFrame, headers: Stored, columns: Sequence[str]) -> DataFrame:
+    """The non-empty lines after each file's first, with that header's width and the places of ``columns``."""
     places = F.array(*(F.array_position("names", column).cast("int") - 1 for column in columns))
-    named = first.withColumn("names", split_fields(F.col("line.line_text"))).withColumn("places", places)
-    headers = store(named.selectExpr("file", "line.place AS header", "array_size(names) AS width", "places"))
-    return lookup_join(lines.where("line_text != ''"), headers, ["file"], "inner").where("NOT place <=> header")
+    layouts = store(headers.frame.select("file", "header", F.array_size("names").alias("width"), places.alias("places")))
+    return lookup_join(lines.where("line_text != ''"), layouts, ["file"], "inner").where("place != header")
+
+
+def _extra_columns(headers: Stored, known: Sequence[str]) -> dict[str, str]:
+    """A column name for each unknown header: itself, unless Spark would misread it or take it for another."""
+    found = collect_bounded(headers.frame.selectExpr("explode(names) AS name").distinct(), MAX_COLUMNS, "columns")
+    names, taken = {}, {"", *(name.lower() for name in known)}
+    for header in sorted({record["name"] for record in found} - set(known)):
+        name = re.sub("[.`]", "_", header)
+        while name.lower() in taken:
+            name += "_"
+        names[header] = name
+        taken.add(name.lower())
+    return names
+
+
+def _rejected(records: DataFrame) -> DataFrame:
+    return records.where("status != 'ok'").selectExpr("file_name", "line_text", "status AS reason")
 
 
-def _typed(records: DataFrame, schema: T.StructType) -> DataFrame:
+def _typed(records: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Each record's status and its values in the types of ``schema``."""
-    split = records.select("file_name", "line_text", "width", "places", raw_fields(F.col("line_text")).alias("fields"))
+    keep = ["file_name", "line_text", *keep]
+    split = records.select(*keep, "width", "places", raw_fields(F.col("line_text")).alias("fields"))
     fields = [unquote(F.expr(f"get(fields, places[{index}])")).alias(name) for index, name in enumerate(schema.names)]
-    texts = split.select(
-        "file_name", "line_text", F.expr("array_size(fields) = width AS well_formed"), evaluated_once(*fields)
-    ).withColumns({name: null_words_to_null(F.col(name)) for name in schema.names})
+    texts = split.select(*keep, F.expr("array_size(fields) = width AS well_formed"), evaluated_once(*fields))
+    texts = texts.withColumns({name: null_words_to_null(F.col(name)) for name in schema.names})
     values = {field.name: parse_field(F.col(field.name), field.dataType) for field in schema}
     unreadable = F.array(*(F.col(name).isNotNull() & value.isNull() for name, value in values.items()))
     verdict = F.when(F.array_contains(unreadable, True), "bad_number").otherwise("ok")

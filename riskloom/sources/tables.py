@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.runtime import checkpoint
+from riskloom.runtime import small_table
 from riskloom.sources import files
-from riskloom.sources.csv_tables import read_external_csv
+from riskloom.sources.csv_tables import read_external_csv, with_file_position
 from riskloom.sources.schemas import INPUT_TABLES
 
 _FEW_ROW_GROUPS = 16
@@ -35,29 +35,45 @@ def spread_if_unsplittable(table: DataFrame, identity: str = "row_id") -> DataFr
 
 
 def read_raw_inputs(
-    spark: SparkSession, folder: str, names: Sequence[str], file_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    file_names: Mapping[str, str] | None = None,
+    multi_line: bool = False,
 ) -> list[DataFrame]:
-    """Read input tables stored as ``<name>.parquet`` or ``<name>.csv``, or as ``file_names`` says.
+    """``read_raw`` of each input that ``find_raw_inputs`` finds."""
+    paths = find_raw_inputs(spark, folder, names, file_names)
+    return [read_raw(spark, path, name, multi_line) for name, path in paths.items()]
 
-    Fails before reading anything, naming every missing input.
-    """
+
+def find_raw_inputs(
+    spark: SparkSession, folder: str, names: Sequence[str], file_names: Mapping[str, str] | None = None
+) -> dict[str, str]:
+    """The paths ``<name>.parquet`` or ``<name>.csv``, or those ``file_names`` gives. Fails naming all missing."""
     paths = {}
     for name in names:
         tried = [file_names[name]] if name in (file_names or {}) else [f"{name}.parquet", f"{name}.csv"]
         paths[name] = next((f"{folder}/{file}" for file in tried if files.exists(spark, f"{folder}/{file}")), None)
     if missing := [name for name, path in paths.items() if path is None]:
         raise FileNotFoundError(f"{folder} lacks the raw inputs {', '.join(missing)}")
-    return [_read_raw(spark, path, INPUT_TABLES[name]) for name, path in paths.items()]
+    return paths
 
 
-def _read_raw(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one raw input. Rows without a ``row_id`` are numbered once, in file order."""
+def read_raw(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+    """One raw input: its declared columns, then any others. CSV rows without a ``row_id`` are numbered."""
+    schema = INPUT_TABLES[name]
     if path.endswith(".parquet"):
-        return _read_parquet(spark, path, schema)
-    rows = read_external_csv(spark, path, schema, optional=["row_id"])
-    if "row_id" in schema.names and "row_id" not in rows.columns:
-        return checkpoint(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"))
-    return rows
+        others = [field for field in spark.read.parquet(path).schema if field.name.lower() not in schema.names]
+        return _read_parquet(spark, path, T.StructType([*schema, *others]))
+    rows = read_external_csv(spark, path, schema, ["row_id"], multi_line)
+    return with_file_position(rows, "row_id") if "row_id" in schema.names and "row_id" not in rows.columns else rows
+
+
+def read_folders(spark: SparkSession, schema: T.StructType, base: str, paths: Sequence[str]) -> DataFrame:
+    """Some partition folders of the Parquet table at ``base``, or none."""
+    if not paths:
+        return small_table(spark, [], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

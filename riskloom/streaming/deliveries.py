@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.geolocation import CountryLookup
-from riskloom.operators.joins import lookup_join
 from riskloom.operators.users import FEATURE_INPUTS, user_features
 from riskloom.runtime import store
 from riskloom.sources.schemas import CLEAN_PURCHASES, ENRICHED_PURCHASES, USER_FEATURES
-from riskloom.streaming.stores import KeyedTable, PurchaseLog, hash_bucket
+from riskloom.streaming.keyed_tables import KeyedLog, KeyedTable
+from riskloom.streaming.purchase_log import PurchaseLog, fingerprinted, not_among
 
 
 class EnrichedTable:
@@ -42,24 +42,24 @@ class UserFeatureTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._bucket = hash_bucket(spark, path, "user_id")
-        history = T.StructType([CLEAN_PURCHASES[name] for name in FEATURE_INPUTS]).add("bucket", "long")
-        self._history = PurchaseLog(spark, f"{path}/history", history, "bucket", self._with_bucket)
-        self._table = KeyedTable(spark, f"{path}/users", USER_FEATURES, ["user_id"], self._bucket)
+        history = T.StructType([CLEAN_PURCHASES[name] for name in FEATURE_INPUTS]).add("fingerprint", "binary")
+        self._history = KeyedLog(spark, f"{path}/history", history, ["user_id"])
+        self._table = KeyedTable(spark, f"{path}/users", USER_FEATURES, ["user_id"])
 
     def apply(self, delivery: DataFrame) -> None:
-        unseen = self._history.unseen(delivery.where("user_id IS NOT NULL"))
-        if not unseen.rows:
-            return
-        earlier = self._history.read(touched_by=unseen.frame)
-        affected = store(unseen.frame.select("user_id").distinct())
-        purchases = lookup_join(earlier, affected, ["user_id"], "inner").unionByName(unseen.frame.drop("fingerprint"))
-        # The history comes last: until it holds a purchase, a rerun refreshes that purchase's user.
-        self._table.upsert(user_features(purchases))
-        self._history.append(unseen)
+        arrived = store(fingerprinted(delivery.where("user_id IS NOT NULL")).select(*FEATURE_INPUTS, "fingerprint"))
+        earlier = self._history.read(store(arrived.frame.select("user_id").distinct()))
+        unseen = not_among(arrived, earlier)
+        if unseen.rows:
+            # The history comes last: until it holds a purchase, a rerun refreshes that purchase's user.
+            self._table.upsert(user_features(earlier.unionByName(unseen.frame)))
+            self._history.add(unseen.frame)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", self._bucket)
+    def compact(self) -> list[str]:
+        """Rewrite the table and its history as one folder each, and return the folders no longer needed."""
+        for table in (self._table, self._history):
+            table.compact()
+        return self._table.expired_folders() + self._history.expired_folders()

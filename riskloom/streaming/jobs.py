@@ -18,11 +18,19 @@ from riskloom.operators.metrics import confusion_counts, is_usable_score
 from riskloom.operators.profiling import fraud_rates
 from riskloom.operators.users import FEATURE_INPUTS, activity_from_days, daily_activity
 from riskloom.plans.score_reports import FOLD_KEY
-from riskloom.runtime import checkpoint, map_together, store
+from riskloom.runtime import checkpoint, store
 from riskloom.sources.schemas import CARD_PAYMENTS, SCORE_LOG, SHOP_PURCHASES
 from riskloom.sources.tables import write_table
 from riskloom.streaming.deliveries import EnrichedTable
-from riskloom.streaming.stores import KeyedTable, hash_bucket
+from riskloom.streaming.keyed_tables import KeyedLog, KeyedTable
+
+# State has a key per row ever seen, so it is kept on disk unless the session chooses otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -38,7 +46,15 @@ class StreamJob(ABC):
         limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         arrivals = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **limits)
         writer = self._writer(arrivals.parquet(self.source)).option("checkpointLocation", f"{self.output}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream takes a copy of the session's settings when it starts.
+        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                self.spark.conf.set(name, STATE_SETTINGS[name])
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
         """Process the files that have arrived so far, then stop."""
@@ -76,7 +92,7 @@ class UserVelocity(StreamJob):
     """Keeps each user's activity, spend, devices and 24-hour velocity current.
 
     The stream's state lets each purchase, and each pair of user and device, through once. A batch
-    stores its sums per user and day, and its users are refreshed from all their stored sums. So a
+    stores its sums per user and day, and its users are refreshed from their own stored sums. So a
     late purchase splits the right gap, and no purchase is ever read again.
     """
 
@@ -88,8 +104,7 @@ class UserVelocity(StreamJob):
 
     def __init__(self, spark: SparkSession, source: str, output: str):
         super().__init__(spark, source, output)
-        bucket = hash_bucket(spark, output, "user_id")
-        self._table = KeyedTable(spark, f"{output}/users", T.StructType.fromDDL(self._USERS), ["user_id"], bucket)
+        self._table = KeyedTable(spark, f"{output}/users", T.StructType.fromDDL(self._USERS), ["user_id"])
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -104,20 +119,14 @@ class UserVelocity(StreamJob):
 
     def _refresh_users(self, news: DataFrame, batch_id: int) -> None:
         news = checkpoint(news)
-        added = {
-            "days": daily_activity(news.where("is_purchase")),
-            "devices": news.groupBy("user_id").agg(F.expr("count_if(NOT is_purchase) AS devices")),
-        }
-
-        def add(name: str) -> DataFrame:
-            write_table(added[name], f"{self.output}/{name}", f"batch_id={batch_id}")
-            return self.spark.read.schema(added[name].schema).parquet(f"{self.output}/{name}")
+        devices = news.groupBy("user_id").agg(F.expr("count_if(NOT is_purchase) AS devices"))
+        added = daily_activity(news.where("is_purchase")).unionByName(devices, allowMissingColumns=True)
+        log = KeyedLog(self.spark, f"{self.output}/sums", added.schema, ["user_id"])
+        log.add(added, batch_id)
 
-        days, devices = map_together(self.spark, add, added)
-        affected = store(devices.where(F.col("batch_id") == batch_id).select("user_id")).for_join()
-        days, devices = (table.join(affected, "user_id", "semi") for table in (days, devices))
-        variety = devices.groupBy("user_id").agg(F.sum("devices").alias("unique_devices"))
-        self._table.upsert(activity_from_days(days).join(variety, "user_id"))
+        sums = log.read(store(devices.select("user_id")))
+        variety = sums.groupBy("user_id").agg(F.sum("devices").alias("unique_devices"))
+        self._table.upsert(activity_from_days(sums.where("devices IS NULL")).join(variety, "user_id"))
 
 
 class DailyCountryFraud(StreamJob):
@@ -132,9 +141,8 @@ class DailyCountryFraud(StreamJob):
     def __init__(self, spark: SparkSession, source: str, output: str, ranges: DataFrame):
         super().__init__(spark, source, output)
         self._countries = CountryLookup(ranges)
-        month = F.expr("100 * year(purchase_day) + month(purchase_day)")
         schema = T.StructType.fromDDL(self._RATES)
-        self._table = KeyedTable(spark, f"{output}/rates", schema, ["purchase_day", "country"], month)
+        self._table = KeyedTable(spark, f"{output}/rates", schema, ["purchase_day", "country"])
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -186,7 +194,7 @@ class ModelMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, source: str, output: str):
         super().__init__(spark, source, output)
-        self._table = KeyedTable(spark, f"{output}/metrics", T.StructType.fromDDL(self._METRICS), FOLD_KEY, F.lit(0))
+        self._table = KeyedTable(spark, f"{output}/metrics", T.StructType.fromDDL(self._METRICS), FOLD_KEY)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -10,7 +10,7 @@ from riskloom.datasets import PURCHASES
 from riskloom.functions.numbers import uniform_fraction
 from riskloom.models.logistic import LogisticModel, fit_logistic
 from riskloom.models.training import prepare_training, training_set
-from riskloom.models.validation import as_scores
+from riskloom.models.validation import as_scores, cross_validate
 from riskloom.operators.metrics import classification_metrics
 from riskloom.operators.stacking import stack
 from riskloom.runtime import SEED, checkpoint
@@ -21,15 +21,15 @@ from riskloom.streaming.deliveries import EnrichedTable
 from riskloom.streaming.jobs import StreamJob
 
 VALIDATION_SHARE = 0.2
-# A challenger has to rank well, which it does long before its coefficients settle.
-REFIT_TOLERANCE = 1e-3
+# The first model's own training rows are scored by cross-validation in so many folds.
+CATCH_UP_FOLDS = 2
 
 _SCORES = "row_id bigint, class int, model_version int, probability double, prediction int, batch_id bigint"
 
 
 @dataclass(frozen=True)
 class Standing:
-    """The state of the contest after a batch. Versions count the fits, from 1."""
+    """The state of the contest after a batch. Versions count the fits; a starting model is 0."""
 
     champion: int | None = None
     fits: int = 0
@@ -42,22 +42,37 @@ class Standing:
 class RetrainAndScore(StreamJob):
     """Scores each batch with the current champion, then lets its labels train a challenger.
 
-    A purchase is never scored by a model that has seen it; those that arrive before the first model
-    get no score. A challenger is fitted once the labelled purchases have grown by ``growth``, so all
-    fits together cost a constant multiple of the last. It takes over only if its average precision
-    beats the champion's on the validation rows, which no model is ever trained on.
+    A purchase is never scored by a model that has seen it. Without a ``starting_model``, the earliest
+    ones wait for the first fit, and those it was trained on are then scored out of fold.
+
+    A challenger is fitted once the labelled purchases have grown by ``growth``, so all fits together
+    cost a constant multiple of the last. It takes over only if its average precision beats the
+    champion's on the validation rows, which no model is ever trained on.
     """
 
     schema = SHOP_PURCHASES
 
-    def __init__(self, spark: SparkSession, source: str, output: str, ranges: DataFrame, growth: float = 0.25):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        ranges: DataFrame,
+        growth: float = 0.25,
+        starting_model: LogisticModel | None = None,
+    ):
         super().__init__(spark, source, output)
         self._history = EnrichedTable(spark, f"{output}/enriched", ranges, by_month=True)
         self._growth = growth
+        if starting_model and not files.exists(spark, f"{output}/scores"):
+            starting_model.save(spark, f"{output}/models/0")
+            files.write_document(spark, self._standing_path(-1), asdict(Standing(champion=0)))
 
     def read(self) -> DataFrame:
         """Every distinct purchase with its score and the version of the model that gave it."""
-        return self.spark.read.schema(_SCORES).parquet(f"{self.output}/scores")
+        if not files.is_committed(self.spark, f"{self.output}/caught_up"):
+            return self._table("scores")
+        return self._table("scores").where("model_version IS NOT NULL").unionByName(self._table("caught_up"))
 
     def standing(self, batch_id: int) -> Standing:
         """The standing after a finished batch."""
@@ -66,6 +81,9 @@ class RetrainAndScore(StreamJob):
     def model(self, version: int) -> LogisticModel:
         return LogisticModel.load(self.spark, f"{self.output}/models/{version}")
 
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_SCORES).parquet(f"{self.output}/{name}")
+
     def _standing_path(self, batch_id: int) -> str:
         return f"{self.output}/standings/{batch_id}.json"
 
@@ -80,7 +98,7 @@ class RetrainAndScore(StreamJob):
             write_table(self._score(unseen.frame, standing.champion), f"{self.output}/scores", f"batch_id={batch_id}")
         self._history.log.append(unseen)
 
-        labelled = self.read().where(F.col("batch_id") == batch_id).where("class IS NOT NULL").count()
+        labelled = self._table("scores").where(F.col("batch_id") == batch_id).where("class IS NOT NULL").count()
         standing = replace(standing, labelled=standing.labelled + labelled)
         if standing.labelled > (1 + self._growth) * standing.labelled_at_last_fit:
             standing = self._challenge(standing)
@@ -94,18 +112,28 @@ class RetrainAndScore(StreamJob):
         model_version = F.lit(version).cast("int").alias("model_version")
         return scored.select("row_id", "class", model_version, "probability", "prediction")
 
+    def _score_waiting(self, trained_on: DataFrame, version: int) -> None:
+        """Until the first fit, the whole history is waiting."""
+        others = self._score(self._history.read().join(trained_on, "row_id", "anti"), version)
+        folded = cross_validate(trained_on, PURCHASES, {version: fit_logistic}, CATCH_UP_FOLDS)
+        scored = others.unionByName(folded.withColumnRenamed("candidate", "model_version").drop("fold"))
+        write_table(scored.join(self._table("scores").select("row_id", "batch_id"), "row_id"), self.output, "caught_up")
+
     def _challenge(self, standing: Standing) -> Standing:
         validates = uniform_fraction("row_id", "validation", SEED) < VALIDATION_SHARE
         labelled = checkpoint(training_set(self._history.read(), PURCHASES).withColumn("validates", validates))
-        both_classes_on_both_sides = labelled.select("validates", "class").distinct().count() == 4
+        enough = F.col("validates") | (F.col("count") >= CATCH_UP_FOLDS)
+        both_classes_on_both_sides = labelled.groupBy("validates", "class").count().where(enough).count() == 4
         if not both_classes_on_both_sides:
             return standing
 
         challenger = standing.fits + 1
         data = prepare_training(labelled.where("NOT validates"), PURCHASES)
-        rivals = {challenger: fit_logistic(data, REFIT_TOLERANCE)}
+        rivals = {challenger: fit_logistic(data)}
         rivals[challenger].save(self.spark, f"{self.output}/models/{challenger}")
-        if standing.champion:
+        if standing.champion is None:
+            self._score_waiting(labelled.where("NOT validates"), challenger)
+        else:
             rivals[standing.champion] = self.model(standing.champion)
 
         scores = {version: as_scores(model.score(labelled.where("validates"))) for version, model in rivals.items()}
