@@ -40,17 +40,21 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     return store(labels).frame
 
 
+def smallest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes from 0, the smallest one that the edges in the two rows of ``ends`` connect it to."""
+    root = np.arange(nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        roots = root[ends]
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each node with the smallest one it is connected to."""
     pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not pairs:
         return
     nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        roots = root[ends]
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes[smallest_connected(ends.reshape(2, -1), len(nodes))]})
