@@ -11,16 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import uniform_fraction
-from riskloom.llm.frames import ROW, carried, settle, text_or_empty, with_range
-from riskloom.runtime import SEED
+from riskloom.llm.frames import ROW, carried, matching, settle, text_or_empty, with_range
+from riskloom.operators.ordered import OrderedGroups, position
+from riskloom.runtime import SEED, Stored
 
 RECORD_OVERHEAD_BYTES = 16
 
 _SAMPLES_PER_RANGE = 8
 # In intended range sizes: how large a key may be and stay whole, and how full a range may end up.
 _LARGEST_WHOLE_KEY, _FULLEST_RANGE = 2, 4
-# From this depth on, even rows equal in key and tie are told apart.
-_SERIAL_DEPTH = 2
 
 
 def record_size(text: str = "text") -> Column:
@@ -39,7 +38,7 @@ def assign_shards(
 
     A shard's size is off the mean by at most ``4 / ranges_per_shard`` of it plus the largest row. Rows
     with one key stay together unless they outweigh about two ranges; then they are split by ``tie``,
-    and if need be, as for repeated rows, arbitrarily.
+    and if need be, as for repeated rows, by counting. How the input is divided has no effect.
 
     Null keys and ties sort first, and a size that is null or below 1 counts as 1. A row is never cut,
     so very large rows, or fewer rows than shards, leave shards empty. Other columns stay unless they
@@ -47,12 +46,17 @@ def assign_shards(
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("shards and ranges_per_shard must be positive")
-    place = F.struct(key.alias("key"), tie.alias("tie"), F.monotonically_increasing_id().alias("serial"))
+    place = F.struct(key.alias("key"), tie.alias("tie"), F.lit(None).cast("long").alias("copy"))
     weight = F.greatest(size.cast("long"), F.lit(1))
     placed = settle(rows.select(carried(rows, ["shard", "slot"]), place.alias("place"), weight.alias("size"))).frame
-    sizes = settle(placed.drop(ROW)).frame
+    sizes = _place_sizes(placed)
     total = sizes.agg(F.sum("size")).first()[0] or 1
     range_size = total / (shards * ranges_per_shard)
+    besides_largest = F.col("size") - F.col("most")
+    crowded = settle(sizes.where(besides_largest > range_size).select("place"))
+    if crowded.rows:
+        placed = _number_copies(placed, crowded)
+        sizes = _place_sizes(placed)
 
     splitters, overfull = sizes.select("place").limit(0), sizes.withColumn("range", F.lit(0))
     for depth in count():
@@ -60,19 +64,17 @@ def assign_shards(
         splitters = found.frame
         cuts = settle(splitters.agg(F.sort_array(F.collect_list("place")).alias("cuts"))).frame.scalar()
         ranged = with_range(sizes, "place", cuts, found.rows)
-        ranges = settle(
-            ranged.groupBy("range").agg(F.sum("size").alias("size"), F.max("size").alias("most"), F.count("*").alias("n"))
-        )
-        too_full = settle(ranges.frame.where(F.col("size") - F.col("most") > _FULLEST_RANGE * range_size))
+        ranges = _summed(ranged, "range")
+        too_full = settle(ranges.where(besides_largest > _FULLEST_RANGE * range_size))
         if not too_full.rows:
             break
         overfull = ranged.join(too_full.for_join(), "range", "semi")
 
     middle = F.sum("size").over(Window.orderBy("range")) - F.col("size") / 2
     first_slot = F.sum("n").over(Window.partitionBy("shard").orderBy("range")) - F.col("n")
-    sharded = ranges.frame.withColumn("shard", F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int"))
+    sharded = ranges.withColumn("shard", F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int"))
     layout = settle(sharded.select("range", "shard", first_slot.alias("first_slot")))
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("range").orderBy("place")) - 1
+    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("range").orderBy("place", "size")) - 1
     located = with_range(placed, "place", cuts, found.rows).join(layout.for_join(), "range")
     return located.select(f"{ROW}.*", "shard", slot.alias("slot"))
 
@@ -85,23 +87,35 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     )
 
 
+def _place_sizes(placed: DataFrame) -> DataFrame:
+    return _summed(placed.selectExpr("place", "size", "size AS most", "1L AS n"), "place")
+
+
+def _summed(sizes: DataFrame, by: str) -> DataFrame:
+    """The ``size``, the largest row (``most``) and the rows (``n``) of each group."""
+    return settle(sizes.groupBy(by).agg(*map(F.expr, ["sum(size) AS size", "max(most) AS most", "sum(n) AS n"]))).frame
+
+
+def _number_copies(placed: DataFrame, crowded: Stored) -> DataFrame:
+    """Give each row of the ``crowded`` places a place of its own, so that a splitter can fall between them."""
+    copies = matching(placed, crowded).withColumn("serial", F.monotonically_increasing_id())
+    numbered = OrderedGroups(copies, ["place"], ["size", "serial"]).with_columns(copy=position())
+    apart = numbered.select(ROW, F.col("place").withField("copy", F.col("copy")).alias("place"), "size")
+    return settle(matching(placed, crowded, "anti").unionByName(apart)).frame
+
+
 def _splitters(rows: DataFrame, range_size: float, depth: int, seed: int) -> DataFrame:
     """Places that cut each ``range`` of the rows at about every ``range_size``."""
     step = range_size / _SAMPLES_PER_RANGE
-    serial = F.when(F.lit(depth >= _SERIAL_DEPTH), F.col("place.serial"))
-    sample = (
-        rows.withColumn("place", F.col("place").withField("serial", serial))
-        .where(uniform_fraction("place", f"splitters {depth}", seed) * step < F.col("size"))
-        .groupBy("range", "place")
-        .agg(F.sum(F.greatest(F.col("size"), F.lit(int(step)))).alias("size"))
-    )
+    drawn = rows.where(uniform_fraction("place", f"splitters {depth}", seed) * step < F.col("size"))
+    sample = drawn.select("range", "place", F.greatest(F.col("size"), F.lit(int(step))).alias("size"))
     in_order = Window.partitionBy("range").orderBy("place")
     stretch = F.floor((F.sum("size").over(in_order) - F.col("size") / 2) / range_size)
     key_size = F.sum("size").over(Window.partitionBy("range", "place.key"))
     marked = sample.withColumn("stretch", stretch).withColumns(
         {"opens": F.col("stretch") > F.lag("stretch").over(in_order), "key_size": key_size}
     )
-    # Without tie and serial, a splitter sorts before all rows of its key.
+    # Without tie and copy, a splitter sorts before all rows of its key.
     inside_key = F.col("key_size") > _LARGEST_WHOLE_KEY * range_size
-    fields = [F.when(inside_key, F.col("place")[name]).alias(name) for name in ("tie", "serial")]
+    fields = [F.when(inside_key, F.col("place")[name]).alias(name) for name in ("tie", "copy")]
     return marked.where("opens").select(F.struct("place.key", *fields).alias("place"))
