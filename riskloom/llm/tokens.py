@@ -2,7 +2,6 @@
 
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -10,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -24,7 +24,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # How a byte-level BPE tokenizer splits a text before merging.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONG_RUN = 8192
+# The bytes with which a white-space character can begin in UTF-8.
+_SPACE_LEADS = bytes([*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
+_LONG_WORD_BYTES = 8192
 
 
 def token_pieces(
@@ -45,8 +47,8 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pieces = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.append(encode(text or "", *encoders.value), end_id).astype("<u4")
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"], *encoders.value)):
+                ids = np.append(encoded, end_id).astype("<u4")
                 edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(pairwise(edges)):
                     own = ids[start:end]
@@ -57,12 +59,28 @@ def token_pieces(
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def encode(text: str, tokenizer: Tokenizer, twin: tiktoken.Encoding | None, added: list[str]) -> np.ndarray:
-    """The tokenizer's ids. Its twin is five times as fast, but not for added tokens or endless words."""
-    endless = len(text) >= _LONG_RUN and re.search(rf"(?<!\S)\S{{{_LONG_RUN}}}|(?<!\s)\s{{{_LONG_RUN}}}", text)
-    if twin is None or endless or any(token in text for token in added):
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-    return twin.encode_to_numpy(text, disallowed_special=())
+def encode(texts: pa.Array, tokenizer: Tokenizer, twin: tiktoken.Encoding | None, added: list[str]) -> list[np.ndarray]:
+    """The tokenizer's ids for each text. A null text is empty.
+
+    With a twin, each distinct word of the batch is encoded once. The twin is several times as fast, but
+    leaves added tokens and endless words to the tokenizer.
+    """
+
+    def plainly(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    texts = texts.fill_null("")
+    if twin is None:
+        return [np.array(plainly(text), np.uint32) for text in texts.to_pylist()]
+    words, firsts = _words(texts, added)
+    coded = words.dictionary_encode()
+    is_odd = pc.greater(pc.binary_length(coded.dictionary), _LONG_WORD_BYTES)
+    for token in added:
+        is_odd = pc.or_(is_odd, pc.match_substring(coded.dictionary, token))
+    distinct = zip(np.asarray(coded.dictionary), np.asarray(is_odd).tolist())
+    encoded = [plainly(word) if odd else twin.encode_ordinary(word) for word, odd in distinct]
+    ids = pa.array(encoded, pa.large_list(pa.uint32())).take(coded.indices)
+    return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[firsts[1:]])
 
 
 @cache
@@ -80,7 +98,22 @@ def load_encoders(path: str) -> tuple[Tokenizer, tiktoken.Encoding | None, list[
     to_bytes = dict(enumerate(hidden, 256))
     vocabulary = described["model"]["vocab"].items()
     ranks = {token.translate(to_bytes).encode("latin-1"): rank for token, rank in vocabulary if token not in added}
-    return tokenizer, tiktoken.Encoding(path, pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}), added
+    twin = tiktoken.Encoding(path, pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tokenizer, twin, added
+
+
+def _words(texts: pa.Array, added: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each blank that leads a word, where no merge reaches across; and each text's first word."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    data, text_starts = np.frombuffer(b"".join([*encoded, b"  "]), np.uint8), np.cumsum([0, *map(len, encoded)])
+    leads_word = np.ones(256, bool)
+    leads_word[[*_SPACE_LEADS, *(token.encode()[0] for token in added)]] = False
+    is_edge = (data[:-1] == ord(" ")) & leads_word[data[1:]]
+    is_edge[text_starts - 1] = False
+    is_edge[text_starts] = True
+    edges = np.flatnonzero(is_edge)
+    words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    return words, np.searchsorted(edges, text_starts[:-1])
 
 
 def _is_plain_byte_level(described: dict) -> bool:
@@ -91,5 +124,7 @@ def _is_plain_byte_level(described: dict) -> bool:
         return False
     if model["dropout"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"]:
         return False
+    if any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in described["added_tokens"]):
+        return False
     merged = [model["vocab"][first + second] for first, second in model["merges"]]
     return merged == sorted(set(merged))

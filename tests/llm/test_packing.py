@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,11 +52,13 @@ def sequences_of(pieces, capacity):
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer(name):
     generator = random.Random(1)
-    scraps = [*"ab '\n\t\x0b\x1c\x85\xa0\u2003\u200b1٣é字😀", "  ", "'s", "'LL", "the"]
+    scraps = [*"ab '\n\t\x0b\x1c\x85\xa0\u2003\u200b1٣é字😀", "  ", "'s", "'LL", "the", "<|endoftext|>"]
     texts = ["".join(generator.choices(scraps, k=40)) for _ in range(500)]
     texts += [f"a{chr(code)}'s 1{chr(code)}" for code in range(0, 0x32000, 29) if not 0xD800 <= code < 0xE000]
     texts += ["", "a<|endoftext|>b", "ab" * 20_000, " " * 50_000 + "a"]
-    assert [encode(text, *load_encoders(tokenizer_path(name))).tolist() for text in texts] == true_ids(texts, name)
+    for batch in (texts, [None, ""], ["", "\xa0 ", "b", ""]):
+        found = encode(pa.array(batch, pa.string()), *load_encoders(tokenizer_path(name)))
+        assert [ids.tolist() for ids in found] == true_ids(batch, name)
 
 
 def test_groups_have_equal_cardinality_and_round_up():
