@@ -40,16 +40,19 @@ def settle(rows: DataFrame) -> Stored:
 def lookup(rows: DataFrame, table: Stored, key: str, uses: str, how: str = "inner") -> DataFrame:
     """An inner or left join to a table with one row per key, whose ``uses`` tells how common the key is.
 
-    A fixed number of the commonest keys are broadcast, so their rows stay where they are. Any other
-    key is too rare to fill a shuffle partition. ``rows`` are read twice and should be cheap to read.
+    Keys with more than a fixed share of all uses can only be few. They are broadcast, so their rows stay
+    where they are, and any other key is too rare to fill a shuffle partition. ``rows`` may be read twice
+    and should be cheap to read.
     """
     spark = rows.sparkSession
-    hot_keys = max(min(_HOT_KEYS, setting(spark, SLICE_ROWS)), 2 * shuffle_partitions(spark))
-    if table.rows <= hot_keys:
+    most_hot = max(min(_HOT_KEYS, setting(spark, SLICE_ROWS)), 2 * shuffle_partitions(spark))
+    if table.rows <= most_hot:
         return rows.join(table.for_join(), key, how)
-    hot = store(table.frame.orderBy(F.desc(uses)).limit(hot_keys)).for_join()
-    cold = rows.join(hot, key, "anti").join(table.frame.hint("merge"), key, how)
-    return rows.join(hot, key).unionByName(cold)
+    shuffled = table.frame.hint("merge")
+    hot = store(table.frame.where(F.col(uses) > table.frame.agg(F.sum(uses)).first()[0] / most_hot))
+    if not hot.rows:
+        return rows.join(shuffled, key, how)
+    return rows.join(hot.for_join(), key).unionByName(rows.join(hot.for_join(), key, "anti").join(shuffled, key, how))
 
 
 def matching(rows: DataFrame, wanted: Stored, how: str = "semi") -> DataFrame:

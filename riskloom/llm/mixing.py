@@ -47,7 +47,7 @@ DEFAULT_MARGINS = (Margin("source", exponent=0.5), Margin("lang", exponent=0.7),
 
 @dataclass(frozen=True)
 class Calibration:
-    """The ``tokens`` and ``rate`` of each ``cell``, and the largest relative miss of any target."""
+    """The ``documents``, ``tokens`` and ``rate`` of each ``cell``, and the largest relative miss of any target."""
 
     margins: Sequence[Margin]
     cells: Stored
@@ -81,9 +81,11 @@ def calibrate(
     """
     levels = [f"level_{index}" for index in range(len(margins))]
     tokens = F.sum(F.greatest(F.col("n_tokens"), F.lit(0))).alias("tokens")
-    counted = settle(docs.groupBy(_cell(margins)).agg(tokens).where("tokens > 0"))
-    if not counted.rows:
-        return Calibration(margins, settle(counted.frame.withColumn("rate", F.lit(0.0))), 0.0)
+    counted = settle(docs.groupBy(_cell(margins)).agg(F.count("*").alias("documents"), tokens))
+    wanted = budget * (counted.frame.agg(F.sum("tokens")).first()[0] or 0)
+    undrawn = counted.frame.withColumn("rate", F.lit(0.0))
+    if not wanted:
+        return Calibration(margins, settle(undrawn), 0.0)
     in_one_task = counted.rows <= setting(docs.sparkSession, SLICE_ROWS)
 
     def with_sum(cells: DataFrame, level: str, value: Column, name: str) -> DataFrame:
@@ -94,7 +96,8 @@ def calibrate(
         sums = settle(cells.groupBy(level).agg(F.sum(value).alias(name), F.count("*").alias("cells")))
         return lookup(cells.drop(name), sums, level, "cells").drop("cells")
 
-    cells = _with_targets(counted.frame, margins, levels, budget).withColumn("factor", F.lit(float(budget)))
+    cells = _with_targets(counted.frame.where("tokens > 0"), margins, levels, wanted)
+    cells = cells.withColumn("factor", F.lit(float(budget)))
     rate = F.least(F.col("factor"), F.lit(float(max_rate)))
     drawn = F.col("tokens") * rate
     for _ in range(0, max(max_sweeps, 1), _SWEEPS_PER_JOB):
@@ -107,10 +110,12 @@ def calibrate(
             cells = with_sum(cells, level, drawn, f"{level}_fitted")
         cells = settle(cells).frame
         misses = [F.abs(F.try_divide(f"{level}_fitted", f"{level}_target") - 1) for level in levels]
-        miss, moved = cells.agg(F.max(F.greatest(*misses, F.lit(0.0))), F.max(F.abs(rate - F.col("rate_before")))).first()
+        change = F.abs(rate - F.col("rate_before"))
+        miss, moved = cells.agg(F.max(F.greatest(*misses, F.lit(0.0))), F.max(change)).first()
         if miss <= tolerance or moved <= tolerance * budget / 10:
             break
-    return Calibration(margins, settle(cells.select("cell", "tokens", F.round(rate, 12).alias("rate"))), miss)
+    rated = cells.select(*counted.frame.columns, F.round(rate, 12).alias("rate"))
+    return Calibration(margins, settle(rated.union(undrawn.where("tokens = 0"))), miss)
 
 
 def draw(docs: DataFrame, calibration: Calibration, seed: int = SEED) -> DataFrame:
@@ -124,7 +129,7 @@ def draw(docs: DataFrame, calibration: Calibration, seed: int = SEED) -> DataFra
     luck = uniform_fraction("doc_id", "mixing", seed).alias("luck")
     rows = docs.select(carried(docs, ["rate", "copy"]), _cell(calibration.margins), luck)
     copies = F.array_repeat(F.lit(0), F.floor(F.col("rate") + F.col("luck")).cast("int"))
-    rated = lookup(rows, calibration.cells, "cell", "tokens")
+    rated = lookup(rows, calibration.cells, "cell", "documents")
     return rated.select(ROW, "rate", F.posexplode(copies)).selectExpr(f"{ROW}.*", "rate", "pos AS copy")
 
 
@@ -132,9 +137,8 @@ def _cell(margins: Sequence[Margin]) -> Column:
     return F.struct(*(F.col(margin.column).cast("string").alias(margin.column) for margin in margins)).alias("cell")
 
 
-def _with_targets(cells: DataFrame, margins: Sequence[Margin], levels: Sequence[str], budget: float) -> DataFrame:
+def _with_targets(cells: DataFrame, margins: Sequence[Margin], levels: Sequence[str], total: float) -> DataFrame:
     """Add each cell's level of every margin, in a struct so that null joins too, and that level's target."""
-    total = budget * cells.agg(F.sum("tokens")).first()[0]
     for margin, level in zip(margins, levels):
         cells = cells.withColumn(level, F.struct(F.col("cell")[margin.column].alias("value")))
         available = cells.groupBy(level).agg(F.sum("tokens").alias("available"), F.count("*").alias("cells"))

@@ -113,8 +113,11 @@ class BlobLedger:
         def by_position(finding: Column) -> Column:
             return finding.withField("rule", F.array_position(self._versions, finding["rule"]))
 
-        recorded = F.transform(F.array_distinct(F.flatten(F.collect_list("findings"))), by_position)
-        current = F.sort_array(F.filter(recorded, lambda finding: finding["rule"] > 0))
+        def current_once(ordered: Column) -> Column:
+            """Without the findings of retired rules, and those that two jobs recorded at the same time."""
+            return F.filter(ordered, lambda one, at: (one["rule"] > 0) & ~one.eqNullSafe(F.get(ordered, at - 1)))
+
+        current = let(F.sort_array(F.transform(F.flatten(F.collect_list("findings")), by_position)), current_once)
         found = self.entries().where("size(findings) > 0").groupBy("blob_id").agg(current.alias("findings"))
         return settle(blobs.frame.join(found, "blob_id", "left").where("paths > 1 OR size(findings) > 0"))
 
