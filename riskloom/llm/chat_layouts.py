@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from riskloom.llm.frames import ROW, carried
+from riskloom.llm.frames import ROW, carried, matching, settle, text_or_empty
 from riskloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -80,7 +80,28 @@ DEFAULT_LAYOUTS = (
 )
 
 
-def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
+def gather_turns(rows: DataFrame, most_turns: int = 256) -> DataFrame:
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to ``conv_id``, ``part`` and a ``record`` of messages.
+
+    A conversation is one record. If it has more than ``most_turns`` rows, each is a record of its own
+    instead, with its turn as ``part``, so that no task ever holds it whole.
+
+    Turns go by number, nulls last, and in a tie by role and text; repeated rows stay. A null role or text
+    is empty, and null is an id like any other. Other columns are ignored, and an empty table stays empty.
+    """
+    rows = rows.select("conv_id", "turn", "role", "text")
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    turn = F.struct(number.alias("number"), text_or_empty("role").alias("role"), text_or_empty().alias("content"))
+    long = settle(rows.groupBy("conv_id").count().where(F.col("count") > most_turns).drop("count"))
+    whole = matching(rows, long, "anti").groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = whole.union(matching(rows, long).select("conv_id", F.array(turn))) if long.rows else whole
+    messages = F.transform("turns", lambda one: one.dropFields("number")).alias("messages")
+    return parts.select("conv_id", F.col("turns")[0]["number"].alias("part"), F.struct(messages).alias("record"))
+
+
+def canonical_turns(
+    records: DataFrame, column: str = "record", layouts: Sequence[Layout] = DEFAULT_LAYOUTS
+) -> DataFrame:
     """Replace a column of JSON texts or structs by ``fingerprint``, ``layout`` and ``turns`` of role and text.
 
     A record that no layout fits keeps its fingerprint, by which such records can be counted and given
