@@ -16,7 +16,6 @@ from riskloom.llm.queries import read_documents
 from riskloom.llm.secret_scan import BlobLedger
 from riskloom.runtime import scratch_path
 from riskloom.sources import files
-from riskloom.sources.tables import write_table
 
 # Where the secret scans keep their ledger, so that a later run scans only new texts. Unset, each run starts one.
 LEDGER_FOLDER = "spark.riskloom.secretLedger"
@@ -66,11 +65,24 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the documents in ``sf_dir``, and return the packed pieces.
 
     Each stage's result is the Parquet table of its name in ``output``, by default a new shared folder.
-    Given the folder of a run that was stopped, this carries on after the stages that finished.
+    Given the folder of a run that was stopped, this carries on after the stages that finished. Nothing
+    is overwritten: a stage that is run again writes beside its earlier attempt, as ``<name>-2`` and so on.
     """
     output = output or scratch_path(spark, "corpus")
     docs, resuming = read_documents(spark, sf_dir), True
     for name, stage in STAGES:
-        resuming = resuming and files.is_committed(spark, f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}") if resuming else write_table(stage(spark, docs, sf_dir), output, name)
+        last, new = _attempts(spark, f"{output}/{name}")
+        resuming = resuming and files.is_committed(spark, last)
+        if not resuming:
+            stage(spark, docs, sf_dir).write.parquet(new)
+        docs = spark.read.parquet(last if resuming else new)
     return docs
+
+
+def _attempts(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The path of the last attempt to write a table, which is ``path`` if there was none, and one for the next."""
+    last, new, number = path, path, 1
+    while files.exists(spark, new):
+        number += 1
+        last, new = new, f"{path}-{number}"
+    return last, new
