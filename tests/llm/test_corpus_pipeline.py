@@ -28,7 +28,10 @@ def test_each_stage_takes_effect_and_a_stopped_run_carries_on(spark, tmp_path, m
     with pytest.raises(ZeroDivisionError):
         corpus_pipeline.run(spark, str(tmp_path), output)
     monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    half_written = tmp_path / "output" / "packing" / "_temporary"
+    half_written.mkdir(parents=True)
     pieces = records(corpus_pipeline.run(spark, str(tmp_path), output))
+    assert half_written.exists() and (tmp_path / "output" / "packing-2" / "_SUCCESS").exists()
 
     tables = [spark.read.parquet(f"{output}/{name}") for name, _ in stages[:-1]]
     assert all(table.dtypes == docs.dtypes for table in tables)
