@@ -80,6 +80,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def words_of(text: Column) -> Column:
+    """The words between a text's ASCII white space."""
+    return F.array_remove(F.split(text, r"\s+"), "")
+
+
 def with_range(rows: DataFrame, place: str, cuts: Column, count: int) -> DataFrame:
     """Add ``range``: how many of the ``count`` sorted ``cuts`` are at most ``place``, by binary search."""
     found, passed = rows.withColumn("range", F.lit(0)), F.col("range")

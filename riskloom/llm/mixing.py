@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import uniform_fraction
-from riskloom.llm.frames import ROW, carried, lookup, settle, text_or_empty
-from riskloom.llm.words import WORD
+from riskloom.llm.frames import ROW, carried, lookup, settle, text_or_empty, words_of
 from riskloom.runtime import SEED, SLICE_ROWS, Stored, setting, small_table
 
 # Strings that give a text a coarse topic, for corpora that have none of their own.
@@ -61,7 +60,7 @@ def keyword_topic(text: str = "text", keywords: Mapping[str, Sequence[str]] = TO
 
 
 def word_count(text: str = "text") -> Column:
-    return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
+    return F.size(words_of(text_or_empty(text))).cast("long")
 
 
 def calibrate(

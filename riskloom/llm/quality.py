@@ -4,14 +4,14 @@ Everything here is a Spark SQL expression. ``fit_references`` reads the corpus;
 then needs nothing but its own row and its language's reference.
 """
 
+import unicodedata
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import evaluated_once
-from riskloom.llm.frames import ROW, carried, let, lookup, settle, text_or_empty
-from riskloom.llm.words import SPACES, WORD
+from riskloom.llm.frames import ROW, carried, let, lookup, settle, text_or_empty, words_of
 from riskloom.runtime import Stored
 
 # Character classes besides lower-case letters and white space: capitals, letters without case, digits
@@ -23,14 +23,16 @@ WINDOW_WORDS = 5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 OUTPUTS = (*COUNTS, "base_failed", "kept", "char_distance", "word_distance")
 
+_LATIN_LOWER_CASE = "".join(letter for letter in map(chr, range(256)) if unicodedata.category(letter) == "Ll")
+
 
 @dataclass(frozen=True)
 class QualityRules:
     """Limits for ``judge_quality``.
 
-    A histogram is only compared once the text has ``min_chars`` characters or ``min_terms`` runs of
-    letters. A short text strays by chance, so ``chance`` times the bins per word is added to
-    the square of each distance limit.
+    Character classes are only compared from ``min_chars`` characters on, and common words from
+    ``min_terms`` words on. A short text strays by chance, so ``chance`` times the bins per word is added
+    to the square of each distance limit.
     """
 
     min_words: int = 10
@@ -50,11 +52,13 @@ class References:
     char_shares: list[float] | None
 
 
-def fit_references(docs: DataFrame, common_words: int = 24, min_documents: int = 10) -> References:
+def fit_references(docs: DataFrame, common_words: int = 24, longest: int = 4, min_documents: int = 10) -> References:
     """Learn what is usual in each ``lang`` from all its documents.
 
     A character class gets its median share per document, to a thousandth, which junk does not move.
-    The word histogram has a bin for each of the language's commonest words and one for all others.
+    The word histogram has a bin for each of the language's function words, the commonest ones of at most
+    ``longest`` letters, and one for all other words.
+
     A null language, or one with fewer than ``min_documents`` texts, gets no reference of its own.
     """
     texts = docs.select("lang", "text").where(F.col("text") != "")
@@ -67,12 +71,13 @@ def fit_references(docs: DataFrame, common_words: int = 24, min_documents: int =
         )
     ).frame.where(F.col("documents") >= min_documents)
 
-    terms = texts.where(F.col("lang").isNotNull()).select("lang", F.explode(_terms(F.col("text"))).alias("term"))
-    frequencies = settle(terms.groupBy("lang", "term").count()).frame
-    totals = frequencies.groupBy("lang").agg(F.sum("count").alias("total"))
+    exploded = texts.where(F.col("lang").isNotNull()).select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    frequencies = settle(exploded.groupBy("lang", F.expr(f"if(length(word) <= {longest}, word, '') AS term")).count())
+    totals = frequencies.frame.groupBy("lang").agg(F.sum("count").alias("total"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
     commonest = (
-        frequencies.withColumn("rank", rank)
+        frequencies.frame.where(F.col("term").rlike(r"\A[\p{L}\p{M}]+\z"))
+        .withColumn("rank", rank)
         .where(F.col("rank") <= common_words)
         .groupBy("lang")
         .agg(F.expr("sort_array(collect_list(struct(rank, term, count))) AS top"), F.sum("count").alias("covered"))
@@ -107,9 +112,9 @@ def judge_quality(
     text, words = F.col("text"), F.col("words")
     rows = docs.select(carried(docs, OUTPUTS), "lang", text_or_empty().alias("text"))
     rows = lookup(rows, references.languages, "lang", "documents", "left").withColumns(
-        {"words": F.array_remove(F.split(text, SPACES), ""), "unusual": _unusual_characters(text)}
+        {"words": words_of(text), "unusual": _unusual_characters(text)}
     )
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     profile = F.struct(
         F.size(words).alias("n_words"),
         F.length(F.concat_ws("", words)).alias("word_chars"),
@@ -117,7 +122,7 @@ def judge_quality(
         let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).alias("n_dup_lines"),
         let(words, _repeated_words).alias("n_repeat_words"),
         _character_counts(text, F.col("unusual")).alias("char_counts"),
-        F.when(F.col("common_words").isNotNull(), let(_terms(text), _common_word_counts)).alias("word_counts"),
+        F.when(F.col("common_words").isNotNull(), _common_word_counts(words)).alias("word_counts"),
     )
     pooled = F.lit(references.char_shares).cast("array<double>")
     profiled = rows.select(
@@ -134,14 +139,12 @@ def judge_quality(
         }
     )
 
-    def within(kind: str, limit: float, n_words: Column) -> Column:
-        distance = F.col(f"{kind}_distance")
-        allowance = rules.chance * F.size(f"{kind}_counts") / F.greatest(n_words, F.lit(1))
-        return distance.isNull() | (distance * distance <= limit**2 + allowance)
+    def within(kind: str, limit: float) -> Column:
+        allowance = rules.chance * F.size(f"{kind}_counts") / F.greatest("n_words", F.lit(1))
+        return F.coalesce(F.col(f"{kind}_distance") <= F.sqrt(limit**2 + allowance), F.lit(True))
 
-    usual_chars = within("char", rules.max_char_distance, F.col("n_words"))
-    usual_words = within("word", rules.max_word_distance, _total(F.col("word_counts")))
-    return measured.withColumn("kept", ~F.col("base_failed") & usual_chars & usual_words).select(f"{ROW}.*", *OUTPUTS)
+    kept = ~F.col("base_failed") & within("char", rules.max_char_distance) & within("word", rules.max_word_distance)
+    return measured.withColumn("kept", kept).select(f"{ROW}.*", *OUTPUTS)
 
 
 def drop_low_quality(
@@ -174,25 +177,23 @@ def _shares(counts: Column) -> Column:
     return let(counts, lambda own: let(_total(own), lambda total: F.transform(own, lambda n: F.try_divide(n, total))))
 
 
-def _terms(text: Column) -> Column:
-    """The runs of letters, in lower case."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), "")
-
+def _common_word_counts(words: Column) -> Column:
+    """How often each of the ``common_words`` occurs, and then all other words together."""
 
-def _common_word_counts(terms: Column) -> Column:
-    def count(common: Column, found: Column) -> Column:
-        bins = F.transform(common, lambda _, index: F.size(found) - F.size(F.array_remove(found, index + 1)))
-        return F.array_append(bins, F.size(terms) - F.size(found))
+    def places(listed: Column) -> Column:
+        return F.array_remove(F.transform(words, lambda word: F.find_in_set(word, listed)), 0)
 
-    def places(common: Column) -> Column:
-        return F.array_remove(F.transform(terms, lambda term: F.array_position(common, term)), 0)
+    def count(found: Column) -> Column:
+        bins = F.transform("common_words", lambda _, index: F.size(found) - F.size(F.array_remove(found, index + 1)))
+        return F.array_append(bins, F.size(words) - F.size(found))
 
-    return let(F.col("common_words"), lambda common: let(places(common), lambda found: count(common, found)))
+    return let(let(F.array_join("common_words", ","), places), count)
 
 
 def _unusual_characters(text: Column) -> Column:
     """The text without lower-case letters and blanks: little is left of prose, so it is cheap to search."""
-    return F.regexp_replace(text, r"[\p{Ll} ]+", "")
+    # Letters listed one by one are matched several times as fast as a Unicode category.
+    return F.regexp_replace(F.regexp_replace(text, f"[{_LATIN_LOWER_CASE} ]+", ""), r"\p{Ll}+", "")
 
 
 def _count_of(characters: str, text: Column) -> Column:
@@ -222,9 +223,6 @@ def _character_counts(text: Column, unusual: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window whose 64-bit hash occurs at least twice."""
 
-    def window_hash(start: Column) -> Column:
-        return F.xxhash64(*(words[start + step] for step in range(WINDOW_WORDS)))
-
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
             before, after = (F.get(ordered, at + step)["hash"] for step in (-1, 1))
@@ -241,5 +239,19 @@ def _repeated_words(words: Column) -> Column:
         in_repeats = let(let(F.sort_array(placed), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), in_repeats).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window_hash)
-    return F.when(F.size(words) > WINDOW_WORDS, let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > WINDOW_WORDS, let(_window_hashes(words), count)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """Each word is hashed once, and windows then grow to twice their width at a time."""
+
+    def widened(hashes: Column, width: int, step: int) -> Column:
+        def join(first: Column, second: Column) -> Column:
+            return first.bitwiseXOR(F.shiftleft(second, width))
+
+        return let(hashes, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), join))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(width, WINDOW_WORDS - width):
+        hashes, width = widened(hashes, width, step), width + step
+    return F.slice(hashes, 1, F.size(words) - width + 1)

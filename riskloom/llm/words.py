@@ -13,10 +13,6 @@ from riskloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Words are separated by ASCII white space.
-SPACES = r"[\x20\x09-\x0D]+"
-WORD = r"[^\x20\x09-\x0D]+"
-
 _SHORT_WORD_BYTES = 32
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -63,7 +59,7 @@ def text_slices(texts: pa.Array, size: int = 2**19) -> Iterator[slice]:
 
 
 def word_hashes(texts: pa.Array) -> Hashes:
-    """The words of each text in order, with A to Z in lower case. A null text has none."""
+    """The words between each text's ASCII white space, with A to Z in lower case. A null text has none."""
     encoded = pc.ascii_lower(texts).fill_null("").cast(pa.large_binary()).to_pylist()
     data = np.frombuffer(b" ".join([*encoded, b" " * 8]), np.uint8)
     edges = np.flatnonzero(np.diff((data == 32) | (data - 9 < 5), prepend=True))

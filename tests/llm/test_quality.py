@@ -20,7 +20,7 @@ def in_language(spark, texts):
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return fit_references(in_language(spark, CORPUS))
+    return fit_references(in_language(spark, CORPUS), longest=len(VOCABULARY[0]))
 
 
 def plain_counts(text):
@@ -59,7 +59,15 @@ def test_distances_are_jensen_shannon_distances_to_the_corpus(spark, references)
     usual, own = Counter(" ".join(CORPUS).split()), Counter(text.split())
     common = sorted(usual, key=lambda word: (-usual[word], word))[:24]
     first, second = ([counts[word] for word in common] for counts in (own, usual))
-    assert row["word_distance"] == pytest.approx(plain_distance([*first, 201 - sum(first)], [*second, 9_000 - sum(second)]))
+    expected = plain_distance([*first, own.total() - sum(first)], [*second, usual.total() - sum(second)])
+    assert row["word_distance"] == pytest.approx(expected)
+
+
+def test_function_words_are_the_commonest_short_words_of_letters(spark):
+    texts = ["lengthy | so, lengthy | so, lengthy | so, и и à"] * 10
+    (found,) = records(fit_references(in_language(spark, texts)).languages.frame)
+    assert (found["common_words"], found["word_shares"]) == (["и", "à"], [2 / 12, 1 / 12, 9 / 12])
+    assert found["char_shares"] == pytest.approx([30 / 47, 11 / 47, 0, 0, 0, 3 / 47, 3 / 47], abs=1e-3)
 
 
 def test_divergent_texts_go_unless_they_are_too_short_to_tell(spark, references):
