@@ -60,10 +60,11 @@ class Encoder:
             prepared = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_levels").transform(prepared)
             blocks.append("_levels")
         # MLlib seeks the thresholds of numbers in a sample, which would miss a rare level's indicator.
-        places = [{"idx": place} for place in range(len(self.features))]
-        kinds = {"numeric": places[: len(self.numeric)], "binary": places[len(self.numeric) :]}
+        kinds = {}
+        for place in range(len(self.features)):
+            kinds.setdefault("numeric" if place < len(self.numeric) else "binary", []).append({"idx": place})
         vectors = VectorAssembler(inputCols=blocks, outputCol="features").transform(prepared).select(*keep, "features")
-        return vectors.withMetadata("features", {"ml_attr": {"num_attrs": len(places), "attrs": kinds}})
+        return vectors.withMetadata("features", {"ml_attr": {"num_attrs": len(self.features), "attrs": kinds}})
 
     def rounded(self) -> "Encoder":
         """This encoder without the last digits of its statistics, which vary with the order of summing."""

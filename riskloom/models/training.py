@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.datasets import Dataset
+from riskloom.functions.expressions import evaluated_once
 from riskloom.models.encoder import Encoder
 from riskloom.models.feature_table import learn_features
 from riskloom.operators.cleaning import drop_incomplete
@@ -42,7 +43,8 @@ def with_all_columns(dataset: Dataset, rows: DataFrame, label: str = "class") ->
 
     inputs = tuple(name for name in rows.columns if name not in ("row_id", label))
     numbers = [number(name).alias(name) for name in inputs]
-    typed = rows.select("row_id", *numbers, number(label).cast("int").alias("class"))
+    # Pushed below these expressions, a filter on all of them would double the optimizer's work with each.
+    typed = rows.select("row_id", evaluated_once(*numbers, number(label).cast("int").alias("class")))
     return replace(dataset, numeric=inputs, categorical=()), typed
 
 
