@@ -90,3 +90,7 @@ def _comparable(rows):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def fail(*_, **__):
+    raise OSError("stopped for the test")

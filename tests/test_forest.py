@@ -1,3 +1,6 @@
+import math
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -6,15 +9,17 @@ from pyspark.sql import functions as F
 
 from riskloom.datasets import Dataset, ForestParams
 from riskloom.models import forest as forests
+from riskloom.models import training
 from riskloom.models.attribution import PathExplainer
 from riskloom.models.encoder import Encoder
 from riskloom.models.features import Feature
 from riskloom.models.forest import Forest, fit_forest
+from riskloom.models.shapley import shapley_values
 from riskloom.models.training import prepare_training
 from riskloom.models.validation import best_candidate, cross_validate, evaluate
 from riskloom.runtime import BROADCAST_BYTES, SEED, checkpoint, small_table
 from riskloom.sources.schemas import FOREST_NODES
-from tests.support import column, records, settings
+from tests.support import assert_same_rows, column, fail, records, settings
 
 PARAMS = ForestParams(n_estimators=12, max_depth=None, min_samples_leaf=2)
 SHOPS = Dataset("shops", ("x", "noise"), ("shop",), PARAMS)
@@ -44,9 +49,10 @@ def unseen(spark):
 
 
 def test_the_node_table_scores_and_ranks_like_mllib(data, forest, unseen):
+    vectors = data.vectors.withColumn("weight", F.rint(F.col("weight") / forests.WEIGHT_STEP) * forests.WEIGHT_STEP)
     same = RandomForestClassifier(
         numTrees=12, maxDepth=30, minInstancesPerNode=2, weightCol="weight", maxBins=forests.MAX_BINS, seed=SEED
-    ).fit(data.vectors)
+    ).fit(vectors)
     expected = same.transform(data.encoder.vectorize(unseen, ["row_id"]))
     expected = expected.select("row_id", vector_to_array("probability")[1].alias("probability"))
     np.testing.assert_allclose(column(forest.score(unseen), "probability"), column(expected, "probability"))
@@ -57,14 +63,27 @@ def test_the_forest_finds_fraud_in_unseen_rows(forest, unseen):
     assert evaluate(forest, unseen)["average_precision"] > 0.8
 
 
-def test_the_same_rows_give_the_same_forest_in_any_layout(spark, forest, unseen):
-    shuffled = checkpoint(shop_rows(spark, 0, 1_500).repartition(5).sortWithinPartitions("noise"))
-    again = fit_forest(prepare_training(shuffled, SHOPS), PARAMS)
-    assert column(again.score(unseen), "probability") == column(forest.score(unseen), "probability")
+def test_the_same_rows_give_the_same_forest_in_any_layout(spark, unseen, monkeypatch):
+    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 300)
+    rows = shop_rows(spark, 0, 1_500)
+    shuffled = checkpoint(rows.repartition(3).sortWithinPartitions("noise"))
+    prepared = [prepare_training(layout, SHOPS) for layout in (rows, shuffled)]
+    first, second = (column(fit_forest(data, PARAMS).score(unseen), "probability") for data in prepared)
+    assert first == second and prepared[0].vectors.rdd.getNumPartitions() == 5
+
+
+def test_every_rare_level_of_a_large_table_can_be_split_on(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id AS row_id", "id % 2 AS x", "if(id < 36, string(id % 12), 'usual') AS shop", "int(id < 36) AS class"
+    )
+    dataset = Dataset("shops", ("x",), ("shop",), ForestParams(100, 3, 1))
+    grown = fit_forest(prepare_training(checkpoint(rows), dataset), dataset.forest)
+    importance = {feature.category: share for feature, share in zip(grown.encoder.features, grown.gini_importance())}
+    assert all(importance[str(level)] > 0 for level in range(12))
 
 
 def test_a_forest_grown_in_several_fits_has_distinct_trees(data, monkeypatch):
-    monkeypatch.setattr(forests, "ROW_TREES_PER_FIT", 1)
+    monkeypatch.setattr(forests, "TREES_PER_FIT", 2)
     grown = fit_forest(data, ForestParams(7, 3, 1))
     roots = grown.nodes.where("is_root").select("legit_weight", "fraud_weight")
     assert grown.tree_count == roots.distinct().count() == 7
@@ -79,9 +98,64 @@ def test_a_saved_forest_scores_the_same(spark, forest, unseen, tmp_path):
     assert column(loaded.score(unseen), "probability") == column(forest.score(unseen), "probability")
 
 
-def test_a_tree_beyond_the_broadcast_limit_is_refused(spark, forest, unseen):
-    with settings(spark, {BROADCAST_BYTES: 100}), pytest.raises(ValueError, match=BROADCAST_BYTES):
-        Forest(forest.encoder, forest.nodes).score(unseen)
+def test_a_half_saved_forest_is_refused(spark, forest, tmp_path, monkeypatch):
+    forest.save(spark, str(tmp_path))
+    monkeypatch.setattr(forests, "write_table", fail)
+    with pytest.raises(OSError, match="stopped"):
+        forest.save(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match=rf"{tmp_path} \(half-saved\)"):
+        Forest.load(spark, str(tmp_path))
+
+
+def test_a_tree_beyond_the_broadcast_limit_is_applied_in_pieces(spark, forest, unseen):
+    whole = Forest(forest.encoder, checkpoint(forest.nodes.where("tree_id = 0")))
+    cut, limit = Forest(whole.encoder, whole.nodes), whole.nodes.count() - 1
+    with settings(spark, {BROADCAST_BYTES: 40 * limit}):
+        parts = len(cut.parts)
+    assert parts > 1 and all(len(cut.parts.arrays(number).node_ids) <= limit for number in range(parts))
+    assert_same_rows(cut.score(unseen), whole.score(unseen))
+    assert_same_rows(shapley_values(cut, unseen), shapley_values(whole, unseen))
+
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    in_pieces, at_once = PathExplainer(cut, unseen.mapInArrow(counted, unseen.schema)), PathExplainer(whole, unseen)
+    assert_same_rows(in_pieces.node_expectations(), at_once.node_expectations())
+    assert_same_rows(in_pieces.attributions(unseen), at_once.attributions(unseen))
+    assert rows_read.value == parts * unseen.count()
+
+
+def test_shapley_values_equal_the_weighted_gains_over_all_sets_of_features(spark, forest):
+    few = Forest(forest.encoder, checkpoint(forest.nodes.where("tree_id < 2")))
+    nodes = {node["node_id"]: node for node in records(few.nodes)}
+    roots = [node for node in nodes.values() if node["is_root"]]
+    rows, background = shop_rows(spark, 0, 6), shop_rows(spark, 100, 125)
+    encoded = (few.encoder.vectorize(table, ["row_id"]) for table in (rows, background))
+    explained, others = (column(table.select("row_id", vector_to_array("features").alias("v")), "v") for table in encoded)
+
+    def share(node, vector):
+        while node["feature_id"] is not None:
+            node = nodes[node["left_id" if vector[node["feature_id"]] <= node["threshold"] else "right_id"]]
+        return node["fraud_weight"] / (node["fraud_weight"] + node["legit_weight"])
+
+    expected, width = {}, len(few.encoder.features)
+    for row_id, vector in enumerate(explained):
+        worth = {
+            taken: np.mean([share(root, np.where(taken, vector, other)) for root in roots for other in others])
+            for taken in product([0, 1], repeat=width)
+        }
+        for at, feature in enumerate(few.encoder.features):
+            expected[row_id, feature.feature] = sum(
+                (worth[*taken[:at], 1, *taken[at + 1 :]] - worth[taken]) / (width * math.comb(width - 1, sum(taken)))
+                for taken in worth
+                if not taken[at]
+            )
+    found = {(row["row_id"], row["feature"]): row["shap_value"] for row in records(shapley_values(few, rows, background))}
+    assert dict.fromkeys(expected, 0) | found == pytest.approx(expected, abs=1e-11) and any(found.values())
 
 
 def test_attributions_add_up_to_the_probability(spark, forest, unseen):
