@@ -41,6 +41,8 @@ SCORE_LOG = _schema(
     score_id=_LONG, dataset=_TEXT, model=_TEXT, candidate=_INT, fold=_INT, row_id=_LONG, actual=_INT, score=_DOUBLE
 )
 
+LABEL_TIMES = _schema(row_id=_LONG, known_at=_TEXT)
+
 MODEL_FEATURES = _schema(
     feature_id=_LONG,
     dataset=_TEXT,
@@ -73,6 +75,7 @@ INPUT_TABLES = {
     "card_payments": CARD_PAYMENTS,
     "purchase_csv_lines": PURCHASE_CSV_LINES,
     "score_log": SCORE_LOG,
+    "label_times": LABEL_TIMES,
     "model_features": MODEL_FEATURES,
     "forest_nodes": FOREST_NODES,
 }
