@@ -5,7 +5,7 @@ import pytest
 from riskloom.runtime import BROADCAST_BYTES, SLICE_ROWS
 from riskloom.session import build_session
 from tests.hostile import write_hostile_copy
-from tests.support import settings
+from tests.support import physical_plan, settings
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -45,6 +45,20 @@ def hostile_tables(small_tables, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The physical plans of all that is checkpointed during the test, which a result's own plan hides."""
+    plans, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def record(frame):
+        plans.append(physical_plan(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frames, "checkpoint", record)
+    return plans
+
+
 @pytest.fixture
 def tight_limits(spark):
     """Make small inputs take the paths meant for huge ones: sliced groups, salted keys, no broadcasts."""

@@ -1,16 +1,32 @@
 """Properties of the physical plans that decide whether they hold up on a cluster."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
 from riskloom.operators.cleaning import clean_purchases
 from riskloom.operators.geolocation import CountryLookup
 from riskloom.queries import behaviour, evaluation, geolocation, profiling, sampling, scoring
+from riskloom.runtime import checkpoint
 from riskloom.sources.tables import read_table
 from tests.support import physical_plan
 
 
+def faults(plans):
+    """Nested loops, row-by-row Python, and anything but partial aggregates that is gathered in one task."""
+    text = "\n".join(plans)
+    gathered = [below for line, below in pairwise(text.splitlines()) if "Exchange SinglePartition" in line]
+    slow = re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", text)
+    return slow + ["SinglePartition" for line in gathered if "partial_" not in line]
+
+
+def test_faults_before_a_checkpoint_are_seen(spark, stored_plans):
+    numbers = spark.range(0, 4, 1, 2)
+    checkpoint(numbers.crossJoin(numbers.toDF("other")).selectExpr("rank() OVER (ORDER BY id + other)"))
+    assert faults(stored_plans) == ["NestedLoopJoin", "SinglePartition"]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -26,9 +42,9 @@ from tests.support import physical_plan
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_nested_loop_single_partition_or_row_by_row_python(spark, small_tables, query):
+def test_no_nested_loop_single_partition_or_row_by_row_python(spark, small_tables, stored_plans, query):
     plan = physical_plan(query(spark, small_tables))
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
+    assert "SinglePartition" not in plan and faults([*stored_plans, plan]) == []
 
 
 def test_cleaning_shuffles_once_after_a_partial_aggregate(spark, small_tables):

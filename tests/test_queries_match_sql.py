@@ -1,5 +1,7 @@
 """Every analysis with an exact result gives the rows that its plain SQL gives."""
 
+import re
+
 import pytest
 
 from riskloom.queries import (
@@ -21,7 +23,7 @@ from riskloom.queries import (
     scoring_sql,
 )
 from riskloom.runtime import BROADCAST_BYTES
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, physical_plan, run_sql, settings
 
 # Their plans don't depend on how large the groups and tables are.
 SINGLE_PLAN = {
@@ -50,6 +52,7 @@ SINGLE_PLAN = {
     scoring.top_contributors: scoring_sql.TOP_CONTRIBUTORS,
     scoring.force_breakdown: scoring_sql.FORCE_BREAKDOWN,
     scoring.explain_examples: scoring_sql.EXPLAINED_EXAMPLES,
+    scoring.monthly_drift_report: scoring_sql.MONTHLY_DRIFT,
     jobs.prepare_and_profile: jobs_sql.DATA_PROFILE,
 }
 
@@ -92,10 +95,12 @@ def each(cases):
 
 
 @each(SINGLE_PLAN | SIZE_DEPENDENT | FOREST_DEPENDENT)
-def test_query_matches_its_sql(spark, small_tables, query, sql):
-    expected = run_sql(sql, small_tables)
+def test_query_matches_its_sql(spark, small_tables, stored_plans, query, sql):
+    found, expected = query(spark, small_tables), run_sql(sql, small_tables)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, small_tables), expected)
+    assert_same_rows(found, expected)
+    plans = "".join([*stored_plans, physical_plan(found)])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
 
 
 @each(SIZE_DEPENDENT)

@@ -8,8 +8,8 @@ from riskloom.operators import neighbours
 from riskloom.operators.smote import Smote
 from riskloom.queries import sampling as queries
 from riskloom.queries.cleaning_sql import CLEAN_PURCHASES
-from riskloom.runtime import SLICE_ROWS
-from tests.support import records, run_sql, settings
+from riskloom.runtime import OUTPUT_ROOT, SLICE_ROWS
+from tests.support import column, records, run_sql, settings
 
 NUMBERS, TEXTS = ["x", "y"], ["channel", "device", "agent"]
 
@@ -28,6 +28,11 @@ def crowd():
     return pa.table({"row_id": generator.permutation(1_500), "class": np.int32(np.arange(1_500) < 600), **columns})
 
 
+@pytest.fixture
+def tiny_cells(monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 40)
+
+
 def minority_vectors(table, numbers, texts):
     """The ids, indicator names and dense vectors of the usable frauds."""
     rows = table.to_pandas()
@@ -51,7 +56,9 @@ def share_of_true_neighbours(found, vectors):
     return hits / len(found)
 
 
-def test_exact_neighbours_match_a_search_of_all_pairs(spark, either_limits, crowd):
+@pytest.mark.parametrize("cell_rows", [neighbours.CELL_ROWS, 40])
+def test_exact_neighbours_match_a_search_of_all_pairs(spark, crowd, cell_rows, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
     found = records(Smote(spark.createDataFrame(crowd), NUMBERS, TEXTS).neighbours(), "row_id", "rank")
     assert share_of_true_neighbours(found, minority_vectors(crowd, NUMBERS, TEXTS)[0]) == 1
 
@@ -63,25 +70,34 @@ def test_cells_that_outgrow_a_task_are_searched_in_parts(spark, crowd, monkeypat
     assert share_of_true_neighbours(found, minority_vectors(crowd, NUMBERS, TEXTS)[0]) == 1
 
 
-def test_neighbours_in_thirty_dimensions(spark, tight_limits):
-    names = [f"v{axis}" for axis in range(30)]
-    points = dict(zip(names, np.random.default_rng(9).normal(size=(30, 500))))
-    table = pa.table({"row_id": np.arange(500), "class": np.int32(np.arange(500) < 200), **points})
+def test_in_thirty_dimensions_no_probe_travels_to_other_cells(spark, tight_limits, tiny_cells, monkeypatch):
+    names, searches, run = [f"v{axis}" for axis in range(30)], [], neighbours._CellSearch.run
+
+    def record(search, rows, at_home):
+        searches.append((at_home, rows.where("handicap IS NOT NULL").count()))
+        return run(search, rows, at_home)
+
+    monkeypatch.setattr(neighbours._CellSearch, "run", record)
+    points = dict(zip(names, np.random.default_rng(9).normal(size=(30, 1_200))))
+    table = pa.table({"row_id": np.arange(1_200), "class": np.int32(np.arange(1_200) < 480), **points})
     found = records(Smote(spark.createDataFrame(table), names).neighbours(), "row_id", "rank")
     assert share_of_true_neighbours(found, minority_vectors(table, names, [])[0]) == 1
+    assert searches == [(True, 480)]
 
 
-def test_approximate_neighbours_have_true_distances_even_with_tiny_cells(spark, tight_limits, crowd):
-    found = records(Smote(spark.createDataFrame(crowd), NUMBERS, TEXTS).neighbours(exact=False), "row_id", "rank")
-    assert share_of_true_neighbours(found, minority_vectors(crowd, NUMBERS, TEXTS)[0]) > 0.5
+def test_approximate_neighbours_are_mostly_true_and_the_same_under_any_limits(spark, tiny_cells, crowd, request):
+    rows = spark.createDataFrame(crowd)
+    found = records(Smote(rows, NUMBERS, TEXTS).neighbours(exact=False), "row_id", "rank")
+    assert share_of_true_neighbours(found, minority_vectors(crowd, NUMBERS, TEXTS)[0]) >= 0.9
+    request.getfixturevalue("tight_limits")
+    assert records(Smote(rows.repartition(3), NUMBERS, TEXTS).neighbours(exact=False), "row_id", "rank") == found
 
 
 @pytest.mark.parametrize(("query", "least"), [(queries.smote_neighbours, 1), (queries.approx_smote_neighbours, 0.9)])
-def test_neighbours_of_purchases(spark, medium_tables, query, least):
+def test_neighbours_of_purchases(spark, medium_tables, tiny_cells, query, least):
     numbers, texts = ["time_since_signup_hours", "hour_of_day", "purchase_value"], ["source", "device_id", "browser"]
     vectors, _ = minority_vectors(run_sql(CLEAN_PURCHASES, medium_tables), numbers, texts)
-    with settings(spark, {SLICE_ROWS: 16_000}):
-        assert share_of_true_neighbours(records(query(spark, medium_tables), "row_id", "rank"), vectors) >= least
+    assert share_of_true_neighbours(records(query(spark, medium_tables), "row_id", "rank"), vectors) >= least
 
 
 def test_synthetic_rows_lie_between_a_parent_and_its_neighbour(spark, crowd):
@@ -91,6 +107,7 @@ def test_synthetic_rows_lie_between_a_parent_and_its_neighbour(spark, crowd):
     synthetic = records(smote.synthetic_rows(), "synthetic_no")
 
     assert [row["synthetic_no"] for row in synthetic] == list(range(1, 301))
+    assert smote.balanced_sizes() == {0: 900, 1: 900}
     assert len({row["parent_row_id"] for row in synthetic}) > 200
     for row in synthetic:
         assert (row["parent_row_id"], row["neighbour_row_id"]) in pairs and 0 <= row["step"] < 1 and row["class"] == 1
@@ -104,18 +121,22 @@ def test_synthetic_rows_do_not_depend_on_partitions_or_cells(spark, crowd, reque
     rows = spark.createDataFrame(crowd)
     first = records(Smote(rows, NUMBERS, TEXTS).synthetic_rows(), "synthetic_no")
     request.getfixturevalue("tight_limits")
+    request.getfixturevalue("tiny_cells")
     assert records(Smote(rows.repartition(3), NUMBERS, TEXTS).synthetic_rows(), "synthetic_no") == first
 
 
 def test_a_tiny_minority_has_fewer_neighbours_and_cannot_be_oversampled(spark):
     smote = Smote(spark.range(20).selectExpr("id AS row_id", "int(id > 2) AS class", "id AS x"), ["x"])
-    assert (smote.minority_class, smote.neighbours().count()) == (0, 6)
+    assert (smote.minority_class, smote.neighbours().count(), smote.balanced_sizes()) == (0, 6, {0: 3, 1: 17})
     with pytest.raises(ValueError, match="more than 5 minority rows"):
         smote.synthetic_rows()
     assert Smote(spark.range(9).selectExpr("id AS row_id", "0 AS class", "id AS x"), ["x"]).neighbours().count() == 0
 
 
-def test_oversampling_purchases_makes_the_classes_equal(spark, small_tables):
+def test_oversampling_purchases_makes_the_classes_equal(spark, small_tables, tmp_path):
     usable = run_sql(CLEAN_PURCHASES, small_tables).select(["class", "time_since_signup_hours", "purchase_value"])
     labels = usable.drop_null()["class"].to_pylist()
-    assert queries.smote_oversample(spark, small_tables).count() == labels.count(0) - labels.count(1)
+    with settings(spark, {OUTPUT_ROOT: str(tmp_path)}):
+        assert queries.smote_oversample(spark, small_tables).count() == labels.count(0) - labels.count(1)
+    assert spark.read.parquet(f"{tmp_path}/smote_oversample/balanced").count() == 2 * labels.count(0)
+    assert column(spark.read.parquet(f"{tmp_path}/smote_oversample/class_shares"), "share", "class") == [0.5, 0.5]

@@ -3,6 +3,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from riskloom.operators.sampling import stratified_folds, stratified_split
 from riskloom.runtime import small_table
 from riskloom.sources import csv_tables, files, ingest, tables
 from riskloom.sources.schemas import CARD_PAYMENTS
@@ -72,7 +73,24 @@ def test_raw_csv_is_matched_by_header_and_gets_row_ids(spark, tmp_path):
     (cards,) = tables.read_raw_inputs(spark, str(tmp_path), ["card_payments"], {"card_payments": "export.csv"})
     assert cards.columns == CARD_PAYMENTS.names
     found = records(cards.select("row_id", "class", "time_seconds", "amount"), "row_id")
-    assert [tuple(row.values()) for row in found] == [(0, 1, 5.0, None), (1, 1, 5.0, None)]
+    assert [tuple(row.values()) for row in found] == [(1, 1, 5.0, None), (2, 1, 5.0, None)]
+
+
+def test_csv_rows_keep_their_ids_split_folds_and_extra_columns_however_files_are_divided(spark, tmp_path):
+    (tmp_path / "card_payments.csv").mkdir()
+    header = ",".join([*CARD_PAYMENTS.names[1:], "Shop"])
+    for name, numbers in (("b", range(101, 400)), ("a", range(1, 101)), ("c", range(400, 451))):
+        lines = [",".join([str(number), *["0.5"] * 29, str(int(number % 7 == 0)), f"s{number}"]) for number in numbers]
+        (tmp_path / "card_payments.csv" / f"{name}.csv").write_text("\n".join([header, *lines]))
+
+    def read(split_bytes):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            (cards,) = tables.read_raw_inputs(spark, str(tmp_path), ["card_payments"])
+        return records(stratified_folds(stratified_split(cards.select("row_id", "class", "Shop"))), "row_id")
+
+    found = read(2**27)
+    assert [(row["row_id"], row["Shop"]) for row in found] == [(number, f"s{number}") for number in range(1, 451)]
+    assert read(7_000) == found
 
 
 def test_types_can_be_inferred(spark, tmp_path):
@@ -83,7 +101,8 @@ def test_types_can_be_inferred(spark, tmp_path):
 
 def test_exported_fields_may_hold_line_breaks(spark, tmp_path):
     (tmp_path / "any.csv").write_bytes(b'id,source\n1,"SEO\r\n"\n2,Ads\n')
-    assert column(csv_tables.read_external_csv(spark, f"{tmp_path}/any.csv"), "source", "id") == ["SEO\r\n", "Ads"]
+    found = csv_tables.read_external_csv(spark, f"{tmp_path}/any.csv", multi_line=True)
+    assert column(found, "source", "id") == ["SEO\r\n", "Ads"]
 
 
 def test_ingest_sets_bad_lines_aside(spark, tmp_path, either_limits):
