@@ -117,7 +117,7 @@ class Predictor:
         """For each template, the hash of its words at every token."""
         position = np.arange(len(tokens.values)) - np.repeat(tokens.offsets[:-1], tokens.lengths)
         distances = {distance for template in self._templates for distance in template}
-        back = {distance: np.where(position >= distance, np.roll(tokens.values, distance), END) for distance in distances}
+        back = {steps: np.where(position >= steps, np.roll(tokens.values, steps), END) for steps in distances}
         features = []
         for first, *others in self._templates:
             history = back[first]

@@ -55,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, small_share
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence, from pieces packed ``with_ids``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each sequence's ``ids``, and its pieces' ``doc_ids`` and ``offsets``, from pieces packed ``with_ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

@@ -91,7 +91,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents drawn for a corpus of half the words, with flatter shares of sources, languages and topics."""
     facts = {"topic": mixing.keyword_topic(), "n_tokens": mixing.word_count()}
-    described = settle(read_documents(spark, folder).withColumns(facts).select("doc_id", "source", "lang", *facts)).frame
+    docs = read_documents(spark, folder)
+    described = settle(docs.withColumns(facts).select("doc_id", "source", "lang", *facts)).frame
     return mixing.draw(described, mixing.calibrate(described))
 
 

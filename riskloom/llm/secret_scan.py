@@ -101,8 +101,8 @@ class BlobLedger:
             found = rows.join(findings.for_join(), "blob_id", "left")
         else:
             found = lookup(rows, findings, "blob_id", "paths", "left")
-        text = F.col(ROW)["text"]
-        redacted = F.when(F.size("findings") > 0, _without_secrets(text, F.col("findings"), replacement)).otherwise(text)
+        text, secrets = F.col(ROW)["text"], F.col("findings")
+        redacted = F.when(F.size(secrets) > 0, _without_secrets(text, secrets, replacement)).otherwise(text)
         return found.select(F.inline(F.array(F.col(ROW).withField("text", redacted))))
 
     def _findings(self, versions: DataFrame, paths: DataFrame) -> Stored:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.runtime import small_table
 
-VOCABULARY = ["".join(parts) for parts in product(["ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pu"], repeat=3)]
+_SYLLABLES = ["ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pu"]
+VOCABULARY = ["".join(parts) for parts in product(_SYLLABLES, repeat=3)]
 _ZIPF = list(accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 

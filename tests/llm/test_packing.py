@@ -24,7 +24,8 @@ def tokenizer_path(name=DEFAULT_TOKENIZER):
 
 
 def true_ids(texts, name=DEFAULT_TOKENIZER):
-    encodings = Tokenizer.from_file(tokenizer_path(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 
@@ -92,7 +93,8 @@ def test_a_plan_for_billions_of_pieces_is_small_and_nearly_full():
 
 
 def test_sequences_hold_every_token_of_every_document(spark, either_limits):
-    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(1, 5_000), *(prose(n % 90, n % 30) for n in range(300))]
+    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(1, 5_000)]
+    texts += [prose(number % 90, number % 30) for number in range(300)]
     packed = pack_documents(documents(spark, texts), capacity=64, with_ids=True, groups=16)
     pieces = records(packed, "doc_id", "piece")
     sequences = [row["ids"] for row in records(assemble_sequences(packed), "sequence_id")]

@@ -94,7 +94,8 @@ def test_redaction_removes_each_secret_and_nothing_else(spark, either_limits, tm
 def test_repeats_clashing_columns_and_no_rows(spark, tmp_path):
     ledger, docs = BlobLedger(spark, str(tmp_path)), documents(spark, [HEX] * 3, [1, 1, None])
     assert ledger.scan(docs.limit(0)).count() == ledger.redact(docs.limit(0)).count() == 0
-    assert [spans(row) for row in records(ledger.scan(with_clashing(docs, "blob_id", "rules")))] == [[("hex", 0, 32)]] * 3
+    found = records(ledger.scan(with_clashing(docs, "blob_id", "rules")))
+    assert [spans(row) for row in found] == [[("hex", 0, 32)]] * 3
 
 
 def test_the_query_digests_the_base_findings(spark, medium_tables):

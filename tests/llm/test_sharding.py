@@ -55,7 +55,8 @@ def test_ranges_that_a_thin_sample_left_overfull_are_subdivided(spark, monkeypat
 
 def test_nulls_a_huge_row_clashing_columns_and_no_rows(spark):
     found = sharded(spark, [(None, None, None), (None, None, None), (1, None, 10**12), (2, 1, 0)], 4)
-    assert [(row["key"], row["shard"], row["slot"]) for row in found][:2] == [(None, found[0]["shard"], n) for n in (0, 1)]
+    places = [(row["key"], row["shard"], row["slot"]) for row in found]
+    assert places[:2] == [(None, found[0]["shard"], slot) for slot in (0, 1)]
     assert sum(sizes_of(found)) == 10**12 + 3 and {row["place"] for row in found} == {"mine"}
     assert sharded(spark, [], 4) == []
 
@@ -69,7 +70,8 @@ def test_each_shard_is_one_file_in_slot_order(spark, tmp_path):
 
 
 def test_the_query_fills_forty_shards_evenly(spark, medium_tables):
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{medium_tables}/documents.parquet").to_pylist()}
+    rows = pq.read_table(f"{medium_tables}/documents.parquet").to_pylist()
+    texts = {row["doc_id"]: row["text"].encode() for row in rows}
     found = records(queries.document_shards(spark, medium_tables), "shard", "slot")
     assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in found} == {
         doc_id: (len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items()
