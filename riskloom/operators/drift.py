@@ -33,7 +33,8 @@ def drift_by_period(rows: DataFrame, period: str, numeric: Sequence[str], catego
     in_baseline = F.col("period") == F.lit(rows.agg(F.min("period")).first()[0])
     cuts = _deciles(rows.where(in_baseline))
     bins = F.concat(F.array(*(_bin(f"numbers[{at}]", cuts.get((at,), [])) for at in range(len(numeric)))), "texts")
-    counts = checkpoint(rows.select("period", F.posexplode(bins).alias("at", "bin")).groupBy("period", "at", "bin").count())
+    binned = rows.select("period", F.posexplode(bins).alias("at", "bin"))
+    counts = checkpoint(binned.groupBy("period", "at", "bin").count())
 
     sizes = counts.where("at = 0").groupBy("period").agg(F.sum("count").alias("rows"))
     shares = counts.join(sizes, "period").withColumns({"share": F.expr("count / rows"), "key": F.struct("at", "bin")})

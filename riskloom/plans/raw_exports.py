@@ -55,7 +55,8 @@ def stored_purchases(spark: SparkSession, processed: str) -> DataFrame:
     extra = [field for field in stored.schema if field.name not in ENRICHED_PURCHASES.names]
     names = F.array(*(F.lit(field.metadata.get(HEADER, field.name)) for field in extra))
     values = F.array(*(F.col(f"`{field.name}`").cast("string") for field in extra))
-    extras = F.map_filter(F.map_from_arrays(names, values).cast("map<string, string>"), lambda _, text: text.isNotNull())
+    by_name = F.map_from_arrays(names, values).cast("map<string, string>")
+    extras = F.map_filter(by_name, lambda _, text: text.isNotNull())
     numbered = with_file_position(stored, "_position")
     return numbered.select(F.col("_position").alias("sort_position"), *ENRICHED_PURCHASES.names, extras.alias("extras"))
 

@@ -129,7 +129,7 @@ def _read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, Stored]:
 def _records(lines: DataFrame, headers: Stored, columns: Sequence[str]) -> DataFrame:
     """The non-empty lines after each file's first, with that header's width and the places of ``columns``."""
     places = F.array(*(F.array_position("names", column).cast("int") - 1 for column in columns))
-    layouts = store(headers.frame.select("file", "header", F.array_size("names").alias("width"), places.alias("places")))
+    layouts = store(headers.frame.select("file", "header", F.expr("array_size(names) width"), places.alias("places")))
     return lookup_join(lines.where("line_text != ''"), layouts, ["file"], "inner").where("place != header")
 
 

@@ -135,7 +135,8 @@ def test_shapley_values_equal_the_weighted_gains_over_all_sets_of_features(spark
     roots = [node for node in nodes.values() if node["is_root"]]
     rows, background = shop_rows(spark, 0, 6), shop_rows(spark, 100, 125)
     encoded = (few.encoder.vectorize(table, ["row_id"]) for table in (rows, background))
-    explained, others = (column(table.select("row_id", vector_to_array("features").alias("v")), "v") for table in encoded)
+    as_array = vector_to_array("features").alias("vector")
+    explained, others = (column(table.select("row_id", as_array), "vector") for table in encoded)
 
     def share(node, vector):
         while node["feature_id"] is not None:
@@ -154,7 +155,8 @@ def test_shapley_values_equal_the_weighted_gains_over_all_sets_of_features(spark
                 for taken in worth
                 if not taken[at]
             )
-    found = {(row["row_id"], row["feature"]): row["shap_value"] for row in records(shapley_values(few, rows, background))}
+    values = records(shapley_values(few, rows, background))
+    found = {(row["row_id"], row["feature"]): row["shap_value"] for row in values}
     assert dict.fromkeys(expected, 0) | found == pytest.approx(expected, abs=1e-11) and any(found.values())
 
 
