@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arrow import lists_of
 from riskloom.llm.words import Hashes, run_starts, shingle_counts, text_slices
-from riskloom.runtime import ship_with_tasks
+from riskloom.runtime import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -42,7 +42,8 @@ def lone_shingle_counts(docs: DataFrame, width: int, postings: int) -> DataFrame
     ``postings``, the shingles of all documents, sizes the buckets. However common a shingle is, a
     batch of texts sends it once.
     """
-    buckets = max(math.ceil(postings / _POSTINGS_PER_BUCKET), docs.sparkSession.sparkContext.defaultParallelism)
+    tasks = shuffle_partitions(docs.sparkSession)
+    buckets = tasks * max(math.ceil(postings / (tasks * _POSTINGS_PER_BUCKET)), 1)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,8 +60,10 @@ def lone_shingle_counts(docs: DataFrame, width: int, postings: int) -> DataFrame
         totals = counts.group_by("set_key", use_threads=False).aggregate([("n", "sum")])
         return totals.rename_columns({"n_sum": "n_lone"})
 
-    posted = docs.select("text").mapInArrow(post, "bucket long, marks array<int>, keys array<long>")
-    counted = posted.groupBy("bucket").applyInArrow(count_lone, "bucket long, keys array<long>, counts array<long>")
+    posted = docs.select("text").mapInArrow(post, "bucket int, marks array<int>, keys array<long>")
+    # Dealt in turn, because hashing so few buckets would give some tasks several and others none.
+    dealt = posted.repartitionById(tasks, "bucket")
+    counted = dealt.groupBy("bucket").applyInArrow(count_lone, "bucket int, keys array<long>, counts array<long>")
     return counted.groupBy("bucket").applyInArrow(add_up, "set_key long, n_lone long")
 
 
@@ -93,7 +96,7 @@ def _one_per_value(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np
 
 def _packed(leading_bits: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
     """One row of lists per bucket, from entries sorted by the bits that choose their bucket."""
-    bucket = (leading_bits.astype(np.int64) * buckets) >> _BUCKET_BITS
+    bucket = ((leading_bits.astype(np.int64) * buckets) >> _BUCKET_BITS).astype(np.int32)
     starts = run_starts(bucket)
     lengths = np.diff(starts, append=len(bucket))
     return pa.record_batch({"bucket": bucket[starts]} | {name: lists_of(columns[name], lengths) for name in columns})
