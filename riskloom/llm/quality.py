@@ -5,6 +5,7 @@ then needs nothing but its own row and its language's reference.
 """
 
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 OUTPUTS = (*COUNTS, "base_failed", "kept", "char_distance", "word_distance")
 
 _LATIN_LOWER_CASE = "".join(letter for letter in map(chr, range(256)) if unicodedata.category(letter) == "Ll")
+_START_MASK = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,7 @@ def fit_references(docs: DataFrame, common_words: int = 24, longest: int = 4, mi
     A null language, or one with fewer than ``min_documents`` texts, gets no reference of its own.
     """
     texts = docs.select("lang", "text").where(F.col("text") != "")
-    counts = _character_counts(F.col("text"), _unusual_characters(F.col("text")))
-    shares = texts.select("lang", evaluated_once(_shares(counts)).alias("shares"))
+    shares = _with_characters(texts).select("lang", evaluated_once(_shares(_character_counts())).alias("shares"))
     medians = [F.median(F.round(F.col("shares")[index], 3)) for index in range(len(CHARACTER_CLASSES) + 3)]
     usual = settle(
         shares.rollup("lang").agg(
@@ -71,9 +72,12 @@ def fit_references(docs: DataFrame, common_words: int = 24, longest: int = 4, mi
         )
     ).frame.where(F.col("documents") >= min_documents)
 
-    exploded = texts.where(F.col("lang").isNotNull()).select("lang", F.explode(words_of(F.col("text"))).alias("word"))
-    frequencies = settle(exploded.groupBy("lang", F.expr(f"if(length(word) <= {longest}, word, '') AS term")).count())
-    totals = frequencies.frame.groupBy("lang").agg(F.sum("count").alias("total"))
+    # The empty term counts all of a text's words at once, so that the long ones need not be grouped.
+    split = texts.where(F.col("lang").isNotNull()).select("lang", words_of(F.col("text")).alias("words"))
+    terms = split.withColumn("n", F.size("words")).selectExpr("lang", "n", "explode(array_append(words, '')) AS term")
+    short = terms.where(F.length("term") <= longest).groupBy("lang", "term")
+    frequencies = settle(short.agg(F.expr("sum(if(term = '', n, 1)) AS count")))
+    totals = frequencies.frame.where("term = ''").select("lang", F.col("count").alias("total"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
     commonest = (
         frequencies.frame.where(F.col("term").rlike(r"\A[\p{L}\p{M}]+\z"))
@@ -111,17 +115,16 @@ def judge_quality(
     references = references or fit_references(docs)
     text, words = F.col("text"), F.col("words")
     rows = docs.select(carried(docs, OUTPUTS), "lang", text_or_empty().alias("text"))
-    rows = lookup(rows, references.languages, "lang", "documents", "left").withColumns(
-        {"words": words_of(text), "unusual": _unusual_characters(text)}
-    )
+    rows = _with_characters(lookup(rows, references.languages, "lang", "documents", "left"))
+    rows = rows.withColumn("words", words_of(text)).withColumn("marks", _window_marks(words))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     profile = F.struct(
         F.size(words).alias("n_words"),
-        F.length(F.concat_ws("", words)).alias("word_chars"),
-        _count_of(SYMBOLS.replace("&", r"\&"), F.col("unusual")).alias("n_symbols"),
+        (F.col("unspaced") - _count_of(r"\s")).alias("word_chars"),
+        _count_of(SYMBOLS.replace("&", r"\&")).alias("n_symbols"),
         let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).alias("n_dup_lines"),
-        let(words, _repeated_words).alias("n_repeat_words"),
-        _character_counts(text, F.col("unusual")).alias("char_counts"),
+        _repeated_words(words, F.col("marks")).alias("n_repeat_words"),
+        _character_counts().alias("char_counts"),
         F.when(F.col("common_words").isNotNull(), _common_word_counts(words)).alias("word_counts"),
     )
     pooled = F.lit(references.char_shares).cast("array<double>")
@@ -190,68 +193,69 @@ def _common_word_counts(words: Column) -> Column:
     return let(let(F.array_join("common_words", ","), places), count)
 
 
-def _unusual_characters(text: Column) -> Column:
-    """The text without lower-case letters and blanks: little is left of prose, so it is cheap to search."""
+def _with_characters(rows: DataFrame) -> DataFrame:
+    """Add ``unspaced``, the length of ``text`` without blanks, and ``unusual``, that text without lower case.
+
+    Little is left of prose, so ``unusual`` is cheap to search.
+    """
     # Letters listed one by one are matched several times as fast as a Unicode category.
-    return F.regexp_replace(F.regexp_replace(text, f"[{_LATIN_LOWER_CASE} ]+", ""), r"\p{Ll}+", "")
+    unusual = F.regexp_replace(F.regexp_replace("text", f"[{_LATIN_LOWER_CASE} ]+", ""), r"\p{Ll}+", "")
+    return rows.withColumns({"unspaced": F.length(F.replace("text", F.lit(" "))), "unusual": unusual})
 
 
-def _count_of(characters: str, text: Column) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+def _count_of(characters: str) -> Column:
+    return F.length(F.regexp_replace("unusual", f"[^{characters}]+", ""))
 
 
-def _character_counts(text: Column, unusual: Column) -> Column:
+def _character_counts() -> Column:
     """How many characters are lower-case letters, white space, of each listed class, and of none."""
+    unspaced, unusual = F.col("unspaced"), F.length("unusual")
 
-    def count(rest: Column, unspaced: Column, listed: Column) -> Column:
-        first = F.array(unspaced - F.length(rest), F.length(text) - unspaced + listed[0])
-        unlisted = F.length(rest) - _total(listed).cast("int")
+    def count(listed: Column) -> Column:
+        first = F.array(unspaced - unusual, F.length("text") - unspaced + listed[0])
+        unlisted = unusual - _total(listed).cast("int")
         return F.concat(first, F.slice(listed, 2, len(CHARACTER_CLASSES)), F.array(unlisted))
 
-    def listed_counts(rest: Column) -> Column:
-        return F.array(*(_count_of(characters, rest) for characters in (r"\s\p{Z}", *CHARACTER_CLASSES)))
+    return let(F.array(*map(_count_of, (r"\s\p{Z}", *CHARACTER_CLASSES))), count)
 
-    without_blanks = F.length(F.replace(text, F.lit(" ")))
-    return let(
-        unusual,
-        lambda rest: let(
-            without_blanks, lambda unspaced: let(listed_counts(rest), lambda listed: count(rest, unspaced, listed))
-        ),
-    )
 
+def _window_marks(words: Column) -> Column:
+    """One number per window, sorted: a hash of its first two and last two words, and below it the window's start.
+
+    Spark sorts numbers fastest when none can be null and the result is a column of its own.
+    """
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window whose 64-bit hash occurs at least twice."""
+    def mark(value: Column, start: Column) -> Column:
+        return F.coalesce(F.shiftleft(value, _START_MASK.bit_length()).bitwiseOR(start), F.lit(0))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["hash"] for step in (-1, 1))
-            return (window["hash"] == before) | (window["hash"] == after)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for step in (1, WINDOW_WORDS - 2):
+        hashes = _with_later(hashes, step, lambda own, later: own.bitwiseXOR(later))
+    return F.sort_array(F.transform(F.slice(hashes, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0))), mark))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
-        return _total(fresh).cast("int")
+def _repeated_words(words: Column, marks: Column) -> Column:
+    """How many words lie in a window that occurs at least twice. Windows of equal hash are compared in full."""
 
-    def count(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
-        in_repeats = let(let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), in_repeats).otherwise(0)
+    def alike(mark: Column, later: Column) -> Column:
+        return F.when(mark.bitwiseOR(_START_MASK) >= later, F.array(mark, later))
 
-    return F.when(F.size(words) > WINDOW_WORDS, let(_window_hashes(words), count)).otherwise(0)
+    def spelled_out(start: Column) -> Column:
+        text = F.concat_ws(" ", *(F.get(words, start + step) for step in range(WINDOW_WORDS)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
+    def equal(window: Column, later: Column) -> Column:
+        return F.when(window["text"] == later["text"], F.array(window["start"], later["start"]))
 
-def _window_hashes(words: Column) -> Column:
-    """Each word is hashed once, and windows then grow to twice their width at a time."""
+    def fresh(start: Column, later: Column) -> Column:
+        return F.least(later - start, F.lit(WINDOW_WORDS))
 
-    def widened(hashes: Column, width: int, step: int) -> Column:
-        def join(first: Column, second: Column) -> Column:
-            return first.bitwiseXOR(F.shiftleft(second, width))
+    suspects = F.array_distinct(F.flatten(F.array_compact(_with_later(marks, 1, alike))))
+    starts = F.transform(suspects, lambda mark: mark.bitwiseAND(_START_MASK).cast("int"))
+    repeated = F.flatten(F.array_compact(_with_later(F.sort_array(F.transform(starts, spelled_out)), 1, equal)))
+    return _total(_with_later(F.sort_array(F.array_distinct(repeated)), 1, fresh)).cast("int")
 
-        return let(hashes, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), join))
 
-    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
-    while step := min(width, WINDOW_WORDS - width):
-        hashes, width = widened(hashes, width, step), width + step
-    return F.slice(hashes, 1, F.size(words) - width + 1)
+def _with_later(values: Column, step: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each entry with the one ``step`` places on, which is null beyond the end."""
+    return let(values, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), combine))

@@ -51,6 +51,12 @@ def test_counts_match_their_definitions(spark, references):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_windows_of_the_same_words_in_another_order_or_with_another_middle_are_no_repeats(spark, references):
+    texts = ["a b x c d . a b y c d", "a b x c d . b a x d c", "a a x b b . c c x d d", "a b x c d a b y c d a b x c d"]
+    found = judge_quality(in_language(spark, texts), references)
+    assert column(found, "n_repeat_words", "doc_id") == [0, 0, 0, 10]
+
+
 def test_distances_are_jensen_shannon_distances_to_the_corpus(spark, references):
     text = prose(99, 200) + " BA字 12, #\n"
     (row,) = records(judge_quality(in_language(spark, [text]), references))
