@@ -1,31 +1,36 @@
 """Training a hashed maximum-entropy language model on a corpus, and scoring texts with it.
 
-The counts of all words stay in a distributed table. Only the weights and a shortlist of the
-commonest words, both of a size that the settings fix, are broadcast.
+The weights grow with the training tokens, so they stay in a distributed table and the tokens travel
+to them. Templates that begin with the same word form a stage, whose weights are dealt into shards by
+that word. A token visits one shard per stage and carries its log odds on. The vocabulary is broadcast.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrow import lists_of
-from riskloom.llm.frames import frugally, settle
-from riskloom.llm.maxent import WIDTH, Parameters, Predictor, tokens_of
-from riskloom.llm.words import text_slices
+from riskloom.llm.frames import settle
+from riskloom.llm.maxent import END, Classes, Predictor, split_into_classes, tokens_of
+from riskloom.llm.words import chain, run_starts, scramble, text_slices
 from riskloom.runtime import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-# A task returns counts as large as the model, so it should have read a good deal first.
-_TOKENS_PER_TASK = 2**21
-_WEIGHTS_PER_BLOCK = 2**15
+# Packed tokens with their shifts as values or, at a negative step, a block of the shard's weights.
+_PARCEL = "shard int, step int, tokens binary, values binary"
+_WEIGHTS_PER_BLOCK = 2**16
 # No sum of weights gets so large that its exponential overflows.
 _LARGEST_LOGIT = 24.0
 
@@ -34,26 +39,57 @@ _LARGEST_LOGIT = 24.0
 class ModelSettings:
     """The shape of a model and how it is trained.
 
-    The default ``templates`` are a bigram, a trigram and a skip-one feature, each hashed into
-    ``2 ** hash_bits`` rows. Training is one pass over all texts in ``steps`` batches. After each, a
-    weight moves by ``learning_rate`` times its gradient, over the curvature so far plus ``prior``.
+    The default ``templates`` are a bigram, a trigram and a skip-one feature: each lists how far back its
+    words lie. Each is hashed into at least ``weights_per_token`` weights per training token, in one shard
+    per ``shard_tokens``. A stage is trained on top of the earlier ones, by one pass over all texts in
+    ``steps`` batches. After each, a weight moves by ``learning_rate`` times its gradient, over the
+    curvature so far plus ``prior``.
     """
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
-    hash_bits: int = 15
-    shortlist: int = 2**18
+    weights_per_token: int = 1
+    shard_tokens: int = 2**19
     steps: int = 6
     learning_rate: float = 0.6
     prior: float = 10.0
 
 
+class Stage(NamedTuple):
+    """Templates with the same first word. ``reach`` is how far back any template of the model looks."""
+
+    templates: tuple[tuple[int, ...], ...]
+    reach: int
+    shards: int
+
+    @property
+    def token_type(self) -> np.dtype:
+        """A token's text, and the ranks of its word and of those before it."""
+        return np.dtype([("serial", np.int64), ("ranks", np.int32, (self.reach + 1,))])
+
+    def shards_of(self, ranks: np.ndarray) -> np.ndarray:
+        return ranks[:, self.templates[0][0]] % self.shards
+
+    def predictor(self, classes: Classes, ranks: np.ndarray, shifts: bytes) -> Predictor:
+        histories = (reduce(chain, ranks.T[list(template)].astype(np.uint64)) for template in self.templates)
+        features = [(scramble(history) >> 2).view(np.int64) for history in histories]
+        return Predictor(classes, ranks[:, 0].copy(), features, np.frombuffer(shifts, np.float16))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``count`` of every training ``word``, by its 64-bit hash."""
+    """``vocabulary`` has the ``count`` of every training ``word``, by its 64-bit hash.
+
+    ``ranked`` has the same from the commonest word down, and ``total`` is the sum of count + 1 over all
+    words and one unknown word. ``weights`` has one table per stage.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
-    parameters: Parameters
+    total: int
+    ranked: Broadcast
+    classes: Broadcast
+    stages: Sequence[Stage]
+    weights: Sequence[DataFrame]
 
 
 def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
@@ -61,26 +97,25 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
 
     A null text is just an end. Without rows, the model knows no word and gives every text score 0.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     counted = docs.select("text").mapInArrow(_count_tokens, "word long, count long")
-    vocabulary = settle(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    train_tokens = vocabulary.frame.agg(F.sum("count")).first()[0] or 0
-    shortlist = _commonest(vocabulary.frame, settings.shortlist)
-    weights = np.zeros((2, len(settings.templates), 2**settings.hash_bits, WIDTH), np.float32)
-    words, counts = shortlist["word"].to_numpy().view(np.uint64), shortlist["count"].to_numpy()
-    parameters = Parameters(words, counts, train_tokens + vocabulary.rows + 1, settings.templates, weights)
-
-    tasks = min(math.ceil(train_tokens / (settings.steps * _TOKENS_PER_TASK)), shuffle_partitions(spark))
-    step_of_row = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(settings.steps))
-    curvature, limit = np.full(weights.shape, settings.prior, np.float32), _LARGEST_LOGIT / len(settings.templates)
-    for step in range(settings.steps if train_tokens else 0):
-        shared = spark.sparkContext.broadcast(tuple(parameters))
-        batch = docs.where(step_of_row == step).select("text").coalesce(tasks)
-        observed, expected = _outcome_counts(batch, shared, weights.size).reshape(2, *weights.shape)
-        shared.destroy()
-        curvature += (observed + expected) / 2
-        np.clip(weights + settings.learning_rate * (observed - expected) / curvature, -limit, limit, out=weights)
-    return LanguageModel(vocabulary.frame, train_tokens, parameters)
+    vocabulary = settle(counted.groupBy("word").agg(F.sum("count").alias("count"))).frame
+    in_order = vocabulary.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    words, counts = in_order["word"].to_numpy().view(np.uint64), in_order["count"].to_numpy()
+    ranked, classes = context.broadcast((words, counts)), context.broadcast(tuple(split_into_classes(counts)))
+
+    train_tokens, stages, weights = int(counts.sum()), [], []
+    if train_tokens:
+        reach, shards = max(map(max, settings.templates)), math.ceil(train_tokens / settings.shard_tokens)
+        stages = [Stage(tuple(own), reach, shards) for _, own in groupby(sorted(settings.templates), itemgetter(0))]
+        loads = np.bincount(np.arange(len(counts)) % shards, counts, shards)
+        step = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(settings.steps))
+        texts = _with_ranks(docs.select(step.alias("step"), "text"), ranked)
+        texts = settle(texts.selectExpr("0L AS serial", "step", "ranks")).frame
+        for stage in stages:
+            parcels = _through_stages(texts, classes, stages, weights)
+            weights.append(settle(_fit_stage(parcels, classes, stage, loads, settings)).frame)
+    return LanguageModel(vocabulary, train_tokens, train_tokens + len(words) + 1, ranked, classes, stages, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -91,88 +126,169 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     its end token. Null and repeated ids keep their own rows. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model.parameters))
+    texts = _with_ranks(docs.select(F.col("doc_id").cast("long"), "text"), model.ranked)
+    texts = settle(texts.withColumn("serial", F.monotonically_increasing_id())).frame
+    scored = texts.join(_gains(texts, model), "serial") if model.stages else texts.withColumn("gain", F.lit(0.0))
+    base = F.col("log_counts") - F.col("n_tokens") * math.log10(model.total)
+    score = base + F.col("gain")
+    return scored.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), score.alias("score"))
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch["text"]
+        tokens = [tokens_of(texts[part]).values.view(np.int64) for part in text_slices(texts)]
+        yield pa.record_batch(pc.value_counts(pa.chunked_array(tokens, pa.int64())).flatten(), ["word", "count"])
+
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters = Parameters(*shared.value)
-        predictor, log_counts = Predictor(parameters), np.log10(np.append(parameters.counts, 0) + 1)
+def _with_ranks(texts: DataFrame, ranked: Broadcast) -> DataFrame:
+    """Keep the first column, and replace ``text`` by its tokens' packed ``ranks`` and their unigram sums."""
+    kept = texts.columns[0]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts = ranked.value
+        index, log_counts = pd.Index(words), np.log10(np.append(counts, 0) + 1)
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
             tokens = tokens_of(part["text"])
-            ranks, firsts = predictor.ranks(tokens), tokens.offsets[:-1]
+            ranks, firsts = index.get_indexer(tokens.values) % len(log_counts), tokens.offsets[:-1]
             yield pa.record_batch(
                 {
-                    "doc_id": part["doc_id"],
+                    kept: part[kept],
                     "n_tokens": tokens.lengths,
+                    "n_known": np.add.reduceat(ranks < len(words), firsts),
                     "log_counts": np.add.reduceat(log_counts[ranks], firsts),
-                    "gain": np.add.reduceat(predictor.context_gains(tokens, ranks), firsts),
-                    "rare": lists_of(tokens.values[ranks < 0].view(np.int64), np.add.reduceat(ranks < 0, firsts)),
+                    "ranks": _packed(ranks.astype(np.int32), tokens.offsets),
                 }
             )
 
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, n_tokens long, log_counts double, gain double, rare array<long>"
-    )
-    scored = settle(scored.withColumn("serial", F.monotonically_increasing_id())).frame
-    # Only words beyond the shortlist are joined, so no common word becomes a hot key.
-    rare = settle(
-        scored.select("serial", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("serial")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
-    ).frame
-    base = F.expr("log_counts + nvl(rare_log_counts, 0)") - F.col("n_tokens") * math.log10(model.parameters.total)
-    return scored.withColumn("n_rare", F.size("rare")).join(rare, "serial", "left").select(
-        "doc_id",
-        "n_tokens",
-        F.expr("n_tokens - n_rare + nvl(rare_known, 0) AS n_known"),
-        base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+    return texts.mapInArrow(look_up, f"{kept} long, n_tokens long, n_known long, log_counts double, ranks binary")
+
+
+def _through_stages(
+    texts: DataFrame, classes: Broadcast, stages: Sequence[Stage], weights: Sequence[DataFrame]
+) -> DataFrame:
+    """All tokens, in parcels for the first stage that has no ``weights`` here."""
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["ranks"], 2**21)):
+            ranks, lengths = np.frombuffer(_joined(part["ranks"]), np.int32), pc.binary_length(part["ranks"])
+            lengths = lengths.to_numpy() // ranks.itemsize
+            ends = np.cumsum(lengths)
+            position = np.arange(len(ranks)) - np.repeat(ends - lengths, lengths)
+            tokens = np.empty(len(ranks), stages[0].token_type)
+            tokens["serial"] = np.repeat(part["serial"].to_numpy(), lengths)
+            # The last token is an end, which also stands for the words before a text.
+            for back in range(stages[0].reach + 1):
+                tokens["ranks"][:, back] = np.where(position >= back, np.roll(ranks, back), ranks[-1])
+            steps = np.repeat(part["step"].to_numpy(), lengths)
+            yield _parcels(stages[0], steps, tokens, np.empty(0, np.float16), np.zeros(len(tokens), np.int64))
+
+    parcels = texts.mapInArrow(post, _PARCEL)
+    for (stage, following), table in zip(pairwise(stages), weights):
+        parcels = _passed_on(parcels.union(table), classes, stage, following)
+    return parcels
+
+
+def _passed_on(parcels: DataFrame, shared: Broadcast, stage: Stage, following: Stage) -> DataFrame:
+    def shift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = Classes(*shared.value)
+        for _, step, tokens, predictor, weights in _opened(batches, classes, stage):
+            depths = classes.depths[predictor.ranks].astype(np.int64)
+            yield _parcels(following, step, tokens, predictor.shifted(weights), depths)
+
+    return _by_shard(parcels, stage).mapInArrow(shift, _PARCEL)
+
+
+def _fit_stage(
+    parcels: DataFrame, shared: Broadcast, stage: Stage, loads: np.ndarray, settings: ModelSettings
+) -> DataFrame:
+    """Each shard's weights, as many as its load of tokens calls for. It meets every token that uses them."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limit = _LARGEST_LOGIT / len(settings.templates)
+        for shard, own in groupby(_opened(batches, Classes(*shared.value), stage), itemgetter(0)):
+            shape = len(stage.templates), 2 ** int(settings.weights_per_token * loads[shard]).bit_length()
+            weights, curvature = np.zeros(shape, np.float32), np.full(shape, settings.prior, np.float32)
+            for _, batch in groupby(own, itemgetter(1)):
+                slopes = np.zeros(shape, complex)
+                for *_, predictor, _ in batch:
+                    predictor.add_slopes(weights, slopes)
+                curvature += slopes.imag
+                np.clip(weights + settings.learning_rate * slopes.real / curvature, -limit, limit, out=weights)
+            blocks = weights.reshape(-1, min(_WEIGHTS_PER_BLOCK, shape[1]))
+            for step, block in enumerate(blocks, -len(blocks)):
+                address = {"shard": np.int32([shard]), "step": np.int32([step])}
+                yield pa.record_batch(address | {"tokens": [b""], "values": [block.tobytes()]})
+
+    return _by_shard(parcels, stage).mapInArrow(fit, _PARCEL)
+
+
+def _gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each ``serial``, the ``gain`` of its text's log10 probability over the unigram model's."""
+    shared, stage = model.classes, model.stages[-1]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, tokens, predictor, weights in _opened(batches, Classes(*shared.value), stage):
+            owners, serials = pd.factorize(tokens["serial"].copy())
+            yield pa.record_batch({"serial": serials, "gain": np.bincount(owners, predictor.context_gains(weights))})
+
+    texts = texts.selectExpr("serial", "0L AS step", "ranks")
+    parcels = _through_stages(texts, shared, model.stages, model.weights[:-1]).union(model.weights[-1])
+    gains = _by_shard(parcels, stage).mapInArrow(add_up, "serial long, gain double")
+    # Decimals add up alike in any order, so equal texts get equal scores.
+    return settle(gains.groupBy("serial").agg(F.expr("double(sum(cast(gain AS decimal(28, 12)))) AS gain"))).frame
+
+
+def _by_shard(parcels: DataFrame, stage: Stage) -> DataFrame:
+    tasks = min(stage.shards, shuffle_partitions(parcels.sparkSession))
+    return parcels.repartitionById(tasks, "shard").sortWithinPartitions("shard", "step")
+
+
+def _parcels(
+    stage: Stage, steps: np.ndarray | int, tokens: np.ndarray, shifts: np.ndarray, lengths: np.ndarray
+) -> pa.RecordBatch:
+    """One row per shard of ``stage`` and step. ``lengths`` tells how many of the ``shifts`` each token has."""
+    addresses = stage.shards_of(tokens["ranks"]).astype(np.int64) << 32 | steps
+    order = np.argsort(addresses)
+    addresses, offsets = addresses[order], np.concatenate([[0], np.cumsum(lengths[order])])
+    moved = np.repeat(np.cumsum(lengths)[order] - offsets[1:], lengths[order])
+    moved += np.arange(len(moved))
+    starts = run_starts(addresses)
+    edges = np.append(starts, len(tokens))
+    return pa.record_batch(
+        {
+            "shard": (addresses[starts] >> 32).astype(np.int32),
+            "step": addresses[starts].astype(np.int32),
+            "tokens": _packed(tokens.take(order), edges),
+            "values": _packed(shifts.take(moved), offsets[edges]),
+        }
     )
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch["text"]
-        tokens = [tokens_of(texts[part]).values.view(np.int64) for part in text_slices(texts)]
-        yield pa.record_batch(pc.value_counts(pa.chunked_array(tokens, pa.int64())).flatten(), ["word", "count"])
-
-
-def _commonest(vocabulary: DataFrame, size: int) -> pa.Table:
-    """The commonest words in order. Counting words per power of two first spares sorting the long tail."""
-    magnitudes = vocabulary.groupBy(F.length(F.bin("count"))).count().collect()
-    least, taken = 0, 0
-    for bits, words in sorted(magnitudes, reverse=True):
-        if taken < size:
-            least, taken = 2 ** (bits - 1), taken + words
-    return vocabulary.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size).toArrow()
+def _opened(batches: Iterator[pa.RecordBatch], classes: Classes, stage: Stage) -> Iterator[tuple]:
+    """Runs of sorted parcels, as shard, step, tokens, their predictor and the weights that came before them."""
 
-
-def _outcome_counts(texts: DataFrame, shared: Broadcast, size: int) -> np.ndarray:
-    """The observed and the expected count behind every weight, summed by Spark in blocks."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predictor, counts = Predictor(Parameters(*shared.value)), np.zeros((2, size))
+    def runs() -> Iterator[tuple[int, int, bytes, bytes]]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
-                predictor.count_outcomes(tokens_of(batch["text"][part]), *counts)
-        for first in range(0, size, _WEIGHTS_PER_BLOCK):
-            yield _block(first, counts[:, first : first + _WEIGHTS_PER_BLOCK])
-
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (_counts_in(block).astype(float) for batch in batches for block in batch["counts"])
-        yield _block(key[0].as_py(), sum(blocks))
+            shards, steps = (batch[name].to_numpy().astype(np.int64) for name in ("shard", "step"))
+            for start, end in pairwise([*run_starts((shards << 32) + steps), len(batch)]):
+                yield shards[start], steps[start], *(_joined(batch[name][start:end]) for name in ("tokens", "values"))
 
-    schema, totals = "first long, counts binary", np.zeros((2, size), np.float32)
-    with frugally(texts.sparkSession):
-        summed = texts.mapInArrow(count, schema).groupBy("first").applyInArrow(add, schema).toArrow()
-    for first, block in zip(summed["first"].to_pylist(), summed["counts"]):
-        totals[:, first : first + _WEIGHTS_PER_BLOCK] = _counts_in(block)
-    return totals
+    for shard, own in groupby(runs(), itemgetter(0)):
+        blocks = bytearray()
+        for _, step, packed, values in own:
+            if step < 0:
+                blocks += values
+            else:
+                tokens = np.frombuffer(packed, stage.token_type)
+                weights = np.frombuffer(blocks, np.float32).reshape(len(stage.templates), -1)
+                yield shard, step, tokens, stage.predictor(classes, tokens["ranks"], values), weights
 
 
-def _block(first: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"first": [first], "counts": [counts.astype(np.float32).tobytes()]})
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(edges * values.itemsize), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).cast(pa.binary())
 
 
-def _counts_in(block: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(block.as_buffer(), np.float32).reshape(2, -1)
+def _joined(packed: pa.Array) -> bytes:
+    return b"".join(packed.to_pylist())

@@ -1,27 +1,23 @@
-"""The arithmetic of a hashed maximum-entropy language model, on one batch of texts.
+"""The arithmetic of a hashed maximum-entropy language model, on one batch of tokens.
 
 The design follows Mikolov et al., "Strategies for training large scale neural network language
-models", 2011. A word is predicted in two softmaxes, its class and then its output within the class.
-Each feature of the history selects one row of weights for each, by hashing. Frequent words have an
-output to themselves; rarer ones share one by frequency and divide it in proportion to their counts.
+models", 2011. The softmax is factored into classes within classes, two at a time, until a class is one
+word. Each feature of the history selects one weight for each of those decisions, by hashing.
 """
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from riskloom.llm.words import Hashes, chain, scramble, word_hashes
+from riskloom.llm.words import Hashes, word_hashes
 from riskloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # The token that ends a text, and stands for the words before its start.
 END = np.uint64(0)
-# There are this many classes, each with this many outputs.
-WIDTH = 16
 
 _TOKENS_AT_ONCE = 4096
 
@@ -31,97 +27,94 @@ def tokens_of(texts: pa.Array) -> Hashes:
     return Hashes(np.insert(words.values, words.offsets[1:], END), words.lengths + 1)
 
 
-class Parameters(NamedTuple):
-    """A model's arrays, whose sizes are fixed by its settings.
+class Classes(NamedTuple):
+    """A tree whose leaves are the ranks of all words, from the commonest down to one unknown word.
 
-    ``words`` and ``counts`` are the shortlist from the commonest word down, and ``total`` is the sum of
-    count + 1 over all words and one unknown word. A template lists how far back a feature's words lie.
-    ``weights`` is indexed by softmax, template, hashed feature and outcome.
+    A class is a range of ranks, and is named by the first rank of its upper half. ``halves`` names its
+    two halves, with 0 for a single word, and ``priors`` has the upper one's add-one unigram log odds.
+    ``depths`` is the number of decisions that lead to each word.
     """
 
-    words: np.ndarray
-    counts: np.ndarray
-    total: int
-    templates: tuple[tuple[int, ...], ...]
-    weights: np.ndarray
-
-
-class Softmax(NamedTuple):
-    """One softmax at a stretch of tokens: the weight rows it used, what it predicted, and what came."""
-
-    tokens: slice
-    rows: list[np.ndarray]
-    probabilities: np.ndarray
-    outcomes: np.ndarray
-
-
-class Predictor:
-    """With all weights zero, this is the add-one unigram model."""
-
-    def __init__(self, parameters: Parameters):
-        self._templates, self._rows = parameters.templates, parameters.weights.shape[2]
-        self._weights = parameters.weights.reshape(-1, WIDTH)
-        self._shortlist = pd.Index(parameters.words)
+    root: int
+    halves: np.ndarray
+    priors: np.ndarray
+    depths: np.ndarray
+
+
+def split_into_classes(counts: np.ndarray) -> Classes:
+    """Halve the words by their mass again and again, so that common words take few decisions."""
+    size = len(counts) + 1
+    below = np.concatenate([[0], np.cumsum(np.append(counts, 0) + 1)])
+    halves, priors, depths = np.zeros(2 * size, np.int32), np.zeros(size, np.float32), np.zeros(size, np.uint8)
+    low, high, seats, depth = np.array([0]), np.array([size]), np.array([0]), 0
+    while len(low):
+        several = high - low > 1
+        depths[low[~several]] = depth
+        low, high, seats = low[several], high[several], seats[several]
+        middle = np.clip(np.searchsorted(below, (below[low] + below[high]) // 2), low + 1, high - 1)
+        halves[seats] = middle
+        priors[middle] = np.log((below[high] - below[middle]) / (below[middle] - below[low]))
+        low, high, seats = np.append(low, middle), np.append(middle, high), np.append(2 * middle, 2 * middle + 1)
+        depth += 1
+    return Classes(int(halves[0]), halves, priors, depths)
+
+
+class Predictor(NamedTuple):
+    """Predicts the words of ``ranks`` from their ``features``, one hash per template and token.
+
+    ``shifts`` is what other templates add to the log odds of each token's decisions, or is empty.
+    Weights are indexed by template and hash. With no shifts and all weights zero, this is the add-one
+    unigram model.
+    """
 
-        # Half the outputs go to single words, and the last to all words beyond the shortlist.
-        masses, own, last = parameters.counts + 1.0, WIDTH**2 // 2, WIDTH**2 - 1
-        bands = (np.cumsum(masses[own:]) - masses[own:]) * (last - own) // masses[own:].sum()
-        self._outputs = np.concatenate([np.arange(min(own, len(masses))), own + bands, [last]]).astype(int)
-        shares = np.bincount(self._outputs, np.append(masses, parameters.total - masses.sum())) / parameters.total
-        self._unigram = shares.reshape(WIDTH, WIDTH)
+    classes: Classes
+    ranks: np.ndarray
+    features: list[np.ndarray]
+    shifts: np.ndarray
 
-    def ranks(self, tokens: Hashes) -> np.ndarray:
-        """Each token's place in the shortlist, or -1."""
-        return self._shortlist.get_indexer(tokens.values)
+    def shifted(self, weights: np.ndarray) -> np.ndarray:
+        """The ``shifts`` for the next templates. Rounding them leaves the sum of all probabilities at one."""
+        return np.concatenate([shifts.astype(np.float16) for *_, shifts in self._decisions(weights)])
 
-    def context_gains(self, tokens: Hashes, ranks: np.ndarray) -> np.ndarray:
+    def context_gains(self, weights: np.ndarray) -> np.ndarray:
         """By how much each token's log10 probability exceeds that of the unigram model."""
-        ratios = 1 / self._unigram.ravel()[self._outputs[ranks]]
-        for softmax in self._softmaxes(tokens, ranks):
-            ratios[softmax.tokens] *= softmax.probabilities[np.arange(len(softmax.outcomes)), softmax.outcomes]
-        return np.log10(ratios)
-
-    def count_outcomes(self, tokens: Hashes, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add to two flat arrays like the weights, whose difference is the gradient of the log-likelihood."""
-        # Seen as complex numbers, two columns are added in one step.
-        pairs, columns = expected.view(np.complex128), np.arange(WIDTH // 2)
-        for softmax in self._softmaxes(tokens, self.ranks(tokens)):
-            predicted = softmax.probabilities.astype(float).view(np.complex128).ravel()
-            for rows in softmax.rows:
-                np.add.at(observed, rows * WIDTH + softmax.outcomes, 1.0)
-                np.add.at(pairs, (rows[:, None] * len(columns) + columns).ravel(), predicted)
-
-    def _softmaxes(self, tokens: Hashes, ranks: np.ndarray) -> Iterator[Softmax]:
-        features = self._features(tokens)
-        classes, members = np.divmod(self._outputs[ranks], WIDTH)
-        member_priors = self._unigram.astype(np.float32)
-        class_prior = member_priors.sum(axis=1)
-        for start in range(0, len(ranks), _TOKENS_AT_ONCE):
+        gains = []
+        for firsts, upper, _, priors, shifts in self._decisions(weights):
+            against = 1 - 2 * upper.astype(np.float32)
+            ratios = (1 + np.exp(against * priors)) / (1 + np.exp(against * (priors + shifts)))
+            gains.append(np.add.reduceat(np.log(ratios), firsts, dtype=float))
+        return np.concatenate(gains) / np.log(10)
+
+    def add_slopes(self, weights: np.ndarray, slopes: np.ndarray) -> None:
+        """Add the log-likelihood's gradient to the real parts of ``slopes``, and its curvature to the imaginary."""
+        for _, upper, slots, priors, shifts in self._decisions(weights):
+            chances = 1 / (1 + np.exp(-priors - shifts))
+            both = np.empty(len(upper), complex)
+            both.real, both.imag = upper - chances, chances * (1 - chances)
+            for table, own in zip(slopes, slots):
+                np.add.at(table, own, both)
+
+    def _decisions(self, weights: np.ndarray) -> Iterator[tuple]:
+        """For a stretch of tokens: where each one's decisions begin, and their outcomes, slots, priors and shifts."""
+        done = 0
+        for start in range(0, len(self.ranks), _TOKENS_AT_ONCE):
             part = slice(start, start + _TOKENS_AT_ONCE)
-            yield self._softmax(0, part, [feature[part] for feature in features], class_prior, classes[part])
-            within = [feature[part] + classes[part] for feature in features]
-            yield self._softmax(1, part, within, member_priors.take(classes[part], axis=0), members[part])
-
-    def _softmax(self, level: int, part: slice, features: list, prior: np.ndarray, outcomes: np.ndarray) -> Softmax:
-        first = level * len(features)
-        rows = [(feature & (self._rows - 1)) + table * self._rows for table, feature in enumerate(features, first)]
-        odds = self._weights.take(rows[0], axis=0)
-        for more in rows[1:]:
-            odds += self._weights.take(more, axis=0)
-        np.exp(odds, out=odds)
-        odds *= prior
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return Softmax(part, rows, odds, outcomes)
-
-    def _features(self, tokens: Hashes) -> list[np.ndarray]:
-        """For each template, the hash of its words at every token."""
-        position = np.arange(len(tokens.values)) - np.repeat(tokens.offsets[:-1], tokens.lengths)
-        distances = {distance for template in self._templates for distance in template}
-        back = {steps: np.where(position >= steps, np.roll(tokens.values, steps), END) for steps in distances}
-        features = []
-        for first, *others in self._templates:
-            history = back[first]
-            for distance in others:
-                history = chain(history, back[distance])
-            features.append((scramble(history) >> 2).view(np.int64))
-        return features
+            depths = self.classes.depths[self.ranks[part]].astype(np.int64)
+            firsts = np.cumsum(depths) - depths
+            met = self._classes_met(self.ranks[part], firsts, depths)
+            slots = [(np.repeat(feature[part], depths) + met) & (weights.shape[1] - 1) for feature in self.features]
+            shifts = sum(table.take(own) for table, own in zip(weights, slots))
+            if len(self.shifts):
+                shifts += self.shifts[done : done + len(met)]
+            done += len(met)
+            yield firsts, np.repeat(self.ranks[part], depths) >= met, slots, self.classes.priors.take(met), shifts
+
+    def _classes_met(self, ranks: np.ndarray, firsts: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """The classes from the root to each word, end to end."""
+        deepest_first = np.argsort(-depths)
+        ranks, firsts = ranks[deepest_first], firsts[deepest_first]
+        met, at = np.empty(depths.sum(), np.int64), np.full(len(ranks), self.classes.root)
+        for level, going in enumerate(len(ranks) - np.cumsum(np.bincount(depths))[:-1]):
+            met[firsts[:going] + level] = at = at[:going].astype(np.int64)
+            at = self.classes.halves.take(2 * at + (ranks[:going] >= at))
+        return met

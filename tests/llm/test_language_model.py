@@ -9,11 +9,11 @@ import pytest
 
 from riskloom.llm import queries
 from riskloom.llm.language_model import ModelSettings, fit_language_model, score_documents
-from riskloom.llm.maxent import Predictor, tokens_of
+from riskloom.llm.maxent import Classes, tokens_of
 from tests.llm.support import ODD_TEXTS, VOCABULARY, documents, lower_words, prose, with_clashing
 from tests.support import column, records
 
-SMALL = ModelSettings(hash_bits=12, shortlist=400, steps=3)
+SMALL = ModelSettings(shard_tokens=4_000, steps=3)
 
 
 def patterned(seed, distance):
@@ -33,9 +33,38 @@ def model(spark):
     return fit_language_model(documents(spark, TRAINING), SMALL)
 
 
+def weights_of(model):
+    """For each stage, the weights of each shard."""
+    found = []
+    for stage, table in zip(model.stages, model.weights, strict=True):
+        blocks = records(table, "shard", "step")
+        shards = (b"".join(row["values"] for row in blocks if row["shard"] == at) for at in range(stage.shards))
+        found.append([np.frombuffer(shard, np.float32).reshape(len(stage.templates), -1) for shard in shards])
+    return found
+
+
+def windows(model, text):
+    """The rank of each token and of the two before it."""
+    known = model.ranked.value[0].tolist()
+    tokens = [0, 0, *tokens_of(pa.array([text])).values.tolist()]
+    ranks = [known.index(token) if token in known else len(known) for token in tokens]
+    return np.column_stack([ranks[2:], ranks[1:-1], ranks[:-2]])
+
+
+def gains_one_by_one(model, rows):
+    classes, weights, gains = Classes(*model.classes.value), weights_of(model), []
+    for ranks in np.array(rows)[:, None]:
+        shifts = b""
+        for stage, shards in zip(model.stages, weights):
+            predictor, own = stage.predictor(classes, ranks, shifts), shards[stage.shards_of(ranks)[0]]
+            shifts = predictor.shifted(own).tobytes()
+        gains.extend(predictor.context_gains(own))
+    return np.array(gains)
+
+
 def test_base_scores_use_the_counts_of_all_words(spark, model):
     counts = Counter(token for text in TRAINING for token in [*lower_words(text), None])
-    assert model.train_tokens == counts.total() and len(counts) > SMALL.shortlist
+    assert model.train_tokens == counts.total() and model.vocabulary.count() == len(counts) > 400
     texts = [*ODD_TEXTS, "never seen", prose(100, 100_000)]
     for text, row in zip(texts, records(score_documents(documents(spark, texts), model), "doc_id"), strict=True):
         found = [counts[token] for token in [*lower_words(text), None]]
@@ -47,25 +76,46 @@ def test_base_scores_use_the_counts_of_all_words(spark, model):
 def test_the_probabilities_of_all_next_tokens_sum_to_one(model):
     counts = Counter(token for text in TRAINING for token in [*lower_words(text), ""]) | Counter()
     counts["unknown"] = 0
-    tokens = tokens_of(pa.array([f"{VOCABULARY[0]} {VOCABULARY[1]} {word}" for word in counts]))
-    predictor = Predictor(model.parameters)
-    gains = predictor.context_gains(tokens, predictor.ranks(tokens))[tokens.offsets[:-1] + 2]
+    gains = gains_one_by_one(model, [windows(model, f"{VOCABULARY[0]} {VOCABULARY[1]} {word}")[2] for word in counts])
     assert np.abs(gains).max() > 0.01
-    assert (10**gains * (np.array(list(counts.values())) + 1)).sum() == pytest.approx(model.parameters.total, rel=1e-5)
+    assert (10**gains * (np.array(list(counts.values())) + 1)).sum() == pytest.approx(model.total, rel=1e-5)
 
 
-def test_the_counts_give_the_gradient_of_the_likelihood(model):
-    tokens, weights = tokens_of(pa.array([prose(5, 300)])), model.parameters.weights
-    counts = np.zeros((2, weights.size))
-    Predictor(model.parameters).count_outcomes(tokens, *counts)
+def test_a_score_adds_up_the_gains_of_its_tokens(spark, model):
+    texts = [prose(5, 300), "", f"never {prose(70, 20)} seen"]
+    scored = records(score_documents(documents(spark, texts), model), "doc_id")
+    found = [row["score"] - row["base_score"] for row in scored]
+    assert found == pytest.approx([gains_one_by_one(model, windows(model, text)).sum() for text in texts], abs=1e-5)
+
+
+@pytest.mark.parametrize("stage", [0, 1])
+def test_the_counts_give_the_gradient_of_the_likelihood(model, stage):
+    predictor = model.stages[stage].predictor(Classes(*model.classes.value), windows(model, prose(5, 300)), b"")
+    weights = weights_of(model)[stage][0]
+    slopes = np.zeros(weights.shape, complex)
+    predictor.add_slopes(weights, slopes)
     direction = np.random.default_rng(1).normal(size=weights.shape).astype(np.float32)
 
     def likelihood(step):
-        moved = Predictor(model.parameters._replace(weights=weights + step * direction))
-        return math.log(10) * moved.context_gains(tokens, moved.ranks(tokens)).sum()
+        return math.log(10) * predictor.context_gains(weights + step * direction).sum()
 
     slope = (likelihood(0.01) - likelihood(-0.01)) / 0.02
-    assert (counts[0] - counts[1]) @ direction.ravel() == pytest.approx(slope, rel=0.01)
+    assert (slopes.real * direction).sum() == pytest.approx(slope, rel=0.01)
+
+
+def test_context_tells_apart_rare_words_of_equal_frequency(spark):
+    pairs = [f"a{number} b{number}" for number in range(1_000)]
+    training = [" ".join(random.Random(seed).sample(pairs, len(pairs))) for seed in range(60)]
+    texts = [f"a{first} b{second}" for first in range(10) for second in range(1_000)]
+    scored = score_documents(documents(spark, texts), fit_language_model(documents(spark, training)))
+    scores = np.reshape(column(scored, "score", "doc_id"), (10, 1_000))
+    assert (scores - np.median(scores, axis=0)).argmax(axis=1).tolist() == list(range(10))
+
+
+def test_the_tables_grow_with_the_training_tokens(spark, model):
+    for fitted in (model, fit_language_model(documents(spark, TRAINING * 4), SMALL)):
+        for shards in weights_of(fitted):
+            assert fitted.train_tokens < sum(shard.shape[1] for shard in shards) <= 2 * fitted.train_tokens
 
 
 @pytest.mark.parametrize("distance", [1, 2], ids=["bigram", "skip"])
@@ -80,7 +130,8 @@ def test_context_is_learned_and_carries_over_to_unseen_texts(spark, distance):
 
 def test_the_model_does_not_depend_on_partitions(spark, model):
     again = fit_language_model(documents(spark, TRAINING).repartition(3), SMALL)
-    np.testing.assert_allclose(again.parameters.weights, model.parameters.weights, atol=1e-5)
+    for found, expected in zip(weights_of(again), weights_of(model), strict=True):
+        np.testing.assert_allclose(np.hstack(found), np.hstack(expected), atol=1e-5)
 
 
 def test_repeats_null_ids_clashing_columns_and_no_rows(spark, model):
