@@ -54,12 +54,12 @@ class References:
     char_shares: list[float] | None
 
 
-def fit_references(docs: DataFrame, common_words: int = 24, longest: int = 4, min_documents: int = 10) -> References:
+def fit_references(docs: DataFrame, common_words: int = 24, min_documents: int = 10) -> References:
     """Learn what is usual in each ``lang`` from all its documents.
 
     A character class gets its median share per document, to a thousandth, which junk does not move.
-    The word histogram has a bin for each of the language's function words, the commonest ones of at most
-    ``longest`` letters, and one for all other words.
+    The word histogram has a bin for each of the language's commonest words of letters, whatever their
+    length, and one for all other words. Words count in lower case and without punctuation or symbols.
 
     A null language, or one with fewer than ``min_documents`` texts, gets no reference of its own.
     """
@@ -72,12 +72,11 @@ def fit_references(docs: DataFrame, common_words: int = 24, longest: int = 4, mi
         )
     ).frame.where(F.col("documents") >= min_documents)
 
-    # The empty term counts all of a text's words at once, so that the long ones need not be grouped.
-    split = texts.where(F.col("lang").isNotNull()).select("lang", words_of(F.col("text")).alias("words"))
-    terms = split.withColumn("n", F.size("words")).selectExpr("lang", "n", "explode(array_append(words, '')) AS term")
-    short = terms.where(F.length("term") <= longest).groupBy("lang", "term")
-    frequencies = settle(short.agg(F.expr("sum(if(term = '', n, 1)) AS count")))
-    totals = frequencies.frame.where("term = ''").select("lang", F.col("count").alias("total"))
+    spelled = texts.where(F.col("lang").isNotNull()).select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    # Counting first means that each spelling is normalised only once.
+    terms = spelled.groupBy("lang", "word").count().groupBy("lang", _normalised(F.col("word")).alias("term"))
+    frequencies = settle(terms.agg(F.sum("count").alias("count")))
+    totals = frequencies.frame.groupBy("lang").agg(F.sum("count").alias("total"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "term"))
     commonest = (
         frequencies.frame.where(F.col("term").rlike(r"\A[\p{L}\p{M}]+\z"))
@@ -125,7 +124,7 @@ def judge_quality(
         let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).alias("n_dup_lines"),
         _repeated_words(words, F.col("marks")).alias("n_repeat_words"),
         _character_counts().alias("char_counts"),
-        F.when(F.col("common_words").isNotNull(), _common_word_counts(words)).alias("word_counts"),
+        F.when(F.col("common_words").isNotNull(), _common_word_counts(text, words)).alias("word_counts"),
     )
     pooled = F.lit(references.char_shares).cast("array<double>")
     profiled = rows.select(
@@ -180,11 +179,16 @@ def _shares(counts: Column) -> Column:
     return let(counts, lambda own: let(_total(own), lambda total: F.transform(own, lambda n: F.try_divide(n, total))))
 
 
-def _common_word_counts(words: Column) -> Column:
+def _normalised(text: Column) -> Column:
+    """In lower case, with nothing but letters, marks, digits and the white space between words."""
+    return F.regexp_replace(F.lower(text), rf"[^{_LATIN_LOWER_CASE} \s\p{{L}}\p{{M}}\p{{N}}]+", "")
+
+
+def _common_word_counts(text: Column, words: Column) -> Column:
     """How often each of the ``common_words`` occurs, and then all other words together."""
 
     def places(listed: Column) -> Column:
-        return F.array_remove(F.transform(words, lambda word: F.find_in_set(word, listed)), 0)
+        return F.array_remove(F.transform(words_of(_normalised(text)), lambda term: F.find_in_set(term, listed)), 0)
 
     def count(found: Column) -> Column:
         bins = F.transform("common_words", lambda _, index: F.size(found) - F.size(F.array_remove(found, index + 1)))

@@ -20,7 +20,7 @@ def in_language(spark, texts):
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return fit_references(in_language(spark, CORPUS), longest=len(VOCABULARY[0]))
+    return fit_references(in_language(spark, CORPUS))
 
 
 def plain_counts(text):
@@ -69,13 +69,22 @@ def test_distances_are_jensen_shannon_distances_to_the_corpus(spark, references)
     assert row["word_distance"] == pytest.approx(expected)
 
 
-def test_function_words_are_the_commonest_short_words_of_letters(spark):
+def test_function_words_are_the_commonest_words_of_letters_of_any_length(spark):
     texts = ["lengthy | so, lengthy | so, lengthy | so, и и à"] * 10
     (found,) = records(fit_references(in_language(spark, texts)).languages.frame)
-    assert (found["common_words"], found["word_shares"]) == (["и", "à"], [2 / 12, 1 / 12, 9 / 12])
+    assert found["common_words"] == ["lengthy", "so", "и", "à"]
+    assert found["word_shares"] == [3 / 12, 3 / 12, 2 / 12, 1 / 12, 3 / 12]
     assert found["char_shares"] == pytest.approx([30 / 47, 11 / 47, 0, 0, 0, 3 / 47, 3 / 47], abs=1e-3)
 
 
+def test_case_and_punctuation_do_not_hide_a_common_word(spark, references):
+    text = prose(77, 300)
+    # Deliberately corrupted texts, made up for the test.
+    texts = [text, text.title(), " ".join(f"«{word}»," for word in text.split())]
+    plain, *others = column(judge_quality(in_language(spark, texts), references), "word_distance", "doc_id")
+    assert plain < 0.3 and others == [plain, plain]
+
+
 def test_divergent_texts_go_unless_they_are_too_short_to_tell(spark, references):
     text = prose(77, 300)
     # Deliberately corrupted texts, made up for the test.
