@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import array_literal
 from riskloom.llm.frames import ROW, carried, lookup, settle, text_or_empty
-from riskloom.llm.url_words import url_words
+from riskloom.llm.url_words import with_url_words
 from riskloom.runtime import Stored
 
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -96,7 +96,7 @@ def _lower_ascii(text: Column) -> Column:
 def _with_words(urls: DataFrame, lexicon: Mapping[str, float]) -> DataFrame:
     host, path = (F.regexp_extract(text_or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
     parted = urls.withColumns({"host": _lower_ascii(host), "path": path})
-    return parted.withColumn("words", url_words(urls.sparkSession, F.concat("host", "path"), lexicon))
+    return with_url_words(parted, F.concat("host", "path"), lexicon)
 
 
 def _rules_by_host(rows: DataFrame, rules: DataFrame) -> Stored:

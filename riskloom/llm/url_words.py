@@ -2,15 +2,15 @@
 
 import math
 import re
+from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache, partial
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import settle
+from riskloom.llm.frames import lookup, settle
 from riskloom.runtime import collect_bounded, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,9 +23,18 @@ _UNKNOWN_COST, _LETTER_COST = -math.log(1e-7), math.log(10)
 _ADDED_WORD_COST = -math.log(1e-4)
 
 
-def learn_lexicon(texts: DataFrame, size: int = 2**16, added: Iterable[str] = ()) -> dict[str, float]:
-    """The cost, minus the log probability, of the ``size`` commonest words of a to z in all of ``text``.
+class Lexicon(dict[str, float]):
+    """The costs of a shortlist of words, and a table of all ``others``, which cost the log of their ``rarity``."""
 
+    def __init__(self, shortlist: Mapping[str, float], others: DataFrame):
+        super().__init__(shortlist)
+        self.others = others
+
+
+def learn_lexicon(texts: DataFrame, size: int = 2**16, added: Iterable[str] = ()) -> Lexicon:
+    """The cost, minus the log probability, of every word of a to z in all of ``text``.
+
+    The ``size`` commonest form the shortlist, which is broadcast; its size has no effect on any split.
     The ``added`` words count as fairly common even if the corpus lacks them.
     """
     words = texts.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
@@ -33,7 +42,12 @@ def learn_lexicon(texts: DataFrame, size: int = 2**16, added: Iterable[str] = ()
     total = counts.agg(F.sum("count")).first()[0]
     commonest = collect_bounded(counts.orderBy(F.desc("count"), "word").limit(size), size, "words")
     costs = {row["word"]: math.log(total / row["count"]) for row in commonest}
-    return costs | {word: min(costs.get(word, math.inf), _ADDED_WORD_COST) for word in added}
+    others = counts
+    if commonest:
+        count, last = F.col("count"), commonest[-1]
+        others = counts.where((count < last["count"]) | (count == last["count"]) & (F.col("word") > last["word"]))
+    shortlist = costs | {word: min(costs.get(word, math.inf), _ADDED_WORD_COST) for word in added}
+    return Lexicon(shortlist, others.select("word", (F.lit(total) / F.col("count")).alias("rarity")))
 
 
 def segment(name: str, costs: Mapping[str, float]) -> list[str]:
@@ -53,15 +67,47 @@ def segment(name: str, costs: Mapping[str, float]) -> list[str]:
     return words[::-1]
 
 
-def url_words(spark: SparkSession, address: Column, lexicon: Mapping[str, float]) -> Column:
-    """The words of a host and path: runs of letters are segmented, and each run of digits is ``NUMBER``."""
-    shared = spark.sparkContext.broadcast(dict(lexicon))
+def with_url_words(rows: DataFrame, address: Column, lexicon: Mapping[str, float]) -> DataFrame:
+    """Add the ``words`` of a host and path: runs of letters are segmented, and each run of digits is ``NUMBER``."""
+
+    @F.arrow_udf("array<string>")
+    def runs_in(texts: pa.Array) -> pa.Array:
+        runs = (re.findall(r"[^\W\d_]+|\d+", unquote(text or "").lower()) for text in texts.to_pylist())
+        return pa.array([[NUMBER if run.isdecimal() else run for run in own] for own in runs], pa.list_(pa.string()))
+
+    numbered = settle(rows.withColumns({"_runs": runs_in(address), "_serial": F.monotonically_increasing_id()})).frame
+    placed = numbered.select("_serial", F.posexplode("_runs").alias("place", "run"))
+    segmented = settle(_segmented(placed.groupBy("run").agg(F.count("*").alias("uses")), lexicon))
+    in_order = F.expr("flatten(sort_array(collect_list(struct(place, words))).words) AS words")
+    found = lookup(placed, segmented, "run", "uses").groupBy("_serial").agg(in_order)
+    return numbered.join(found, "_serial", "left").select(*rows.columns, F.expr("nvl(words, array()) AS words"))
 
-    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words_of = lru_cache(2**16)(partial(segment, costs=shared.value))
+
+def _segmented(runs: DataFrame, lexicon: Mapping[str, float]) -> DataFrame:
+    """Add the ``words`` of each distinct ``run``."""
+    shared = runs.sparkSession.sparkContext.broadcast(dict(lexicon))
+
+    def words_of(run: str, rare: list[dict] | None) -> list[str]:
+        shortlist = shared.value
+        own = {row["word"]: min(math.log(row["rarity"]), shortlist.get(row["word"], math.inf)) for row in rare or ()}
+        return segment(run, ChainMap(own, shortlist) if own else shortlist)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = (re.findall(r"[^\W\d_]+|\d+", unquote(text or "").lower()) for text in batch.to_pylist())
-            words = [[word for run in own for word in ([NUMBER] if run.isdecimal() else words_of(run))] for own in runs]
-            yield pa.array(words, pa.list_(pa.string()))
+            words = [words_of(row["run"], row.get("rare")) for row in batch.to_pylist()]
+            yield batch.select(["run", "uses"]).append_column("words", pa.array(words, pa.list_(pa.string())))
+
+    priced = _with_rare_words(runs, lexicon.others) if isinstance(lexicon, Lexicon) else runs
+    return priced.mapInArrow(split, "run string, uses long, words array<string>")
+
 
-    return F.arrow_udf(split, "array<string>")(address)
+def _with_rare_words(runs: DataFrame, others: DataFrame) -> DataFrame:
+    """Add ``rare``: the rows of ``others`` whose word occurs anywhere in the run."""
+    runs = settle(runs.withColumn("run_id", F.monotonically_increasing_id())).frame
+    tails = runs.selectExpr("run_id", "run", "explode(sequence(1, length(run))) AS start").selectExpr(
+        "run_id", f"substring(run, start, {LONGEST_WORD}) AS tail"
+    )
+    pieces = tails.selectExpr("run_id", "explode(transform(sequence(1, length(tail)), n -> left(tail, n))) AS word")
+    known = settle(pieces.groupBy("word").count().join(others, "word"))
+    rare = F.collect_set(F.struct("word", "rarity")).alias("rare")
+    return runs.join(lookup(pieces, known, "word", "count").groupBy("run_id").agg(rare), "run_id", "left")

@@ -56,6 +56,13 @@ def test_the_lexicon_holds_the_commonest_words_and_the_added_ones(spark):
     assert lexicon == pytest.approx({"the": math.log(2), "cat": math.log(3), "casino": math.log(1e4)})
 
 
+def test_words_beyond_the_shortlist_split_names_too(spark, rules):
+    lexicon = learn_lexicon(documents(spark, ["the the the river garden school test"]), size=1)
+    urls = pages(spark, ["http://therivergarden.test/12/schoolriver", None])
+    found = column(judge_urls(urls, fit_url_classifier(urls, lexicon), rules), "words", "page_id")
+    assert found == [["the", "river", "garden", "test", "0", "school", "river"], []]
+
+
 def test_naive_bayes_is_right_on_unseen_urls(spark, either_limits, classifier, rules):
     urls, blocked = zip(*labelled_urls(2, 200))
     verdicts = column(judge_urls(pages(spark, urls), classifier, rules), "verdict", "page_id")
