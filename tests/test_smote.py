@@ -85,6 +85,25 @@ def test_in_thirty_dimensions_no_probe_travels_to_other_cells(spark, tight_limit
     assert searches == [(True, 480)]
 
 
+def test_in_thirty_dimensions_only_a_sample_of_the_members_is_fetched(spark, monkeypatch):
+    frames, fetched, swept = type(spark.range(0)), [], []
+    to_arrow, sweep = frames.toArrow, neighbours._CellSearch.sweep
+
+    def record(frame):
+        table = to_arrow(frame)
+        fetched.append(len(table) * ("point" in frame.columns))
+        return table
+
+    monkeypatch.setattr(frames, "toArrow", record)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 100)
+    monkeypatch.setattr(neighbours._CellSearch, "sweep", lambda *given: swept.append(True) or sweep(*given))
+    points = {f"v{axis}": values for axis, values in enumerate(np.random.default_rng(9).normal(size=(30, 4_000)))}
+    table = pa.table({"row_id": np.arange(4_000), "class": np.int32(np.arange(4_000) < 1_500), **points})
+    found = records(Smote(spark.createDataFrame(table), list(points)).neighbours(), "row_id", "rank")
+    assert share_of_true_neighbours(found, minority_vectors(table, list(points), [])[0]) == 1
+    assert swept and sum(fetched) < 750
+
+
 def test_approximate_neighbours_are_mostly_true_and_the_same_under_any_limits(spark, tiny_cells, crowd, request):
     rows = spark.createDataFrame(crowd)
     found = records(Smote(rows, NUMBERS, TEXTS).neighbours(exact=False), "row_id", "rank")
