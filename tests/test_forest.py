@@ -160,6 +160,18 @@ def test_shapley_values_equal_the_weighted_gains_over_all_sets_of_features(spark
     assert dict.fromkeys(expected, 0) | found == pytest.approx(expected, abs=1e-11) and any(found.values())
 
 
+def test_solved_leaves_beyond_one_broadcast_are_never_fetched(spark, forest, unseen, monkeypatch):
+    few = Forest(forest.encoder, checkpoint(forest.nodes.where("tree_id < 2")))
+    expected, frames = checkpoint(shapley_values(few, unseen)), type(unseen)
+    fetched, to_arrow = [], frames.toArrow
+    monkeypatch.setattr(frames, "toArrow", lambda frame: fetched.extend(frame.columns) or to_arrow(frame))
+    first = F.col("row_id") == unseen.first()["row_id"]
+    with settings(spark, {BROADCAST_BYTES: 2_000}):
+        assert_same_rows(shapley_values(few, unseen), expected)
+        assert_same_rows(shapley_values(few, unseen.where(first), unseen), expected.where(first))
+    assert "credits" not in fetched
+
+
 def test_attributions_add_up_to_the_probability(spark, forest, unseen):
     explainer = PathExplainer(forest, shop_rows(spark, 0, 300))
     sums = explainer.attributions(unseen).groupBy("row_id").agg(F.sum("attribution").alias("total"))
