@@ -5,6 +5,7 @@ to what unrelated texts reach by chance. Of 512, it is 88 give or take 9, agains
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.arrow import lists_of, matrix_of
 from riskloom.functions.expressions import array_literal
 from riskloom.llm.classes import copy_groups, with_classes
-from riskloom.llm.frames import ROW, carried, lookup, settle
+from riskloom.llm.frames import ROW, carried, settle
 from riskloom.llm.simhash import BITS, majority_bits
 from riskloom.llm.words import Hashes, scramble, shingle_counts, text_slices
 from riskloom.operators.components import smallest_connected
-from riskloom.runtime import SEED, ship_with_tasks, shuffle_partitions
+from riskloom.runtime import BROADCAST_BYTES, setting, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -26,7 +27,11 @@ LANES = 8
 WIDE_BITS = LANES * BITS
 RADIUS = 120
 
+_ROW_BYTES = 128
 _PAIRS_AT_ONCE = 2**16
+_TRIPLES_AT_ONCE, _OTHERS_AT_ONCE = 256, 1024
+# Unrelated fingerprints differ in 160 give or take 9 of these bits, which already puts them beyond the radius.
+_SCREENED_LANES = 5
 
 
 def wide_simhash(text: str | Column, width: int = 5) -> Column:
@@ -43,76 +48,87 @@ def wide_simhash(text: str | Column, width: int = 5) -> Column:
     return F.arrow_udf(fingerprints, "array<long>")(text)
 
 
-def near_copy_classes(docs: DataFrame, radius: int = RADIUS, miss: float = 0.01, tile_size: int = 8192) -> DataFrame:
-    """Link rows whose ``wide_fingerprint`` differs in at most ``radius`` bits.
+def near_copy_classes(docs: DataFrame, radius: int = RADIUS, tile_size: int = 8192) -> DataFrame:
+    """Link all rows whose ``wide_fingerprint`` differs in at most ``radius`` bits.
 
     Adds ``class_id`` and ``n_near`` like ``hamming_classes``, and treats nulls, repeats, other columns and
     empty tables alike. The default radius holds all but about 1 in 10,000 pairs of similarity 0.75, half
-    of those of 0.6 and hardly any below 0.45. Up to eight tiles of ``tile_size`` fingerprints, all pairs are
-    compared. Beyond that, block tables overlook a pair at the very radius with the chance ``miss``, and by
-    default one of similarity 0.75 with a chance below 1 in 1,000.
+    of those of 0.6 and hardly any below 0.45. Block tables that are exact for so wide a radius rule out
+    nothing, so all pairs of distinct fingerprints are compared, in tasks of bounded size that take
+    ``tile_size`` at a time. The work grows with the square of their number.
     """
-    if not (0 <= radius < WIDE_BITS / 2 and 0 < miss < 1):
-        raise ValueError("The radius must be less than half the bits, and miss between 0 and 1")
+    if not 0 <= radius < WIDE_BITS / 2:
+        raise ValueError("The radius must be less than half the bits")
     lanes = F.coalesce("wide_fingerprint", array_literal([0] * LANES, "long"))
     own = carried(docs, ["class_id", "n_near"])
     rows = settle(docs.select(own, "doc_id", lanes.alias("lanes"), F.xxhash64(lanes).alias("key"))).frame
     groups = copy_groups(rows, "key", F.first("lanes").alias("lanes"))
-    masks = _table_masks(groups.count() / tile_size, radius, miss)
 
-    tables = F.posexplode(array_literal(masks.view(np.int64).tolist(), "array<long>")).alias("table", "mask")
-    bucket = F.xxhash64("table", *(F.col("lanes")[at].bitwiseAND(F.col("mask")[at]) for at in range(LANES)))
-    entries = groups.select("key", "copies", "lanes", tables).withColumn("bucket", bucket).drop("mask")
-    shared = settle(entries.groupBy("bucket").count().where("count > 1"))
-
-    # A full bucket is split, and each pair of its parts is compared on its own.
-    parts, tile = F.ceil(F.col("count") / tile_size), ["table", "bucket", "low", "high"]
+    # Each pair of parts is a task: a few per core, or as many as it takes to bound their size.
+    spark, distinct = docs.sparkSession, groups.count()
+    parts = min(math.ceil(distinct / tile_size), math.isqrt(8 * spark.sparkContext.defaultParallelism))
+    parts = max(parts, math.ceil(distinct / max(setting(spark, BROADCAST_BYTES) // _ROW_BYTES, tile_size)), 1)
     links = (
-        lookup(entries, shared, "bucket", "count")
-        .withColumn("own", F.pmod("key", parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-        .select(*tile, "own", "key", "copies", "lanes")
-        .repartition(shuffle_partitions(docs.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda members: _link_tile(members, masks, radius), "key long, linked_key long, links long")
+        groups.select("key", "copies", "lanes", F.pmod("key", F.lit(parts)).cast("int").alias("own"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .withColumn("pair", F.expr("int(greatest(own, other) * (greatest(own, other) + 1) div 2 + least(own, other))"))
+        .repartitionById(math.comb(parts + 1, 2), "pair")
+        .groupBy("pair")
+        .applyInArrow(lambda members: _link_parts(members, radius, tile_size), "key long, linked_key long, links long")
     )
     classed = with_classes(rows.drop("lanes"), "key", groups.drop("lanes"), settle(links).frame)
     return classed.selectExpr(f"{ROW}.*", "class_id", "n_links AS n_near")
 
 
-def _table_masks(buckets: float, radius: int, miss: float) -> np.ndarray:
-    """Each table's block: enough bits to make ``buckets``, in enough tables to keep to the chance ``miss``."""
-    bits = math.ceil(math.log2(max(buckets, 1)))
-    agree = math.comb(WIDE_BITS - radius, bits) / math.comb(WIDE_BITS, bits)
-    tables = math.ceil(math.log(miss) / math.log1p(-agree)) if agree < 1 else 1
-    if tables >= 2**bits:
-        # These would compare as many pairs as one table with an empty block, which misses none.
-        tables, bits = 1, 0
-    chosen = np.random.default_rng(SEED).permuted(np.tile(np.arange(WIDE_BITS) < bits, (tables, 1)), axis=1)
-    return np.packbits(chosen, axis=1).view(np.uint64)
-
-
-def _link_tile(tile: pa.Table, masks: np.ndarray, radius: int) -> pa.Table:
-    """For each fingerprint with links that no earlier table finds: the rows they reach, and one it is connected to."""
-    tile = tile.sort_by([("own", "ascending"), ("key", "ascending")])
-    keys, copies, own = (tile[name].to_numpy() for name in ("key", "copies", "own"))
-    table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-    lanes, firsts = matrix_of(tile["lanes"]).T.copy().view(np.uint64), int((own == low).sum())
-
-    links, leaders, step = np.zeros(len(keys), np.int64), np.arange(len(keys)), _PAIRS_AT_ONCE // len(keys) + 1
-    for start in range(0, firsts, step):
-        asking, others = slice(start, min(start + step, firsts)), start if low == high else firsts
-        distances = np.zeros((asking.stop - start, len(keys) - others), np.uint16)
-        for lane in lanes:
-            distances += np.bitwise_count(lane[asking, None] ^ lane[others:])
-        pairs = np.add(np.divmod(np.flatnonzero(distances <= radius), distances.shape[1]), [[start], [others]])
-        pairs = pairs[:, pairs[0] < pairs[1]]
-        for mask in masks[:table]:
+def _link_parts(members: pa.Table, radius: int, tile_size: int) -> pa.Table:
+    """For each fingerprint with links to the other part: the rows they reach, and one it is connected to."""
+    members = members.sort_by([("own", "ascending"), ("key", "ascending")])
+    keys, copies, own, other = (members[name].to_numpy() for name in ("key", "copies", "own", "other"))
+    lanes, firsts = matrix_of(members["lanes"]).view(np.uint64), int((own <= other).sum())
+
+    links, leaders = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    for start in range(0, firsts, tile_size):
+        asking, others = range(start, min(start + tile_size, firsts)), start if own[0] == other[0] else firsts
+        for pairs in _candidates(lanes, asking, others, radius):
+            distances = sum(np.bitwise_count(lane[pairs[0]] ^ lane[pairs[1]]).astype(np.uint16) for lane in lanes.T)
+            pairs = pairs[:, distances <= radius]
             if pairs.size:
-                differing = [(lanes[at][pairs[0]] ^ lanes[at][pairs[1]]) & mask[at] for at in np.flatnonzero(mask)]
-                pairs = pairs[:, np.any(differing, axis=0)]
-        if pairs.size:
-            np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
-            leaders = smallest_connected(leaders[pairs], len(keys))[leaders]
+                np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
+                leaders = smallest_connected(leaders[pairs], len(keys))[leaders]
     return pa.table({"key": keys, "linked_key": keys[leaders], "links": links}).filter(links > 0)
+
+
+def _candidates(lanes: np.ndarray, asking: range, others: int, radius: int) -> Iterator[np.ndarray]:
+    """Pairs of a row of ``asking`` and a later one from ``others`` on, but for those that their first bits rule out.
+
+    One matrix product counts the agreeing bits of three rows at once, a byte for each. The counts are offset so
+    that a byte's top bit is set if enough agree. A count that does not fit its byte sets that bit too.
+    """
+    screened = _SCREENED_LANES * BITS
+    places = np.int32([1, 2**8, 2**16])
+
+    def bits(rows: np.ndarray) -> np.ndarray:
+        return np.unpackbits(rows.view(np.uint8), axis=1, count=screened)
+
+    padded = np.minimum(asking.start + np.arange(3 * math.ceil(len(asking) / 3)), asking[-1])
+    ones = (bits(lanes[padded]).reshape(-1, 3, screened) * places[:, None]).sum(axis=1)
+    signs = (2 * ones - places.sum()).astype(np.float32)
+    # Screening at a radius below 64 would let a count fall so far below zero that its top bit is clear again.
+    offsets = ((128 + max(radius, 64)) * places.sum() - ones.sum(axis=1)).astype(np.int32)[:, None]
+    held, size = [], 0
+    for first in range(others, len(lanes), _OTHERS_AT_ONCE):
+        theirs = bits(lanes[first : first + _OTHERS_AT_ONCE]).astype(np.float32)
+        for top in range(0, min(len(signs), (first + len(theirs) - asking.start) // 3 + 1), _TRIPLES_AT_ONCE):
+            counts = (signs[top : top + _TRIPLES_AT_ONCE] @ theirs.T).astype(np.int32)
+            counts += offsets[top : top + _TRIPLES_AT_ONCE]
+            counts &= 0x808080
+            # From a radius of 128 on, the counts that pass no longer fit half a byte's range.
+            triple, column = np.divmod(np.flatnonzero(counts >= (1 if radius < 128 else 0)), len(theirs))
+            askers = asking.start + 3 * (top + triple[:, None]) + range(3)
+            pairs = np.array([askers.ravel(), np.repeat(first + column, 3)])
+            held.append(pairs[:, pairs[0] < np.minimum(pairs[1], asking.stop)])
+            if (size := size + held[-1].shape[1]) >= _PAIRS_AT_ONCE:
+                yield np.hstack(held)
+                held, size = [], 0
+    if size:
+        yield np.hstack(held)

@@ -3,6 +3,7 @@ import pytest
 
 from riskloom.llm.jaccard_join import jaccard_join
 from riskloom.llm.wide_simhash import RADIUS, near_copy_classes, wide_simhash
+from riskloom.runtime import small_table
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, smallest_reachable, with_clashing
 from tests.support import records
 
@@ -34,7 +35,20 @@ def test_block_tables_count_no_pair_twice_and_keep_to_their_chance_of_a_miss(spa
     texts = [edited(prose(1, 300), seed, 3) for seed in range(80)]
     found = records(near_copy_classes(fingerprinted(spark, texts), tile_size=8))
     assert {row["class_id"] for row in found} == {0} and max(row["n_near"] for row in found) == 79
-    assert sum(row["n_near"] for row in found) >= 0.99 * 80 * 79
+    assert sum(row["n_near"] for row in found) == 80 * 79
+
+
+@pytest.mark.parametrize("tile_size", [8192, 200])
+def test_no_pair_at_the_very_radius_is_left_out(spark, tile_size):
+    random, count = np.random.default_rng(1), 1_500
+    bits = random.integers(2, size=(count, 512), dtype=np.uint8)
+    twins = bits.copy()
+    for number, twin in enumerate(twins):
+        twin[random.choice(512 if number % 2 else 320, RADIUS + (number % 3 == 0), replace=False)] ^= 1
+    lanes = np.packbits(np.vstack([bits, twins, 1 - bits]), axis=1).view(np.int64).tolist()
+    rows = small_table(spark, enumerate(lanes), "doc_id long, wide_fingerprint array<long>")
+    found = [row["n_near"] for row in records(near_copy_classes(rows, tile_size=tile_size), "doc_id")]
+    assert found == [int(number % 3 != 0) for number in range(count)] * 2 + [0] * count
 
 
 def test_nulls_repeats_clashing_columns_and_no_rows(spark):
