@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.datasets import Dataset, ForestParams
 from riskloom.models import forest as forests
-from riskloom.models import training
+from riskloom.models import shapley, training
 from riskloom.models.attribution import PathExplainer
 from riskloom.models.encoder import Encoder
 from riskloom.models.features import Feature
@@ -172,6 +172,13 @@ def test_solved_leaves_beyond_one_broadcast_are_never_fetched(spark, forest, uns
     assert "credits" not in fetched
 
 
+def test_patterns_that_index_tables_give_the_values_of_those_searched_for(forest, unseen, monkeypatch):
+    few = Forest(forest.encoder, checkpoint(forest.nodes.where("tree_id < 2")))
+    indexed = checkpoint(shapley_values(few, unseen))
+    monkeypatch.setattr(shapley, "_TABLE_BITS", 1)
+    assert_same_rows(shapley_values(few, unseen), indexed)
+
+
 def test_attributions_add_up_to_the_probability(spark, forest, unseen):
     explainer = PathExplainer(forest, shop_rows(spark, 0, 300))
     sums = explainer.attributions(unseen).groupBy("row_id").agg(F.sum("attribution").alias("total"))
