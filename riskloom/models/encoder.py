@@ -1,13 +1,17 @@
 """A model's features in memory, and the forms in which models read rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
+from riskloom.functions.arrow import lists_of, matrix_of
 from riskloom.functions.expressions import array_literal
 from riskloom.models.features import CATEGORICAL, INTERCEPT, NUMERIC, Feature, level_in, require_inputs, scaled_array
 
@@ -44,26 +48,37 @@ class Encoder:
         return F.concat(scaled_array(self.numeric), slots.cast("array<double>"))
 
     def vectorize(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The vectors as an MLlib column ``features``, sparse where that is smaller."""
-        require_inputs(rows, self.features)
-        size_hint = {"ml_attr": {"num_attrs": len(self.numeric)}}
-        numbers = array_to_vector(scaled_array(self.numeric)).alias("_numbers", metadata=size_hint)
-        tokens, vocabulary = [], []
-        for place, (column, features) in enumerate(self.categorical.items()):
-            mode = max(features, key=lambda feature: feature.if_missing).category
-            tokens.append(F.concat(F.lit(f"{place}:"), F.coalesce(level_in(rows, column), F.lit(mode))))
-            vocabulary += [f"{place}:{feature.category}" for feature in features]
-
-        prepared, blocks = rows.select(*keep, numbers, F.array(*tokens).alias("_tokens")), ["_numbers"]
-        if vocabulary:
-            # Counting one token per column sets all indicators at once, and skips unknown levels.
-            prepared = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_levels").transform(prepared)
-            blocks.append("_levels")
+        """The vectors as an MLlib column ``features``, sparse if there are indicators.
+
+        They are laid out a batch at a time; MLlib's transformers would build several objects per row and column.
+        """
+        numeric, width = len(self.numeric), len(self.features)
+        modes = [1 + np.argmax([feature.if_missing for feature in own]) for own in self.categorical.values()]
+        before = np.cumsum([numeric - 1, *map(len, self.categorical.values())])[:-1]
+
+        def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                numbers, slots = np.hsplit(matrix_of(batch["features"]), [numeric])
+                count, fields = len(batch), list(to_arrow_type(VectorUDT()))
+                if modes:
+                    slots = np.where(np.isnan(slots), modes, slots)
+                    places = np.hstack([np.broadcast_to(np.arange(numeric), numbers.shape), before + slots])
+                    values = np.hstack([numbers, slots > 0])
+                    kept = values != 0
+                    entries = [lists_of(part[kept], kept.sum(axis=1)) for part in (places.astype(np.int32), values)]
+                    parts = [np.zeros(count, np.int8), np.full(count, width, np.int32), *entries]
+                else:
+                    unused = [pa.nulls(count, field.type) for field in fields[1:3]]
+                    parts = [np.ones(count, np.int8), *unused, lists_of(numbers.ravel(), np.full(count, numeric))]
+                vectors = pa.StructArray.from_arrays(parts, [field.name for field in fields]).cast(pa.struct(fields))
+                yield pa.record_batch([*batch.columns[:-1], vectors], batch.schema.names)
+
+        prepared = rows.select(*keep, self.compact(rows).alias("features"))
         # MLlib seeks the thresholds of numbers in a sample, which would miss a rare level's indicator.
         kinds = {}
         for place in range(len(self.features)):
             kinds.setdefault("numeric" if place < len(self.numeric) else "binary", []).append({"idx": place})
-        vectors = VectorAssembler(inputCols=blocks, outputCol="features").transform(prepared).select(*keep, "features")
+        vectors = prepared.mapInArrow(lay_out, T.StructType(prepared.schema.fields[:-1]).add("features", VectorUDT()))
         return vectors.withMetadata("features", {"ml_attr": {"num_attrs": len(self.features), "attrs": kinds}})
 
     def rounded(self) -> "Encoder":
