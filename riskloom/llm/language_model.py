@@ -2,7 +2,9 @@
 
 The weights grow with the training tokens, so they stay in a distributed table and the tokens travel
 to them. Templates that begin with the same word form a stage, whose weights are dealt into shards by
-that word. A token visits one shard per stage and carries its log odds on. The vocabulary is broadcast.
+that word. A token visits one shard per stage and carries its log odds on. That makes it many times
+larger than its text, so the shards take turns, and only one turn's tokens are on disk at a time. The
+vocabulary is broadcast.
 """
 
 import math
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.frames import settle
 from riskloom.llm.maxent import END, Classes, Predictor, split_into_classes, tokens_of
 from riskloom.llm.words import chain, run_starts, scramble, text_slices
+from riskloom.operators.stacking import union_all
 from riskloom.runtime import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -31,6 +34,11 @@ ship_with_tasks(__name__)
 # Packed tokens with their shifts as values or, at a negative step, a block of the shard's weights.
 _PARCEL = "shard int, step int, tokens binary, values binary"
 _WEIGHTS_PER_BLOCK = 2**16
+# Every turn shuffles the other stages' weights again, so more turns would cost more than they save.
+_MOST_TURNS = 8
+# A gain is summed as two whole numbers, its first and its second digit after the point in this base.
+_GAIN_BASE = 2**24
+_GAINS_AT_ONCE = 2**20
 # No sum of weights gets so large that its exponential overflows.
 _LARGEST_LOGIT = 24.0
 
@@ -80,7 +88,8 @@ class LanguageModel:
     """``vocabulary`` has the ``count`` of every training ``word``, by its 64-bit hash.
 
     ``ranked`` has the same from the commonest word down, and ``total`` is the sum of count + 1 over all
-    words and one unknown word. ``weights`` has one table per stage.
+    words and one unknown word. ``weights`` has one table per stage, and ``turns`` are ranges of shards with
+    about equal loads.
     """
 
     vocabulary: DataFrame
@@ -90,6 +99,7 @@ class LanguageModel:
     classes: Broadcast
     stages: Sequence[Stage]
     weights: Sequence[DataFrame]
+    turns: Sequence[range]
 
 
 def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
@@ -104,7 +114,7 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     words, counts = in_order["word"].to_numpy().view(np.uint64), in_order["count"].to_numpy()
     ranked, classes = context.broadcast((words, counts)), context.broadcast(tuple(split_into_classes(counts)))
 
-    train_tokens, stages, weights = int(counts.sum()), [], []
+    train_tokens, stages, weights, turns = int(counts.sum()), [], [], []
     if train_tokens:
         reach, shards = max(map(max, settings.templates)), math.ceil(train_tokens / settings.shard_tokens)
         stages = [Stage(tuple(own), reach, shards) for _, own in groupby(sorted(settings.templates), itemgetter(0))]
@@ -112,10 +122,15 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
         step = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(settings.steps))
         texts = _with_ranks(docs.select(step.alias("step"), "text"), ranked)
         texts = settle(texts.selectExpr("0L AS serial", "step", "ranks")).frame
+        turns = _turns(loads, min(math.ceil(shards / context.defaultParallelism), _MOST_TURNS))
         for stage in stages:
-            parcels = _through_stages(texts, classes, stages, weights)
-            weights.append(settle(_fit_stage(parcels, classes, stage, loads, settings)).frame)
-    return LanguageModel(vocabulary, train_tokens, train_tokens + len(words) + 1, ranked, classes, stages, weights)
+            fitted = []
+            for turn in turns:
+                parcels = _through_stages(_posted(texts, stages[0], stage, turn), classes, stages, weights)
+                fitted.append(settle(_fit_stage(_by_shard(parcels, len(turn)), classes, stage, loads, settings)).frame)
+            weights.append(union_all(fitted))
+    total = train_tokens + len(words) + 1
+    return LanguageModel(vocabulary, train_tokens, total, ranked, classes, stages, weights, turns)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -164,26 +179,40 @@ def _with_ranks(texts: DataFrame, ranked: Broadcast) -> DataFrame:
     return texts.mapInArrow(look_up, f"{kept} long, n_tokens long, n_known long, log_counts double, ranks binary")
 
 
-def _through_stages(
-    texts: DataFrame, classes: Broadcast, stages: Sequence[Stage], weights: Sequence[DataFrame]
-) -> DataFrame:
-    """All tokens, in parcels for the first stage that has no ``weights`` here."""
+def _turns(loads: np.ndarray, count: int) -> list[range]:
+    firsts = run_starts((np.cumsum(loads) - loads / 2) * count // (loads.sum() + 1)).tolist()
+    return [range(first, end) for first, end in pairwise([*firsts, len(loads)])]
+
+
+def _posted(texts: DataFrame, first: Stage, stage: Stage, turn: range) -> DataFrame:
+    """The tokens whose shard of ``stage`` is in ``turn``, in parcels for the ``first`` stage."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in text_slices(batch["ranks"], 2**21)):
-            ranks, lengths = np.frombuffer(_joined(part["ranks"]), np.int32), pc.binary_length(part["ranks"])
-            lengths = lengths.to_numpy() // ranks.itemsize
-            ends = np.cumsum(lengths)
-            position = np.arange(len(ranks)) - np.repeat(ends - lengths, lengths)
-            tokens = np.empty(len(ranks), stages[0].token_type)
-            tokens["serial"] = np.repeat(part["serial"].to_numpy(), lengths)
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["ranks"], size)):
             # The last token is an end, which also stands for the words before a text.
-            for back in range(stages[0].reach + 1):
-                tokens["ranks"][:, back] = np.where(position >= back, np.roll(ranks, back), ranks[-1])
+            packed = part["ranks"].to_pylist()
+            ranks = np.frombuffer((packed[0][-4:] * stage.reach).join([b"", *packed]), np.int32)
+            edges = np.cumsum([0, *(len(text) // ranks.itemsize + stage.reach for text in packed)])
+            shards = np.roll(ranks - ranks // stage.shards * stage.shards, stage.templates[0][0])
+            wanted = (shards >= turn.start) & (shards < turn.stop)
+            wanted[edges[:-1, None] + np.arange(stage.reach)] = False
+            places = np.flatnonzero(wanted)
+            tokens, lengths = np.empty(len(places), first.token_type), np.diff(np.searchsorted(places, edges))
+            tokens["serial"] = np.repeat(part["serial"].to_numpy(), lengths)
+            for back in range(stage.reach + 1):
+                tokens["ranks"][:, back] = ranks[places - back]
             steps = np.repeat(part["step"].to_numpy(), lengths)
-            yield _parcels(stages[0], steps, tokens, np.empty(0, np.float16), np.zeros(len(tokens), np.int64))
+            if len(tokens):
+                yield _parcels(first, steps, tokens, np.empty(0, np.float16), np.zeros(len(tokens), np.int64))
+
+    size = 2**21 * min(stage.shards // len(turn), _MOST_TURNS)
+    return texts.mapInArrow(post, _PARCEL)
 
-    parcels = texts.mapInArrow(post, _PARCEL)
+
+def _through_stages(
+    parcels: DataFrame, classes: Broadcast, stages: Sequence[Stage], weights: Sequence[DataFrame]
+) -> DataFrame:
+    """The same tokens, in parcels for the first stage that has no ``weights`` here."""
     for (stage, following), table in zip(pairwise(stages), weights):
         parcels = _passed_on(parcels.union(table), classes, stage, following)
     return parcels
@@ -196,7 +225,7 @@ def _passed_on(parcels: DataFrame, shared: Broadcast, stage: Stage, following: S
             depths = classes.depths[predictor.ranks].astype(np.int64)
             yield _parcels(following, step, tokens, predictor.shifted(weights), depths)
 
-    return _by_shard(parcels, stage).mapInArrow(shift, _PARCEL)
+    return _by_shard(parcels, stage.shards).mapInArrow(shift, _PARCEL)
 
 
 def _fit_stage(
@@ -220,7 +249,7 @@ def _fit_stage(
                 address = {"shard": np.int32([shard]), "step": np.int32([step])}
                 yield pa.record_batch(address | {"tokens": [b""], "values": [block.tobytes()]})
 
-    return _by_shard(parcels, stage).mapInArrow(fit, _PARCEL)
+    return parcels.mapInArrow(fit, _PARCEL)
 
 
 def _gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -228,19 +257,34 @@ def _gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
     shared, stage = model.classes, model.stages[-1]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for *_, tokens, predictor, weights in _opened(batches, Classes(*shared.value), stage):
-            owners, serials = pd.factorize(tokens["serial"].copy())
-            yield pa.record_batch({"serial": serials, "gain": np.bincount(owners, predictor.context_gains(weights))})
-
-    texts = texts.selectExpr("serial", "0L AS step", "ranks")
-    parcels = _through_stages(texts, shared, model.stages, model.weights[:-1]).union(model.weights[-1])
-    gains = _by_shard(parcels, stage).mapInArrow(add_up, "serial long, gain double")
-    # Decimals add up alike in any order, so equal texts get equal scores.
-    return settle(gains.groupBy("serial").agg(F.expr("double(sum(cast(gain AS decimal(28, 12)))) AS gain"))).frame
-
-
-def _by_shard(parcels: DataFrame, stage: Stage) -> DataFrame:
-    tasks = min(stage.shards, shuffle_partitions(parcels.sparkSession))
+            # Whole numbers add up alike in any order, so equal texts get equal scores.
+            gains = np.rint(predictor.context_gains(weights) * _GAIN_BASE**2).astype(np.int64)
+            held.append(pa.table([tokens["serial"].copy(), *np.divmod(gains, _GAIN_BASE)], ["serial", "high", "low"]))
+            if sum(map(len, held)) >= _GAINS_AT_ONCE:
+                yield from _summed(held)
+                held = []
+        if held:
+            yield from _summed(held)
+
+    texts, first, sums = texts.selectExpr("serial", "0L AS step", "ranks"), model.stages[0], []
+    for turn in model.turns:
+        *earlier, last = model.weights[0].where(F.col("shard").between(turn[0], turn[-1])), *model.weights[1:]
+        parcels = _through_stages(_posted(texts, first, first, turn), shared, model.stages, earlier).union(last)
+        gains = _by_shard(parcels, stage.shards).mapInArrow(add_up, "serial long, high_sum long, low_sum long")
+        sums.append(settle(gains.groupBy("serial").sum("high_sum", "low_sum").toDF("serial", "high", "low")).frame)
+    gain = (F.sum("high") + F.sum("low") / _GAIN_BASE) / _GAIN_BASE
+    return settle(union_all(sums).groupBy("serial").agg(gain.alias("gain"))).frame
+
+
+def _summed(gains: list[pa.Table]) -> list[pa.RecordBatch]:
+    sums = pa.concat_tables(gains).group_by("serial", use_threads=False).aggregate([("high", "sum"), ("low", "sum")])
+    return sums.select(["serial", "high_sum", "low_sum"]).to_batches()
+
+
+def _by_shard(parcels: DataFrame, shards: int) -> DataFrame:
+    tasks = min(shards, shuffle_partitions(parcels.sparkSession))
     return parcels.repartitionById(tasks, "shard").sortWithinPartitions("shard", "step")
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import queries
+from riskloom.llm import language_model, queries
 from riskloom.llm.language_model import ModelSettings, fit_language_model, score_documents
 from riskloom.llm.maxent import Classes, tokens_of
 from tests.llm.support import ODD_TEXTS, VOCABULARY, documents, lower_words, prose, with_clashing
@@ -134,6 +134,19 @@ def test_the_model_does_not_depend_on_partitions(spark, model):
         np.testing.assert_allclose(np.hstack(found), np.hstack(expected), atol=1e-5)
 
 
+def test_tokens_travel_in_turns_that_change_no_score(spark, monkeypatch):
+    docs, fine = documents(spark, TRAINING), ModelSettings(shard_tokens=1_000, steps=3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    scores = []
+    for turns in (1, 3):
+        monkeypatch.setattr(language_model, "_MOST_TURNS", turns)
+        fitted = fit_language_model(docs, fine)
+        assert len(fitted.turns) == turns
+        assert [shard for turn in fitted.turns for shard in turn] == list(range(fitted.stages[0].shards))
+        scores.append(column(score_documents(docs, fitted), "score", "doc_id"))
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
 def test_repeats_null_ids_clashing_columns_and_no_rows(spark, model):
     docs = with_clashing(documents(spark, ["a b"] * 3, [1, 1, None]), "score", "serial", "word")
     assert len(set(scores := column(score_documents(docs, model), "score", "doc_id"))) == 1 and len(scores) == 3
