@@ -14,6 +14,8 @@ import numpy as np
 
 # The search for configurations ends this close to the optimum, or after so many rounds.
 _GAP, _MAX_ROUNDS = 2e-4, 400
+# The weight of the newest prices in their running mean.
+_SMOOTHING = 0.02
 _EPSILON = 1e-9
 
 
@@ -63,17 +65,22 @@ def linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, deque[
 def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Configurations, as pieces per size, and fractional uses that meet the demands in the fewest sequences.
 
-    This is the simplex method with Gilmore and Gomory's column generation.
+    This is the simplex method with Gilmore and Gomory's column generation. Its prices swing widely, so while more
+    can be gained than rounding loses, configurations are first sought at the prices' running mean.
     """
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / np.diag(basis))
     # Groups have equal demands; telling them slightly apart keeps the method from cycling.
-    uses = inverse @ (demands * (1 + 1e-6 * np.sin(np.arange(len(sizes)))))
-    least = demands @ sizes / capacity
+    distinct = demands * (1 + 1e-6 * np.sin(np.arange(len(sizes))))
+    uses, least, steady = inverse @ distinct, demands @ sizes / capacity, sizes / capacity
     for _ in range(_MAX_ROUNDS):
         prices = inverse.sum(axis=0)
-        offers = _richest_configurations(sizes, prices, capacity)
-        least = max(least, uses.sum() / (offers @ prices).max())
+        steady += _SMOOTHING * (prices - steady)
+        for tried in (steady, prices) if uses.sum() - least > len(sizes) else (prices,):
+            offers = _richest_configurations(sizes, tried, capacity)
+            least = max(least, distinct @ tried / (offers @ tried).max())
+            if (offers @ prices).max() > 1 + _GAP / 2:
+                break
         if uses.sum() <= least * (1 + _GAP):
             break
         for offer in offers[np.argsort(-(offers @ prices), kind="stable")]:
