@@ -15,7 +15,7 @@ from riskloom.operators.sampling import stratified_downsample
 from riskloom.operators.users import user_features
 from riskloom.plans import layout
 from riskloom.plans.preparation import RAW_INPUTS
-from riskloom.runtime import checkpoint, run_together, scratch_path, small_table
+from riskloom.runtime import checkpoint, checkpoint_wide, run_together, scratch_path, small_table
 from riskloom.sources.csv_tables import read_external_csv, with_file_position
 from riskloom.sources.ingest import HEADER, numbered_records
 from riskloom.sources.schemas import ENRICHED_PURCHASES
@@ -77,7 +77,7 @@ def train_on_all_columns(
     models are saved as ``logistic`` and ``forest`` in ``output``.
     """
     dataset, cards = with_all_columns(dataset, *layout.read_tables(spark, processed, [layout.CARD_TABLE]), label)
-    rows = checkpoint(training_set(cards, dataset))
+    rows = checkpoint_wide(training_set(cards, dataset))
     rows = rows if max_rows is None else checkpoint(stratified_downsample(rows, max_rows))
     data = prepare_training(rows, dataset)
     logistic, forest = run_together(spark, [partial(fit_logistic, data), partial(fit_forest, data, dataset.forest)])

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from riskloom.datasets import CARDS, ForestParams
 from riskloom.plans import layout, raw_exports
-from tests.support import column, records
+from tests.support import column, physical_plan, records
 
 
 def test_purchase_files_are_numbered_cleaned_and_stored_with_their_extra_columns(spark, tmp_path):
@@ -58,3 +58,18 @@ def test_an_absent_label_and_a_column_of_words_are_named(spark, tmp_path):
         trained(spark, tmp_path, lines, "Fraud")
     with pytest.raises(PySparkException, match="column Till is not numeric"):
         trained(spark, tmp_path, lines, "Class")
+
+
+def test_wide_exports_are_read_by_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    limits, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def noting(frame):
+        if "FileScan csv" in physical_plan(frame):
+            limits.append(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frames, "checkpoint", noting)
+    lines = ["Amount,Class", "NA,1", *(f"{number},{int(number > 29)}" for number in range(40))]
+    assert trained(spark, tmp_path, lines, "Class").first().training_rows == 40
+    assert limits == ["8000", "8000"]

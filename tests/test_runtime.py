@@ -53,3 +53,13 @@ def test_actions_run_together_keep_their_order_and_raise(spark):
     assert runtime.run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         runtime.run_together(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_overlapping_jobs_with_short_methods_leave_the_session_as_it_was(spark):
+    first, second = runtime.short_methods(spark), runtime.short_methods(spark)
+    with settings(spark, {runtime.METHOD_LIMIT: 30_000}):
+        first.__enter__()
+        with second:
+            first.__exit__(None, None, None)
+            assert spark.conf.get(runtime.METHOD_LIMIT) == "8000"
+        assert spark.conf.get(runtime.METHOD_LIMIT) == "30000"
