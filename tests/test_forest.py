@@ -107,6 +107,17 @@ def test_a_half_saved_forest_is_refused(spark, forest, tmp_path, monkeypatch):
         Forest.load(spark, str(tmp_path))
 
 
+def test_parts_of_whole_trees_are_fetched_once_to_be_explained(spark, forest, unseen, monkeypatch):
+    fetched, load = [], forests.ForestParts.load
+    parted, rows = Forest(forest.encoder, checkpoint(forest.nodes)), unseen.coalesce(1)
+    expected = PathExplainer(forest, rows).attributions(rows)
+    monkeypatch.setattr(forests.ForestParts, "load", lambda *given: fetched.append(given[1]) or load(*given))
+    with settings(spark, {BROADCAST_BYTES: 30 * parted.nodes.count()}):
+        assert len(parted.parts) == 2
+    assert_same_rows(PathExplainer(parted, rows).attributions(rows), expected)
+    assert fetched == [0, 1]
+
+
 def test_a_tree_beyond_the_broadcast_limit_is_applied_in_pieces(spark, forest, unseen):
     whole = Forest(forest.encoder, checkpoint(forest.nodes.where("tree_id = 0")))
     cut, limit = Forest(whole.encoder, whole.nodes), whole.nodes.count() - 1

@@ -1,3 +1,6 @@
+import pickle
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
@@ -51,3 +54,16 @@ def test_few_rows_of_a_large_batch_walk_one_by_one(trees, monkeypatch):
 def test_a_forest_of_one_leaf_gives_every_row_its_value(trees):
     stump = trees._replace(roots=trees.roots[:1])
     assert set(LeafFinder(stump).sums(np.zeros((FEATURES, 5_000)))) == {trees.value[0]}
+
+
+def test_credits_of_broadcast_trees_are_added_without_casting(trees, monkeypatch):
+    matrix, uncast = np.random.default_rng(4).integers(10, size=(FEATURES, 50)).astype(float), []
+
+    def noting(sums, places, values):
+        uncast.append(values.dtype is sums.dtype)
+        np.add.at(sums, places, values)
+
+    monkeypatch.setattr(tree_walk, "np", SimpleNamespace(**vars(np) | {"add": SimpleNamespace(at=noting)}))
+    credits = tree_walk.path_credits(pickle.loads(pickle.dumps(trees, protocol=5)), matrix, np.empty(0))
+    gained = trees.value[leaves_step_by_step(trees, matrix)].sum(axis=0) - trees.value[trees.roots].sum()
+    assert np.nansum(credits, axis=1) == pytest.approx(gained) and set(uncast) == {True}
