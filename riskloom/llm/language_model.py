@@ -3,16 +3,17 @@
 The weights grow with the training tokens, so they stay in a distributed table and the tokens travel
 to them. Templates that begin with the same word form a stage, whose weights are dealt into shards by
 that word. A token visits one shard per stage and carries its log odds on. That makes it many times
-larger than its text, so the shards take turns, and only one turn's tokens are on disk at a time. The
-vocabulary is broadcast.
+larger than its text, so the shards take turns, and only one turn's tokens are on disk at a time. A shard
+of the last stage scores the corpus as soon as it has learned from it, so its weights are stored only if
+other texts call for them. The vocabulary is broadcast.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from itertools import groupby, pairwise
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +21,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import settle
-from riskloom.llm.maxent import END, Classes, Predictor, split_into_classes, tokens_of
+from riskloom.llm.buffers import broadcast_compressed, compressed, expanded, gathered, joined, packed
+from riskloom.llm.frames import frugally, settle, settle_by, union_by
+from riskloom.llm.maxent import Classes, Predictor, split_into_classes, tokens_of
 from riskloom.llm.words import chain, run_starts, scramble, text_slices
 from riskloom.operators.stacking import union_all
 from riskloom.runtime import ship_with_tasks, shuffle_partitions
@@ -34,11 +36,18 @@ ship_with_tasks(__name__)
 # Packed tokens with their shifts as values or, at a negative step, a block of the shard's weights.
 _PARCEL = "shard int, step int, tokens binary, values binary"
 _WEIGHTS_PER_BLOCK = 2**16
-# Every turn shuffles the other stages' weights again, so more turns would cost more than they save.
-_MOST_TURNS = 8
+_TOKENS_POSTED_AT_ONCE = 2**19
+_RANK_BYTES_PER_TASK = 2**25
+# Every turn reads the texts and the earlier stages' weights again, so more turns would cost more than they save.
+_MOST_TURNS = 20
+# On its way to the first stage a token has no shifts yet, so that about this many times more fit in a turn.
+_BARE_TOKENS_PER_TOKEN = 3
 # A gain is summed as two whole numbers, its first and its second digit after the point in this base.
 _GAIN_BASE = 2**24
-_GAINS_AT_ONCE = 2**20
+_GAINS_AT_ONCE = 2**19
+# The compressed serials and both digits of the gains of some texts in one block of serials.
+_GAIN_SUMS = "block long, texts long, sums array<binary>"
+_SERIALS_PER_BLOCK = 2**16
 # No sum of weights gets so large that its exponential overflows.
 _LARGEST_LOGIT = 24.0
 
@@ -68,6 +77,7 @@ class Stage(NamedTuple):
     templates: tuple[tuple[int, ...], ...]
     reach: int
     shards: int
+    steps: int
 
     @property
     def token_type(self) -> np.dtype:
@@ -77,60 +87,88 @@ class Stage(NamedTuple):
     def shards_of(self, ranks: np.ndarray) -> np.ndarray:
         return ranks[:, self.templates[0][0]] % self.shards
 
-    def predictor(self, classes: Classes, ranks: np.ndarray, shifts: bytes) -> Predictor:
-        histories = (reduce(chain, ranks.T[list(template)].astype(np.uint64)) for template in self.templates)
+    def predictor(self, classes: Classes, ranks: np.ndarray, shifts: bytes | pa.Buffer) -> Predictor:
+        histories = (reduce(chain, (ranks[:, back].astype(np.uint64) for back in own)) for own in self.templates)
         features = [(scramble(history) >> 2).view(np.int64) for history in histories]
         return Predictor(classes, ranks[:, 0].copy(), features, np.frombuffer(shifts, np.float16))
 
 
+class _Run(NamedTuple):
+    """Parcels with the same address, joined."""
+
+    shard: int
+    step: int
+    tokens: np.ndarray
+    values: pa.Buffer
+
+
+_Trainer = Callable[[int, Iterable[_Run]], np.ndarray]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``count`` of every training ``word``, by its 64-bit hash.
+    """``ranked`` has the hash and count of every training word, from the commonest down.
 
-    ``ranked`` has the same from the commonest word down, and ``total`` is the sum of count + 1 over all
-    words and one unknown word. ``weights`` has one table per stage, and ``turns`` are ranges of shards with
-    about equal loads.
+    ``total`` is the sum of count + 1 over all words and one unknown word, and ``bundles`` has the texts of the
+    ``corpus`` as ranks. ``turns`` are ranges of shards with about equal ``loads`` of tokens.
+    ``earlier_weights`` has one table for each stage but the last.
     """
 
-    vocabulary: DataFrame
+    settings: ModelSettings
+    corpus: DataFrame
+    bundles: DataFrame
     train_tokens: int
     total: int
     ranked: Broadcast
     classes: Broadcast
-    stages: Sequence[Stage]
-    weights: Sequence[DataFrame]
-    turns: Sequence[range]
-
-
-def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
-    """Learn from every row of ``docs``, repeats included. Tokens are words, A to Z in lower case, then an end.
-
-    A null text is just an end. Without rows, the model knows no word and gives every text score 0.
+    stages: Sequence[Stage] = ()
+    loads: Sequence[float] = ()
+    turns: Sequence[range] = ()
+    earlier_weights: Sequence[DataFrame] = ()
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """The ``count`` of every training ``word``, by its 64-bit hash."""
+        words, counts = self.ranked.value
+        return self.corpus.sparkSession.createDataFrame(pa.table({"word": words.view(np.int64), "count": counts}))
+
+    @cached_property
+    def weights(self) -> Sequence[DataFrame]:
+        """One table per stage. The last is trained and stored on first use."""
+        return [*self.earlier_weights, _next_weights(self)] if self.stages else []
+
+
+def fit_language_model(
+    docs: DataFrame, settings: ModelSettings = ModelSettings(), held_out: Column | None = None
+) -> LanguageModel:
+    """Learn from every row of ``docs``, repeats included, unless ``held_out`` is true for it.
+
+    Tokens are words, A to Z in lower case, then an end. A null text is just an end. Without rows to learn
+    from, the model knows no word and gives every text score 0.
     """
     context = docs.sparkSession.sparkContext
-    counted = docs.select("text").mapInArrow(_count_tokens, "word long, count long")
-    vocabulary = settle(counted.groupBy("word").agg(F.sum("count").alias("count"))).frame
-    in_order = vocabulary.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    words, counts = in_order["word"].to_numpy().view(np.uint64), in_order["count"].to_numpy()
-    ranked, classes = context.broadcast((words, counts)), context.broadcast(tuple(split_into_classes(counts)))
-
-    train_tokens, stages, weights, turns = int(counts.sum()), [], [], []
-    if train_tokens:
-        reach, shards = max(map(max, settings.templates)), math.ceil(train_tokens / settings.shard_tokens)
-        stages = [Stage(tuple(own), reach, shards) for _, own in groupby(sorted(settings.templates), itemgetter(0))]
-        loads = np.bincount(np.arange(len(counts)) % shards, counts, shards)
-        step = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(settings.steps))
-        texts = _with_ranks(docs.select(step.alias("step"), "text"), ranked)
-        texts = settle(texts.selectExpr("0L AS serial", "step", "ranks")).frame
-        turns = _turns(loads, min(math.ceil(shards / context.defaultParallelism), _MOST_TURNS))
-        for stage in stages:
-            fitted = []
-            for turn in turns:
-                parcels = _through_stages(_posted(texts, stages[0], stage, turn), classes, stages, weights)
-                fitted.append(settle(_fit_stage(_by_shard(parcels, len(turn)), classes, stage, loads, settings)).frame)
-            weights.append(union_all(fitted))
-    total = train_tokens + len(words) + 1
-    return LanguageModel(vocabulary, train_tokens, total, ranked, classes, stages, weights, turns)
+    training = F.lit(True) if held_out is None else ~held_out.eqNullSafe(True)
+    counted = docs.where(training).select("text").mapInArrow(_count_tokens, "word long, count long")
+    with frugally(docs.sparkSession):
+        vocabulary = counted.groupBy("word").agg(F.sum("count").alias("count")).toArrow()
+    vocabulary = vocabulary.sort_by([("count", "descending"), ("word", "ascending")])
+    words, counts = vocabulary["word"].to_numpy().view(np.uint64), vocabulary["count"].to_numpy()
+    ranked = broadcast_compressed(context, (words, counts))
+    classes = broadcast_compressed(context, tuple(split_into_classes(counts)))
+
+    train_tokens, bundles = int(counts.sum()), _bundled(docs, training, settings.steps, ranked)
+    model = LanguageModel(settings, docs, bundles, train_tokens, train_tokens + len(words) + 1, ranked, classes)
+    if not train_tokens:
+        return model
+    reach, shards = max(map(max, settings.templates)), math.ceil(train_tokens / settings.shard_tokens)
+    by_first_word = groupby(sorted(settings.templates), itemgetter(0))
+    stages = [Stage(tuple(own), reach, shards, settings.steps) for _, own in by_first_word]
+    loads = np.bincount(np.arange(len(counts)) % shards, counts, shards)
+    turns = _turns(loads, min(math.ceil(shards / context.defaultParallelism), _MOST_TURNS))
+    model = replace(model, stages=stages, loads=loads, turns=turns)
+    for _ in stages[:-1]:
+        model = replace(model, earlier_weights=[*model.earlier_weights, _next_weights(model)])
+    return model
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -139,11 +177,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the log10 probability of the whole text, however long, and ``base_score`` that under
     the add-one unigram model. All unknown words count as one word. A null or blank text is scored as
     its end token. Null and repeated ids keep their own rows. Other columns are ignored, and an empty
-    table gives an empty result.
+    table gives an empty result. The very DataFrame that the model was fitted on takes the least disk and time.
     """
-    texts = _with_ranks(docs.select(F.col("doc_id").cast("long"), "text"), model.ranked)
-    texts = settle(texts.withColumn("serial", F.monotonically_increasing_id())).frame
-    scored = texts.join(_gains(texts, model), "serial") if model.stages else texts.withColumn("gain", F.lit(0.0))
+    bundles = model.bundles
+    if docs is not model.corpus:
+        bundles = _bundled(docs, F.lit(False), model.settings.steps, model.ranked)
+    texts = bundles.select(F.inline("texts")).withColumn("doc_id", F.col("doc_id").cast("long"))
+    scored = texts.join(_gains(bundles, model), "serial") if model.stages else texts.withColumn("gain", F.lit(0.0))
     base = F.col("log_counts") - F.col("n_tokens") * math.log10(model.total)
     score = base + F.col("gain")
     return scored.select("doc_id", "n_tokens", "n_known", base.alias("base_score"), score.alias("score"))
@@ -156,9 +196,11 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(pc.value_counts(pa.chunked_array(tokens, pa.int64())).flatten(), ["word", "count"])
 
 
-def _with_ranks(texts: DataFrame, ranked: Broadcast) -> DataFrame:
-    """Keep the first column, and replace ``text`` by its tokens' packed ``ranks`` and their unigram sums."""
-    kept = texts.columns[0]
+def _bundled(docs: DataFrame, training: Column, steps: int, ranked: Broadcast) -> DataFrame:
+    """Stored rows of several ``texts``, each with its unigram sums, and the compressed ``ranks`` of their tokens.
+
+    A text's unique ``serial`` modulo ``steps + 1`` is the step that learns from it, or ``steps`` if none does.
+    """
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = ranked.value
@@ -166,17 +208,26 @@ def _with_ranks(texts: DataFrame, ranked: Broadcast) -> DataFrame:
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
             tokens = tokens_of(part["text"])
             ranks, firsts = index.get_indexer(tokens.values) % len(log_counts), tokens.offsets[:-1]
-            yield pa.record_batch(
+            texts = pa.record_batch(
                 {
-                    kept: part[kept],
+                    "doc_id": part["doc_id"],
+                    "serial": part["serial"],
                     "n_tokens": tokens.lengths,
                     "n_known": np.add.reduceat(ranks < len(words), firsts),
                     "log_counts": np.add.reduceat(log_counts[ranks], firsts),
-                    "ranks": _packed(ranks.astype(np.int32), tokens.offsets),
                 }
             )
+            bundle = pa.ListArray.from_arrays([0, len(texts)], texts.to_struct_array())
+            yield pa.record_batch({"texts": bundle, "ranks": [compressed(ranks.astype(np.int32))]})
 
-    return texts.mapInArrow(look_up, f"{kept} long, n_tokens long, n_known long, log_counts double, ranks binary")
+    step = F.when(training, F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(steps))).otherwise(steps)
+    serial = F.monotonically_increasing_id() * (steps + 1) + step
+    numbered = docs.select("doc_id", serial, "text").toDF("doc_id", "serial", "text")
+    text = f"doc_id {numbered.dtypes[0][1]}, serial long, n_tokens long, n_known long, log_counts double"
+    bundles = settle(numbered.mapInArrow(look_up, f"texts array<struct<{text}>>, ranks array<binary>"))
+    ranked.unpersist()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return bundles.frame.coalesce(cores * max(1, bundles.bytes // (cores * _RANK_BYTES_PER_TASK)))
 
 
 def _turns(loads: np.ndarray, count: int) -> list[range]:
@@ -184,103 +235,160 @@ def _turns(loads: np.ndarray, count: int) -> list[range]:
     return [range(first, end) for first, end in pairwise([*firsts, len(loads)])]
 
 
-def _posted(texts: DataFrame, first: Stage, stage: Stage, turn: range) -> DataFrame:
+def _weight_partitions(model: LanguageModel) -> int:
+    """So many that each meets about one shard's worth of tokens in a turn."""
+    return math.ceil(len(model.loads) / len(model.turns))
+
+
+def _arriving(bundles: DataFrame, serials: Column, model: LanguageModel, turn: range) -> DataFrame:
+    """Parcels for the shards in ``turn`` of the stage after the ``earlier_weights``, shifted by those."""
+    bundles = bundles.select(serials.alias("serials"), "texts.n_tokens", "ranks")
+    parcels = _posted(bundles, model.stages[0], model.stages[len(model.earlier_weights)], turn)
+    for (stage, following), table in zip(pairwise(model.stages), model.earlier_weights):
+        together = union_by(parcels, table, "shard", _weight_partitions(model)).sortWithinPartitions("shard", "step")
+        parcels = _passed_on(together, model.classes, stage, following)
+    return parcels
+
+
+def _posted(bundles: DataFrame, first: Stage, stage: Stage, turn: range) -> DataFrame:
     """The tokens whose shard of ``stage`` is in ``turn``, in parcels for the ``first`` stage."""
 
+    def wanted_tokens(serials: pa.ListScalar, n_tokens: pa.ListScalar, planes: pa.ListScalar) -> np.ndarray:
+        edges, distance = np.append(0, np.cumsum(n_tokens.values)), stage.templates[0][0]
+        ranks = expanded(planes, edges[-1])
+        shards = ranks - ranks // stage.shards * stage.shards
+        in_turn = (shards >= turn.start) & (shards < turn.stop)
+        wanted = np.roll(in_turn, distance)
+        # The token before a text, or the very last one, is an end, which also stands for the words before that.
+        wanted[np.minimum(edges[:-1, None] + np.arange(distance), edges[1:, None] - 1)] = in_turn[-1]
+        places = np.flatnonzero(wanted)
+        tokens, lengths = np.empty(len(places), first.token_type), np.diff(np.searchsorted(places, edges))
+        tokens["serial"], ends = np.repeat(serials.values, lengths), np.repeat(edges[:-1] - 1, lengths)
+        for back in range(stage.reach + 1):
+            tokens["ranks"][:, back] = ranks.take(np.maximum(places - back, ends))
+        return tokens.view(f"V{tokens.itemsize}")
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in text_slices(batch["ranks"], size)):
-            # The last token is an end, which also stands for the words before a text.
-            packed = part["ranks"].to_pylist()
-            ranks = np.frombuffer((packed[0][-4:] * stage.reach).join([b"", *packed]), np.int32)
-            edges = np.cumsum([0, *(len(text) // ranks.itemsize + stage.reach for text in packed)])
-            shards = np.roll(ranks - ranks // stage.shards * stage.shards, stage.templates[0][0])
-            wanted = (shards >= turn.start) & (shards < turn.stop)
-            wanted[edges[:-1, None] + np.arange(stage.reach)] = False
-            places = np.flatnonzero(wanted)
-            tokens, lengths = np.empty(len(places), first.token_type), np.diff(np.searchsorted(places, edges))
-            tokens["serial"] = np.repeat(part["serial"].to_numpy(), lengths)
-            for back in range(stage.reach + 1):
-                tokens["ranks"][:, back] = ranks[places - back]
-            steps = np.repeat(part["step"].to_numpy(), lengths)
-            if len(tokens):
-                yield _parcels(first, steps, tokens, np.empty(0, np.float16), np.zeros(len(tokens), np.int64))
-
-    size = 2**21 * min(stage.shards // len(turn), _MOST_TURNS)
-    return texts.mapInArrow(post, _PARCEL)
-
-
-def _through_stages(
-    parcels: DataFrame, classes: Broadcast, stages: Sequence[Stage], weights: Sequence[DataFrame]
-) -> DataFrame:
-    """The same tokens, in parcels for the first stage that has no ``weights`` here."""
-    for (stage, following), table in zip(pairwise(stages), weights):
-        parcels = _passed_on(parcels.union(table), classes, stage, following)
-    return parcels
+        found = (wanted_tokens(*bundle) for batch in batches for bundle in zip(*batch.columns))
+        for tokens in gathered(found, _TOKENS_POSTED_AT_ONCE):
+            parcels, *_ = _addressed(first, tokens.view(first.token_type), by_step=stage == first)
+            yield parcels.append_column("values", pa.repeat(b"", len(parcels)))
+
+    return bundles.mapInArrow(post, _PARCEL)
 
 
 def _passed_on(parcels: DataFrame, shared: Broadcast, stage: Stage, following: Stage) -> DataFrame:
     def shift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = Classes(*shared.value)
-        for _, step, tokens, predictor, weights in _opened(batches, classes, stage):
-            depths = classes.depths[predictor.ranks].astype(np.int64)
-            yield _parcels(following, step, tokens, predictor.shifted(weights), depths)
-
-    return _by_shard(parcels, stage.shards).mapInArrow(shift, _PARCEL)
-
-
-def _fit_stage(
-    parcels: DataFrame, shared: Broadcast, stage: Stage, loads: np.ndarray, settings: ModelSettings
-) -> DataFrame:
-    """Each shard's weights, as many as its load of tokens calls for. It meets every token that uses them."""
+        for run, weights in _with_weights(batches, stage):
+            onward, order, edges = _addressed(following, run.tokens, by_step=True)
+            depths = classes.depths.take(run.tokens["ranks"][:, 0]).astype(np.int64)
+            offsets, shifts = np.append(0, np.cumsum(depths[order])), run.values
+            if len(shifts):
+                moved = np.repeat(np.cumsum(depths)[order] - offsets[1:], depths[order]) + np.arange(offsets[-1])
+                shifts = np.frombuffer(shifts, np.float16).take(moved).tobytes()
+            tokens = np.frombuffer(joined(onward["tokens"]), stage.token_type)
+            shifted = stage.predictor(classes, tokens["ranks"], shifts).shifted(weights)
+            yield onward.append_column("values", packed(shifted, offsets[edges]))
+
+    return parcels.mapInArrow(shift, _PARCEL)
+
+
+def _trainer(model: LanguageModel, stage: Stage) -> _Trainer:
+    """Makes a shard's weights, as many as its load calls for, from the runs of all tokens that use them."""
+    shared, loads, settings = model.classes, model.loads, model.settings
+
+    def train(shard: int, runs: Iterable[_Run]) -> np.ndarray:
+        classes, limit = Classes(*shared.value), _LARGEST_LOGIT / len(settings.templates)
+        shape = len(stage.templates), 2 ** int(settings.weights_per_token * loads[shard]).bit_length()
+        weights, curvatures = np.zeros(shape, np.float32), np.full(shape, settings.prior, np.float32)
+        slopes = np.zeros(shape, complex)
+        for _, batch in groupby(runs, attrgetter("step")):
+            for run in batch:
+                stage.predictor(classes, run.tokens["ranks"], run.values).add_slopes(weights, slopes)
+            for block, curvature, slope in zip(_blocks(weights), _blocks(curvatures), _blocks(slopes)):
+                curvature += slope.imag
+                np.clip(block + settings.learning_rate * slope.real / curvature, -limit, limit, out=block)
+                slope.fill(0)
+        return weights
+
+    return train
+
+
+def _blocks(table: np.ndarray) -> np.ndarray:
+    return table.reshape(-1, min(_WEIGHTS_PER_BLOCK, table.shape[1]))
+
+
+def _next_weights(model: LanguageModel) -> DataFrame:
+    """Train the stage after the ``earlier_weights``, and store its weights where tokens will come to them."""
+    stage = model.stages[len(model.earlier_weights)]
+    train = _trainer(model, stage)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limit = _LARGEST_LOGIT / len(settings.templates)
-        for shard, own in groupby(_opened(batches, Classes(*shared.value), stage), itemgetter(0)):
-            shape = len(stage.templates), 2 ** int(settings.weights_per_token * loads[shard]).bit_length()
-            weights, curvature = np.zeros(shape, np.float32), np.full(shape, settings.prior, np.float32)
-            for _, batch in groupby(own, itemgetter(1)):
-                slopes = np.zeros(shape, complex)
-                for *_, predictor, _ in batch:
-                    predictor.add_slopes(weights, slopes)
-                curvature += slopes.imag
-                np.clip(weights + settings.learning_rate * slopes.real / curvature, -limit, limit, out=weights)
-            blocks = weights.reshape(-1, min(_WEIGHTS_PER_BLOCK, shape[1]))
+        for shard, runs in groupby(_runs(batches, stage), attrgetter("shard")):
+            blocks = _blocks(train(shard, runs))
             for step, block in enumerate(blocks, -len(blocks)):
                 address = {"shard": np.int32([shard]), "step": np.int32([step])}
                 yield pa.record_batch(address | {"tokens": [b""], "values": [block.tobytes()]})
 
-    return parcels.mapInArrow(fit, _PARCEL)
+    turns, fitted = model.turns, []
+    if not model.earlier_weights:
+        turns = _turns(model.loads, math.ceil(len(turns) / _BARE_TOKENS_PER_TOKEN))
+    # Training needs no more of a serial than its step, and equal serials take little room in a shuffle.
+    steps = F.transform("texts.serial", lambda serial: serial % (stage.steps + 1))
+    for turn in turns:
+        parcels = _arriving(model.bundles, steps, model, turn).where(F.col("step") < stage.steps)
+        weights = _by_shard(parcels, len(turn)).mapInArrow(fit, _PARCEL)
+        fitted.append(settle_by(weights, "shard", _weight_partitions(model)))
+    return union_all(fitted)
 
 
-def _gains(texts: DataFrame, model: LanguageModel) -> DataFrame:
+def _gains(bundles: DataFrame, model: LanguageModel) -> DataFrame:
     """For each ``serial``, the ``gain`` of its text's log10 probability over the unigram model's."""
     shared, stage = model.classes, model.stages[-1]
+    train = _trainer(model, stage) if bundles is model.bundles else None
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for *_, tokens, predictor, weights in _opened(batches, Classes(*shared.value), stage):
+    def of_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        classes = Classes(*shared.value)
+        for run, weights in _with_weights(batches, stage, train):
+            gains = stage.predictor(classes, run.tokens["ranks"], run.values).context_gains(weights)
             # Whole numbers add up alike in any order, so equal texts get equal scores.
-            gains = np.rint(predictor.context_gains(weights) * _GAIN_BASE**2).astype(np.int64)
-            held.append(pa.table([tokens["serial"].copy(), *np.divmod(gains, _GAIN_BASE)], ["serial", "high", "low"]))
-            if sum(map(len, held)) >= _GAINS_AT_ONCE:
-                yield from _summed(held)
-                held = []
-        if held:
-            yield from _summed(held)
-
-    texts, first, sums = texts.selectExpr("serial", "0L AS step", "ranks"), model.stages[0], []
+            digits = np.divmod(np.rint(gains * _GAIN_BASE**2).astype(np.int64), _GAIN_BASE)
+            yield np.stack([run.tokens["serial"], *digits])
+
+    sums = []
     for turn in model.turns:
-        *earlier, last = model.weights[0].where(F.col("shard").between(turn[0], turn[-1])), *model.weights[1:]
-        parcels = _through_stages(_posted(texts, first, first, turn), shared, model.stages, earlier).union(last)
-        gains = _by_shard(parcels, stage.shards).mapInArrow(add_up, "serial long, high_sum long, low_sum long")
-        sums.append(settle(gains.groupBy("serial").sum("high_sum", "low_sum").toDF("serial", "high", "low")).frame)
+        parcels = _arriving(bundles, F.col("texts.serial"), model, turn)
+        if not train:
+            parcels = parcels.union(model.weights[-1].where(F.col("shard").between(turn[0], turn[-1])))
+        by_shard = _by_shard(parcels, len(turn)).mapInArrow(lambda batches: _summed(of_tokens(batches)), _GAIN_SUMS)
+        by_block = by_shard.repartition("block").sortWithinPartitions("block")
+        sums.append(settle(by_block.mapInArrow(lambda batches: _summed(_sums_in(batches)), _GAIN_SUMS)).frame)
+    digits = union_all(sums).groupBy("block").applyInArrow(_sums_as_rows, "serial long, high long, low long")
     gain = (F.sum("high") + F.sum("low") / _GAIN_BASE) / _GAIN_BASE
-    return settle(union_all(sums).groupBy("serial").agg(gain.alias("gain"))).frame
+    return settle(digits.groupBy("serial").agg(gain.alias("gain"))).frame
 
 
-def _summed(gains: list[pa.Table]) -> list[pa.RecordBatch]:
-    sums = pa.concat_tables(gains).group_by("serial", use_threads=False).aggregate([("high", "sum"), ("low", "sum")])
-    return sums.select(["serial", "high_sum", "low_sum"]).to_batches()
+def _summed(gains: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Arrays of serials, high digits and low digits, added up by serial as far as they are gathered at once."""
+    for serials, *digits in gathered(gains, _GAINS_AT_ONCE):
+        order = np.argsort(serials)
+        starts = run_starts(serials := serials[order])
+        sums = np.stack([serials[starts], *(np.add.reduceat(digit[order], starts) for digit in digits)])
+        firsts = run_starts(blocks := sums[0] // _SERIALS_PER_BLOCK)
+        parts = [compressed(part) for part in np.split(sums, firsts[1:], axis=1)]
+        yield pa.record_batch({"block": blocks[firsts], "texts": np.diff(firsts, append=len(blocks)), "sums": parts})
+
+
+def _sums_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for texts, planes in zip(batch["texts"].to_pylist(), batch["sums"]):
+            yield expanded(planes, 3 * texts).reshape(3, texts)
+
+
+def _sums_as_rows(block: pa.Table) -> pa.Table:
+    sums = _sums_in(_summed(_sums_in(block.to_batches())))
+    return pa.table(list(np.hstack(list(sums))), ["serial", "high", "low"])
 
 
 def _by_shard(parcels: DataFrame, shards: int) -> DataFrame:
@@ -288,51 +396,42 @@ def _by_shard(parcels: DataFrame, shards: int) -> DataFrame:
     return parcels.repartitionById(tasks, "shard").sortWithinPartitions("shard", "step")
 
 
-def _parcels(
-    stage: Stage, steps: np.ndarray | int, tokens: np.ndarray, shifts: np.ndarray, lengths: np.ndarray
-) -> pa.RecordBatch:
-    """One row per shard of ``stage`` and step. ``lengths`` tells how many of the ``shifts`` each token has."""
-    addresses = stage.shards_of(tokens["ranks"]).astype(np.int64) << 32 | steps
-    order = np.argsort(addresses)
-    addresses, offsets = addresses[order], np.concatenate([[0], np.cumsum(lengths[order])])
-    moved = np.repeat(np.cumsum(lengths)[order] - offsets[1:], lengths[order])
-    moved += np.arange(len(moved))
-    starts = run_starts(addresses)
+def _addressed(stage: Stage, tokens: np.ndarray, by_step: bool) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """Parcels for the shards of ``stage``, as yet without values; the order of their tokens, and their edges."""
+    addresses = stage.shards_of(tokens["ranks"]).astype(np.int64) * (stage.steps + 1)
+    if by_step:
+        addresses += tokens["serial"] % (stage.steps + 1)
+    # NumPy sorts narrow numbers by radix.
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
+    starts = run_starts(addresses := addresses[order])
+    shards, steps = np.int32(np.divmod(addresses[starts], stage.steps + 1))
     edges = np.append(starts, len(tokens))
-    return pa.record_batch(
-        {
-            "shard": (addresses[starts] >> 32).astype(np.int32),
-            "step": addresses[starts].astype(np.int32),
-            "tokens": _packed(tokens.take(order), edges),
-            "values": _packed(shifts.take(moved), offsets[edges]),
-        }
-    )
-
-
-def _opened(batches: Iterator[pa.RecordBatch], classes: Classes, stage: Stage) -> Iterator[tuple]:
-    """Runs of sorted parcels, as shard, step, tokens, their predictor and the weights that came before them."""
-
-    def runs() -> Iterator[tuple[int, int, bytes, bytes]]:
-        for batch in batches:
-            shards, steps = (batch[name].to_numpy().astype(np.int64) for name in ("shard", "step"))
-            for start, end in pairwise([*run_starts((shards << 32) + steps), len(batch)]):
-                yield shards[start], steps[start], *(_joined(batch[name][start:end]) for name in ("tokens", "values"))
-
-    for shard, own in groupby(runs(), itemgetter(0)):
-        blocks = bytearray()
-        for _, step, packed, values in own:
-            if step < 0:
-                blocks += values
-            else:
-                tokens = np.frombuffer(packed, stage.token_type)
-                weights = np.frombuffer(blocks, np.float32).reshape(len(stage.templates), -1)
-                yield shard, step, tokens, stage.predictor(classes, tokens["ranks"], values), weights
-
-
-def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(edges * values.itemsize), pa.py_buffer(values.view(np.uint8))]
-    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).cast(pa.binary())
-
-
-def _joined(packed: pa.Array) -> bytes:
-    return b"".join(packed.to_pylist())
+    return pa.record_batch({"shard": shards, "step": steps, "tokens": packed(tokens.take(order), edges)}), order, edges
+
+
+def _runs(batches: Iterator[pa.RecordBatch], stage: Stage) -> Iterator[_Run]:
+    """The runs in sorted parcels. All blocks of weights count as step -1."""
+    for batch in batches:
+        shards, steps = batch["shard"].to_numpy().astype(np.int64), np.maximum(batch["step"].to_numpy(), -1)
+        for start, end in pairwise([*run_starts((shards << 32) + steps), len(batch)]):
+            tokens, values = (joined(batch[name][start:end]) for name in ("tokens", "values"))
+            yield _Run(shards[start], steps[start], np.frombuffer(tokens, stage.token_type), values)
+
+
+def _with_weights(
+    batches: Iterator[pa.RecordBatch], stage: Stage, train: _Trainer | None = None
+) -> Iterator[tuple[_Run, np.ndarray]]:
+    """Each run of tokens with its shard's weights: those that came before it, or those that ``train`` makes.
+
+    Only a shard's training tokens are held in memory, and it has at least as many weights as those.
+    """
+    for shard, own in groupby(_runs(batches, stage), attrgetter("shard")):
+        weights = np.zeros((len(stage.templates), 1), np.float32)
+        for leading, runs in groupby(own, lambda run: run.step < (stage.steps if train else 0)):
+            if leading and train:
+                weights = train(shard, runs := list(runs))
+            elif leading:
+                weights = np.frombuffer(b"".join(run.values for run in runs), np.float32).reshape(len(weights), -1)
+                continue
+            for run in runs:
+                yield run, weights

@@ -6,6 +6,7 @@ word. Each feature of the history selects one weight for each of those decisions
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ ship_with_tasks(__name__)
 # The token that ends a text, and stands for the words before its start.
 END = np.uint64(0)
 
-_TOKENS_AT_ONCE = 4096
+_TOKENS_AT_ONCE = 2**14
 
 
 def tokens_of(texts: pa.Array) -> Hashes:
@@ -74,47 +75,53 @@ class Predictor(NamedTuple):
 
     def shifted(self, weights: np.ndarray) -> np.ndarray:
         """The ``shifts`` for the next templates. Rounding them leaves the sum of all probabilities at one."""
-        return np.concatenate([shifts.astype(np.float16) for *_, shifts in self._decisions(weights)])
+        found = np.empty(self.classes.depths.take(self.ranks).sum(), np.float16)
+        for _, firsts, levels in self._stretches(weights):
+            for level, (*_, shifts) in enumerate(levels):
+                found[level:][firsts[: len(shifts)]] = shifts.astype(np.float16)
+        return found
 
     def context_gains(self, weights: np.ndarray) -> np.ndarray:
         """By how much each token's log10 probability exceeds that of the unigram model."""
-        gains = []
-        for firsts, upper, _, priors, shifts in self._decisions(weights):
-            against = 1 - 2 * upper.astype(np.float32)
-            ratios = (1 + np.exp(against * priors)) / (1 + np.exp(against * (priors + shifts)))
-            gains.append(np.add.reduceat(np.log(ratios), firsts, dtype=float))
-        return np.concatenate(gains) / np.log(10)
+        gains = np.empty(len(self.ranks))
+        for tokens, _, levels in self._stretches(weights):
+            sums = np.zeros(len(tokens))
+            for met, upper, _, shifts in levels:
+                priors, against = self.classes.priors.take(met), 1 - 2 * upper.astype(np.float32)
+                sums[: len(met)] += np.log((1 + np.exp(against * priors)) / (1 + np.exp(against * (priors + shifts))))
+            gains[tokens] = sums
+        return gains / np.log(10)
 
     def add_slopes(self, weights: np.ndarray, slopes: np.ndarray) -> None:
         """Add the log-likelihood's gradient to the real parts of ``slopes``, and its curvature to the imaginary."""
-        for _, upper, slots, priors, shifts in self._decisions(weights):
-            chances = 1 / (1 + np.exp(-priors - shifts))
-            both = np.empty(len(upper), complex)
-            both.real, both.imag = upper - chances, chances * (1 - chances)
-            for table, own in zip(slopes, slots):
-                np.add.at(table, own, both)
-
-    def _decisions(self, weights: np.ndarray) -> Iterator[tuple]:
-        """For a stretch of tokens: where each one's decisions begin, and their outcomes, slots, priors and shifts."""
-        done = 0
-        for start in range(0, len(self.ranks), _TOKENS_AT_ONCE):
-            part = slice(start, start + _TOKENS_AT_ONCE)
-            depths = self.classes.depths[self.ranks[part]].astype(np.int64)
-            firsts = np.cumsum(depths) - depths
-            met = self._classes_met(self.ranks[part], firsts, depths)
-            slots = [(np.repeat(feature[part], depths) + met) & (weights.shape[1] - 1) for feature in self.features]
-            shifts = sum(table.take(own) for table, own in zip(weights, slots))
+        for *_, levels in self._stretches(weights):
+            for met, upper, slots, shifts in levels:
+                chances = 1 / (1 + np.exp(-self.classes.priors.take(met) - shifts))
+                both = np.empty(len(upper), complex)
+                both.real, both.imag = upper - chances, chances * (1 - chances)
+                for table, own in zip(slopes, slots):
+                    np.add.at(table, own, both)
+
+    def _stretches(self, weights: np.ndarray) -> Iterator[tuple]:
+        """For a stretch of tokens, deepest first: their places, where their decisions begin, and those by level."""
+        depths = self.classes.depths.take(self.ranks)
+        starts = np.cumsum(depths, dtype=np.int64) - depths
+        for start in range(0, len(depths), _TOKENS_AT_ONCE):
+            own = depths[start : start + _TOKENS_AT_ONCE]
+            tokens = start + np.argsort(~own, kind="stable")
+            firsts, counts = starts.take(tokens), len(own) - np.cumsum(np.bincount(own))[:-1]
+            yield tokens, firsts, self._levels(weights, tokens, firsts, counts.tolist())
+
+    def _levels(self, weights: np.ndarray, tokens: np.ndarray, firsts: np.ndarray, counts: list) -> Iterator[tuple]:
+        """From the root down: the classes, outcomes, slots and shifts of the ``counts`` tokens that get so far."""
+        ranks, features = self.ranks.take(tokens), [feature.take(tokens) for feature in self.features]
+        at = np.full(len(tokens), self.classes.root, np.int32)
+        # No index is out of range; wrapping is just cheaper than checking.
+        for level, going in enumerate(counts):
+            met, upper = at[:going].astype(np.int64), ranks[:going] >= at[:going]
+            slots = [(feature[:going] + met) & (weights.shape[1] - 1) for feature in features]
+            shifts = reduce(np.add, (table.take(own, mode="wrap") for table, own in zip(weights, slots)))
             if len(self.shifts):
-                shifts += self.shifts[done : done + len(met)]
-            done += len(met)
-            yield firsts, np.repeat(self.ranks[part], depths) >= met, slots, self.classes.priors.take(met), shifts
-
-    def _classes_met(self, ranks: np.ndarray, firsts: np.ndarray, depths: np.ndarray) -> np.ndarray:
-        """The classes from the root to each word, end to end."""
-        deepest_first = np.argsort(-depths)
-        ranks, firsts = ranks[deepest_first], firsts[deepest_first]
-        met, at = np.empty(depths.sum(), np.int64), np.full(len(ranks), self.classes.root)
-        for level, going in enumerate(len(ranks) - np.cumsum(np.bincount(depths))[:-1]):
-            met[firsts[:going] + level] = at = at[:going].astype(np.int64)
-            at = self.classes.halves.take(2 * at + (ranks[:going] >= at))
-        return met
+                shifts += self.shifts[level:].take(firsts[:going], mode="wrap")
+            yield met, upper, slots, shifts
+            at = self.classes.halves.take(met + met + upper, mode="wrap")

@@ -64,7 +64,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a model of the corpus, a seventh of which is held out."""
     docs = read_documents(spark, folder)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    model = fit_language_model(docs.where(~held_out))
+    model = fit_language_model(docs, held_out=held_out)
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"

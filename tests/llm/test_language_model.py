@@ -2,12 +2,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import language_model, queries
+from riskloom.llm import frames, language_model, queries
 from riskloom.llm.language_model import ModelSettings, fit_language_model, score_documents
 from riskloom.llm.maxent import Classes, tokens_of
 from tests.llm.support import ODD_TEXTS, VOCABULARY, documents, lower_words, prose, with_clashing
@@ -51,6 +53,12 @@ def windows(model, text):
     return np.column_stack([ranks[2:], ranks[1:-1], ranks[:-2]])
 
 
+def longer_windows(model, text):
+    """The rank of each token and of the three before it."""
+    rows = windows(model, text)
+    return np.column_stack([rows, np.append(rows[0, 2], rows[:-1, 2])])
+
+
 def gains_one_by_one(model, rows):
     classes, weights, gains = Classes(*model.classes.value), weights_of(model), []
     for ranks in np.array(rows)[:, None]:
@@ -147,6 +155,50 @@ def test_tokens_travel_in_turns_that_change_no_score(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1], rel=1e-9)
 
 
+def test_fitting_and_scoring_a_corpus_stores_less_than_the_weights_alone(spark, monkeypatch):
+    docs, tables, store = documents(spark, TRAINING), [], frames.store
+
+    def record(rows):
+        tables.append(store(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(frames, "store", record)
+    fitted = fit_language_model(docs)
+    assert score_documents(docs, fitted).count() == len(TRAINING)
+    stored = sum(table.bytes for table in tables)
+    assert 0 < stored < sum(shard.nbytes for shards in weights_of(fitted) for shard in shards)
+
+
+def test_stored_weights_meet_the_tokens_without_being_shuffled_again(spark, monkeypatch, stored_plans):
+    docs = documents(spark, TRAINING)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(language_model, "_MOST_TURNS", 4)
+    score_documents(docs, fit_language_model(docs, ModelSettings(shard_tokens=1_000, steps=3)))
+    parents = [above for plan in stored_plans for above, line in pairwise(plan.splitlines()) if "Union" in line]
+    assert len(parents) >= 4 and not any("Exchange" in parent for parent in parents)
+
+
+@pytest.mark.parametrize("templates", [((2,),), SMALL.templates, ((1,), (2,), (3,))], ids=["one", "two", "three"])
+def test_the_corpus_scores_as_it_would_by_the_stored_weights_of_its_training_rows(spark, templates):
+    docs, shape = documents(spark, TRAINING), replace(SMALL, templates=templates)
+    held_out = docs["doc_id"] % 4 == 1
+    filtered = fit_language_model(docs.where(~held_out), shape)
+    expected = records(score_documents(docs, filtered), "doc_id")
+    found = records(score_documents(docs, fit_language_model(docs, shape, held_out)), "doc_id")
+    assert found == [pytest.approx(row, rel=1e-9) for row in expected]
+    gain = gains_one_by_one(filtered, longer_windows(filtered, TRAINING[-1])).sum()
+    assert found[-1]["score"] - found[-1]["base_score"] == pytest.approx(gain, abs=1e-5)
+
+
+def test_a_shard_that_learned_nothing_shifts_nothing(spark):
+    docs = documents(spark, ["a " * 40, "never seen before", "a"], [0, 1, None])
+    fitted = fit_language_model(docs, ModelSettings(shard_tokens=10), docs["doc_id"] == 1)
+    assert fitted.train_tokens == 43
+    own = records(score_documents(docs, fitted).where("doc_id = 1"))[0]
+    longer = records(score_documents(documents(spark, ["never seen before or since"]), fitted))[0]
+    assert longer["score"] - longer["base_score"] == pytest.approx(own["score"] - own["base_score"])
+
+
 def test_repeats_null_ids_clashing_columns_and_no_rows(spark, model):
     docs = with_clashing(documents(spark, ["a b"] * 3, [1, 1, None]), "score", "serial", "word")
     assert len(set(scores := column(score_documents(docs, model), "score", "doc_id"))) == 1 and len(scores) == 3
